@@ -1,194 +1,200 @@
-"""Finding the elements of one HTML page, which Spark has no built-in function for.
+"""Finding elements in an Arrow batch of HTML pages, which Spark has no built-in function for.
 
 Markup is read leniently and as written: no element is implied, an end tag closes up to its nearest open match
-and is otherwise ignored, and the end of the page closes the rest. No tree is built. An element is the index of
-its start tag, and its descendants are the indexes up to its end, so nesting depth costs nothing.
+and is otherwise ignored, and the end of the page closes the rest.
+
+No tree is built. All tags of the batch are numbered; an element is the number of its start tag, and its
+descendants are the numbers up to its end. The work is done on arrays of those numbers. Python itself looks only
+at each distinct tag or text once, and at the few places where the markup is irregular.
 """
 
 import html
 import re
-from bisect import bisect_left, bisect_right
-from collections import defaultdict
-from collections.abc import Iterable
-from itertools import accumulate
-from typing import NamedTuple
+from collections import Counter, defaultdict
+from collections.abc import Callable
+from functools import cached_property
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-DOCUMENT = -1
+from shelfwright.functions.selectors import Step
 
-# The HTML elements that never have content.
+# The HTML elements that never have content, and those whose content is not markup.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+_RAW_TEXT = ("script", "style")
+
+# An empty declaration is put before every page to stand for its document.
+_DOCUMENT = b"<!>"
 
 _TAG_BODY = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 _COMMENT = r"!--(?:[^-]++|-(?!->))*+(?:-->)?"
-_SCRIPT_OR_STYLE = "|".join(
-    rf"{name}(?=[\s/>]){_TAG_BODY}(?<!/)>(?:[^<]++|<(?!/{name}[\s/>]))*+[^>]*+>?" for name in ("script", "style")
-)
-_MARKUP = re.compile(rf"(<(?:{_COMMENT}|(?i:{_SCRIPT_OR_STYLE})|/?[a-zA-Z]{_TAG_BODY}>?|[!?/][^>]*+>?))", re.ASCII)
+_RAW_ELEMENT = rf"({'|'.join(_RAW_TEXT)})(?=[\s/>]){_TAG_BODY}(?<!/)>(?:[^<]++|<(?!/\1[\s/>]))*+[^>]*+>?"
+_ANY_MARKUP = re.compile(rf"(?i)<(?:{_COMMENT}|{_RAW_ELEMENT}|/?[a-z]{_TAG_BODY}>?|[!?/][^>]*+>?)".encode())
+_ENDS_AT_FIRST_BRACKET = r"""(?i)^<(?:/?[a-z](?:[^="']|="[^"]*"|='[^']*'|=\w+\s)*(?:=\w+)?|!(?:doctype.*)?)>$"""
 _TAG = re.compile(rf"<(/?)([a-zA-Z][^\s/>]*+)({_TAG_BODY})>", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""", re.ASCII)
-_OVERLONG_ENTITY = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
-
-_SELECTOR_PART = re.compile(
-    r"""(?P<has>[#.]?[\w-]+)|:not\((?P<lacks>[#.]?[\w-]+)\)|:contains\("(?P<contains>[^"]*)"\)"""
-    r"""|:nth-of-type\((?P<nth>[1-9]\d*)\)|(?P<root>:root)|\s*(?P<link>[>~,\s])\s*|(?P<unknown>.)"""
-)
-
-_MAX_REMEMBERED_TAGS = 20_000
-_MAX_REMEMBERED_TAG_LENGTH = 120
-
-
-class Step(NamedTuple):
-    """One compound of a selector. `link` ties it to the step before, or is "," where an alternative starts."""
-
-    link: str
-    has: frozenset[str] = frozenset()
-    lacks: frozenset[str] = frozenset()
-    contains: str = ""
-    nth: str = ""
-    root: str = ""
-
 
-def selector_steps(selector: str) -> list[Step]:
-    """Split a selector into steps.
-
-    Supported are tag, #id, .class, :not(...) of one of these, :contains("text"), :root, tag:nth-of-type(n),
-    the descendant, child and later-sibling combinators, and comma lists.
-    """
-    steps = [Step(",")]
-    for part in _SELECTOR_PART.finditer(selector.strip()):
-        kind, value = part.lastgroup, part[part.lastgroup]
-        if kind == "unknown":
-            raise ValueError(f"unsupported selector {selector!r}: unexpected {value!r}")
-        if kind == "link":
-            steps.append(Step(value))
-            continue
-        if kind in ("has", "lacks"):
-            value = getattr(steps[-1], kind) | {value if value[0] in "#." else value.lower()}
-        steps[-1] = steps[-1]._replace(**{kind: value})
-    if not all(step.has for step in steps):
-        raise ValueError(f"unsupported selector {selector!r}: every part needs a tag, an id or a class")
-    if any(step.nth and (step.lacks or any(name[0] in "#." for name in step.has)) for step in steps):
-        raise ValueError(f"unsupported selector {selector!r}: :nth-of-type goes with a bare tag only")
-    return steps
-
-
-def _decode(text: str) -> str:
-    try:
-        return html.unescape(text)
-    except ValueError:
-        # Python refuses to convert a number of thousands of digits; eight already put it out of range.
-        return html.unescape(_OVERLONG_ENTITY.sub(r"&#\1", text))
-
-
-def _attributes(tag_body: str) -> dict[str, str]:
-    return {name.lower(): double or single or bare for name, double, single, bare in _ATTRIBUTE.findall(tag_body)}
-
-
-class TagIndex(dict):
-    """Maps a tag's source to (name, is an end tag, stays open, steps that it satisfies).
-
-    Pages of one site repeat the same tags, so nearly every tag is analysed only once per task.
-    """
-
-    def __init__(self, selectors: Iterable[str]):
-        self.selectors = {selector: selector_steps(selector) for selector in selectors}
-        self.tests = {(step.has, step.lacks) for steps in self.selectors.values() for step in steps}
-
-    def __missing__(self, source: str) -> tuple:
-        facts = self._analyse(source)
-        if len(source) <= _MAX_REMEMBERED_TAG_LENGTH:
-            if len(self) >= _MAX_REMEMBERED_TAGS:
-                self.clear()
-            self[source] = facts
-        return facts
-
-    def _analyse(self, source: str) -> tuple:
-        tag = _TAG.match(source)
-        if not tag:
-            return None, False, False, ()
-        name, body = tag[2].lower(), tag[3]
-        if tag[1]:
-            return name, True, False, ()
-        attributes = _attributes(body)
-        names = {name}
-        if "id" in attributes:
-            names.add("#" + _decode(attributes["id"]))
-        if "class" in attributes:
-            names.update(["." + word for word in _decode(attributes["class"]).split()])
-        self_closed = body.endswith("/") and _ATTRIBUTE.sub(" ", body).endswith("/")
-        stays_open = not self_closed and name not in _VOID and name not in ("script", "style")
-        passed = [test for test in self.tests if test[0] <= names and names.isdisjoint(test[1])]
-        return name, False, stays_open, passed
-
-
-class Page:
-    """One page, ready to answer the selectors that `tags` was made for."""
-
-    def __init__(self, source: str, tags: TagIndex):
-        pieces = _MARKUP.split(source)
-        self._texts, self._tags, self._selectors = pieces[::2], pieces[1::2], tags.selectors
-        self._matches: dict[str, list[int]] = {}
-        self._passed = passed = defaultdict(list)
-        self._parents = parents = {}
-        self._ends = ends = [len(self._tags)] * (len(self._tags) + 1)
-        stack, open_counts = [(None, DOCUMENT)], defaultdict(int)
-        for at, (name, is_end, stays_open, tests) in enumerate(map(tags.__getitem__, self._tags)):
-            if is_end:
-                while open_counts[name]:
-                    closed, start = stack.pop()
-                    open_counts[closed] -= 1
-                    ends[start] = at
-                    if closed == name:
-                        break
-                continue
-            for test in tests:
-                passed[test].append(at)
-                parents[at] = stack[-1][1]
-            if stays_open:
-                stack.append((name, at))
-                open_counts[name] += 1
-            else:
-                ends[at] = at
-
-    def select(self, selector: str, within: int = DOCUMENT) -> list[int]:
-        """The descendants of `within` that match the selector, in document order."""
-        matches = self._matches.get(selector)
-        if matches is None:
-            found, current = [], []
-            for step in self._selectors[selector]:
-                if step.link == ",":
-                    found += current
-                current = self._follow(current, step)
-            matches = self._matches[selector] = sorted({*found, *current}) if found else current
-        return matches[bisect_right(matches, within) : bisect_left(matches, self._ends[within])]
-
-    def text_nodes(self, element: int) -> list[str]:
-        """The element's descendant text nodes, with entities decoded."""
-        return [_decode(node) if "&" in node else node for node in self._texts[element + 1 : self._ends[element] + 1]]
-
-    def attribute(self, element: int, name: str) -> str | None:
-        """The decoded value of an attribute, None if the element lacks it."""
-        value = _attributes(_TAG.match(self._tags[element])[3]).get(name)
-        return value and _decode(value)
-
-    def _follow(self, previous: list[int], step: Step) -> list[int]:
-        elements, parents = self._passed[step.has, step.lacks], self._parents
+_PAIRING_PASSES = 6
+
+
+class PageBatch:
+    """The elements of some pages. `documents` holds one element per page, which contains all its others."""
+
+    def __init__(self, pages: list[bytes | None]):
+        source = _DOCUMENT.join([b"", *(page or b"" for page in pages), b""])
+        page_starts = np.cumsum([0, *(len(_DOCUMENT) + len(page or b"") for page in pages)])
+        starts, stops = _find_tags(source, page_starts)
+        self._pieces = _tags_and_texts(source, starts, stops)
+        tags = self._pieces[::2].dictionary_encode()
+        self._spellings = tags.indices.to_numpy()
+        self._attributes, self._spellings_with, nesting = _analyse_tags(tags.dictionary.to_pylist())
+        boundaries = np.searchsorted(starts, page_starts)
+        self.documents = boundaries[:-1]
+        self._ends = _find_ends(nesting[self._spellings], boundaries)
+
+    def select(self, selector: list[Step], within: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All matches in document order, and the range of them that lies inside each element of `within`."""
+        matches = current = np.empty(0, np.int64)
+        for step in selector:
+            if step.link == ",":
+                matches = np.union1d(matches, current)
+            current = self._follow(current, step)
+        matches = np.union1d(matches, current) if len(matches) else current
+        return matches, np.searchsorted(matches, within, "right"), np.searchsorted(matches, self._ends[within], "right")
+
+    def text(self, elements: np.ndarray, clean: Callable[[str], str]) -> pa.Array:
+        """Each element's descendant text nodes, decoded, cleaned one by one and joined."""
+        offsets, preceding_tags = concatenated_ranges(elements, self._ends[elements])
+        nodes = self._pieces.take(2 * preceding_tags + 1).dictionary_encode()
+        texts = [clean(_unescape(node.decode(errors="replace"))) for node in nodes.dictionary.to_pylist()]
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, pa.array(texts, pa.string()).take(nodes.indices)), "")
+
+    def attribute(self, elements: np.ndarray, name: str) -> list[str | None]:
+        """Each element's decoded value of an attribute, None where it is absent."""
+        values = (self._attributes[spelling].get(name) for spelling in self._spellings[elements].tolist())
+        return [value and _unescape(value) for value in values]
+
+    def _follow(self, previous: np.ndarray, step: Step) -> np.ndarray:
+        spellings = set.intersection(*(self._spellings_with[name] for name in step.has))
+        fits = np.zeros(len(self._attributes), bool)
+        fits[list(spellings.difference(*(self._spellings_with[name] for name in step.lacks)))] = True
+        found = np.flatnonzero(fits.take(self._spellings))
         if step.nth:
-            siblings = defaultdict(list)
-            for element in elements:
-                siblings[parents[element]].append(element)
-            elements = sorted(group[int(step.nth) - 1] for group in siblings.values() if len(group) >= int(step.nth))
+            found = found[np.argsort(self._parents[found], kind="stable")]
+            elders = np.arange(len(found)) - np.searchsorted(self._parents[found], self._parents[found])
+            found = np.sort(found[elders == int(step.nth) - 1])
         if step.root:
-            elements = [element for element in elements if parents[element] == DOCUMENT]
+            found = found[np.isin(self._parents[found], self.documents)]
         if step.link == ">":
-            wanted = set(previous)
-            elements = [element for element in elements if parents[element] in wanted]
+            found = found[np.isin(self._parents[found], previous)]
         elif step.link == "~":
-            eldest = {parents[element]: element for element in reversed(previous)}
-            elements = [element for element in elements if eldest.get(parents[element], element) < element]
+            eldest = np.full(len(self._ends), len(self._ends))
+            np.minimum.at(eldest, self._parents[previous], previous)
+            found = found[eldest[self._parents[found]] < found]
         elif step.link != ",":
-            reach = list(accumulate([self._ends[element] for element in previous], max, initial=DOCUMENT))
-            elements = [element for element in elements if reach[bisect_left(previous, element)] > element]
+            reach = np.maximum.accumulate(np.append(0, self._ends[previous]))
+            found = found[reach[np.searchsorted(previous, found)] > found]
         if step.contains:
-            elements = [element for element in elements if step.contains in "".join(self.text_nodes(element))]
-        return elements
+            found = found[np.asarray(pc.match_substring(self.text(found, str), step.contains))]
+        return found
+
+    @cached_property
+    def _parents(self) -> np.ndarray:
+        # The parent of a tag is the last element before it whose content lies at the tag's own depth.
+        n_tags = len(self._ends)
+        tags = np.arange(n_tags)
+        opens = self._ends > tags
+        inner_depth = np.cumsum(opens - np.bincount(self._ends[opens], minlength=n_tags))
+        by_depth = np.sort((inner_depth * n_tags + tags)[opens])
+        return by_depth[np.searchsorted(by_depth, (inner_depth - opens) * n_tags + tags) - 1] % n_tags
+
+
+def concatenated_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of all ranges in a row, as list offsets and values."""
+    offsets = np.append(0, np.cumsum(stops - starts))
+    return offsets, np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], stops - starts)
+
+
+def _find_tags(source: bytes, page_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each tag starts and stops. A comment, script or style counts as one tag with all that it holds."""
+    data = np.frombuffer(source, np.uint8)
+    starts, closers = np.flatnonzero(data == ord("<")), np.flatnonzero(data == ord(">"))
+    stops = np.minimum(closers[np.searchsorted(closers, starts)] + 1, np.append(starts[1:], len(source)))
+    guesses = _tags_and_texts(source, starts, stops)[::2].dictionary_encode()
+    is_raw = pc.match_substring_regex(guesses.dictionary, f"(?i)^<(?:{'|'.join(_RAW_TEXT)})")
+    is_plain = pc.and_not(pc.match_substring_regex(guesses.dictionary, _ENDS_AT_FIRST_BRACKET), is_raw)
+    doubtful = np.flatnonzero(~np.asarray(is_plain).take(guesses.indices))
+    page_stops = page_starts[np.searchsorted(page_starts, starts[doubtful])]
+    read_up_to = 0
+    for tag, start, page_stop in zip(doubtful.tolist(), starts[doubtful].tolist(), page_stops.tolist()):
+        if start >= read_up_to:
+            markup = _ANY_MARKUP.match(source, start, page_stop)
+            stops[tag] = read_up_to = markup.end() if markup else start
+    real = (stops > starts) & (starts >= np.maximum.accumulate(np.append(0, stops[:-1])))
+    return starts[real], stops[real]
+
+
+def _tags_and_texts(source: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    offsets = np.append(np.column_stack([starts, stops]), len(source))
+    return pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(source)])
+
+
+def _analyse_tags(spellings: list[bytes]) -> tuple[list[dict], dict[str, set[int]], np.ndarray]:
+    """For distinct tags: their attributes, which of them have each name, #id and .class, and their nesting code.
+
+    The code is n for a start tag of the n-th name that stays open, -n for its end tag, and otherwise 0.
+    """
+    attributes, spellings_with, nesting, numbers = [], defaultdict(set), [], {}
+    for index, spelling in enumerate(spellings):
+        tag = _TAG.match(spelling.decode(errors="replace"))
+        is_end, name, body = (tag[1], tag[2].lower(), tag[3]) if tag else ("", "", "")
+        own = {key.lower(): double or single or bare for key, double, single, bare in _ATTRIBUTE.findall(body)}
+        attributes.append(own)
+        number = numbers.setdefault(name, len(numbers) + 1)
+        if is_end:
+            nesting.append(-number)
+            continue
+        self_closed = body.endswith("/") and _ATTRIBUTE.sub(" ", body).endswith("/")
+        nesting.append(0 if not tag or self_closed or name in _VOID or name in _RAW_TEXT else number)
+        spellings_with[name].add(index)
+        if "id" in own:
+            spellings_with["#" + _unescape(own["id"])].add(index)
+        for word in _unescape(own.get("class", "")).split():
+            spellings_with["." + word].add(index)
+    return attributes, spellings_with, np.array(nesting)
+
+
+def _find_ends(nesting: np.ndarray, boundaries: np.ndarray) -> np.ndarray:
+    """For each tag, the tag at which its element ends; the tag itself if it has no content."""
+    ends = np.arange(len(nesting))
+    ends[boundaries[:-1]] = boundaries[1:]
+    unsettled = nesting != 0
+    unsettled[boundaries] = True
+    tags = np.flatnonzero(unsettled)
+    # Most elements are settled by pairing off start and end tags that have nothing unsettled between them.
+    for _ in range(_PAIRING_PASSES):
+        codes = nesting[tags]
+        pairs = np.flatnonzero((codes[:-1] > 0) & (codes[:-1] == -codes[1:]))
+        ends[tags[pairs]] = tags[pairs + 1]
+        tags = np.delete(tags, np.append(pairs, pairs + 1))
+    stack, n_open = [], Counter()
+    for tag, code in zip(tags.tolist(), nesting[tags].tolist()):
+        if code > 0:
+            stack.append((tag, code))
+            n_open[code] += 1
+        elif code == 0 or n_open[-code]:
+            closed = None
+            while stack and closed != -code:
+                start, closed = stack.pop()
+                n_open[closed] -= 1
+                ends[start] = tag
+    return ends
+
+
+def _unescape(text: str) -> str:
+    try:
+        return html.unescape(text)
+    except ValueError:
+        # Python refuses to convert a number of thousands of digits; eight already put it out of range.
+        return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text))

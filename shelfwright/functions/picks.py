@@ -6,29 +6,31 @@ values only; cleaning them up is left to Spark expressions.
 
 import json
 from collections.abc import Callable
-from typing import Any, NamedTuple
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType
 
-from shelfwright.functions.markup import Page
+from shelfwright.functions.markup import PageBatch, concatenated_ranges
+from shelfwright.functions.selectors import selector_steps
 
 
 class Pick(NamedTuple):
-    """A value of `data_type` that `read` takes from an element of a page, using the listed selectors."""
+    """A column of `data_type` that `read` computes for some elements of a batch of pages."""
 
     data_type: DataType
-    read: Callable[[Page, int], Any]
-    selectors: tuple[str, ...] = ()
+    read: Callable[[PageBatch, np.ndarray], pa.Array]
 
 
 # An element's text nodes, each stripped and joined without separator: "Slim <b>Fit</b> Tee" gives "SlimFitTee".
-TEXT = Pick(StringType(), lambda page, element: "".join(map(str.strip, page.text_nodes(element))))
-UNSTRIPPED_TEXT = Pick(StringType(), lambda page, element: "".join(page.text_nodes(element)))
+TEXT = Pick(StringType(), lambda pages, elements: pages.text(elements, str.strip))
+UNSTRIPPED_TEXT = Pick(StringType(), lambda pages, elements: pages.text(elements, str))
 
 
 def attribute(name: str) -> Pick:
     """An attribute's value: null if absent, and never trimmed."""
-    return Pick(StringType(), lambda page, element: page.attribute(element, name.lower()))
+    return Pick(StringType(), lambda pages, elements: pa.array(pages.attribute(elements, name.lower()), pa.string()))
 
 
 def first_json_key(name: str) -> Pick:
@@ -37,45 +39,60 @@ def first_json_key(name: str) -> Pick:
     Spark's JSON functions would also accept single quotes and trailing junk.
     """
 
-    def read(page: Page, element: int) -> str | None:
-        try:
-            value = json.loads(page.attribute(element, name.lower()) or "null")
-        except (ValueError, RecursionError):
-            return None
-        return next(iter(value)).encode(errors="replace").decode() if value and isinstance(value, dict) else None
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        return pa.array([_first_key(text) if text else None for text in pages.attribute(elements, name.lower())], pa.string())
 
     return Pick(StringType(), read)
 
 
 def exists(selector: str) -> Pick:
     """Whether anything matches the selector."""
-    return Pick(BooleanType(), lambda page, element: bool(page.select(selector, element)), (selector,))
+    steps = selector_steps(selector)
+
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        _, starts, stops = pages.select(steps, elements)
+        return pa.array(starts < stops)
+
+    return Pick(BooleanType(), read)
 
 
 def first(selector: str, pick: Pick = TEXT) -> Pick:
     """`pick` of the first match in document order, null without a match."""
+    steps = selector_steps(selector)
 
-    def read(page: Page, element: int) -> Any:
-        matches = page.select(selector, element)
-        return pick.read(page, matches[0]) if matches else None
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        matches, starts, stops = pages.select(steps, elements)
+        found = starts < stops
+        return pick.read(pages, matches[starts[found]]).take(pa.array(np.cumsum(found) - 1, mask=~found))
 
-    return Pick(pick.data_type, read, (selector, *pick.selectors))
+    return Pick(pick.data_type, read)
 
 
 def each(selector: str, pick: Pick = TEXT) -> Pick:
     """`pick` of every match, in document order."""
-    return Pick(
-        ArrayType(pick.data_type),
-        lambda page, element: [pick.read(page, match) for match in page.select(selector, element)],
-        (selector, *pick.selectors),
-    )
+    steps = selector_steps(selector)
+
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        matches, starts, stops = pages.select(steps, elements)
+        offsets, positions = concatenated_ranges(starts, stops)
+        return pa.ListArray.from_arrays(offsets, pick.read(pages, matches[positions]))
+
+    return Pick(ArrayType(pick.data_type), read)
 
 
 def group(**picks: Pick) -> Pick:
     """Several picks of one element, as a struct."""
-    readers = [pick.read for pick in picks.values()]
-    return Pick(
-        StructType([StructField(name, pick.data_type) for name, pick in picks.items()]),
-        lambda page, element: tuple([read(page, element) for read in readers]),
-        tuple(selector for pick in picks.values() for selector in pick.selectors),
-    )
+
+    def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        return pa.StructArray.from_arrays([pick.read(pages, elements) for pick in picks.values()], list(picks))
+
+    return Pick(StructType([StructField(name, pick.data_type) for name, pick in picks.items()]), read)
+
+
+def _first_key(text: str) -> str | None:
+    try:
+        value = json.loads(text)
+    except (ValueError, RecursionError):
+        return None
+    # An escape can spell half a surrogate pair, which is not valid text.
+    return next(iter(value)).encode(errors="replace").decode() if value and isinstance(value, dict) else None

@@ -5,12 +5,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shelfwright.functions.markup import DOCUMENT, Page, TagIndex, selector_steps
+from shelfwright.functions.markup import PageBatch
 from shelfwright.functions.picks import Pick, group
 
+# Pages are parsed a few megabytes at a time, which keeps the arrays in the processor's cache.
+_BYTES_AT_A_TIME = 2 << 20
+
 
 def parse_pages(pages: DataFrame, **picks: Pick) -> DataFrame:
     """Replace the `html` column by one column per pick, reading every page once. Null html is an empty page.
@@ -19,18 +21,16 @@ def parse_pages(pages: DataFrame, **picks: Pick) -> DataFrame:
     pushes no filters through it: select and filter first.
     """
     wanted = group(**picks)
-    for selector in wanted.selectors:
-        selector_steps(selector)
-    kept = [field for field in pages.schema if field.name != "html"]
-    schema = StructType([*kept, *wanted.data_type])
-    arrow_type = to_arrow_type(wanted.data_type)
+    schema = StructType([*(field for field in pages.schema if field.name != "html"), *wanted.data_type])
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tags = TagIndex(wanted.selectors)
         for batch in batches:
-            sources = ((raw or b"").decode(errors="replace") for raw in batch["html"].to_pylist())
-            picked = pa.array([wanted.read(Page(source, tags), DOCUMENT) for source in sources], arrow_type)
-            yield pa.record_batch([*batch.drop_columns("html").columns, *picked.flatten()], names=schema.names)
+            n_rows = len(batch) * _BYTES_AT_A_TIME // max(batch.nbytes, 1) + 1
+            for start in range(0, len(batch), n_rows):
+                rows = batch.slice(start, n_rows)
+                elements = PageBatch(rows["html"].to_pylist())
+                picked = wanted.read(elements, elements.documents).flatten()
+                yield pa.record_batch([*rows.drop_columns("html").columns, *picked], names=schema.names)
 
     # As bytes, so that a page with broken UTF-8 cannot fail the task.
     return pages.withColumn("html", F.col("html").cast("binary")).mapInArrow(parse, schema)
