@@ -12,7 +12,7 @@ import html
 import re
 from collections import Counter, defaultdict
 from collections.abc import Callable
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -42,26 +42,25 @@ class PageBatch:
     """The elements of some pages. `documents` holds one element per page, which contains all its others."""
 
     def __init__(self, pages: list[bytes | None]):
-        source = _DOCUMENT.join([b"", *(page or b"" for page in pages), b""])
-        page_starts = np.cumsum([0, *(len(_DOCUMENT) + len(page or b"") for page in pages)])
+        self.sources = [page or b"" for page in pages]
+        source = _DOCUMENT.join([b"", *self.sources, b""])
+        page_starts = np.cumsum([0, *(len(_DOCUMENT) + len(page) for page in self.sources)])
         starts, stops = _find_tags(source, page_starts)
         self._pieces = _tags_and_texts(source, starts, stops)
         tags = self._pieces[::2].dictionary_encode()
         self._spellings = tags.indices.to_numpy()
-        self._attributes, self._spellings_with, nesting = _analyse_tags(tags.dictionary.to_pylist())
-        boundaries = np.searchsorted(starts, page_starts)
-        self.documents = boundaries[:-1]
-        self._ends = _find_ends(nesting[self._spellings], boundaries)
+        self._attributes, self._spellings_with, self._nesting = _analyse_tags(tags.dictionary.to_pylist())
+        self._boundaries = np.searchsorted(starts, page_starts)
+        self.documents = self._boundaries[:-1]
 
     def select(self, selector: list[Step], within: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All matches in document order, and the range of them that lies inside each element of `within`."""
-        matches = current = np.empty(0, np.int64)
+        alternatives = []
         for step in selector:
-            if step.link == ",":
-                matches = np.union1d(matches, current)
-            current = self._follow(current, step)
-        matches = np.union1d(matches, current) if len(matches) else current
-        return matches, np.searchsorted(matches, within, "right"), np.searchsorted(matches, self._ends[within], "right")
+            alternatives.append(self._follow(None if step.link == "," else alternatives.pop(), step))
+        matches = reduce(np.union1d, alternatives)
+        ends = self._boundaries[1:] if within is self.documents else self._ends[within]
+        return matches, np.searchsorted(matches, within, "right"), np.searchsorted(matches, ends, "right")
 
     def text(self, elements: np.ndarray, clean: Callable[[str], str]) -> pa.Array:
         """Each element's descendant text nodes, decoded, cleaned one by one and joined."""
@@ -75,7 +74,7 @@ class PageBatch:
         values = (self._attributes[spelling].get(name) for spelling in self._spellings[elements].tolist())
         return [value and _unescape(value) for value in values]
 
-    def _follow(self, previous: np.ndarray, step: Step) -> np.ndarray:
+    def _follow(self, previous: np.ndarray | None, step: Step) -> np.ndarray:
         spellings = set.intersection(*(self._spellings_with[name] for name in step.has))
         fits = np.zeros(len(self._attributes), bool)
         fits[list(spellings.difference(*(self._spellings_with[name] for name in step.lacks)))] = True
@@ -99,6 +98,10 @@ class PageBatch:
             found = found[np.asarray(pc.match_substring(self.text(found, str), step.contains))]
         return found
 
+    @cached_property
+    def _ends(self) -> np.ndarray:
+        return _find_ends(self._nesting[self._spellings], self._boundaries)
+
     @cached_property
     def _parents(self) -> np.ndarray:
         # The parent of a tag is the last element before it whose content lies at the tag's own depth.

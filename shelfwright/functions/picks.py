@@ -5,7 +5,7 @@ values only; cleaning them up is left to Spark expressions.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -28,6 +28,16 @@ TEXT = Pick(StringType(), lambda pages, elements: pages.text(elements, str.strip
 UNSTRIPPED_TEXT = Pick(StringType(), lambda pages, elements: pages.text(elements, str))
 
 
+def mentions(literals: Sequence[str]) -> Pick:
+    """Whether the raw source of a whole page holds any of the literals, ignoring ASCII case."""
+    wanted = [literal.encode().lower() for literal in literals]
+
+    def read(pages: PageBatch, _: np.ndarray) -> pa.Array:
+        return pa.array([any(literal in source for literal in wanted) for source in map(bytes.lower, pages.sources)])
+
+    return Pick(BooleanType(), read)
+
+
 def attribute(name: str) -> Pick:
     """An attribute's value: null if absent, and never trimmed."""
     return Pick(StringType(), lambda pages, elements: pa.array(pages.attribute(elements, name.lower()), pa.string()))

@@ -45,7 +45,7 @@ def _resolve(address: Column, origin: str) -> Column:
     return (
         F.when(host != "", F.when(host.rlike(_VALID_HOST), absolute))
         .when(~scheme.rlike(rf"(?i)\A(?:\Q{own_scheme}\E)?\z"), address)
-        .otherwise(F.concat_ws("", F.lit(origin), F.when(path != "", _rooted_without_dots(path)), rest))
+        .otherwise(F.concat(F.lit(origin), F.when(path != "", _rooted_without_dots(path)).otherwise(""), rest))
     )
 
 

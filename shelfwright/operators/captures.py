@@ -47,12 +47,11 @@ def capture_statuses(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def judge_captures(product_pages: DataFrame, fields: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
     """Every row with its `status`, whether it is `usable`, and the named fields in place of its html.
 
-    A capture is usable if it is no hard error and has a title element. Hard errors are not parsed. Copies stay.
+    A capture is usable if it is no hard error and has a title element. Copies stay.
     """
-    html, not_failed = F.col("html"), F.col("status") != HARD_ERROR
-    labelled = product_pages.select(*PRODUCT_PAGE_KEY, "fetched_at", page_status(html, settings).alias("status"), html)
-    parsed = extract_product_fields(labelled.withColumn("html", F.when(not_failed, html)), ["has_title", *fields], settings)
-    return parsed.withColumnRenamed("has_title", "usable")
+    pages = product_pages.select(*PRODUCT_PAGE_KEY, "fetched_at", "html")
+    parsed = extract_product_fields(pages, ["status", "has_title", *fields], settings)
+    return parsed.withColumn("usable", F.col("has_title") & (F.col("status") != HARD_ERROR)).drop("has_title")
 
 
 def usable_captures(product_pages: DataFrame, fields: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:

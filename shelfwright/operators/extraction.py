@@ -7,11 +7,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.details import attribute_key, detail
-from shelfwright.functions.picks import UNSTRIPPED_TEXT, Pick, attribute, each, exists, first, first_json_key, group
-from shelfwright.functions.status import contains_any_case
+from shelfwright.functions.picks import (
+    UNSTRIPPED_TEXT,
+    Pick,
+    attribute,
+    each,
+    exists,
+    first,
+    first_json_key,
+    group,
+    mentions,
+)
+from shelfwright.functions.status import contains_any_case, status_of
 from shelfwright.functions.text import NOT_AVAILABLE, first_word, non_empty, strip
 from shelfwright.operators.parsing import parse_pages
-from shelfwright.settings import DEFAULTS, Selectors, Settings
+from shelfwright.settings import DEFAULTS, Settings
 
 # The wording around a brand name in the byline, in the order in which it is removed.
 _BYLINE_WORDING = ("Visit the", "Store", "Brand:")
@@ -34,8 +44,10 @@ def extract(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
     return parsed.withColumns({name: field.finish(F.col(name)) for name, field in fields.items()})
 
 
-def product_page_fields(selectors: Selectors) -> dict[str, Field]:
+def product_page_fields(settings: Settings = DEFAULTS) -> dict[str, Field]:
     """Everything that can be extracted from a product page, by name."""
+    selectors = settings.selectors
+    markers = group(hard=mentions(settings.hard_markers), soft=mentions(settings.soft_markers))
     price = group(
         whole=first(selectors.price_whole),
         fraction=first(selectors.price_fraction),
@@ -46,6 +58,7 @@ def product_page_fields(selectors: Selectors) -> dict[str, Field]:
     lists = group(heading=first(selectors.about_list, bullets), fallback=first(selectors.about_fallback_list, bullets))
     image = group(large=attribute("data-old-hires"), shown=attribute("src"), listed=first_json_key("data-a-dynamic-image"))
     return {
+        "status": Field(markers, lambda found: status_of(found["hard"], found["soft"])),
         "has_title": Field(exists(selectors.title)),
         "title": Field(first(selectors.title), _or_not_available),
         "price": Field(price, _price),
@@ -62,7 +75,7 @@ def product_page_fields(selectors: Selectors) -> dict[str, Field]:
 
 def extract_product_fields(pages: DataFrame, names: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
     """Replace the `html` of product pages by the named `product_page_fields`."""
-    fields = product_page_fields(settings.selectors)
+    fields = product_page_fields(settings)
     return extract(pages, {name: fields[name] for name in names})
 
 
