@@ -122,8 +122,11 @@ def concatenated_ranges(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarr
 def _find_tags(source: bytes, page_starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each tag starts and stops. A comment, script or style counts as one tag with all that it holds."""
     data = np.frombuffer(source, np.uint8)
-    starts, closers = np.flatnonzero(data == ord("<")), np.flatnonzero(data == ord(">"))
-    stops = np.minimum(closers[np.searchsorted(closers, starts)] + 1, np.append(starts[1:], len(source)))
+    brackets = np.flatnonzero((data == ord("<")) | (data == ord(">")))
+    is_closer = data[brackets] == ord(">")
+    openers = np.flatnonzero(~is_closer)
+    # First guess that every tag stops at the next bracket, then read on from those that do not look complete.
+    starts, stops = brackets[openers], brackets[openers + 1] + is_closer[openers + 1]
     guesses = _tags_and_texts(source, starts, stops)[::2].dictionary_encode()
     is_raw = pc.match_substring_regex(guesses.dictionary, f"(?i)^<(?:{'|'.join(_RAW_TEXT)})")
     is_plain = pc.and_not(pc.match_substring_regex(guesses.dictionary, _ENDS_AT_FIRST_BRACKET), is_raw)

@@ -25,12 +25,13 @@ def rating_value(rating: Column) -> Column:
     return F.when(rating.rlike(_RATING), rating.try_cast("decimal(2,1)"))
 
 
-def type_fits(value: Column) -> dict[str, Column]:
-    """For each type that a CSV column can be inferred as, narrowest first, whether the untrimmed value fits it."""
+def inferred_type(value: Column) -> Column:
+    """An aggregate: the narrowest type that fits all non-null values, untrimmed; `string` if there are none."""
     integer = value.rlike(_INTEGER)
-    return {
-        "int": integer & value.try_cast("int").isNotNull(),
-        "bigint": integer & value.try_cast("bigint").isNotNull(),
+    fits = {
+        "int": F.when(integer, value.try_cast("int").isNotNull()).otherwise(integer),
+        "bigint": F.when(integer, value.try_cast("bigint").isNotNull()).otherwise(integer),
         "double": value.rlike(_FLOAT),
         "boolean": value.rlike(_BOOLEAN),
     }
+    return F.coalesce(*[F.when(F.bool_and(fit), name) for name, fit in fits.items()], F.lit("string"))

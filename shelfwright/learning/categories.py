@@ -8,27 +8,29 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.learning.features import about_tokens, product_tokens, vectorizer
+from shelfwright.learning.features import about_tokens, vectorizer, with_tokens
 from shelfwright.operators.bronze import latest_records
-from shelfwright.operators.grouping import count_rows, join_lookup, latest, with_values, without_keys
+from shelfwright.operators.grouping import count_rows, join_lookup, latest, without_keys
+from shelfwright.operators.listings import in_categories
 from shelfwright.operators.records import RECORD_TIME
 
 
 def labelled_examples(bronze: DataFrame, about_files: DataFrame, categories: DataFrame) -> DataFrame:
     """One (id, category, tokens) per product: its latest record in a configured category, and its newest about text."""
-    configured = with_values(bronze, categories, "category")
+    configured = in_categories(bronze, categories)
     records = latest_records(configured, "category", "title", "brand", "color", "details", per=["id"])
     texts = latest(about_files.filter(F.col("about") != ""), ["id"], ["written_at", "file_path"])
-    return records.join(texts, "id", "left").select("id", "category", _tokens())
+    return with_tokens(records.join(texts, "id", "left"), about_tokens()).select("id", "category", "tokens")
 
 
 def unsaved_products(records: DataFrame, bronze: DataFrame) -> DataFrame:
     """One (id, url, tokens) per captured product that bronze lacks, from its latest record."""
     described = records.select("id", "url", *RECORD_TIME, "title", "brand", "color", "details", "about")
-    return without_keys(latest(described, ["id"], RECORD_TIME), bronze, ["id"]).select("id", "url", _tokens())
+    unsaved = without_keys(latest(described, ["id"], RECORD_TIME), bronze, ["id"])
+    return with_tokens(unsaved, about_tokens()).select("id", "url", "tokens")
 
 
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
@@ -88,7 +90,3 @@ def add_photo_votes(scored: DataFrame, examples: DataFrame, photos: DataFrame) -
     confidence = F.when(F.col("predicted").isNotNull(), F.col("weight") / (F.col("n_photo_votes") + 1))
     others = scored.drop("predicted", "confidence")
     return others.join(winners, "id").select(*others.columns, "predicted", confidence.alias("confidence"), "n_photo_votes")
-
-
-def _tokens() -> Column:
-    return F.concat(product_tokens(), about_tokens(F.col("about"))).alias("tokens")

@@ -1,7 +1,7 @@
 """Describing a product as a set of lower-case tokens, each prefixed with the field that it comes from."""
 
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.text import NOT_AVAILABLE
@@ -18,21 +18,22 @@ def is_held_out() -> Column:
     return F.col("id").rlike(_HELD_OUT_IDS)
 
 
-def product_tokens(word_pairs: bool = True) -> Column:
-    """The tokens of the `title`, `brand`, `color` and `details` columns. One token is common to all products."""
-    brand = _folded(F.col("brand"))
+def with_tokens(products: DataFrame, *more: Column, word_pairs: bool = True) -> DataFrame:
+    """Add the `tokens` of `title`, `brand`, `color` and `details`, and any `more`. One is common to all products."""
+    folded = products.withColumns({name: _folded(F.col(name)) for name in ("title", "brand", "color")})
     # Titles repeat the brand, which would otherwise count twice.
-    title = _words(F.replace(_folded(F.col("title")), brand))
-    details = F.transform(F.coalesce("details", F.array()), _detail_tokens)
-    pairs = [F.array_compact(F.zip_with(title, F.slice(title, 2, F.size(title)), _pair))] if word_pairs else []
-    color = _folded(F.col("color"))
-    whole_values = F.array(F.lit("product"), F.concat(F.lit("brand:"), brand), F.concat(F.lit("color:"), color))
-    return F.concat(whole_values, _prefixed(F.lit("title"), title), *pairs, F.flatten(details))
+    worded = folded.withColumn("words", _prefixed(F.lit("title"), _words(F.replace(F.col("title"), F.col("brand")))))
+    words = F.col("words")
+    whole = F.array(F.lit("product"), F.concat(F.lit("brand:"), "brand"), F.concat(F.lit("color:"), "color"))
+    pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.concat(word, following))
+    details = F.flatten(F.transform(F.coalesce("details", F.array()), _detail_tokens))
+    tokens = F.concat(whole, words, details, *more, *([F.array_compact(pairs)] if word_pairs else []))
+    return worded.withColumn("tokens", tokens).drop("words")
 
 
-def about_tokens(about: Column) -> Column:
-    """The distinct tokens of an about text."""
-    return _prefixed(F.lit("about"), F.array_distinct(_words(_folded(about))))
+def about_tokens() -> Column:
+    """The distinct tokens of the `about` column."""
+    return _prefixed(F.lit("about"), F.array_distinct(_words(_folded(F.col("about")))))
 
 
 def vectorizer(n_examples: int) -> CountVectorizer:
@@ -43,7 +44,7 @@ def vectorizer(n_examples: int) -> CountVectorizer:
 
 
 def _folded(text: Column) -> Column:
-    return F.coalesce(F.nullif(F.lower(text), F.lit(NOT_AVAILABLE.lower())), F.lit(""))
+    return F.when(~text.rlike(rf"(?i)\A{NOT_AVAILABLE}\z"), F.lower(text)).otherwise("")
 
 
 def _words(text: Column) -> Column:
@@ -54,10 +55,6 @@ def _prefixed(prefix: Column, words: Column) -> Column:
     return F.transform(words, lambda word: F.concat_ws(":", prefix, word))
 
 
-def _pair(word: Column, next_word: Column) -> Column:
-    return F.concat(F.lit("title:"), word, F.lit(" "), next_word)
-
-
 def _detail_tokens(entry: Column) -> Column:
-    key = F.concat(F.lit("detail:"), _folded(entry["attr_key"]))
+    key = F.concat_ws(":", F.lit("detail"), F.lower(entry["attr_key"]))
     return F.array_append(_prefixed(key, _words(_folded(entry["attr_value"]))), key)

@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.learning.features import is_held_out, product_tokens, vectorizer
+from shelfwright.learning.features import is_held_out, vectorizer, with_tokens
 from shelfwright.operators.bronze import latest_records
 from shelfwright.operators.grouping import join_lookup
 from shelfwright.operators.silver import type_products
@@ -37,9 +37,9 @@ def price_examples(bronze: DataFrame) -> DataFrame:
     records = type_products(latest_records(bronze, "category", *PRODUCT_FIELDS, "details", per=["id"]))
     amount = F.col("amount")
     usage = F.when(amount.isNull(), "missing").when(is_held_out(), "holdout").otherwise("train")
-    tokens = F.array_append(product_tokens(word_pairs=False), F.concat(F.lit("category:"), "category"))
     relevant = records.filter(amount.isNull() | ((F.col("currency") == "$") & (amount > 0)))
-    return relevant.select("id", usage.alias("usage"), "amount", "category", tokens.alias("tokens"))
+    described = with_tokens(relevant, F.array(F.concat(F.lit("category:"), "category")), word_pairs=False)
+    return described.select("id", usage.alias("usage"), "amount", "category", "tokens")
 
 
 def train_price_model(examples: DataFrame) -> PriceModel | None:

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from shelfwright.functions.details import column_name, detail_keys, last_value
 from shelfwright.functions.numbers import price_amount, rating_value
 from shelfwright.functions.text import present
-from shelfwright.functions.urls import has_own_id
-from shelfwright.operators.grouping import count_rows, earliest, join_lookup, latest
-from shelfwright.operators.records import RECORD_TIME
+from shelfwright.functions.urls import has_own_id, product_id
+from shelfwright.operators.grouping import column_list, count_rows, earliest, join_lookup, latest, prefilter
+from shelfwright.operators.records import RECORD_TIME, assemble_products
+from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.schemas import CORE_FIELDS, PRODUCT_FIELDS, PRODUCT_KEY
 
 # The order in which records were saved.
@@ -18,7 +19,6 @@ SAVE_TIME = ("saved_at", "record_id")
 LEADING_COLUMNS = ("record_id", "category", *CORE_FIELDS)
 
 _MAX_RATING = 5
-_MAX_WIDE_COLUMNS = 2_000
 
 
 def distinct_records(bronze: DataFrame, *also: str) -> DataFrame:
@@ -43,10 +43,7 @@ def widen_attributes(bronze: DataFrame, keys: Sequence[str] | None = None) -> Da
     """Each record with one column per detail key, by default all keys in sorted order; `n_other` counts the rest."""
     details = F.col("details")
     if keys is None:
-        found = bronze.select(F.explode(detail_keys(details))).distinct().take(_MAX_WIDE_COLUMNS + 1)
-        if len(found) > _MAX_WIDE_COLUMNS:
-            raise ValueError(f"more than {_MAX_WIDE_COLUMNS} detail keys: name the ones to widen, or export to CSV")
-        keys = sorted(key for (key,) in found)
+        keys = sorted(key for (key,) in column_list(bronze.select(F.explode(detail_keys(details))).distinct()))
     keys = list(dict.fromkeys(keys))
     return distinct_records(bronze, "details").select(
         *LEADING_COLUMNS,
@@ -83,8 +80,10 @@ def compact(bronze: DataFrame) -> DataFrame:
     ).drop("n_copies")
 
 
-def stale_fields(bronze: DataFrame, records: DataFrame) -> DataFrame:
+def stale_fields(bronze: DataFrame, product_pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per field of a saved product that a later capture shows differently. All missing values are equal."""
+    pages = prefilter(product_pages.withColumn("id", product_id("url")), bronze, ["id"])
+    records = assemble_products(pages, side_fields=(), settings=settings)
     newest = latest(records.select("id", *RECORD_TIME, F.struct(*PRODUCT_FIELDS).alias("page")), ["id"], RECORD_TIME)
     paired = join_lookup(latest_records(bronze, *PRODUCT_FIELDS), newest, ["id"]).filter("fetched_at > saved_at")
     comparisons = [

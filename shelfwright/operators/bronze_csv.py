@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions import csv_text
 from shelfwright.functions.details import column_name, detail, last_per_key
-from shelfwright.functions.numbers import type_fits
+from shelfwright.functions.numbers import inferred_type
 from shelfwright.functions.text import non_empty
 from shelfwright.functions.urls import has_own_id
-from shelfwright.operators.grouping import count_rows, join_lookup
+from shelfwright.operators.grouping import column_list, count_rows, join_lookup
 from shelfwright.sources.schemas import CORE_FIELDS, PRODUCT_KEY
 from shelfwright.workspace import checkpoint
 
@@ -44,6 +44,12 @@ def unaccepted_files(files: DataFrame) -> DataFrame:
     return inspect_files(files).filter(F.col("reason").isNotNull()).select("file_path", "modified_at", "reason")
 
 
+def files_of_category(files: DataFrame, category: str) -> DataFrame:
+    """The files that are named after exactly this category."""
+    path, name = F.col("file_path"), category + FILE_SUFFIX
+    return files.filter(path.endswith(name) & (F.substring_index(path, "/", -1) == name))
+
+
 def csv_lines(files: DataFrame) -> DataFrame:
     """The `fields` of every record of the accepted files, with the file's `header`, which is also record 0."""
     accepted = inspect_files(files).filter(F.col("reason").isNull())
@@ -70,15 +76,11 @@ def infer_types(files: DataFrame) -> DataFrame:
     value, in_header = F.col("value"), F.col("record_no") == 0
     under_header = F.posexplode(F.slice("fields", 1, F.size("header"))).alias("column_pos", "value")
     cells = csv_lines(files).select(*RECORD_KEY, under_header).filter(in_header | (value != ""))
-    types = type_fits(value)
-    columns = cells.groupBy("file_path", "column_pos").agg(
+    return cells.groupBy("file_path", "column_pos").agg(
         F.collect_list(F.when(in_header, value))[0].alias("column_name"),
         F.count_if(~in_header).alias("n_values"),
-        *[F.bool_and(in_header | fits).alias(f"all_{name}") for name, fits in types.items()],
+        inferred_type(F.when(~in_header, value)).alias("inferred_type"),
     )
-    fitting = [F.when((F.col("n_values") > 0) & F.col(f"all_{name}"), name) for name in types]
-    inferred = F.coalesce(*fitting, F.lit("string")).alias("inferred_type")
-    return columns.select("file_path", "column_pos", "column_name", "n_values", inferred)
 
 
 def union_categories(files: DataFrame) -> DataFrame:
@@ -96,6 +98,18 @@ def detail_columns(combined: DataFrame, names: Sequence[str]) -> list[Column]:
     return [F.try_element_at("details", F.lit(name)).alias(column_name(name, combined.columns)) for name in names]
 
 
+def with_inferred_columns(combined: DataFrame) -> DataFrame:
+    """A `union_categories` table as one column per core field and detail name, typed by the values that it holds."""
+    cells = combined.select(F.explode("details").alias("name", "value"))
+    found = cells.groupBy("name").agg(inferred_type(F.col("value")))
+    detail_types = dict(sorted(column_list(found)))
+    core_types = combined.agg(*[inferred_type(F.col(name)) for name in CORE_FIELDS]).first()
+    details = [F.try_element_at("details", F.lit(name)) for name in detail_types]
+    columns = zip([*map(F.col, CORE_FIELDS), *details], [*core_types, *detail_types.values()])
+    typed = [column.cast(kind) for column, kind in columns]
+    return combined.select(*typed).toDF(*CORE_FIELDS, *[column_name(name, combined.columns) for name in detail_types])
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per file, how many records do not fit its header and how common that header is in its category."""
     inspected = inspect_files(files)

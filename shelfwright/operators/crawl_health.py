@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwright.functions.clock import micros_between, utc_day
+from shelfwright.functions.images import image_format, is_cut_off_jpeg
 from shelfwright.functions.status import HARD_ERROR, OK, SOFT_ERROR
 from shelfwright.functions.text import present
 from shelfwright.operators.captures import CAPTURE_KEY, considered_attempts, pick_among
+from shelfwright.operators.listings import mark_reachable
 from shelfwright.operators.ordering import SLICE, GroupOrder
-from shelfwright.operators.records import SIDE_FIELDS
+from shelfwright.operators.records import HTTP_OK, SIDE_FIELDS
 from shelfwright.settings import DEFAULTS, Settings
-from shelfwright.sources.schemas import PRODUCT_FIELDS
+from shelfwright.sources.schemas import PRODUCT_FIELDS, WALK_KEY
 from shelfwright.workspace import checkpoint
 
 
@@ -43,6 +45,46 @@ def crawl_durations(captures: DataFrame, crawl_runs: DataFrame) -> DataFrame:
     )
 
 
+def walk_endings(page_facts: DataFrame) -> DataFrame:
+    """Per walk, the pages that it reached and the stray ones, how long it took, and what ended it.
+
+    The `ending` is `last_page` (no enabled next link), `no_items` or `page_missing`.
+    """
+    reachable, is_end = F.col("reachable"), F.col("page_no") == F.col("end_page_no")
+    reached_at, ended_with_items = F.when(reachable, F.col("fetched_at")), F.max(F.when(is_end, F.col("has_items")))
+    ending = F.when(ended_with_items, "last_page").when(~ended_with_items, "no_items").otherwise("page_missing")
+    walks = mark_reachable(page_facts.drop("hrefs")).groupBy(*WALK_KEY)
+    return walks.agg(
+        F.count_if(reachable).alias("n_reached"),
+        F.count_if(~reachable).alias("n_stray"),
+        micros_between(F.min(reached_at), F.max(reached_at)).alias("duration_us"),
+        ending.alias("ending"),
+    )
+
+
+def download_health(assets: DataFrame) -> DataFrame:
+    """Per day and `outcome`, the distinct image responses and their bytes.
+
+    Collectors store the bodies of `image`, `cut_off` and `not_image` alike. `no_answer` and `http_error` give no file.
+    """
+    status, content = F.col("status"), F.col("content")
+    outcome = (
+        F.when(status != HTTP_OK, "http_error")
+        .when(status.isNull() | content.isNull(), "no_answer")
+        .when(image_format(content).isin("empty", "other"), "not_image")
+        .when(is_cut_off_jpeg(content), "cut_off")
+        .otherwise("image")
+    )
+    responses = assets.select(
+        "fetch_id",
+        utc_day("fetched_at").alias("crawl_day"),
+        outcome.alias("outcome"),
+        F.coalesce(F.length(content), F.lit(0)).alias("n_bytes"),
+    )
+    days = responses.distinct().groupBy("crawl_day", "outcome")
+    return days.agg(F.count("*").alias("n_responses"), F.sum("n_bytes").alias("n_bytes"))
+
+
 def retry_recovery(statuses: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per day and kind of first error, how the visits that began with an error ended and how many reloads they took."""
     opening = F.min_by(F.struct("status", "fetched_at"), "try_no").alias("opening")

@@ -1,11 +1,16 @@
 """Grouping and joining that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
+# The default of `spark.sql.optimizer.windowGroupLimitThreshold`.
+MAX_TOP_ROWS = 1_000
+
+_MAX_COLUMNS = 2_000
 _MAX_PUSHED_VALUES = 1_000
+_MAX_BROADCAST_HASHES = 2_000_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *also: Column) -> DataFrame:
@@ -25,7 +30,7 @@ def top(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], k:
     """The first `k` rows of each group, numbered from 1 in the column `name`.
 
     Spark cuts every group to `k` rows per task before the shuffle (a window group limit), for `k` up to
-    `spark.sql.optimizer.windowGroupLimitThreshold`. To number whole groups, use `GroupOrder`.
+    `MAX_TOP_ROWS`. To number whole groups, use `GroupOrder`.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn(name, place).filter(F.col(name) <= k)
@@ -39,11 +44,10 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     which rules out the usual case of a lookup just aggregated by the same keys. Joining on a hash of the keys as
     well gives every join those shuffles.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(
-        lookup.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how
-    )
-    return joined.drop("_key_hash")
+    twins = {key: f"_lookup_{key}" for key in keys}
+    same_keys = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    same_hash = F.xxhash64(*twins) == F.xxhash64(*twins.values())
+    return rows.join(lookup.withColumnsRenamed(twins), [same_hash, *same_keys], how).drop(*twins.values())
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,15 +55,28 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def with_values(rows: DataFrame, wanted: DataFrame, column: str) -> DataFrame:
-    """The rows whose `column` occurs in `wanted`.
+def keep_values(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+    """A transformation that keeps the rows whose `column` occurs in `wanted`.
 
     A few values become a filter that reaches the scan and skips files. More than that become a semi join.
     """
     values = wanted.select(column).take(_MAX_PUSHED_VALUES + 1)
-    if len(values) <= _MAX_PUSHED_VALUES:
-        return rows.filter(F.col(column).isin([value for (value,) in values]))
-    return join_lookup(rows, wanted.select(column).distinct(), [column], "left_semi")
+    if len(values) > _MAX_PUSHED_VALUES:
+        return lambda rows: join_lookup(rows, wanted.select(column).distinct(), [column], "left_semi")
+    is_wanted = F.col(column).isin([value for (value,) in values])
+    return lambda rows: rows.filter(is_wanted)
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Shed bulky rows whose key is not in `wanted` before they are parsed or shuffled, if that comes cheap.
+
+    Up to a checked number of wanted keys are broadcast as 8-byte hashes. Beyond it all rows stay, so this only
+    saves work and an exact join must follow. `wanted` is read twice.
+    """
+    if wanted.count() > _MAX_BROADCAST_HASHES:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
 
 
 def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
@@ -67,6 +84,14 @@ def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
+def column_list(found: DataFrame) -> list[Row]:
+    """Collect rows that each become a column of a wide table, refusing more than a table can usefully have."""
+    rows = found.take(_MAX_COLUMNS + 1)
+    if len(rows) > _MAX_COLUMNS:
+        raise ValueError(f"more than {_MAX_COLUMNS} columns: name the keys that you need, or keep them in a map")
+    return rows
+
+
 def _payload(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in rows.columns if name not in keys])
 

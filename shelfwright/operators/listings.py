@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.picks import attribute, each, exists
 from shelfwright.functions.urls import PRODUCT_MARKER, canonical_url, product_id
-from shelfwright.operators.grouping import earliest, join_lookup, with_values, without_keys
+from shelfwright.operators.grouping import join_lookup, keep_values, without_keys
 from shelfwright.operators.ordering import GroupOrder
 from shelfwright.operators.parsing import parse_pages
 from shelfwright.settings import DEFAULTS, Settings
@@ -15,18 +15,24 @@ from shelfwright.workspace import checkpoint
 LINK_POSITION = ("page_no", "link_pos")
 WALK_ORDER = GroupOrder(WALK_KEY, LINK_POSITION)
 
-_CAP_OVERRIDE = r"\A *+([+-]?[0-9]{1,9}) *+\z"
+
+def in_categories(rows: DataFrame, categories: DataFrame) -> DataFrame:
+    """The rows of the configured categories."""
+    return rows.transform(keep_values(categories, "category"))
 
 
 def attach_run_settings(rows: DataFrame, crawl_runs: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the `cap` and `base_search_url` of each row's run: its override if that is readable, else the default."""
-    overrides = crawl_runs.select(
-        "run_id", "base_search_url", F.regexp_extract("max_per_category", _CAP_OVERRIDE, 1).try_cast("int").alias("cap")
-    )
+    overrides = crawl_runs.select("run_id", "base_search_url", _cap_override().alias("cap"))
     defaults = {"cap": settings.default_cap, "base_search_url": settings.base_search_url}
     return join_lookup(rows, overrides, ["run_id"], "left").fillna(defaults)
 
 
+def largest_cap(crawl_runs: DataFrame, settings: Settings = DEFAULTS) -> int:
+    """A bound on the cap of any run."""
+    return crawl_runs.agg(F.greatest(F.max(_cap_override()), F.lit(settings.default_cap))).first()[0]
+
+
 def attach_categories(
     listing_pages: DataFrame, categories: DataFrame, crawl_runs: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -48,7 +54,7 @@ def listing_page_facts(listing_pages: DataFrame, settings: Settings = DEFAULTS)
 
 
 def mark_reachable(page_facts: DataFrame) -> DataFrame:
-    """Add `reachable`: whether a walk from page 1 gets to the page.
+    """Add `reachable`, whether a walk from page 1 gets to the page, and that walk's `end_page_no`.
 
     A walk ends at the first page number that is missing, has no items or has no enabled next link. That number is
     found by aggregation, as the lowest one that something leads to and that does not lead on.
@@ -81,7 +87,8 @@ def listing_links(page_facts: DataFrame) -> DataFrame:
 
 def identify_products(links: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Add the canonical `url` and the `id`. Both are null unless the link is a product link that can be resolved."""
-    url = F.when(_is_product_link(), canonical_url(F.col("href"), settings.origin))
+    href = F.col("href")
+    url = F.when(href.contains(PRODUCT_MARKER), canonical_url(href, settings.origin))
     # A generator keeps later filters from being pushed below it, where each would resolve the address again.
     return links.withColumn("url", F.explode(F.array(url))).withColumn("id", product_id("url"))
 
@@ -98,8 +105,17 @@ def listed_products(listing_pages: DataFrame, settings: Settings = DEFAULTS) ->
 
 def first_occurrence(links: DataFrame) -> DataFrame:
     """Each product of a walk once, at its first position, with its number of links in `n_links`."""
-    positions = links.select(*WALK_KEY, "id", "url", *LINK_POSITION)
-    return earliest(positions, [*WALK_KEY, "id"], LINK_POSITION, F.count("*").alias("n_links"))
+    # As one number, a position can be aggregated in a hash table instead of by sorting.
+    position = F.shiftleft(F.col("page_no").cast("bigint"), 32) + F.col("link_pos")
+    firsts = links.groupBy(*WALK_KEY, "url").agg(F.min(position).alias("first"), F.count("*").alias("n_links"))
+    return firsts.select(
+        *WALK_KEY,
+        product_id("url").alias("id"),
+        "url",
+        F.shiftright("first", 32).cast("int").alias("page_no"),
+        F.col("first").bitwiseAND(0xFFFFFFFF).cast("int").alias("link_pos"),
+        "n_links",
+    )
 
 
 def walked_products(listing_pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
@@ -117,7 +133,7 @@ def new_product_links(
     listing_pages: DataFrame, categories: DataFrame, seen: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The products that each walk through a configured category meets and that are still to be saved."""
-    return drop_seen(walked_products(with_values(listing_pages, categories, "category"), settings), seen)
+    return drop_seen(walked_products(in_categories(listing_pages, categories), settings), seen)
 
 
 def number_in_walk(links: DataFrame, name: str) -> DataFrame:
@@ -140,5 +156,5 @@ def rank_changes(walked: DataFrame) -> DataFrame:
     )
 
 
-def _is_product_link() -> Column:
-    return F.col("href").contains(PRODUCT_MARKER)
+def _cap_override() -> Column:
+    return F.regexp_extract("max_per_category", r"\A *+([+-]?[0-9]{1,9}) *+\z", 1).try_cast("int")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.details import last_per_key, last_value
 from shelfwright.functions.urls import product_id
 from shelfwright.operators.captures import pick_attempt
-from shelfwright.operators.grouping import join_lookup, latest
+from shelfwright.operators.grouping import join_lookup, latest, without_keys
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.schemas import PRODUCT_FIELDS, VISIT_KEY
 
@@ -18,7 +18,7 @@ SIDE_FIELDS = ("about", "image_url")
 # The order of one product's records over all runs.
 RECORD_TIME = ("fetched_at", "run_id")
 
-_HTTP_OK = 200
+HTTP_OK = 200
 
 
 def usable_visits(product_pages: DataFrame, fields: Sequence[str], settings: Settings = DEFAULTS) -> DataFrame:
@@ -64,7 +64,7 @@ def attribute_map(product_pages: DataFrame, settings: Settings = DEFAULTS) -> Da
 
 def download_succeeded() -> Column:
     """Whether a response delivered an image. The body is not inspected."""
-    return (F.col("status") == _HTTP_OK) & F.col("content").isNotNull()
+    return (F.col("status") == HTTP_OK) & F.col("content").isNotNull()
 
 
 def attach_images(records: DataFrame, assets: DataFrame, *taken: Column | str) -> DataFrame:
@@ -79,6 +79,13 @@ def attach_images(records: DataFrame, assets: DataFrame, *taken: Column | str) -
     return join_lookup(records, newest, ["image_url"], "left").withColumn("image_ok", F.col("fetch_id").isNotNull())
 
 
+def failed_downloads(records: DataFrame, assets: DataFrame) -> DataFrame:
+    """The distinct (id, image_url) of the records that name an image which was never delivered."""
+    wanted = records.filter(F.col("image_url") != "").select("id", "image_url").distinct()
+    delivered = assets.filter(download_succeeded()).withColumnRenamed("url", "image_url")
+    return without_keys(wanted, delivered, ["image_url"]).select(*wanted.columns)
+
+
 def content_summary() -> list[Column]:
     """The `n_bytes` and `content_md5` of a `content` column."""
     return [F.length("content").cast("bigint").alias("n_bytes"), F.md5("content").alias("content_md5")]

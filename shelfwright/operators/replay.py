@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from shelfwright.operators.grouping import count_rows, join_lookup, without_keys
 from shelfwright.operators.listings import LINK_POSITION, number_in_walk
 from shelfwright.operators.ordering import GroupOrder
-from shelfwright.sources.schemas import PRODUCT_KEY, WALK_KEY
+from shelfwright.sources.schemas import PRODUCT_KEY, SAVE_KEY, WALK_KEY
 from shelfwright.workspace import checkpoint
 
-_SAVE_KEY = (*WALK_KEY, "id")
-_BACKLOG_COLUMNS = (*_SAVE_KEY, *LINK_POSITION, "room")
+_BACKLOG_COLUMNS = (*SAVE_KEY, *LINK_POSITION, "room")
 _REPLAY_ORDER = GroupOrder(["category"], ["run_id", *LINK_POSITION])
 
 
@@ -47,7 +46,7 @@ def _settle_certain(backlog: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.min(run_id).alias("first_run"), F.min(F.when(F.col("place") <= F.col("room"), run_id)).alias("claiming_run")
     )
     claims = checkpoint(claims.filter(F.col("claiming_run").isNotNull()))
-    certain = claims.filter("first_run = claiming_run").withColumnRenamed("first_run", "run_id").select(*_SAVE_KEY)
+    certain = claims.filter("first_run = claiming_run").withColumnRenamed("first_run", "run_id").select(*SAVE_KEY)
     hopeful = join_lookup(backlog, claims, PRODUCT_KEY, "left").filter(run_id <= F.coalesce("claiming_run", run_id))
     return certain, _after_saving(hopeful, certain)
 
@@ -68,7 +67,7 @@ def _after_saving(backlog: DataFrame, saves: DataFrame) -> DataFrame:
 
 def _walk(stretches: DataFrame) -> DataFrame:
     by_category = stretches.select(*_BACKLOG_COLUMNS).groupBy("category")
-    return by_category.applyInArrow(_walk_stretch, stretches.select(*_SAVE_KEY).schema)
+    return by_category.applyInArrow(_walk_stretch, stretches.select(*SAVE_KEY).schema)
 
 
 def _walk_stretch(stretch: pa.Table) -> pa.Table:
@@ -79,4 +78,4 @@ def _walk_stretch(stretch: pa.Table) -> pa.Table:
         if is_saved[-1]:
             taken.add(product)
             room_left[run_id] -= 1
-    return stretch.select(_SAVE_KEY).filter(is_saved)
+    return stretch.select(SAVE_KEY).filter(is_saved)

@@ -1,5 +1,7 @@
 """Which of a walk's links are saved, and why the others are not."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,26 +9,41 @@ from shelfwright.functions.status import HARD_ERROR
 from shelfwright.functions.urls import product_id
 from shelfwright.operators import listings
 from shelfwright.operators.captures import pick_attempt, visit_sizes
-from shelfwright.operators.grouping import count_rows, earliest, join_lookup, with_values
+from shelfwright.operators.grouping import MAX_TOP_ROWS, count_rows, earliest, join_lookup, prefilter, top
 from shelfwright.operators.listings import LINK_POSITION, WALK_ORDER
+from shelfwright.operators.records import SIDE_FIELDS, assemble_products
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.schemas import PRODUCT_KEY, VISIT_KEY, WALK_KEY
+from shelfwright.workspace import checkpoint
 
 # Why a link cannot be saved whatever the cap, in the order in which it is checked.
 OBSTACLES = ("unreachable", "not_product", "already_seen", "page_missing", "error_page", "no_title")
 
 
-def attach_records(links: DataFrame, records: DataFrame) -> DataFrame:
-    """The links for which their own run has a product record, with that record."""
-    return join_lookup(links, records.drop("url"), ["run_id", "id"])
+def attach_records(
+    links: DataFrame, product_pages: DataFrame, side_fields: Sequence[str] = SIDE_FIELDS, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """The links, distinct within each walk, for which their own run has a usable page, with its product record."""
+    links = checkpoint(links)
+    records = assemble_products(prefilter(product_pages, links, VISIT_KEY), side_fields, settings)
+    # A visit has one link per category at most, and its record stays in the partition where it was picked.
+    return links.drop("id").join(records, list(VISIT_KEY))
 
 
-def cap_per_category(candidates: DataFrame) -> DataFrame:
-    """The first `cap` rows of each walk, where `cap` is a column. A cap of 0 or less keeps nothing."""
-    numbered = listings.number_in_walk(candidates.filter(F.col("cap") > 0), "place")
+def cap_per_category(candidates: DataFrame, largest_cap: int) -> DataFrame:
+    """The first `cap` rows of each walk, where `cap` is a column that never exceeds `largest_cap`."""
+    if largest_cap <= MAX_TOP_ROWS:
+        numbered = top(candidates, WALK_KEY, LINK_POSITION, largest_cap, "place")
+    else:
+        numbered = listings.number_in_walk(candidates, "place")
     return numbered.filter(F.col("place") <= F.col("cap")).drop("place")
 
 
+def first_finds(candidates: DataFrame) -> DataFrame:
+    """Each product once per category, from the first run that could save it."""
+    return earliest(candidates, PRODUCT_KEY, ["run_id"])
+
+
 def link_obstacles(
     listing_pages: DataFrame,
     product_pages: DataFrame,
@@ -35,7 +52,7 @@ def link_obstacles(
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """One row per distinct link of a walk, with the first of the `OBSTACLES` that applies to it, or null."""
-    facts = listings.listing_page_facts(with_values(listing_pages, categories, "category"), settings)
+    facts = listings.listing_page_facts(listings.in_categories(listing_pages, categories), settings)
     anchors = listings.identify_products(listings.listing_links(listings.mark_reachable(facts)), settings)
     other_href = F.when(F.col("id").isNull(), F.col("href")).alias("other_href")
     links = earliest(

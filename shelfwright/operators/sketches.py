@@ -79,14 +79,14 @@ def frequent_urls(product_pages: DataFrame, min_share: float = 0.01) -> DataFram
     so no task receives them all. Counts are off by at most a fifth of `min_share` of all rows.
     """
     n_tracked, n_reported = F.lit(math.ceil(20 / min_share)), F.lit(math.ceil(2 / min_share))
-    partial = product_pages.groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS).agg(
-        F.call_function("approx_top_k_accumulate", F.col("url"), n_tracked).alias("sketch"), F.count("*").alias("n_rows")
-    )
-    merged = partial.agg(
-        F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked).alias("sketch"), F.sum("n_rows").alias("n_total")
-    )
-    estimates = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), n_reported)).alias("url", "approx_rows")
-    return merged.select(estimates, "n_total").filter(F.col("approx_rows") >= 0.75 * min_share * F.col("n_total"))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("url"), n_tracked).alias("sketch")
+    combined = F.call_function("approx_top_k_combine", F.col("sketch"), n_tracked).alias("sketch")
+    estimates = F.inline(F.call_function("approx_top_k_estimate", F.col("sketch"), n_reported))
+    partial = product_pages.groupBy(F.spark_partition_id() % _SKETCH_MERGE_GROUPS).agg(sketch, F.count("*").alias("n"))
+    # Grouped by a constant, because combining no sketches at all is an error.
+    merged = partial.groupBy(F.lit("all")).agg(combined, F.sum("n").alias("n_total"))
+    counted = merged.select(estimates.alias("url", "approx_rows"), "n_total")
+    return counted.filter(F.col("approx_rows") >= 0.75 * min_share * F.col("n_total"))
 
 
 def _bloom_block(n_blocks: Column) -> Column:

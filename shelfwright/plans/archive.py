@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators import bronze_csv
 from shelfwright.operators.bronze_csv import RECORD_KEY
-from shelfwright.operators.grouping import with_values, without_keys
+from shelfwright.operators.grouping import without_keys
+from shelfwright.operators.listings import in_categories
 from shelfwright.sources import sinks
 from shelfwright.sources.schemas import BRONZE_PRODUCTS, CATEGORIES, CORE_FIELDS, PRODUCT_KEY
 from shelfwright.sources.stores import CatalogStore
@@ -38,7 +39,7 @@ def read_seen_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the products already saved per configured category, in bronze or in CSV. Either may be absent."""
     records = bronze_csv.csv_records(read_bronze_files(spark, input_dir, required=False))
     seen = bronze_csv.seen_ids(read_saved_products(spark, input_dir), records)
-    return with_values(seen, read_table(spark, input_dir, CATEGORIES), "category")
+    return in_categories(seen, read_table(spark, input_dir, CATEGORIES))
 
 
 def union_categories(

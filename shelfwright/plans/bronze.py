@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.operators import bronze, csv_export
-from shelfwright.operators.records import assemble_products
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources import sinks
 from shelfwright.sources.schemas import BRONZE_PRODUCTS, PRODUCT_KEY
@@ -59,5 +58,5 @@ def export_bronze_csv(
 
 def stale_bronze_fields(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Show the saved fields that differ from the newest captured page; saved products are never fetched again."""
-    records = assemble_products(read_product_pages(spark, input_dir), side_fields=(), settings=settings)
-    return bronze.stale_fields(read_table(spark, input_dir, BRONZE_PRODUCTS), records)
+    saved = read_table(spark, input_dir, BRONZE_PRODUCTS)
+    return bronze.stale_fields(saved, read_product_pages(spark, input_dir), settings)

@@ -3,18 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import listings, selection
-from shelfwright.operators.grouping import earliest, without_keys
+from shelfwright.operators.grouping import without_keys
 from shelfwright.operators.listings import LINK_POSITION
-from shelfwright.operators.records import SIDE_FIELDS, assemble_products, attach_images
+from shelfwright.operators.records import SIDE_FIELDS, attach_images
 from shelfwright.operators.replay import replay_runs
 from shelfwright.settings import DEFAULTS, Settings
-from shelfwright.sources.schemas import ASSETS, CATEGORIES, CRAWL_RUNS, LISTING_PAGES, PRODUCT_FIELDS, PRODUCT_KEY, WALK_KEY
+from shelfwright.sources.schemas import ASSETS, CATEGORIES, CRAWL_RUNS, LISTING_PAGES, PRODUCT_FIELDS, PRODUCT_KEY, SAVE_KEY
 from shelfwright.sources.sinks import replace_table
 from shelfwright.sources.stores import CatalogStore
 from shelfwright.sources.tables import read_listing_pages, read_product_pages, read_saved_products, read_table
 from shelfwright.workspace import checkpoint, output_folder
 
-_SAVE_KEY = (*WALK_KEY, "id")
 _DESCRIPTION = (*PRODUCT_FIELDS, "n_attributes", *SIDE_FIELDS, "image_ok")
 
 
@@ -27,12 +26,12 @@ def build_catalog(
     failed links use none of the cap. Repeating the job writes only what the output still lacks.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
-    assets = read_table(spark, input_dir, ASSETS)
-    candidates = _candidates(spark, input_dir, read_saved_products(spark, input_dir), settings)
-    capped = listings.attach_run_settings(candidates, read_table(spark, input_dir, CRAWL_RUNS), settings)
-    products = checkpoint(attach_images(selection.cap_per_category(capped), assets))
-    store.save(without_keys(products, store.records(), _SAVE_KEY), assets, settings.folder_per_run)
-    return products.select(*_SAVE_KEY, "url", *LINK_POSITION, *_DESCRIPTION)
+    assets, crawl_runs = read_table(spark, input_dir, ASSETS), read_table(spark, input_dir, CRAWL_RUNS)
+    candidates = _capped_candidates(spark, input_dir, crawl_runs, settings)
+    chosen = selection.cap_per_category(candidates, listings.largest_cap(crawl_runs, settings))
+    products = checkpoint(attach_images(chosen, assets))
+    store.save(without_keys(products, store.records(), SAVE_KEY), assets, settings.folder_per_run)
+    return products.select(*SAVE_KEY, "url", *LINK_POSITION, *_DESCRIPTION)
 
 
 def resume_catalog_runs(
@@ -45,10 +44,9 @@ def resume_catalog_runs(
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
     assets = read_table(spark, input_dir, ASSETS)
-    candidates = _candidates(spark, input_dir, read_saved_products(spark, input_dir), settings)
-    capped = checkpoint(listings.attach_run_settings(candidates, read_table(spark, input_dir, CRAWL_RUNS), settings))
-    chosen = capped.join(replay_runs(capped, store.records()), list(_SAVE_KEY), "left_semi")
-    store.save(checkpoint(attach_images(chosen, assets)), assets, settings.folder_per_run)
+    candidates = checkpoint(_capped_candidates(spark, input_dir, read_table(spark, input_dir, CRAWL_RUNS), settings))
+    chosen = candidates.join(replay_runs(candidates, store.records()), list(SAVE_KEY), "left_semi")
+    store.save(checkpoint(chosen), assets, settings.folder_per_run)
     return store.records().select(*PRODUCT_KEY, "run_id", "url", *LINK_POSITION, *PRODUCT_FIELDS)
 
 
@@ -62,8 +60,9 @@ def backfill_catalog(
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
     assets = read_table(spark, input_dir, ASSETS)
     seen = read_saved_products(spark, input_dir).union(store.records().select(*PRODUCT_KEY))
-    first_finds = earliest(_candidates(spark, input_dir, seen, settings), PRODUCT_KEY, ["run_id"])
-    products = checkpoint(attach_images(first_finds, assets))
+    links = _new_links(spark, input_dir, seen, settings)
+    candidates = selection.attach_records(links, read_product_pages(spark, input_dir), settings=settings)
+    products = checkpoint(attach_images(selection.first_finds(candidates), assets))
     store.save(products, assets, settings.folder_per_run)
     return products.select(*PRODUCT_KEY, "run_id", "url", "fetched_at", *_DESCRIPTION)
 
@@ -99,9 +98,10 @@ def _new_links(spark: SparkSession, input_dir: str, seen: DataFrame, settings: S
     return listings.new_product_links(read_listing_pages(spark, input_dir), categories, seen, settings)
 
 
-def _candidates(spark: SparkSession, input_dir: str, seen: DataFrame, settings: Settings) -> DataFrame:
-    records = assemble_products(read_product_pages(spark, input_dir), settings=settings)
-    return selection.attach_records(_new_links(spark, input_dir, seen, settings), records)
+def _capped_candidates(spark: SparkSession, input_dir: str, crawl_runs: DataFrame, settings: Settings) -> DataFrame:
+    links = _new_links(spark, input_dir, read_saved_products(spark, input_dir), settings)
+    with_room = listings.attach_run_settings(links, crawl_runs, settings).drop("base_search_url").filter("cap > 0")
+    return selection.attach_records(with_room, read_product_pages(spark, input_dir), settings=settings)
 
 
 def _obstacles(spark: SparkSession, input_dir: str, settings: Settings) -> DataFrame:

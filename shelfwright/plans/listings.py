@@ -45,7 +45,7 @@ def new_product_links(spark: SparkSession, input_dir: str, settings: Settings =
         read_saved_products(spark, input_dir),
         settings,
     )
-    return listings.number_in_walk(links.select(*WALK_KEY, "id", "url", *LINK_POSITION, "n_links"), "queue_pos")
+    return listings.number_in_walk(links, "queue_pos")
 
 
 def listing_rank_changes(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from shelfwright.learning import categories, detail_keys, prices
 from shelfwright.learning.features import is_held_out
 from shelfwright.operators.bronze_csv import csv_records
-from shelfwright.operators.grouping import with_values
-from shelfwright.operators.listings import listed_products
+from shelfwright.operators.listings import in_categories, listed_products
 from shelfwright.operators.records import assemble_products
 from shelfwright.operators.side_files import product_photos
 from shelfwright.settings import DEFAULTS, Settings
@@ -44,7 +43,7 @@ def classify_captured_products(
     model = categories.train_classifier(_examples(spark, input_dir))
     records = assemble_products(read_product_pages(spark, input_dir), ["about"], settings)
     scored = categories.classify(categories.unsaved_products(records, read_table(spark, input_dir, BRONZE_PRODUCTS)), model)
-    listing_pages = with_values(read_listing_pages(spark, input_dir), read_table(spark, input_dir, CATEGORIES), "category")
+    listing_pages = in_categories(read_listing_pages(spark, input_dir), read_table(spark, input_dir, CATEGORIES))
     compared = categories.compare_with_listings(scored, listed_products(listing_pages, settings))
     return replace_table(compared, f"{output_folder(spark, output_dir)}/predicted_categories")
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.operators import crawl_health
 from shelfwright.operators.captures import all_captures, capture_statuses
+from shelfwright.operators.listings import listing_page_facts
 from shelfwright.operators.records import assemble_products
 from shelfwright.settings import DEFAULTS, Settings
-from shelfwright.sources.schemas import CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES
-from shelfwright.sources.tables import read_product_pages, read_table
+from shelfwright.sources.schemas import ASSETS, CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES
+from shelfwright.sources.tables import read_listing_pages, read_product_pages, read_table
 
 
 def crawl_durations(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -16,6 +17,16 @@ def crawl_durations(spark: SparkSession, input_dir: str) -> DataFrame:
     return crawl_health.crawl_durations(captures, read_table(spark, input_dir, CRAWL_RUNS))
 
 
+def walk_endings(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Report how far each run got in each category, how long that took, and whether it reached the last page."""
+    return crawl_health.walk_endings(listing_page_facts(read_listing_pages(spark, input_dir), settings))
+
+
+def download_health(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Count each day's image responses by what they delivered, to tell failing downloads from useless ones."""
+    return crawl_health.download_health(read_table(spark, input_dir, ASSETS))
+
+
 def retry_recovery(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Measure per day how often reloading an error page helps, and how many reloads that takes."""
     return crawl_health.retry_recovery(capture_statuses(read_product_pages(spark, input_dir), settings), settings)

@@ -16,6 +16,17 @@ SELECT run_id, collector,
 FROM paused FULL JOIN crawl_runs runs USING (run_id) GROUP BY run_id, collector, runs.started_at
 """
 
+DOWNLOAD_HEALTH = """
+SELECT make_timestamp(epoch_us(fetched_at))::DATE AS crawl_day,
+    CASE WHEN status <> 200 THEN 'http_error'
+         WHEN status IS NULL OR content IS NULL THEN 'no_answer'
+         WHEN hex(content) LIKE 'FFD8FF%' THEN if(hex(content) LIKE '%FFD9', 'image', 'cut_off')
+         WHEN regexp_matches(hex(content), '^(89504E470D0A1A0A|474946383[79]61|52494646.{8}57454250)') THEN 'image'
+         ELSE 'not_image' END AS outcome,
+    count(*) AS n_responses, coalesce(sum(octet_length(content)), 0)::BIGINT AS n_bytes
+FROM (SELECT DISTINCT * FROM assets) GROUP BY ALL
+"""
+
 RETRY_RECOVERY = f"""
 WITH {STATUSES},
 visits AS (

@@ -1,7 +1,6 @@
 """Jobs over the about texts and images that are stored beside bronze."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwright.operators import records, side_files
 from shelfwright.settings import DEFAULTS, Settings
@@ -32,11 +31,10 @@ def write_images(
     """
     store = CatalogStore(spark, output_folder(spark, output_dir))
     assets = read_table(spark, input_dir, ASSETS)
-    captured = records.usable_visits(read_product_pages(spark, input_dir), ["image_url"], settings)
-    attempted = checkpoint(records.attach_images(captured.filter(F.col("image_url") != ""), assets))
+    captured = checkpoint(records.usable_visits(read_product_pages(spark, input_dir), ["image_url"], settings))
     store.load_image_files(read_optional(spark, input_dir, IMAGE_FILES))
-    store.write_images(attempted, assets)
-    failed = attempted.filter(~F.col("image_ok")).select("id", "image_url").distinct()
+    store.write_images(captured, assets)
+    failed = records.failed_downloads(captured, assets)
     replace_table(failed, f"{store.folder}/failed_downloads")
     return store.images.read().select("id", *records.content_summary(), "written_at", "taken_from")
 

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators import bronze, bronze_csv, silver
 from shelfwright.operators.listings import listed_products
-from shelfwright.operators.records import assemble_products
 from shelfwright.operators.selection import attach_records
 from shelfwright.plans.archive import read_bronze_csv
 from shelfwright.settings import DEFAULTS, Settings
@@ -49,16 +48,28 @@ def refresh_silver_category(
     On first use the table is loaded from bronze. Ten of the new records are printed before they are written.
     """
     path = f"{output_folder(spark, output_dir)}/untyped_silver"
-    files = read_bronze_files(spark, input_dir).filter(F.col("file_path").endswith(category + bronze_csv.FILE_SUFFIX))
+    files = bronze_csv.files_of_category(read_bronze_files(spark, input_dir), category)
     if not filesystem.matching(spark, path, "category=*"):
         saved = bronze.distinct_records(read_optional(spark, input_dir, BRONZE_PRODUCTS))
         sinks.replace_categories(saved.drop("record_id").withColumn("loaded_from", F.lit("table")), path)
-    records = bronze_csv.csv_records(files).filter(F.col("category") == category)
-    fresh = checkpoint(records.select("category", *CORE_FIELDS, F.lit("csv").alias("loaded_from")))
+    fresh = checkpoint(bronze_csv.csv_records(files).select("category", *CORE_FIELDS, F.lit("csv").alias("loaded_from")))
     fresh.show(10, truncate=False)
     return sinks.replace_category(fresh, path, category)
 
 
+def silver_with_inferred_types(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None, category: str = "trail_jackets"
+) -> DataFrame:
+    """Convert one category's CSV files to Parquet under `inferred_silver`, with every detail as a typed column.
+
+    The types are inferred from the values, so unlike in `bronze_to_silver` the schema depends on the data.
+    """
+    files = bronze_csv.files_of_category(read_bronze_files(spark, input_dir), category)
+    typed = bronze_csv.with_inferred_columns(checkpoint(bronze_csv.union_categories(files)))
+    name = filesystem.folder_name(spark, "category", category)
+    return sinks.replace_table(typed, f"{output_folder(spark, output_dir)}/inferred_silver/{name}")
+
+
 def current_silver(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `upsert_silver` maintains."""
     columns = f"{SILVER_COLUMNS}, as_of timestamp, record_id bigint, run_id bigint"
@@ -75,9 +86,9 @@ def upsert_silver(
     table = current_silver(spark, output_folder(spark, output_dir))
     no_id = F.lit(None).cast("bigint")
     saved = read_table(spark, input_dir, BRONZE_PRODUCTS).withColumns({"as_of": F.col("saved_at"), "run_id": no_id})
-    listed = listed_products(read_listing_pages(spark, input_dir), settings).select(*WALK_KEY, "id", "url").distinct()
-    records = assemble_products(read_product_pages(spark, input_dir), side_fields=(), settings=settings)
-    captured = attach_records(listed, records).withColumns({"as_of": F.col("fetched_at"), "record_id": no_id})
+    listed = listed_products(read_listing_pages(spark, input_dir), settings).select(*WALK_KEY, "url").distinct()
+    records = attach_records(listed, read_product_pages(spark, input_dir), side_fields=(), settings=settings)
+    captured = records.withColumns({"as_of": F.col("fetched_at"), "record_id": no_id})
 
     def merge(rows: DataFrame) -> DataFrame:
         table.upsert(silver.type_products(rows.select(*PRODUCT_KEY, "url", *PRODUCT_FIELDS, *_SILVER_VERSION)), _SILVER_VERSION)

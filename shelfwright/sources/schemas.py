@@ -10,6 +10,7 @@ CORE_FIELDS = ("id", "url", *PRODUCT_FIELDS)
 # visit is one run's attempts at one product address. Rows equal in a page key are exact copies.
 PRODUCT_KEY = ("category", "id")
 WALK_KEY = ("run_id", "category")
+SAVE_KEY = (*WALK_KEY, "id")
 VISIT_KEY = ("run_id", "url")
 LISTING_PAGE_KEY = (*WALK_KEY, "page_no")
 PRODUCT_PAGE_KEY = (*VISIT_KEY, "attempt")

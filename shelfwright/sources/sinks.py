@@ -57,5 +57,6 @@ def write_csv_export(lines: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """The files of an export as (category, content)."""
-    reader = spark.read.schema("content string, category string, part bigint")
-    return reader.text(filesystem.literal_glob(path), wholetext=True).select("category", "content").fillna({"category": ""})
+    reader = spark.read.schema("content string, category string")
+    files = reader.text(filesystem.literal_glob(path), wholetext=True)
+    return files.select("category", "content").fillna({"category": ""})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.operators.grouping import latest
+from shelfwright.operators.grouping import latest, prefilter
 from shelfwright.operators.records import RECORD_TIME, attach_images
 from shelfwright.sources import filesystem
 from shelfwright.sources.keyed_table import KeyedTable
@@ -40,10 +40,7 @@ class CatalogStore:
         return read_divided(self.spark, BRONZE_PRODUCTS.path(self.folder), _RECORD_COLUMNS)
 
     def save(self, products: DataFrame, assets: DataFrame, folder_per_run: bool = False) -> None:
-        """Save products that bronze lacks, given with their link and the columns of `attach_images`.
-
-        Records come last, so none is ever visible without its text and its image.
-        """
+        """Save products that bronze lacks. Records come last, so none is ever visible without its text and image."""
         self.write_about_texts(products)
         self.write_images(products, assets)
         stamp = {"record_id": F.xxhash64("run_id", "category", "id"), "saved_at": F.col("fetched_at")}
@@ -64,9 +61,11 @@ class CatalogStore:
         self.about_texts.upsert(_from_captures(records, "about"), _write_order())
 
     def write_images(self, records: DataFrame, assets: DataFrame) -> None:
-        """Upsert the images of the records that are `image_ok`. Bytes are fetched for each id's latest record only."""
-        pictured = latest(records.filter("image_ok").select("id", *RECORD_TIME, "image_url"), ["id"], RECORD_TIME)
-        writes = _from_captures(attach_images(pictured, assets, "content"), "content", "downloaded_at", "fetch_id")
+        """Upsert the downloaded images of product records. A failed download leaves the older image."""
+        shown = records.filter(F.col("image_url") != "").select("id", "image_url", *RECORD_TIME)
+        responses = prefilter(assets, shown.withColumnRenamed("image_url", "url"), ["url"])
+        pictured = attach_images(latest(shown, ["id", "image_url"], RECORD_TIME), responses, "content")
+        writes = _from_captures(pictured.filter("image_ok"), "content", "downloaded_at", "fetch_id")
         self.images.upsert(writes, [*_write_order(), "downloaded_at", "fetch_id"])
 
     def load_about_files(self, about_files: DataFrame) -> None:

@@ -30,16 +30,15 @@ def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
 def read_for_parsing(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Read a table whose rows are costly to process.
 
-    Only a table with fewer splits than there are cores is shuffled to occupy them; a large one is parsed where
-    it is read.
+    Only a table too small to occupy the cores is shuffled over them; a large one is parsed where it is read.
     """
     rows = read_table(spark, folder, table)
     return rows.repartition(spark.sparkContext.defaultParallelism) if has_few_splits(rows) else rows
 
 
 def has_few_splits(scan: DataFrame) -> bool:
-    """Whether a plain scan would leave cores idle."""
-    return scan.rdd.getNumPartitions() < scan.sparkSession.sparkContext.defaultParallelism
+    """Whether a plain scan would leave at least half of the cores idle."""
+    return 2 * scan.rdd.getNumPartitions() <= scan.sparkSession.sparkContext.defaultParallelism
 
 
 def read_listing_pages(spark: SparkSession, folder: str) -> DataFrame:

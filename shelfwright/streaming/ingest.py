@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators import bronze_csv, listings
 from shelfwright.operators.bronze_csv import RECORD_KEY, WRITE_TIME
-from shelfwright.operators.grouping import earliest, with_values
-from shelfwright.operators.records import assemble_products, attach_images
-from shelfwright.operators.selection import attach_records
+from shelfwright.operators.grouping import keep_values
+from shelfwright.operators.selection import attach_records, first_finds
 from shelfwright.operators.silver import type_products
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.keyed_table import KeyedTable
@@ -45,16 +44,15 @@ def ingest_incremental(
     so nothing is forgotten and a replayed batch adds nothing. The job returns all stored records.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
+    categories = read_table(spark, input_dir, CATEGORIES)
 
     def ingest(runs: DataFrame) -> None:
-        listing_pages = with_values(read_listing_pages(spark, input_dir), runs, "run_id")
-        product_pages = with_values(read_product_pages(spark, input_dir), runs, "run_id")
-        assets = with_values(read_table(spark, input_dir, ASSETS), runs, "run_id")
+        of_runs = keep_values(runs, "run_id")
         seen = read_saved_products(spark, input_dir).union(store.records().select(*PRODUCT_KEY))
-        links = listings.new_product_links(listing_pages, read_table(spark, input_dir, CATEGORIES), seen, settings)
-        candidates = attach_records(links, assemble_products(product_pages, settings=settings))
-        products = checkpoint(attach_images(earliest(candidates, PRODUCT_KEY, ["run_id"]), assets))
-        store.save(products, assets, settings.folder_per_run)
+        links = listings.new_product_links(of_runs(read_listing_pages(spark, input_dir)), categories, seen, settings)
+        candidates = attach_records(links, of_runs(read_product_pages(spark, input_dir)), settings=settings)
+        assets = of_runs(read_table(spark, input_dir, ASSETS))
+        store.save(checkpoint(first_finds(candidates)), assets, settings.folder_per_run)
 
     announcements = stream_table(spark, input_dir, CRAWL_RUNS, files_per_batch)
     drain_batches(announcements, ingest, checkpoint_dir or f"{store.folder}/_checkpoints/ingest")
@@ -77,7 +75,7 @@ def stream_new_links(
     categories, saved = read_table(spark, input_dir, CATEGORIES), read_saved_products(spark, input_dir)
 
     def enqueue(pages: DataFrame) -> None:
-        links = listings.listed_products(with_values(pages, categories, "category"), settings)
+        links = listings.listed_products(listings.in_categories(pages, categories), settings)
         seen = saved.union(read_optional(spark, folder, LINK_QUEUE).select(*PRODUCT_KEY))
         unseen = listings.drop_seen(links.select(*PRODUCT_KEY, "url").distinct(), seen)
         unseen.write.mode("append").parquet(LINK_QUEUE.path(folder))

@@ -11,12 +11,13 @@ from shelfwright.sources import filesystem
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back to a temporary one."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    named, current = spark.conf.get("spark.checkpoint.dir", None), context.getCheckpointDir()
+    folder = named or current
     if not folder:
         if context.master != "local" and not context.master.startswith("local["):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="shelfwright-")
-    if context.getCheckpointDir() is None:
+    if not (current and current.startswith(filesystem.qualified(spark, folder))):
         context.setCheckpointDir(folder)
     return folder
 

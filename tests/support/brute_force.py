@@ -74,6 +74,19 @@ def parse_csv(text):
     return records + [fields] * (state != "line start")
 
 
+def narrowest_type(values):
+    def integer(bits):
+        return lambda text: re.fullmatch("[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
+
+    tests = {
+        "int": integer(32),
+        "bigint": integer(64),
+        "double": re.compile(r"[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*([eE][+-]?[0-9]+)?").fullmatch,
+        "boolean": lambda text: text.lower() in ("true", "false"),
+    }
+    return next((kind for kind, test in tests.items() if values and all(map(test, values))), "string")
+
+
 class Tables:
     def __init__(self, folder):
         self.raw = {name: read_rows(folder, name) for name in SCHEMAS}
@@ -125,6 +138,14 @@ class Listings(Tables):
     def reachable_pages(self):
         return [(*WALK(p), p.page_no, bool(p.hrefs), p.has_next, p.reachable) for p in self.listings]
 
+    def walk_endings(self):
+        for walk, pages in grouped(self.listings, WALK).items():
+            reached = [page for page in pages if page.reachable]
+            times = sorted(page.fetched_at for page in reached)
+            duration = (times[-1] - times[0]) // timedelta(microseconds=1) if times else None
+            stops = ["last_page" if page.hrefs else "no_items" for page in reached if not (page.hrefs and page.has_next)]
+            yield *walk, len(reached), len(pages) - len(reached), duration, [*stops, "page_missing"][0]
+
     def product_links(self):
         return [(*WALK(a), *POSITION(a), a.url, a.id) for a in self.links]
 
@@ -305,27 +326,29 @@ class Archive(Tables):
             for number, cells in enumerate(file.lines, 1):
                 core = [cell or None for cell in (cells + [""] * 7)[:7]]
                 ragged = len(cells) != len(file.header)
-                records.append(extend(file, key=(file.file_path, number), cells=cells, core=core, id=core[0], ragged=ragged))
+                named = {} if ragged else dict(zip(file.header[7:], cells[7:]))
+                record = extend(file, key=(file.file_path, number), cells=cells, core=core, id=core[0], ragged=ragged)
+                records.append(extend(record, details={name: value for name, value in named.items() if value}))
         return records
 
     def read_bronze_csv(self):
         return [(*r.key, r.category, *r.core, len(r.cells), r.ragged) for r in self.csv_records]
 
     def infer_bronze_types(self):
-        def integer(bits):
-            return lambda text: re.fullmatch("[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
-
-        tests = {
-            "int": integer(32),
-            "bigint": integer(64),
-            "double": re.compile(r"[+-]?(?=\.?[0-9])[0-9]*\.?[0-9]*([eE][+-]?[0-9]+)?").fullmatch,
-            "boolean": lambda text: text.lower() in ("true", "false"),
-        }
         for path, file in self.files.items():
             for position, name in enumerate(file.header):
                 values = [cells[position] for cells in file.lines if len(cells) > position and cells[position]]
-                fitting = [kind for kind, test in tests.items() if values and all(map(test, values))]
-                yield path, position, name, len(values), [*fitting, "string"][0]
+                yield path, position, name, len(values), narrowest_type(values)
+
+    def silver_with_inferred_types(self):
+        records = [record for record in self.csv_records if record.category == "trail_jackets"]
+        names = sorted({name for record in records for name in record.details})
+        readers = {"int": int, "bigint": int, "double": float, "boolean": lambda text: text.lower() == "true"}
+        columns = []
+        for column in zip(*([*record.core, *map(record.details.get, names)] for record in records)):
+            read = readers.get(narrowest_type(list(filter(None, column))), str)
+            columns.append([text and read(text) for text in column])
+        return zip(*columns)
 
     def bronze_schema_drift(self):
         headers = Counter((file.category, *file.header) for file in self.files.values())
@@ -346,9 +369,7 @@ class Archive(Tables):
     def union_categories(self):
         shown = ["fabric_type", "care_instructions", "origin", "closure_type", "collar_style", "rise_style"]
         for r in self.csv_records:
-            named = {} if r.ragged else dict(zip(r.header[7:], r.cells[7:]))
-            filled = {name: value for name, value in named.items() if value}
-            yield *r.key, r.category, r.id, r.core[2], r.ragged, *map(filled.get, shown), len(filled)
+            yield *r.key, r.category, r.id, r.core[2], r.ragged, *map(r.details.get, shown), len(r.details)
 
     def import_bronze_csv(self):
         met = set()

@@ -67,7 +67,7 @@ def test_an_empty_seen_filter_has_seen_nothing(spark):
     assert sketches.screen_products(products, sketches.seen_filter(products.limit(0))).first().maybe_seen is False
 
 
-def test_frequent_urls_among_more_than_the_sketch_holds(spark):
+def test_frequent_urls_among_more_than_the_sketch_holds(spark, many_partitions):
     counts = Counter({"third": 20_000, "just frequent": 600, "too rare": 299})
     counts.update(f"single-{number}" for number in range(60_000 - counts.total()))
     pages = spark.createDataFrame(zip(counts.elements()), "url string").repartition(8)

@@ -4,7 +4,7 @@ import pytest
 
 from shelfwright.jobs import JOBS
 from tests.support.expected import EXACT_JOBS, expected_rows
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, write_tables
 
 
 def test_only_estimates_and_models_lack_an_exact_result():
@@ -19,6 +19,11 @@ def test_on_awkward_tables(spark, many_partitions, awkward_dir, name):
     assert_same_rows(JOBS[name](spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize("name", ["resume_catalog_runs", "export_bronze_csv", "product_families", "frequent_urls"])
+def test_on_empty_tables(spark, tmp_path, name):
+    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
+
+
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_on_sample_tables(spark, sample_dir, name):
     assert_same_rows(JOBS[name](spark, sample_dir), expected_rows(name, sample_dir))

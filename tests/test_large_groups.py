@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwright.operators.components import connected_components
-from shelfwright.operators.grouping import count_rows, join_lookup, top, with_values
+from shelfwright.operators.grouping import count_rows, join_lookup, keep_values, prefilter, top
 from shelfwright.operators.ordering import SLICE, GroupOrder
 from shelfwright.operators.replay import replay_runs
 from tests.support.brute_force import grouped
@@ -55,9 +55,14 @@ def test_top_cuts_groups_before_the_shuffle(spark):
 
 
 @pytest.mark.parametrize("n_wanted", [0, 3, 1_500])
-def test_with_values_keeps_the_same_rows_as_a_filter_or_a_join(spark, n_wanted):
+def test_wanted_values_keep_the_same_rows_as_a_filter_or_a_join(spark, n_wanted):
     wanted = spark.range(n_wanted)
-    assert with_values(spark.range(2_000), wanted.union(wanted), "id").count() == n_wanted
+    assert spark.range(2_000).transform(keep_values(wanted.union(wanted), "id")).count() == n_wanted
+
+
+def test_the_prefilter_gives_up_rather_than_broadcast_too_much(spark, monkeypatch):
+    monkeypatch.setattr("shelfwright.operators.grouping._MAX_BROADCAST_HASHES", 5)
+    assert [prefilter(spark.range(100), spark.range(n), ["id"]).count() for n in (5, 6)] == [5, 100]
 
 
 @pytest.mark.parametrize("max_task_edges", [15, 10_000])
