@@ -46,7 +46,9 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_option(command, parameter)
-        command.add_argument("--result-dir", help="a new folder for the result as Parquet; otherwise its start is shown")
+        command.add_argument(
+            "--result-dir", help="a new folder for the result as Parquet; otherwise its start is shown"
+        )
     return parser
 
 

@@ -143,7 +143,9 @@ def _find_tags(source: bytes, page_starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 def _tags_and_texts(source: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     offsets = np.append(np.column_stack([starts, stops]), len(source))
-    return pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(source)])
+    return pa.Array.from_buffers(
+        pa.large_binary(), 2 * len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(source)]
+    )
 
 
 def _analyse_tags(spellings: list[bytes]) -> tuple[list[dict], dict[str, set[int]], np.ndarray]:

@@ -50,7 +50,9 @@ def first_json_key(name: str) -> Pick:
     """
 
     def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
-        return pa.array([_first_key(text) if text else None for text in pages.attribute(elements, name.lower())], pa.string())
+        return pa.array(
+            [_first_key(text) if text else None for text in pages.attribute(elements, name.lower())], pa.string()
+        )
 
     return Pick(StringType(), read)
 

@@ -13,7 +13,8 @@ TRACKING_MARKER = "/ref"
 _PARTS = r"(?s)\A(?:([A-Za-z][A-Za-z0-9+.-]*+):)?(?://([^/?#]*+))?([^?#]*+)(.*)"
 _PLAIN_PATH = r"\A(?:/[^/.\s][^/\s]*+)++\z"
 _IGNORED_BY_BROWSERS = r"\A[\x00-\x20]++|[\t\r\n]"
-_VALID_HOST = r"\A(?:[^\[\]]++|(?:[^\[\]]*@)?\[(?:[0-9A-Fa-f.]*+:[0-9A-Fa-f:.]++|v[0-9A-Fa-f]++\.[^\]]++)\](?::\d*+)?)\z"
+_IP_LITERAL = r"\[(?:[0-9A-Fa-f.]*+:[0-9A-Fa-f:.]++|v[0-9A-Fa-f]++\.[^\]]++)\]"
+_VALID_HOST = rf"\A(?:[^\[\]]++|(?:[^\[\]]*@)?{_IP_LITERAL}(?::\d*+)?)\z"
 
 
 def canonical_url(href: Column, origin: str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.learning.features import about_tokens, vectorizer, with_tokens
@@ -16,6 +16,7 @@ from shelfwright.operators.bronze import latest_records
 from shelfwright.operators.grouping import count_rows, join_lookup, latest, without_keys
 from shelfwright.operators.listings import in_categories
 from shelfwright.operators.records import RECORD_TIME
+from shelfwright.workspace import checkpoint
 
 
 def labelled_examples(bronze: DataFrame, about_files: DataFrame, categories: DataFrame) -> DataFrame:
@@ -47,7 +48,9 @@ def classify(products: DataFrame, model: PipelineModel | None) -> DataFrame:
     """Replace `tokens` by the `predicted` category and the model's `confidence`; both are null without a model."""
     kept = [name for name in products.columns if name != "tokens"]
     if model is None:
-        return products.select(*kept, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("confidence"))
+        return products.select(
+            *kept, F.lit(None).cast("string").alias("predicted"), F.lit(None).cast("double").alias("confidence")
+        )
     # The model sees nothing but the tokens. Its first stage only numbers the labels for training.
     scored = PipelineModel(model.stages[1:]).transform(products.select(F.struct(*kept).alias("kept"), "tokens"))
     return scored.select("kept.*", "predicted", F.array_max(vector_to_array(F.col("probability"))).alias("confidence"))
@@ -70,23 +73,32 @@ def compare_with_listings(scored: DataFrame, product_links: DataFrame) -> DataFr
     )
 
 
-def add_photo_votes(scored: DataFrame, examples: DataFrame, photos: DataFrame) -> DataFrame:
-    """Revise text predictions by the categories of the `examples` that show the same photo.
+def revise_by_photos(scored: DataFrame, examples: DataFrame, photos: DataFrame) -> DataFrame:
+    """Where the text leaves doubt, take the category of the `examples` that show the same photo.
 
-    Each such product casts one vote and the text casts its confidence, so the text breaks ties and decides alone
-    where no photo is shared. `n_photo_votes` counts the voters. `photos` holds the (photo, id) of `product_photos`.
+    A photo is trusted as far as examples with a common photo agree among themselves. It decides only if that
+    exceeds the text's confidence, and `decided_by` says which did. `photos` comes from `product_photos`.
     """
-    per_photo = count_rows(join_lookup(photos, examples.select("id", "category"), ["id"]), ["photo", "category"], "n_votes")
-    by_photo = (
-        photos.join(per_photo, "photo")
-        .groupBy("id", F.col("category").alias("predicted"))
-        .agg(F.max("n_votes").alias("n_votes"))
+    pictured = join_lookup(photos, examples.select("id", "category"), ["id"])
+    n_votes, n_voters = F.col("n_votes"), F.col("n_voters")
+    majorities = checkpoint(
+        latest(
+            count_rows(pictured, ["photo", "category"], "n_votes"),
+            ["photo"],
+            ["n_votes", "category"],
+            F.sum(n_votes).alias("n_voters"),
+            F.sum(n_votes * (n_votes - 1)).alias("n_agreeing_pairs"),
+        )
     )
-    by_text = scored.select("id", "predicted", "confidence")
-    options = by_photo.unionByName(by_text, allowMissingColumns=True).fillna(0).groupBy("id", "predicted").agg(
-        F.sum("n_votes").alias("n_votes"), F.sum(F.col("n_votes") + F.col("confidence")).alias("weight")
-    )
-    winners = latest(options, ["id"], ["weight", "predicted"], F.sum("n_votes").alias("n_photo_votes"))
-    confidence = F.when(F.col("predicted").isNotNull(), F.col("weight") / (F.col("n_photo_votes") + 1))
-    others = scored.drop("predicted", "confidence")
-    return others.join(winners, "id").select(*others.columns, "predicted", confidence.alias("confidence"), "n_photo_votes")
+    agreement = (F.sum("n_agreeing_pairs") + 1) / (F.sum(n_voters * (n_voters - 1)) + 2)
+    trust = majorities.agg(agreement).first()[0] or 0.0
+    by_photo = _opinion(trust * n_votes / n_voters, F.col("category"), "photo")
+    best_photos = join_lookup(photos, majorities, ["photo"]).groupBy("id").agg(F.max(by_photo).alias("by_photo"))
+    surest = F.greatest(_opinion(F.col("confidence"), F.col("predicted"), "text"), "by_photo")
+    revised = scored.join(best_photos, "id", "left").withColumn("surest", surest)
+    kept = scored.drop("predicted", "confidence").columns
+    return revised.select(*kept, "surest.predicted", "surest.confidence", "surest.decided_by")
+
+
+def _opinion(confidence: Column, category: Column, source: str) -> Column:
+    return F.struct(confidence.alias("confidence"), category.alias("predicted"), F.lit(source).alias("decided_by"))

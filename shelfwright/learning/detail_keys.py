@@ -23,7 +23,9 @@ def train_key_model(bronze: DataFrame) -> DataFrame:
     seen = entries.filter(F.col("name").isNotNull()).select(F.inline(_contexts()), F.col("name").alias("predicted_key"))
     counts = count_rows(seen, ["context", "predicted_key"], "n_entries")
     best = latest(counts, ["context"], ["n_entries", "predicted_key"], F.sum("n_entries").alias("n_total"))
-    return best.select("context", "predicted_key", (F.col("n_entries") / (F.col("n_total") + _SMOOTHING)).alias("precision"))
+    return best.select(
+        "context", "predicted_key", (F.col("n_entries") / (F.col("n_total") + _SMOOTHING)).alias("precision")
+    )
 
 
 def predict_keys(csv_records: DataFrame, model: DataFrame) -> DataFrame:
@@ -38,14 +40,17 @@ def predict_keys(csv_records: DataFrame, model: DataFrame) -> DataFrame:
         F.inline(_contexts()),
     )
     merit = F.when(F.col("predicted_key").isNotNull(), F.struct("specificity", "precision", "predicted_key"))
-    by_cell = join_lookup(cells, model, ["context"], "left").groupBy(*RECORD_KEY, "column_pos", "attr_value", "header_key")
+    by_cell = join_lookup(cells, model, ["context"], "left").groupBy(
+        *RECORD_KEY, "column_pos", "attr_value", "header_key"
+    )
     return by_cell.agg(F.max(merit)["predicted_key"].alias("predicted_key"))
 
 
 def _with_neighbours(records: DataFrame, values: Column, names: Column, *kept: str) -> DataFrame:
     shifted = F.array_prepend(values, F.lit(""))
     zipped = F.arrays_zip(values.alias("attr_value"), shifted.alias("preceding"), names.alias("name"))
-    entries = records.select(*kept, F.posexplode(zipped).alias("position", "entry")).select(*kept, "position", "entry.*")
+    exploded = records.select(*kept, F.posexplode(zipped).alias("position", "entry"))
+    entries = exploded.select(*kept, "position", "entry.*")
     return entries.filter(F.col("attr_value") != "")
 
 

@@ -39,7 +39,11 @@ def about_tokens() -> Column:
 def vectorizer(n_examples: int) -> CountVectorizer:
     """Turns `tokens` into binary `features`. A token of one product says nothing, unless there are very few."""
     return CountVectorizer(
-        inputCol="tokens", outputCol="features", binary=True, vocabSize=_VOCABULARY_SIZE, minDF=2 if n_examples > 100 else 1
+        inputCol="tokens",
+        outputCol="features",
+        binary=True,
+        vocabSize=_VOCABULARY_SIZE,
+        minDF=2 if n_examples > 100 else 1,
     )
 
 

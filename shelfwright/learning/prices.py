@@ -49,7 +49,9 @@ def train_price_model(examples: DataFrame) -> PriceModel | None:
     if not n_examples:
         return None
     levels = checkpoint(examples.groupBy("category").agg(median))
-    labelled = join_lookup(examples, levels, ["category"]).select("tokens", (F.log("amount") - F.col("level")).alias("label"))
+    labelled = join_lookup(examples, levels, ["category"]).select(
+        "tokens", (F.log("amount") - F.col("level")).alias("label")
+    )
     plausible = labelled.filter(F.abs("label") < _MAX_LOG_DEVIATION)
     # Spark averages the loss over the examples, so this penalty weighs as much as a single one.
     ridge = LinearRegression(solver="l-bfgs", maxIter=_MAX_ITERATIONS, regParam=1 / n_examples, standardization=False)

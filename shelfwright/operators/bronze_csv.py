@@ -141,7 +141,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
 
 def seen_ids(saved: DataFrame, records: DataFrame) -> DataFrame:
-    """Every (category, id) of the bronze table or the CSV records, with whether the table has it and how many files do."""
+    """Every (category, id) of the table or the CSV records, with whether the table has it and how many files do."""
     in_files = records.filter(F.col("id").isNotNull()).select(*PRODUCT_KEY, "file_path").distinct()
     sightings = saved.select(*PRODUCT_KEY).unionByName(in_files, allowMissingColumns=True)
     return sightings.groupBy(*PRODUCT_KEY).agg(
@@ -154,7 +154,8 @@ def import_outcomes(records: DataFrame, saved: DataFrame) -> DataFrame:
     reason = incompleteness().when(F.col("url").isNull(), "no_url").when(~has_own_id(), "bad_id")
     checked = checkpoint(records.select(*WRITE_TIME, "category", *CORE_FIELDS, reason.alias("reason")))
     written = F.struct(*WRITE_TIME)
-    first_writes = checked.filter(F.col("reason").isNull()).groupBy(*PRODUCT_KEY).agg(F.min(written).alias("first_write"))
+    sound = checked.filter(F.col("reason").isNull())
+    first_writes = sound.groupBy(*PRODUCT_KEY).agg(F.min(written).alias("first_write"))
     unseen = first_writes.join(saved.select(*PRODUCT_KEY).distinct(), list(PRODUCT_KEY), "left_anti")
     outcome = (
         F.when(F.col("reason").isNotNull(), "rejected")

@@ -32,7 +32,10 @@ def all_captures(listing_pages: DataFrame, product_pages: DataFrame) -> DataFram
 def capture_inventory(captures: DataFrame) -> DataFrame:
     """One row per distinct capture, with its number of copies and the size and digest of its html."""
     measured = captures.select(
-        *CAPTURE_KEY, "fetched_at", F.octet_length("html").cast("bigint").alias("n_bytes"), F.md5("html").alias("html_md5")
+        *CAPTURE_KEY,
+        "fetched_at",
+        F.octet_length("html").cast("bigint").alias("n_bytes"),
+        F.md5("html").alias("html_md5"),
     )
     has_content = F.coalesce(F.col("n_bytes") > 0, F.lit(False)).alias("has_content")
     counted = count_rows(measured, measured.columns, "n_copies")
@@ -78,4 +81,6 @@ def pick_attempt(product_pages: DataFrame, fields: Sequence[str] = (), settings:
 def visit_sizes(product_pages: DataFrame) -> DataFrame:
     """Each visit's number of distinct attempts and the time of its latest. The html is not read."""
     captures = product_pages.select(*PRODUCT_PAGE_KEY, "fetched_at").distinct()
-    return captures.groupBy(*VISIT_KEY).agg(F.count("*").alias("n_attempts"), F.max("fetched_at").alias("last_fetched_at"))
+    return captures.groupBy(*VISIT_KEY).agg(
+        F.count("*").alias("n_attempts"), F.max("fetched_at").alias("last_fetched_at")
+    )

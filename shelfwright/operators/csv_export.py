@@ -25,7 +25,8 @@ def render_csv(bronze: DataFrame, records_per_file: int = 50_000) -> DataFrame:
     )
     keyed = records.withColumn("details", F.map_from_entries(last_per_key(F.col("details"))))
     cells = F.concat(F.array(*CORE_FIELDS), F.transform("keys", lambda key: F.try_element_at("details", key)))
-    lines = join_lookup(keyed, layouts.select("category", "n_parts", F.col("columns.key").alias("keys")), ["category"]).select(
+    column_keys = layouts.select("category", "n_parts", F.col("columns.key").alias("keys"))
+    lines = join_lookup(keyed, column_keys, ["category"]).select(
         "category",
         F.pmod(F.xxhash64("record_id"), F.col("n_parts")).alias("part"),
         "record_id",
@@ -37,7 +38,9 @@ def render_csv(bronze: DataFrame, records_per_file: int = 50_000) -> DataFrame:
 def csv_cells(files: DataFrame) -> DataFrame:
     """One row per non-empty field of exported files, given as (category, content), under its header's name."""
     with_header = files.withColumn("header", csv_text.split_fields(csv_text.first_record("content")))
-    lines = with_header.select("category", "header", F.posexplode(csv_text.split_records("content")).alias("line_no", "line"))
+    lines = with_header.select(
+        "category", "header", F.posexplode(csv_text.split_records("content")).alias("line_no", "line")
+    )
     records = lines.filter(F.col("line_no") > 0).withColumn("fields", csv_text.split_fields("line"))
     cells = records.withColumn("id", F.nullif(F.get("fields", 0), F.lit(""))).select(
         "category", "id", "header", F.posexplode("fields").alias("column_pos", "cell")
@@ -52,6 +55,8 @@ def _layouts(records: DataFrame, records_per_file: int) -> DataFrame:
     found = keys.groupBy("category").agg(
         F.collect_set(key).alias("keys"), F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("n_records")
     )
-    columns = F.transform("keys", lambda key: F.struct(column_name_of(key, LEADING_COLUMNS).alias("name"), key.alias("key")))
+    columns = F.transform(
+        "keys", lambda key: F.struct(column_name_of(key, LEADING_COLUMNS).alias("name"), key.alias("key"))
+    )
     n_parts = F.ceil(F.col("n_records") / records_per_file)
     return found.select("category", F.sort_array(columns).alias("columns"), n_parts.alias("n_parts"))

@@ -56,7 +56,9 @@ def product_page_fields(settings: Settings = DEFAULTS) -> dict[str, Field]:
     pairs = each(selectors.detail_row, group(label=first(selectors.detail_label), value=first(selectors.detail_value)))
     bullets = each(selectors.about_bullet)
     lists = group(heading=first(selectors.about_list, bullets), fallback=first(selectors.about_fallback_list, bullets))
-    image = group(large=attribute("data-old-hires"), shown=attribute("src"), listed=first_json_key("data-a-dynamic-image"))
+    image = group(
+        large=attribute("data-old-hires"), shown=attribute("src"), listed=first_json_key("data-a-dynamic-image")
+    )
     return {
         "status": Field(markers, lambda found: status_of(found["hard"], found["soft"])),
         "has_title": Field(exists(selectors.title)),

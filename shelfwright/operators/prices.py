@@ -29,7 +29,8 @@ def price_history(observations: DataFrame) -> DataFrame:
     first_touched = F.when(F.col("starts") & (own_version > 1), own_version - 1).otherwise(own_version)
     touched = numbered.withColumn("version_no", F.explode(F.sequence(first_touched, own_version).cast("array<int>")))
     is_own = F.col("version_no") == own_version
-    return touched.groupBy("url", "version_no", F.when(is_own, F.col("price")).otherwise(F.col("before.price")).alias("price")).agg(
+    price = F.when(is_own, F.col("price")).otherwise(F.col("before.price"))
+    return touched.groupBy("url", "version_no", price.alias("price")).agg(
         F.min(fetched_at).alias("valid_from"),
         F.max(F.when(~is_own, fetched_at)).alias("valid_to"),
         F.count_if(is_own).alias("n_observations"),
@@ -74,7 +75,9 @@ def price_rollup(bronze: DataFrame) -> DataFrame:
     histogram = checkpoint(
         priced.select(F.inline(F.array(*groups)), "currency", "amount", "rating")
         .groupBy(*keys, "amount")
-        .agg(F.count("*").alias("n_products"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings"))
+        .agg(
+            F.count("*").alias("n_products"), F.sum("rating").alias("rating_sum"), F.count("rating").alias("n_ratings")
+        )
     )
     n_products = F.sum("n_products")
     summary = histogram.groupBy(*keys).agg(

@@ -93,7 +93,9 @@ def run_summary(
 ) -> DataFrame:
     """The links of every configured category counted by outcome. Counting what a cap lets in needs no ordering."""
     n_links, obstacle = F.col("n_links"), F.col("obstacle")
-    per_walk = listings.attach_run_settings(count_rows(obstacles, [*WALK_KEY, "obstacle"], "n_links"), crawl_runs, settings)
+    per_walk = listings.attach_run_settings(
+        count_rows(obstacles, [*WALK_KEY, "obstacle"], "n_links"), crawl_runs, settings
+    )
     n_saved = F.least(n_links, F.greatest("cap", F.lit(0)))
     counts = {
         "n_links": n_links,
@@ -103,7 +105,7 @@ def run_summary(
     }
     totals = per_walk.groupBy("category").agg(*[F.sum(count).alias(name) for name, count in counts.items()])
     runs = listing_pages.groupBy("category").agg(F.count_distinct("run_id").alias("n_runs"))
-    summary = categories.select("category", "category_pos").join(runs, "category", "left").join(totals, "category", "left")
+    summary = categories.drop("node_id").join(runs, "category", "left").join(totals, "category", "left")
     return summary.fillna(0, ["n_runs", *counts])
 
 
@@ -119,7 +121,8 @@ def refetch_queue(new_links: DataFrame, product_pages: DataFrame, settings: Sett
         F.max("last_fetched_at").alias("last_fetched_at"),
         F.max_by(F.col("status") == HARD_ERROR, "run_id").alias("failed_last"),
     )
-    reason = F.when(F.col("obtained").isNull(), "page_missing").when(F.col("failed_last"), "error_page").otherwise("no_title")
+    never_captured = F.col("obtained").isNull()
+    reason = F.when(never_captured, "page_missing").when(F.col("failed_last"), "error_page").otherwise("no_title")
     return (
         wanted.join(tried, "url", "left")
         .filter(~F.col("obtained").eqNullSafe(True))

@@ -72,9 +72,12 @@ def shared_images(image_files: DataFrame, bronze: DataFrame) -> DataFrame:
         .agg(F.count_distinct("category").alias("n_categories"))
     )
     spare_bytes = F.col("n_bytes") * (F.col("n_files") - 1)
-    return shared.join(spread, "content_sha256", "left").fillna({"n_categories": 0}).withColumn("spare_bytes", spare_bytes)
+    described = shared.join(spread, "content_sha256", "left").fillna({"n_categories": 0})
+    return described.withColumn("spare_bytes", spare_bytes)
 
 
 def _pictures(image_files: DataFrame) -> DataFrame:
     n_bytes = F.length("content").cast("bigint")
-    return image_files.filter(n_bytes > 0).select(F.sha2("content", 256).alias("content_sha256"), n_bytes.alias("n_bytes"), "id")
+    return image_files.filter(n_bytes > 0).select(
+        F.sha2("content", 256).alias("content_sha256"), n_bytes.alias("n_bytes"), "id"
+    )

@@ -26,7 +26,9 @@ def type_products(records: DataFrame) -> DataFrame:
     return records.select(*[column for name in records.columns for column in typed(name)])
 
 
-def complete_products(bronze: DataFrame, categories: DataFrame, about_files: DataFrame, image_files: DataFrame) -> DataFrame:
+def complete_products(
+    bronze: DataFrame, categories: DataFrame, about_files: DataFrame, image_files: DataFrame
+) -> DataFrame:
     """One row per id of the configured categories: its latest typed record, its categories, its text and its image."""
     per_category = join_lookup(
         latest_records(bronze, "url", *PRODUCT_FIELDS), categories.select("category", "category_pos"), ["category"]

@@ -19,7 +19,7 @@ USUAL_DETAIL_NAMES = ("fabric_type", "care_instructions", "origin", "closure_typ
 
 
 def read_bronze_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Read the core fields of every CSV record, flag the ragged ones, and report unusable files in `unaccepted_files`."""
+    """Read the core fields of every CSV record, flag ragged ones, and report unusable files in `unaccepted_files`."""
     files = read_bronze_files(spark, input_dir)
     sinks.replace_table(bronze_csv.unaccepted_files(files), f"{output_folder(spark, output_dir)}/unaccepted_files")
     return bronze_csv.csv_records(files).select(*RECORD_KEY, "category", *CORE_FIELDS, "n_fields", "ragged")
@@ -68,7 +68,10 @@ def import_bronze_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
     rejected = records.filter(F.col("outcome") == "rejected").drop("outcome")
     sinks.replace_table(rejected, f"{store.folder}/rejected_records")
     inserted = records.filter(F.col("outcome") == "inserted").select(
-        F.xxhash64(*RECORD_KEY, "id").alias("record_id"), F.col("modified_at").alias("saved_at"), "category", *CORE_FIELDS
+        F.xxhash64(*RECORD_KEY, "id").alias("record_id"),
+        F.col("modified_at").alias("saved_at"),
+        "category",
+        *CORE_FIELDS,
     )
     not_yet_copied = without_keys(existing.distinct(), stored, ["record_id", *PRODUCT_KEY])
     store.append_records(not_yet_copied.unionByName(inserted, allowMissingColumns=True))

@@ -64,7 +64,8 @@ cells AS (
         unnest([id, url, title, price, rating, brand, color]) AS cell
     FROM records
     UNION ALL
-    SELECT category, id, 6 + dense_rank() OVER (PARTITION BY category ORDER BY column_name), column_name, cell FROM named
+    SELECT category, id, 6 + dense_rank() OVER (PARTITION BY category ORDER BY column_name), column_name, cell
+    FROM named
 )
 SELECT category, nullif(id, '') AS id, column_pos::INTEGER AS column_pos, column_name, cell FROM cells WHERE cell <> ''
 """

@@ -8,7 +8,15 @@ from shelfwright.operators.listings import LINK_POSITION
 from shelfwright.operators.records import SIDE_FIELDS, attach_images
 from shelfwright.operators.replay import replay_runs
 from shelfwright.settings import DEFAULTS, Settings
-from shelfwright.sources.schemas import ASSETS, CATEGORIES, CRAWL_RUNS, LISTING_PAGES, PRODUCT_FIELDS, PRODUCT_KEY, SAVE_KEY
+from shelfwright.sources.schemas import (
+    ASSETS,
+    CATEGORIES,
+    CRAWL_RUNS,
+    LISTING_PAGES,
+    PRODUCT_FIELDS,
+    PRODUCT_KEY,
+    SAVE_KEY,
+)
 from shelfwright.sources.sinks import replace_table
 from shelfwright.sources.stores import CatalogStore
 from shelfwright.sources.tables import read_listing_pages, read_product_pages, read_saved_products, read_table

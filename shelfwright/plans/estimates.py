@@ -25,7 +25,9 @@ def approx_listed_products(
     return per_week.unionByName(sketches.estimate_listed_products(stored, F.lit("all")))
 
 
-def approx_price_quantiles(spark: SparkSession, input_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)) -> DataFrame:
+def approx_price_quantiles(
+    spark: SparkSession, input_dir: str, percents: Sequence[int] = (5, 25, 50, 75, 95, 99)
+) -> DataFrame:
     """Estimate the price distribution of each category and currency over all saved records."""
     records = read_table(spark, input_dir, BRONZE_PRODUCTS).select("record_id", "category", "price").distinct()
     return sketches.price_quantiles(type_products(records), percents)
@@ -37,7 +39,9 @@ def approx_seen_filter(
     """Store a Bloom filter of the saved products in `seen_filter`, and screen the listed products against it."""
     listed = listed_products(read_listing_pages(spark, input_dir), settings).select(*PRODUCT_KEY).distinct()
     bloom_filter = sketches.seen_filter(read_saved_products(spark, input_dir))
-    return sketches.screen_products(listed, replace_table(bloom_filter, f"{output_folder(spark, output_dir)}/seen_filter"))
+    return sketches.screen_products(
+        listed, replace_table(bloom_filter, f"{output_folder(spark, output_dir)}/seen_filter")
+    )
 
 
 def frequent_urls(spark: SparkSession, input_dir: str, min_share: float = 0.01) -> DataFrame:

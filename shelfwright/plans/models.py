@@ -42,7 +42,9 @@ def classify_captured_products(
     """
     model = categories.train_classifier(_examples(spark, input_dir))
     records = assemble_products(read_product_pages(spark, input_dir), ["about"], settings)
-    scored = categories.classify(categories.unsaved_products(records, read_table(spark, input_dir, BRONZE_PRODUCTS)), model)
+    scored = categories.classify(
+        categories.unsaved_products(records, read_table(spark, input_dir, BRONZE_PRODUCTS)), model
+    )
     listing_pages = in_categories(read_listing_pages(spark, input_dir), read_table(spark, input_dir, CATEGORIES))
     compared = categories.compare_with_listings(scored, listed_products(listing_pages, settings))
     return replace_table(compared, f"{output_folder(spark, output_dir)}/predicted_categories")
@@ -55,9 +57,9 @@ def classify_from_images(spark: SparkSession, input_dir: str) -> DataFrame:
     """
     examples = _examples(spark, input_dir)
     training = examples.filter(~is_held_out())
-    by_text = checkpoint(categories.classify(examples.filter(is_held_out()), categories.train_classifier(training)))
+    by_text = categories.classify(examples.filter(is_held_out()), categories.train_classifier(training))
     photos = checkpoint(product_photos(read_table(spark, input_dir, IMAGE_FILES)))
-    return categories.add_photo_votes(by_text, training, photos)
+    return categories.revise_by_photos(by_text, training, photos)
 
 
 def recover_detail_keys(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -37,7 +37,9 @@ def error_bursts(spark: SparkSession, input_dir: str, min_length: int = 3, setti
     return crawl_health.error_bursts(capture_statuses(read_product_pages(spark, input_dir), settings), min_length)
 
 
-def field_coverage(spark: SparkSession, input_dir: str, baseline_days: int = 7, settings: Settings = DEFAULTS) -> DataFrame:
+def field_coverage(
+    spark: SparkSession, input_dir: str, baseline_days: int = 7, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Watch how often each field is missing per day, to notice when a layout change breaks a selector."""
     records = assemble_products(read_product_pages(spark, input_dir), settings=settings)
     return crawl_health.field_coverage(records, baseline_days)

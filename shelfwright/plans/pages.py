@@ -24,7 +24,9 @@ from shelfwright.workspace import checkpoint, output_folder
 
 def read_pages(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take stock of all captures, and set the keys of those without content aside in `empty_captures`."""
-    pages = captures.all_captures(read_table(spark, input_dir, LISTING_PAGES), read_table(spark, input_dir, PRODUCT_PAGES))
+    pages = captures.all_captures(
+        read_table(spark, input_dir, LISTING_PAGES), read_table(spark, input_dir, PRODUCT_PAGES)
+    )
     inventory = checkpoint(captures.capture_inventory(pages))
     empty = inventory.filter(~F.col("has_content")).select(*CAPTURE_KEY)
     replace_table(empty, f"{output_folder(spark, output_dir)}/empty_captures")
@@ -62,7 +64,10 @@ def product_about(spark: SparkSession, input_dir: str, settings: Settings = DEFA
     """Extract the descriptive bullets of every captured product page, and tell how their list was found."""
     bullets = F.col("about_list.bullets")
     return _per_capture(spark, input_dir, ["about_list"], settings).select(
-        *PRODUCT_PAGE_KEY, "about_list.found_by", F.size(bullets).alias("n_bullets"), F.array_join(bullets, "\n").alias("about")
+        *PRODUCT_PAGE_KEY,
+        "about_list.found_by",
+        F.size(bullets).alias("n_bullets"),
+        F.array_join(bullets, "\n").alias("about"),
     )
 
 
@@ -93,11 +98,14 @@ def extract_with_selectors(
     spark: SparkSession, input_dir: str, title: str = "title", heading: str = "article h1", links: str = "nav a"
 ) -> DataFrame:
     """Extract a title, a heading and links from another site's `pages` table, with selectors of your own."""
-    return extraction.extract_with_selectors(read_for_parsing(spark, input_dir, OTHER_SITE_PAGES), title, heading, links)
+    return extraction.extract_with_selectors(
+        read_for_parsing(spark, input_dir, OTHER_SITE_PAGES), title, heading, links
+    )
 
 
 def _all_pages(spark: SparkSession, input_dir: str) -> DataFrame:
-    return captures.all_captures(read_listing_pages(spark, input_dir), read_product_pages(spark, input_dir)).drop("fetched_at")
+    pages = captures.all_captures(read_listing_pages(spark, input_dir), read_product_pages(spark, input_dir))
+    return pages.drop("fetched_at")
 
 
 def _per_capture(spark: SparkSession, input_dir: str, fields: Sequence[str], settings: Settings) -> DataFrame:

@@ -55,4 +55,6 @@ def image_format_audit(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def shared_images(spark: SparkSession, input_dir: str) -> DataFrame:
     """Find pictures stored under several ids, such as placeholders, and the space that their copies take."""
-    return side_files.shared_images(read_table(spark, input_dir, IMAGE_FILES), read_table(spark, input_dir, BRONZE_PRODUCTS))
+    return side_files.shared_images(
+        read_table(spark, input_dir, IMAGE_FILES), read_table(spark, input_dir, BRONZE_PRODUCTS)
+    )

@@ -21,7 +21,13 @@ from shelfwright.sources.schemas import (
     SILVER_COLUMNS,
     WALK_KEY,
 )
-from shelfwright.sources.tables import read_bronze_files, read_listing_pages, read_optional, read_product_pages, read_table
+from shelfwright.sources.tables import (
+    read_bronze_files,
+    read_listing_pages,
+    read_optional,
+    read_product_pages,
+    read_table,
+)
 from shelfwright.workspace import checkpoint, output_folder
 
 # At equal times a saved record, which has a record id, stays ahead of a captured one.
@@ -52,7 +58,9 @@ def refresh_silver_category(
     if not filesystem.matching(spark, path, "category=*"):
         saved = bronze.distinct_records(read_optional(spark, input_dir, BRONZE_PRODUCTS))
         sinks.replace_categories(saved.drop("record_id").withColumn("loaded_from", F.lit("table")), path)
-    fresh = checkpoint(bronze_csv.csv_records(files).select("category", *CORE_FIELDS, F.lit("csv").alias("loaded_from")))
+    fresh = checkpoint(
+        bronze_csv.csv_records(files).select("category", *CORE_FIELDS, F.lit("csv").alias("loaded_from"))
+    )
     fresh.show(10, truncate=False)
     return sinks.replace_category(fresh, path, category)
 
@@ -91,7 +99,9 @@ def upsert_silver(
     captured = records.withColumns({"as_of": F.col("fetched_at"), "record_id": no_id})
 
     def merge(rows: DataFrame) -> DataFrame:
-        table.upsert(silver.type_products(rows.select(*PRODUCT_KEY, "url", *PRODUCT_FIELDS, *_SILVER_VERSION)), _SILVER_VERSION)
+        table.upsert(
+            silver.type_products(rows.select(*PRODUCT_KEY, "url", *PRODUCT_FIELDS, *_SILVER_VERSION)), _SILVER_VERSION
+        )
         return table.read()
 
     version = F.struct(*_SILVER_VERSION)
@@ -109,4 +119,5 @@ def publish_catalog(spark: SparkSession, input_dir: str, output_dir: str | None
         read_table(spark, input_dir, ABOUT_FILES),
         read_table(spark, input_dir, IMAGE_FILES),
     )
-    return sinks.replace_table(products, f"{output_folder(spark, output_dir)}/catalog", by="main_category").drop("image")
+    published = sinks.replace_table(products, f"{output_folder(spark, output_dir)}/catalog", by="main_category")
+    return published.drop("image")

@@ -25,7 +25,7 @@ def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_html_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
-    """A manifest of captures with `html` in place of `file_name`, a path within the folder. A missing file gives null."""
+    """A manifest of captures with `html` in place of `file_name`, a path in the folder. A missing file gives null."""
     name = F.substr(F.col("file_path"), F.lit(len(filesystem.qualified(spark, folder)) + 2))
     pages = _files(spark, folder, "*.{html,htm}").select(name.alias("file_name"), _text().alias("html"))
     return manifest.join(pages, "file_name", "left").drop("file_name")

@@ -44,7 +44,9 @@ def replace_category(rows: DataFrame, path: str, category: str) -> DataFrame:
     spark, own_rows = rows.sparkSession, rows.filter(F.col("category") == category)
     if not own_rows.isEmpty():
         return replace_categories(own_rows, path)
-    own_rows.drop("category").write.mode("overwrite").parquet(f"{path}/{filesystem.folder_name(spark, 'category', category)}")
+    own_rows.drop("category").write.mode("overwrite").parquet(
+        f"{path}/{filesystem.folder_name(spark, 'category', category)}"
+    )
     return read_divided(spark, path, rows.schema)
 
 
@@ -57,6 +59,8 @@ def write_csv_export(lines: DataFrame, path: str) -> None:
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
     """The files of an export as (category, content)."""
-    reader = spark.read.schema("content string, category string")
-    files = reader.text(filesystem.literal_glob(path), wholetext=True)
+    columns = "category string, content string"
+    if not filesystem.matching(spark, path, "category=*"):
+        return empty_table(spark, columns)
+    files = spark.read.schema(columns).text(filesystem.literal_glob(path), wholetext=True)
     return files.select("category", "content").fillna({"category": ""})

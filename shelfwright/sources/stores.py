@@ -27,7 +27,9 @@ class CatalogStore:
     @property
     def about_texts(self) -> KeyedTable:
         """The text store."""
-        return KeyedTable(self.spark, f"{self.folder}/about_texts", f"id string, about string, {_WRITE_COLUMNS}", ["id"])
+        return KeyedTable(
+            self.spark, f"{self.folder}/about_texts", f"id string, about string, {_WRITE_COLUMNS}", ["id"]
+        )
 
     @property
     def images(self) -> KeyedTable:
@@ -75,7 +77,9 @@ class CatalogStore:
     def load_image_files(self, image_files: DataFrame) -> None:
         """Upsert the readable image files that collectors wrote."""
         no_download = {"downloaded_at": F.lit(None).cast("timestamp"), "fetch_id": F.lit(None).cast("bigint")}
-        self.images.upsert(_from_files(image_files, "content").withColumns(no_download), [*_write_order(), *no_download])
+        self.images.upsert(
+            _from_files(image_files, "content").withColumns(no_download), [*_write_order(), *no_download]
+        )
 
 
 def _write_order() -> list[Column | str]:

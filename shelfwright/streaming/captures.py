@@ -94,7 +94,8 @@ def stream_pick_attempt(
 def latest_products(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `stream_latest_products` maintains."""
     fields = ", ".join(f"{name} string" for name in PRODUCT_FIELDS)
-    columns = f"url string, id string, fetched_at timestamp, {fields}, first_seen_at timestamp, run_id bigint, attempt int"
+    history = "first_seen_at timestamp, run_id bigint, attempt int"
+    columns = f"url string, id string, fetched_at timestamp, {fields}, {history}"
     return KeyedTable(spark, f"{output_dir}/latest_products", columns, ["url"])
 
 
@@ -137,7 +138,9 @@ def stream_image_matches(
     """
     folder = output_folder(spark, output_dir)
     pages = stream_table(spark, input_dir, PRODUCT_PAGES, files_per_batch, parse=True)
-    shown = extract_product_fields(pages.filter(page_status(F.col("html"), settings) != HARD_ERROR), ["image_url"], settings)
+    shown = extract_product_fields(
+        pages.filter(page_status(F.col("html"), settings) != HARD_ERROR), ["image_url"], settings
+    )
     responses = stream_table(spark, input_dir, ASSETS, files_per_batch).select(
         "run_id",
         "fetch_id",
@@ -151,7 +154,10 @@ def stream_image_matches(
         within_seconds,
     )
     path = f"{folder}/image_matches"
-    drain(matches.writeStream.format("parquet").option("path", path), checkpoint_dir or f"{folder}/_checkpoints/image_matches")
+    drain(
+        matches.writeStream.format("parquet").option("path", path),
+        checkpoint_dir or f"{folder}/_checkpoints/image_matches",
+    )
     return read_parquet(spark, path, matches.schema)
 
 

@@ -23,7 +23,13 @@ from shelfwright.sources.schemas import (
     Table,
 )
 from shelfwright.sources.stores import CatalogStore
-from shelfwright.sources.tables import read_listing_pages, read_optional, read_product_pages, read_saved_products, read_table
+from shelfwright.sources.tables import (
+    read_listing_pages,
+    read_optional,
+    read_product_pages,
+    read_saved_products,
+    read_table,
+)
 from shelfwright.streaming.runner import FILES_PER_BATCH, drain_batches, stream_table
 from shelfwright.workspace import checkpoint, output_folder
 
@@ -93,7 +99,8 @@ def streamed_silver(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def csv_quarantine(spark: SparkSession, output_dir: str) -> KeyedTable:
     """What `stream_bronze_to_silver` set aside and why. Record number 0 stands for a whole file."""
-    return KeyedTable(spark, f"{output_dir}/csv_quarantine", "file_path string, record_no int, reason string", RECORD_KEY)
+    columns = "file_path string, record_no int, reason string, fields array<string>"
+    return KeyedTable(spark, f"{output_dir}/csv_quarantine", columns, RECORD_KEY)
 
 
 def stream_bronze_to_silver(
@@ -110,7 +117,8 @@ def stream_bronze_to_silver(
     def upsert(files: DataFrame) -> None:
         reason = F.col("reason")
         checked = bronze_csv.csv_records(files).withColumn("reason", bronze_csv.incompleteness())
-        records = checkpoint(checked.select(*WRITE_TIME, "category", *CORE_FIELDS, "reason"))
+        evidence = F.when(reason.isNotNull(), F.col("fields")).alias("fields")
+        records = checkpoint(checked.select(*WRITE_TIME, "category", *CORE_FIELDS, "reason", evidence))
         unaccepted = bronze_csv.unaccepted_files(files).withColumn("record_no", F.lit(0))
         quarantine.put(records.filter(reason.isNotNull()).unionByName(unaccepted, allowMissingColumns=True))
         silver.upsert(type_products(records.filter(reason.isNull())), WRITE_TIME)

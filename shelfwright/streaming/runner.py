@@ -13,7 +13,9 @@ from shelfwright.sources.tables import has_few_splits, read_table
 FILES_PER_BATCH = 10_000
 
 
-def stream_table(spark: SparkSession, folder: str, table: Table, files_per_batch: int, parse: bool = False) -> DataFrame:
+def stream_table(
+    spark: SparkSession, folder: str, table: Table, files_per_batch: int, parse: bool = False
+) -> DataFrame:
     """A table as a stream of the Parquet files that land in it, with its declared schema.
 
     With `parse`, a table too small to occupy all cores is spread over them, as in `read_for_parsing`.

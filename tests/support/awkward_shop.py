@@ -54,7 +54,8 @@ PICTURES = [
     b"RIFF....WEB",
     b"<html>",
 ]
-TEXTS = [None, "", "N/A", "n/a", " Acme ", "ACME", "Acme", "ÉLAN", "élan", "*", '32" waist,\r\nslim\\', "a\rb", "𝒳", "�"]
+TEXTS = [None, "", "N/A", "n/a", " Acme ", "ACME", "Acme", "ÉLAN", "élan", "*"]
+TEXTS += ['32" waist,\r\nslim\\', "a\rb", "\U0001d4b3", "\ufffd"]
 PRICES = [None, "", "N/A", "See options", "19,99 €", "19.999 $", "19 $\n", "1,29.00 $", "10000000000 $", "٣ $", "0 $"]
 PRICES += ["19.99 $", "19. $", "1999 $", "1,299.00 $", "2.00 $", "20.00 $", "200.00 $", "5 £", "9,999,999,999.99 ¥"]
 RATINGS = [None, "", "N/A", "4.5", "4", "5.0", "7.5", "4,5", "4.55", "4.5\n", "Previous"]
@@ -93,7 +94,9 @@ def awkward_shop(seed=0):
     caps = [None, " 2 ", "+1", "0", "-1", "2.5", "3", "", "1234567890"]
     bases = [None, "", "https://shop.example.com/s?new&rh="]
     return {
-        "categories": [(name, position // 2, draw.choice([None, "n:1"])) for position, name in enumerate([*CONFIGURED, "idle"])],
+        "categories": [
+            (name, position // 2, draw.choice([None, "n:1"])) for position, name in enumerate([*CONFIGURED, "idle"])
+        ],
         "crawl_runs": [(run, _moment(draw), f"node-{run % 2}", caps[run % 9], bases[run % 3]) for run in range(1, 11)],
         "listing_pages": _with_copies(draw, _listing_pages(draw)),
         "product_pages": _with_copies(draw, _product_pages(draw)),
@@ -121,10 +124,12 @@ def _listing_pages(draw):
     for run in range(9):
         for category in draw.sample(CATEGORIES, 4):
             for page_no in draw.choice([[1, 2, 3], [1, 2, 3], [0, 1, 2], [1, 2, 4], [2, 3], [-1], [1, 2_147_483_647]]):
-                hrefs = [f"{path_of(code)}/ref={page_no}" for code in draw.choices(CODES, k=5)] + draw.choices(ODD_HREFS, k=3)
+                hrefs = [f"{path_of(code)}/ref={page_no}" for code in draw.choices(CODES, k=5)]
+                hrefs += draw.choices(ODD_HREFS, k=3)
                 draw.shuffle(hrefs)
                 odd = [None, listing_page([]), listing_page(["/promo"]), listing_page(hrefs, False), BUTTON_PATH]
-                html = draw.choice(odd) if draw.random() < 0.2 else listing_page(hrefs) + draw.choice(["", HARD_ERROR_PAGE])
+                is_odd = draw.random() < 0.2
+                html = draw.choice(odd) if is_odd else listing_page(hrefs) + draw.choice(["", HARD_ERROR_PAGE])
                 yield run, category, page_no, _moment(draw), html
 
 
@@ -141,19 +146,30 @@ def _product_page(draw):
     labels = ["Fabric type", "Fabric-Type::", "Fit :", ":", "Color", "PRICE", "Id", "URL", "ΟΔΟΣ İ", "a&nbsp;b", None]
     heading, fallback = "<h3>About this <i>item</i></h3><hr>", '<div id="feature-bullets"><p>'
     parts = [
-        price_markup(*draw.choice([("19<b>.</b>", "99"), ("19<b>.</b>", "99"), ("19", "99"), ("5",), ("5", "0", None), ("",)])),
+        price_markup(
+            *draw.choice([("19<b>.</b>", "99"), ("19<b>.</b>", "99"), ("19", "99"), ("5",), ("5", "0", None), ("",)])
+        ),
         draw.choice(["", '<span class="a-icon-alt"> 4.5&nbsp;of 5</span>', '<span class="a-icon-alt"></span>']),
-        draw.choice(["", '<a id="bylineInfo">Visit the&nbsp;Storehouse Store</a>', "<a id=bylineInfo>BraStorend: A</a>"]),
+        draw.choice(
+            ["", '<a id="bylineInfo">Visit the&nbsp;Storehouse Store</a>', "<a id=bylineInfo>BraStorend: A</a>"]
+        ),
         draw.choice(["", '<span class="b selection">Red</span>', '<div class="selection">Decoy</div>']),
         draw.choice(["", '<i id="inline-twister-expanded-dimension-text-color_name">Navy</i>']),
-        *[detail_markup(draw.choice(labels), draw.choice(["", " Wool ", "N/A", "7 $", None])) for _ in range(draw.randrange(5))],
-        draw.choice(["", heading + bullet_list(), heading + bullet_list("a", " ", 'b<span class="a-list-item">c</span>')]),
+        *[
+            detail_markup(draw.choice(labels), draw.choice(["", " Wool ", "N/A", "7 $", None]))
+            for _ in range(draw.randrange(5))
+        ],
+        draw.choice(
+            ["", heading + bullet_list(), heading + bullet_list("a", " ", 'b<span class="a-list-item">c</span>')]
+        ),
         draw.choice(["", fallback + bullet_list("same", "same") + "</div>"]),
         draw.choice(IMAGES),
         draw.choice(["", "", "", "</section></b>", APOLOGY]),
     ]
     draw.shuffle(parts)
-    return product_page(draw.choice(["", "N/A", "\n Slim <b>Fit</b> Tee ", "A <!-- x --> &lt; B < C", "Tee&#x1F455;"]), *parts)
+    return product_page(
+        draw.choice(["", "N/A", "\n Slim <b>Fit</b> Tee ", "A <!-- x --> &lt; B < C", "Tee&#x1F455;"]), *parts
+    )
 
 
 def _assets(draw):
@@ -166,14 +182,15 @@ def _assets(draw):
 def _core_fields(draw):
     url = draw.choice(URLS)
     own_id = md5(url) if draw.random() < 0.9 else draw.choice(["", "sku-1", md5(url).upper()])
-    return own_id, url, draw.choice(TEXTS), draw.choice(PRICES), draw.choice(RATINGS), draw.choice(TEXTS), draw.choice(TEXTS)
+    return own_id, url, *map(draw.choice, [TEXTS, PRICES, RATINGS, TEXTS, TEXTS])
 
 
 def _bronze_products(draw):
     for record_id in range(90):
         entries = [{"attr_key": draw.choice(KEYS), "attr_value": draw.choice(TEXTS)} for _ in range(draw.randrange(7))]
         details = draw.choice([entries, entries, [None, *entries], None])
-        yield record_id, _moment(draw), draw.choice([*CATEGORIES, "retired", "retired", ""]), *_core_fields(draw), details
+        saved_at, category = _moment(draw), draw.choice([*CATEGORIES, "retired", "retired", ""])
+        yield record_id, saved_at, category, *_core_fields(draw), details
 
 
 def _bronze_files(draw):

@@ -143,7 +143,9 @@ class Listings(Tables):
             reached = [page for page in pages if page.reachable]
             times = sorted(page.fetched_at for page in reached)
             duration = (times[-1] - times[0]) // timedelta(microseconds=1) if times else None
-            stops = ["last_page" if page.hrefs else "no_items" for page in reached if not (page.hrefs and page.has_next)]
+            stops = [
+                "last_page" if page.hrefs else "no_items" for page in reached if not (page.hrefs and page.has_next)
+            ]
             yield *walk, len(reached), len(pages) - len(reached), duration, [*stops, "page_missing"][0]
 
     def product_links(self):
@@ -153,7 +155,9 @@ class Listings(Tables):
         return [(*WALK(a), a.id, a.url, *POSITION(a), a.n_links, a.queue_pos) for a in self.new_links]
 
     def stream_new_links(self):
-        return {(*PRODUCT(a), a.url) for a in self.links if a.category in self.categories and PRODUCT(a) not in self.saved}
+        return {
+            (*PRODUCT(a), a.url) for a in self.links if a.category in self.categories and PRODUCT(a) not in self.saved
+        }
 
     def listing_rank_changes(self):
         last_seen = {}
@@ -186,7 +190,9 @@ class Captures(Tables):
     @cached_property
     def captures(self):
         distinct = last_of(self.raw["product_pages"], CAPTURE).values()
-        read = [extend(row, status=status_of(row.html), id=md5(row.url), **vars(read_product(row.html))) for row in distinct]
+        read = [
+            extend(row, status=status_of(row.html), id=md5(row.url), **vars(read_product(row.html))) for row in distinct
+        ]
         return [extend(c, usable=c.has_title and c.status != "hard_error", about="\n".join(c.bullets)) for c in read]
 
     @cached_property
@@ -205,7 +211,9 @@ class Captures(Tables):
             if pick.usable:
                 merged = pick.fields | {key: value for _, key, value in pick.pairs}
                 values = [merged.pop(name) for name in FIELDS]
-                records[visit] = extend(pick, values=values, n_attributes=len(merged), image=downloads.get(pick.image_url))
+                records[visit] = extend(
+                    pick, values=values, n_attributes=len(merged), image=downloads.get(pick.image_url)
+                )
         return records
 
     @cached_property
@@ -302,7 +310,8 @@ class Captures(Tables):
     def stream_image_matches(self):
         responses = grouped(last_of(self.raw["assets"], by("fetch_id")).values(), by("run_id", "url"))
         for c in self.captures:
-            for response in responses.get((c.run_id, c.image_url), []) if c.image_url and c.status != "hard_error" else []:
+            takes_part = c.image_url and c.status != "hard_error"
+            for response in responses.get((c.run_id, c.image_url), []) if takes_part else []:
                 delay = (response.fetched_at - c.fetched_at) // timedelta(microseconds=1)
                 if 0 <= delay <= 60_000_000:
                     yield *CAPTURE(c), response.fetch_id, c.image_url, response.status, delay
@@ -414,21 +423,27 @@ class BruteForce(Listings, Captures, Archive):
             yield *WALK(a), a.id, a.url, *POSITION(a), *r.values, r.n_attributes, r.about, r.image_url, bool(r.image)
 
     def resume_catalog_runs(self):
-        return [(*PRODUCT(a), a.run_id, a.url, *POSITION(a), *r.values) for a, r in self.saves(capped=True, resuming=True)]
+        return [
+            (*PRODUCT(a), a.run_id, a.url, *POSITION(a), *r.values) for a, r in self.saves(capped=True, resuming=True)
+        ]
 
     def backfill_catalog(self):
         for a, r in self.saves(capped=False, resuming=True):
-            yield *PRODUCT(a), a.run_id, a.url, r.fetched_at, *r.values, r.n_attributes, r.about, r.image_url, bool(r.image)
+            side_fields = r.n_attributes, r.about, r.image_url, bool(r.image)
+            yield *PRODUCT(a), a.run_id, a.url, r.fetched_at, *r.values, *side_fields
 
     def ingest_incremental(self):
         announced = {run.run_id for run in self.raw["crawl_runs"]}
-        finds = [extend(a, values=r.values) for a, r in self.saves(capped=False, resuming=False) if a.run_id in announced]
+        finds = [
+            extend(a, values=r.values) for a, r in self.saves(capped=False, resuming=False) if a.run_id in announced
+        ]
         return [(*pair, same[0].url, same[0].run_id, *same[0].values) for pair, same in grouped(finds, PRODUCT).items()]
 
     def link_outcomes(self):
         saved = {(*WALK(link), link.id) for link, _ in self.saves(capped=True, resuming=False)}
         configured = [anchor for anchor in self.anchors if anchor.category in self.categories]
-        for link, *_ in grouped(configured, lambda a: (*WALK(a), a.id or (a.href,)), lambda a: not a.reachable).values():
+        same_links = grouped(configured, lambda a: (*WALK(a), a.id or (a.href,)), lambda a: not a.reachable)
+        for link, *_ in same_links.values():
             pick = self.picks.get((link.run_id, link.url))
             applies = [
                 not link.reachable,
@@ -454,7 +469,8 @@ class BruteForce(Listings, Captures, Archive):
         for url, links in grouped(self.new_links, by("url")).items():
             picks, times = picks_of.get(url, []), [capture.fetched_at for capture in captures_of.get(url, [])]
             if not any(pick.usable for pick in picks):
-                reason = "page_missing" if not picks else "error_page" if picks[-1].status == "hard_error" else "no_title"
+                failed_last = picks and picks[-1].status == "hard_error"
+                reason = "page_missing" if not picks else "error_page" if failed_last else "no_title"
                 runs, categories = map(set, zip(*map(WALK, links)))
                 yield url, md5(url), len(runs), len(categories), len(times), max(times, default=None), reason
 
@@ -466,7 +482,9 @@ class BruteForce(Listings, Captures, Archive):
 
     def upsert_silver(self):
         silver = {pair: (r.url, *typed(*by(*FIELDS)(r)), r.saved_at, "kept") for pair, r in self.saved.items()}
-        listed = [extend(record, category=a.category) for a in self.links if (record := self.records.get((a.run_id, a.url)))]
+        listed = [
+            extend(record, category=a.category) for a in self.links if (record := self.records.get((a.run_id, a.url)))
+        ]
         for pair, r in last_of(listed, PRODUCT, CAPTURE_TIME).items():
             if pair not in self.saved or r.fetched_at > self.saved[pair].saved_at:
                 silver[pair] = r.url, *typed(*r.values), r.fetched_at, "updated" if pair in self.saved else "inserted"

@@ -48,7 +48,9 @@ def read_product(html):
     byline = page.first_text(lambda e: e.id == "bylineInfo")
     for wording in ("Visit the", "Store", "Brand:"):
         byline = byline and byline.replace(wording, "")
-    color = page.first_text(lambda e: _has("selection", "span")(e) or e.id == "inline-twister-expanded-dimension-text-color_name")
+    color = page.first_text(
+        lambda e: _has("selection", "span")(e) or e.id == "inline-twister-expanded-dimension-text-color_name"
+    )
     found_by, bullets = _about(page)
     return SimpleNamespace(
         has_title=title is not None,
@@ -69,7 +71,9 @@ def read_product(html):
 def interstitial_flags(html):
     page = dom.parse(html)
     level = [page]
-    for tag, nth in re.findall(r"/(\w+)(?:\[(\d)\])?", "/html/body/div/div[1]/div[3]/div/div/form/div/div/span/span/button"):
+    for tag, nth in re.findall(
+        r"/(\w+)(?:\[(\d)\])?", "/html/body/div/div[1]/div[3]/div/div/form/div/div/span/span/button"
+    ):
         chosen = slice(int(nth) - 1, int(nth)) if nth else slice(None)
         level = [child for element in level for child in element.child_elements(tag)[chosen]]
     wordings = [

@@ -58,7 +58,11 @@ def rows_of(frame):
 
 def assert_same_rows(frame, expected):
     """The DataFrame holds exactly these tuples, in any order."""
-    found, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (rows_of(frame), expected))
+    assert_equal_rows(rows_of(frame), expected)
+
+
+def assert_equal_rows(actual, expected):
+    found, wanted = (Counter(tuple(map(_comparable, row)) for row in rows) for rows in (actual, expected))
     assert found == wanted, f"unexpected: {list(found - wanted)[:3]}\nmissing: {list(wanted - found)[:3]}"
 
 

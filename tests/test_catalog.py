@@ -16,12 +16,19 @@ CAP_OF_TWO = Settings(default_cap=2)
 def land_run(folder, run_id):
     """A run that lists a saved product, a failing one, A twice, B and C. Only A has a text and an image."""
     codes = ["SAVED", "FAILING", "A", "A", "B", "C"]
-    extras = {"A": f'<img id="imgTag" src="a.jpg"><p id="feature-bullets">{bullet_list("Warm")}', "B": "<img id=imgTag src=b.jpg>"}
+    extras = {
+        "A": f'<img id="imgTag" src="a.jpg"><p id="feature-bullets">{bullet_list("Warm")}',
+        "B": "<img id=imgTag src=b.jpg>",
+    }
     pages = {code: product_page(code, extras.get(code, "")) for code in codes} | {"FAILING": HARD_ERROR_PAGE}
     land(folder, "crawl_runs", [(run_id, at(run_id), "node", None, None)])
     land(folder, "listing_pages", [(run_id, "tees", 1, at(run_id), listing_page(map(path_of, codes)))])
     land(folder, "product_pages", [(run_id, url_of(code), 1, at(run_id), html) for code, html in pages.items()])
-    land(folder, "assets", [(run_id, run_id, "a.jpg", at(run_id), 200, b"A"), (-run_id, run_id, "b.jpg", at(run_id), 404, b"")])
+    land(
+        folder,
+        "assets",
+        [(run_id, run_id, "a.jpg", at(run_id), 200, b"A"), (-run_id, run_id, "b.jpg", at(run_id), 404, b"")],
+    )
 
 
 @pytest.fixture
@@ -85,7 +92,9 @@ def test_another_shop_without_any_bronze_yet(spark, tmp_path):
     land(tmp_path, "assets", [])
     land(tmp_path, "listing_pages", [(1, "tees", 1, at(0), "<li><a href=/dp/1></a>")])
     land(tmp_path, "product_pages", [(1, "http://other.example.org/dp/1", 1, at(0), "<h1>Tee</h1>")])
-    settings = Settings("http://other.example.org", default_cap=5_000, selectors=Selectors(product_anchor="li > a", title="h1"))
+    settings = Settings(
+        "http://other.example.org", default_cap=5_000, selectors=Selectors(product_anchor="li > a", title="h1")
+    )
     assert_same_rows(catalog.build_catalog(spark, str(tmp_path), settings=settings).select("title"), [("Tee",)])
 
 

@@ -14,7 +14,13 @@ REQUIRED = {"origin": "https://other.example.org", "base_search_url": "", "defau
 
 @pytest.mark.parametrize(
     "values",
-    [{"origin": None}, {"origin": "https://a.example.org/"}, {"default_cap": "20"}, {"max_retries": -1}, {"soft_markers": "x"}],
+    [
+        {"origin": None},
+        {"origin": "https://a.example.org/"},
+        {"default_cap": "20"},
+        {"max_retries": -1},
+        {"soft_markers": "x"},
+    ],
 )
 def test_bad_settings_are_refused(values):
     with pytest.raises(ValueError):
@@ -32,7 +38,14 @@ def test_a_missing_setting_stops_the_job_before_it_writes(awkward_dir, tmp_path,
 
 def test_options_override_the_settings_file(spark, awkward_dir, tmp_path):
     (tmp_path / "shop.json").write_text(json.dumps({**REQUIRED, "selectors": {"title": "h1"}}))
-    options = ["--settings", str(tmp_path / "shop.json"), "--default-cap", "77", "--result-dir", str(tmp_path / "result")]
+    options = [
+        "--settings",
+        str(tmp_path / "shop.json"),
+        "--default-cap",
+        "77",
+        "--result-dir",
+        str(tmp_path / "result"),
+    ]
     main(["attach_categories", "--input-dir", awkward_dir, *options], spark)
     caps = {row.cap for row in spark.read.parquet(str(tmp_path / "result")).collect()}
     assert 77 in caps and not caps & {7, 20}

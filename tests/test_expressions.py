@@ -50,7 +50,9 @@ def test_canonical_urls(apply):
 
 
 def test_dot_segments_resolve_as_in_the_standard_library(apply):
-    paths = ["/".join(parts) for n in range(1, 5) for parts in itertools.product(["a", ".", "..", ".b", "..."], repeat=n)]
+    paths = [
+        "/".join(parts) for n in range(1, 5) for parts in itertools.product(["a", ".", "..", ".b", "..."], repeat=n)
+    ]
     hrefs = [start + path + end for path in paths for start in ("", "/") for end in ("", "/", "?x=../y")]
     assert apply(lambda href: canonical_url(href, ORIGIN), hrefs) == {href: urljoin(ORIGIN, href) for href in hrefs}
 
@@ -93,8 +95,11 @@ def test_column_names_never_clash(apply):
 
 def test_prices(apply):
     readable = {"1,299.00 $": ("1299", "$"), "19. US$": ("19", "US$"), "0" * 50 + "7 \xa0": ("7", "\xa0")}
-    unreadable = ["19,99 €", "1234,567 $", ".5 $", "5  $", "5 ", " 5 $", "5 $\n", "-5 $", "10,000,000,000 $", "9" * 99 + " $"]
-    found = apply(lambda price: F.struct(numbers.price_amount(price), numbers.price_currency(price)), [*readable, *unreadable])
+    unreadable = ["19,99 €", "1234,567 $", ".5 $", "5  $", "5 ", " 5 $", "5 $\n", "-5 $"]
+    unreadable += ["10,000,000,000 $", "9" * 99 + " $"]
+    found = apply(
+        lambda price: F.struct(numbers.price_amount(price), numbers.price_currency(price)), [*readable, *unreadable]
+    )
     expected = {price: (Decimal(amount), currency) for price, (amount, currency) in readable.items()}
     assert found == expected | dict.fromkeys(unreadable, (None, None))
 
@@ -113,4 +118,5 @@ def test_joined_fields_split_into_the_same_values(spark):
     records = [["".join(draw.choices('a ,"\r\n\\é\0', k=draw.randrange(5))) for _ in range(3)] for _ in range(500)]
     records.append(['"long",\n' * 100_000, *[""] * 50_000])
     rows = spark.createDataFrame([(record,) for record in records], "values array<string>")
-    assert [row[0] for row in rows.select(split_file(csv_text.join_fields(F.col("values")))).collect()] == [[r] for r in records]
+    read_back = rows.select(split_file(csv_text.join_fields(F.col("values")))).collect()
+    assert [row[0] for row in read_back] == [[record] for record in records]

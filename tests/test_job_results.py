@@ -1,29 +1,42 @@
 """Every job with an exact result gives the rows of its DuckDB statement or of its brute-force version."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from shelfwright.jobs import JOBS
 from tests.support.expected import EXACT_JOBS, expected_rows
-from tests.support.tables import assert_same_rows, write_tables
+from tests.support.tables import assert_equal_rows, rows_of, write_tables
 
+# What a job meets on a cluster: its rows lie in many partitions, and no table is small enough to broadcast.
+AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
-def test_only_estimates_and_models_lack_an_exact_result():
-    inexact = {job.__module__ for name, job in JOBS.items() if name not in EXACT_JOBS}
-    assert inexact == {"shelfwright.plans.estimates", "shelfwright.plans.models"}
+
+@pytest.fixture(scope="module", params=[("awkward_dir", AS_IF_LARGE), ("sample_dir", {})], ids=["awkward", "sample"])
+def results(request, spark):
+    """A folder of tables and the future result of every job on it. Small jobs mostly wait, so several run at once."""
+    fixture, config = request.param
+    folder, session = request.getfixturevalue(fixture), spark.newSession()
+    for name, value in config.items():
+        session.conf.set(name, value)
+    pool = ThreadPoolExecutor(4)
+    yield folder, {name: pool.submit(lambda job: rows_of(job(session, folder)), JOBS[name]) for name in EXACT_JOBS}
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_awkward_tables(spark, many_partitions, awkward_dir, name):
-    expected = expected_rows(name, awkward_dir)
+def test_rows(results, name):
+    folder, futures = results
+    expected = expected_rows(name, folder)
     assert expected
-    assert_same_rows(JOBS[name](spark, awkward_dir), expected)
+    assert_equal_rows(futures[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", ["resume_catalog_runs", "export_bronze_csv", "product_families", "frequent_urls"])
-def test_on_empty_tables(spark, tmp_path, name):
-    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
+def test_only_estimates_and_models_lack_an_exact_result():
+    inexact = {job.__module__ for name, job in JOBS.items() if name not in EXACT_JOBS}
+    assert inexact == {"shelfwright.plans.estimates", "shelfwright.plans.models"}
 
 
-@pytest.mark.parametrize("name", EXACT_JOBS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(JOBS[name](spark, sample_dir), expected_rows(name, sample_dir))
+@pytest.mark.parametrize("name", ["resume_catalog_runs", "export_bronze_csv", "product_families", "frequent_urls"])
+def test_empty_tables_give_no_rows(spark, tmp_path, name):
+    assert JOBS[name](spark, write_tables(tmp_path)).collect() == []

@@ -20,12 +20,15 @@ CANDIDATES = f"{SAVES}, page_no int, link_pos int, cap int"
 
 def test_scans_carry_across_the_slices_of_a_hot_group(spark, many_partitions):
     draw = random.Random(0)
-    rows = [(draw.choice("abhhhhhhz"), turn, draw.randrange(9), "x" * turn if turn % 290 < 5 else None) for turn in range(600)]
+    rare_notes = ["x" * turn if turn % 290 < 5 else None for turn in range(600)]
+    rows = [(draw.choice("abhhhhhhz"), turn, draw.randrange(9), note) for turn, note in enumerate(rare_notes)]
     order = GroupOrder(["key"], ["turn"])
     sliced = order.sliced(spark.createDataFrame(rows, "key string, turn int, weight int, note string"))
     hot_slices = count_rows(sliced.filter("key = 'h'"), [SLICE], "n").collect()
     assert max(row.n for row in hot_slices) < len(rows) / 5
-    scanned = order.previous(order.running_sum(order.number(sliced, "n"), "sum", F.col("weight")), "last", F.col("note"))
+    scanned = order.previous(
+        order.running_sum(order.number(sliced, "n"), "sum", F.col("weight")), "last", F.col("note")
+    )
     expected = []
     for group in grouped(rows, lambda row: row[0]).values():
         sums = accumulate(row[2] for row in group)

@@ -50,12 +50,20 @@ def test_element_text(page, text):
 
 
 def test_absent_and_empty_attributes_differ():
-    assert read(each("a", attribute("HREF")), "<a><a href><a href=''><a HREF=' /a?b&amp;c '>") == [[None, "", "", " /a?b&c "]]
+    page = "<a><a href><a href=''><a HREF=' /a?b&amp;c '>"
+    assert read(each("a", attribute("HREF")), page) == [[None, "", "", " /a?b&c "]]
 
 
 @pytest.mark.parametrize(
     ("value", "key"),
-    [('{"z": 1, "a": 2}', "z"), ('{"": 1}', ""), ("{}", None), ('["z"]', None), ('{"z": 1', None), ('{"z": 1} x', None)],
+    [
+        ('{"z": 1, "a": 2}', "z"),
+        ('{"": 1}', ""),
+        ("{}", None),
+        ('["z"]', None),
+        ('{"z": 1', None),
+        ('{"z": 1} x', None),
+    ],
 )
 def test_first_json_key(value, key):
     assert read(first("img", first_json_key("sizes")), f"<img sizes='{value}'>") == [key]
@@ -81,7 +89,9 @@ SELECTORS = {
     "div > .x": lambda e: "x" in e.classes and e.parent.tag == "div",
     "div:root > br": lambda e: e.tag == "br" and e.parent.tag == "div" and e.parent.parent.tag is None,
     "p:nth-of-type(2)": lambda e: e.parent.child_elements("p")[1:2] == [e],
-    'b:contains("a b") ~ p': lambda e: e.tag == "p" and any(s.tag == "b" and "a b" in s.text(str) for s in e.elder_siblings()),
+    'b:contains("a b") ~ p': lambda e: e.tag == "p" and any(
+        s.tag == "b" and "a b" in s.text(str) for s in e.elder_siblings()
+    ),
 }
 PIECES = [
     *"<p> </p> <P> </P> <div> </div> <b> </b> <br> </br> <p/> </i> a b &amp; &nbsp; > é".split(),
@@ -95,7 +105,9 @@ PIECES = [
 def test_agrees_with_an_element_tree(pages):
     described = group(text=TEXT, raw=UNSTRIPPED_TEXT, id=attribute("id"))
     for selector, test in SELECTORS.items():
-        expected = [[{"text": e.text(), "raw": e.text(str), "id": e.id} for e in dom.parse(page).all(test)] for page in pages]
+        expected = [
+            [{"text": e.text(), "raw": e.text(str), "id": e.id} for e in dom.parse(page).all(test)] for page in pages
+        ]
         assert read(each(selector, described), *pages) == expected, selector
 
 

@@ -29,8 +29,16 @@ def test_held_out_accuracy_and_its_report(spark, sample_dir, tmp_path):
 
 
 def test_case_and_held_out_labels_do_not_matter(spark, tmp_path):
-    training = [record(1, "a", "hats", "Wool Beanie"), record(2, "b", "tees", "Cotton Tee"), record(3, "c", "gone", "Wool")]
-    held_out = [record(4, "0", "tees", "WOOL BEANIE"), record(5, "1", "tees", "wool beanie"), record(6, "2", "tees", None)]
+    training = [
+        record(1, "a", "hats", "Wool Beanie"),
+        record(2, "b", "tees", "Cotton Tee"),
+        record(3, "c", "gone", "Wool"),
+    ]
+    held_out = [
+        record(4, "0", "tees", "WOOL BEANIE"),
+        record(5, "1", "tees", "wool beanie"),
+        record(6, "2", "tees", None),
+    ]
     rows = sorted(models.classify_category(spark, tiny_shop(tmp_path, training + held_out * 5)).collect())
     assert rows[0][2:] == rows[1][2:] and rows[0].predicted == "hats"
     assert len(rows) == 3 and rows[2].predicted in ("hats", "tees")
@@ -39,20 +47,26 @@ def test_case_and_held_out_labels_do_not_matter(spark, tmp_path):
 def test_captured_products_mostly_agree_with_their_listings(spark, sample_dir):
     model = brute_force(sample_dir)
     rows = models.classify_captured_products(spark, sample_dir).collect()
-    assert sorted(row.id for row in rows) == sorted({r.id for r in model.records.values()} - {r.id for r in model.bronze})
+    assert sorted(row.id for row in rows) == sorted(
+        {r.id for r in model.records.values()} - {r.id for r in model.bronze}
+    )
     for row in rows:
         listed = {link.category for link in model.links if link.id == row.id} & model.categories.keys()
         assert (row.n_listed, row.agrees) == (len(listed), row.predicted in listed if listed else None)
     assert mean(row.agrees for row in rows if row.n_listed) >= 0.65
 
 
-def test_a_shared_photo_outvotes_the_text_but_a_placeholder_does_not(spark, tmp_path):
-    hats = [record(number, f"a{number}", "hats", "Beanie") for number in range(11)]
-    others = [record(20, "b", "tees", "Tee"), record(21, "0", "hats", "Tee"), record(22, "1", "tees", "Tee")]
-    pictures = [("a0", b"photo"), ("0", b"photo"), ("1", b"blank"), *[(hat[3], b"blank") for hat in hats]]
+def test_a_photo_decides_where_the_text_is_silent_unless_it_is_a_placeholder(spark, tmp_path):
+    hats = [record(number, f"a{number}", "hats", "Wool Beanie") for number in range(11)]
+    tees = [record(20 + number, f"b{number}", "tees", "Cotton Tee") for number in range(11)]
+    held_out = [record(40, "0", "tees", None), record(41, "1", "tees", None), record(42, "2", "hats", "Wool Beanie")]
+    pictures = [(product, b"photo") for product in ("b0", "b1", "0", "2")]
+    pictures += [(product, b"placeholder") for product in ("1", *(hat[3] for hat in hats))]
     files = [(str(number), product, at(0), content) for number, (product, content) in enumerate(pictures)]
-    rows = sorted(models.classify_from_images(spark, tiny_shop(tmp_path, hats + others, image_files=files)).collect())
-    assert [(row.predicted, row.n_photo_votes) for row in rows] == [("hats", 1), ("tees", 0)]
+    folder = tiny_shop(tmp_path, hats + tees + held_out, image_files=files)
+    rows = sorted(models.classify_from_images(spark, folder).collect())
+    assert [row.decided_by for row in rows] == ["photo", "text", "text"]
+    assert (rows[0].predicted, rows[2].predicted) == ("tees", "hats")
 
 
 def test_price_estimates_beat_a_constant(spark, sample_dir, tmp_path):

@@ -19,7 +19,9 @@ HEADER = ",".join(CORE)
 
 
 def csv_file(category, *codes):
-    return f"box/{category}_bronze.csv", at(0), HEADER + "".join(f"\r\n{id_of(c)},{url_of(c)},{c},5 $,4.5,," for c in codes)
+    return f"box/{category}_bronze.csv", at(0), HEADER + "".join(
+        f"\r\n{id_of(c)},{url_of(c)},{c},5 $,4.5,," for c in codes
+    )
 
 
 def files_under(folder):
@@ -67,7 +69,8 @@ def test_changes_that_outweigh_the_snapshot_are_folded_into_a_new_one(table, mon
 
 
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
-    spark.createDataFrame([("1", "a")], "run_id string, category string").write.parquet(f"{tmp_path}/listing_pages.parquet")
+    unfit = spark.createDataFrame([("1", "a")], "run_id string, category string")
+    unfit.write.parquet(f"{tmp_path}/listing_pages.parquet")
     with pytest.raises(SchemaError, match="run_id is string, not bigint.*html is missing"):
         pages.read_pages(spark, str(tmp_path))
 
@@ -122,7 +125,9 @@ def test_every_exported_file_has_its_categorys_header_and_even_records(spark, ma
         assert all(len(record) == len(header) for record in records)
         cores += [record[:7] for record in records]
     assert len(files_under(tmp_path / "bronze_csv")) > len(headers)
-    assert sorted(cores) == sorted([getattr(record, name) or "" for name in CORE] for record in brute_force(awkward_dir).bronze)
+    assert sorted(cores) == sorted(
+        [getattr(record, name) or "" for name in CORE] for record in brute_force(awkward_dir).bronze
+    )
 
 
 def test_an_import_can_be_repeated_and_its_result_imported_into(spark, awkward_dir, tmp_path):
@@ -130,7 +135,8 @@ def test_an_import_can_be_repeated_and_its_result_imported_into(spark, awkward_d
     archive.import_bronze_csv(spark, awkward_dir, str(tmp_path))
     merged = spark.read.parquet(f"{tmp_path}/bronze_products.parquet")
     assert merged.count() == len(brute_force(awkward_dir).bronze) + outcomes.count("inserted")
-    assert spark.read.parquet(f"{tmp_path}/rejected_records").dropna(subset="reason").count() == outcomes.count("rejected")
+    rejected = spark.read.parquet(f"{tmp_path}/rejected_records")
+    assert rejected.dropna(subset="reason").count() == outcomes.count("rejected")
     (tmp_path / "bronze_files.parquet").symlink_to(f"{awkward_dir}/bronze_files.parquet")
     assert {row.outcome for row in archive.import_bronze_csv(spark, str(tmp_path)).collect()} == {"known", "rejected"}
 

@@ -33,7 +33,9 @@ def forget_last_commit(checkpoint_dir):
 def test_shuffled_arrivals_with_a_restart_and_a_replayed_batch(spark, awkward_dir, tmp_path, name):
     rows = awkward_shop()
     arriving = {table: rows.pop(table) for table in STREAMED_TABLES[name]}
-    landing = write_tables(tmp_path / "landing", **rows, **{table: all_rows[::3] for table, all_rows in arriving.items()})
+    landing = write_tables(
+        tmp_path / "landing", **rows, **{table: all_rows[::3] for table, all_rows in arriving.items()}
+    )
     folders = landing, str(tmp_path / "out"), str(tmp_path / "checkpoint")
     JOBS[name](spark, *folders)
     forget_last_commit(folders[2])
