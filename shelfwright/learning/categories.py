@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.text import present
 from shelfwright.learning.features import about_tokens, vectorizer, with_tokens
 from shelfwright.operators.bronze import latest_records
 from shelfwright.operators.grouping import count_rows, join_lookup, latest, without_keys
@@ -23,7 +24,7 @@ def labelled_examples(bronze: DataFrame, about_files: DataFrame, categories: Dat
     """One (id, category, tokens) per product: its latest record in a configured category, and its newest about text."""
     configured = in_categories(bronze, categories)
     records = latest_records(configured, "category", "title", "brand", "color", "details", per=["id"])
-    texts = latest(about_files.filter(F.col("about") != ""), ["id"], ["written_at", "file_path"])
+    texts = latest(about_files.filter(present(F.col("about")).isNotNull()), ["id"], ["written_at", "file_path"])
     return with_tokens(records.join(texts, "id", "left"), about_tokens()).select("id", "category", "tokens")
 
 

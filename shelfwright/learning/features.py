@@ -48,7 +48,8 @@ def vectorizer(n_examples: int) -> CountVectorizer:
 
 
 def _folded(text: Column) -> Column:
-    return F.when(~text.rlike(rf"(?i)\A{NOT_AVAILABLE}\z"), F.lower(text)).otherwise("")
+    # Through upper case, so that "Weiß" and "WEISS" come out the same.
+    return F.when(~text.rlike(rf"(?i)\A{NOT_AVAILABLE}\z"), F.lower(F.upper(text))).otherwise("")
 
 
 def _words(text: Column) -> Column:

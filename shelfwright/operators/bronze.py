@@ -13,12 +13,14 @@ from shelfwright.operators.grouping import column_list, count_rows, earliest, jo
 from shelfwright.operators.records import RECORD_TIME, assemble_products
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.schemas import CORE_FIELDS, PRODUCT_FIELDS, PRODUCT_KEY
+from shelfwright.workspace import checkpoint
 
 # The order in which records were saved.
 SAVE_TIME = ("saved_at", "record_id")
 LEADING_COLUMNS = ("record_id", "category", *CORE_FIELDS)
 
 _MAX_RATING = 5
+_PREVIEW_ROWS_PER_RECORD = 20
 
 
 def distinct_records(bronze: DataFrame, *also: str) -> DataFrame:
@@ -33,10 +35,10 @@ def latest_records(bronze: DataFrame, *columns: str, per: Sequence[str] = PRODUC
 
 def preview(bronze: DataFrame, n: int = 10) -> DataFrame:
     """The first `n` records by category and id."""
-    key = ["category", "id", "record_id"]
-    # Finding the n keys first keeps the long text columns out of the shuffle.
-    first_keys = bronze.select(*key).distinct().orderBy(*key).limit(n)
-    return distinct_records(bronze.join(first_keys, key, "left_semi")).orderBy(*key).limit(n)
+    order, rows = [*PRODUCT_KEY, "record_id"], bronze.select(*LEADING_COLUMNS)
+    # The first rows are found without a shuffle. Only if copies crowd them must all rows be made distinct.
+    front = checkpoint(rows.orderBy(*order).limit(n * _PREVIEW_ROWS_PER_RECORD).distinct())
+    return (front if front.count() >= n else rows.distinct()).orderBy(*order).limit(n)
 
 
 def widen_attributes(bronze: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:

@@ -71,7 +71,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFr
     """Shed bulky rows whose key is not in `wanted` before they are parsed or shuffled, if that comes cheap.
 
     Up to a checked number of wanted keys are broadcast as 8-byte hashes. Beyond it all rows stay, so this only
-    saves work and an exact join must follow. `wanted` is read twice.
+    saves work and an exact join must follow. `wanted` is read twice, so it should be cheap to read.
     """
     if wanted.count() > _MAX_BROADCAST_HASHES:
         return rows

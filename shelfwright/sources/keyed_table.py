@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.operators.grouping import latest
+from shelfwright.operators.grouping import latest, prefilter
 from shelfwright.sources import filesystem
 from shelfwright.sources.sinks import divided_writer
 from shelfwright.sources.tables import empty_table
+from shelfwright.workspace import checkpoint
 
 _SNAPSHOT, _CHANGES = "_SNAPSHOT", "_CHANGES"
 _COMMITS_BETWEEN_SIZE_CHECKS = 16
@@ -49,8 +50,9 @@ class KeyedTable:
         return changes.select(*snapshot.columns).unionByName(unchanged)
 
     def rows_for(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the keys that occur in `rows`."""
-        return self.read().join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
+        """The current rows of the keys that occur in `rows`, which is read more than once."""
+        keys = rows.select(*self.key)
+        return prefilter(self.read(), keys, self.key).join(keys.distinct(), list(self.key), "left_semi")
 
     def put(self, rows: DataFrame) -> None:
         """Make `rows`, which hold each key at most once, the current rows of their keys."""
@@ -63,10 +65,13 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: Sequence[Column | str]) -> None:
         """Keep, per key, the row with the highest `version`. Repeating or reordering upserts changes nothing."""
-        newest = latest(rows, self.key, version)
-        stored = self.read().select(*self.key, F.struct(*version).alias("stored_version"))
-        is_newer = F.col("stored_version").isNull() | (F.struct(*version) > F.col("stored_version"))
-        self.put(newest.join(stored, list(self.key), "left").filter(is_newer))
+        changes = latest(rows, self.key, version)
+        if self._live_commits():
+            changes, stored_version = checkpoint(changes), F.col("stored_version")
+            stored = self.read().select(*self.key, F.struct(*version).alias("stored_version"))
+            compared = changes.join(prefilter(stored, changes, self.key), list(self.key), "left")
+            changes = compared.filter(stored_version.isNull() | (F.struct(*version) > stored_version))
+        self.put(changes)
 
     def compact(self) -> None:
         """Write the current rows as one new snapshot. This happens by itself once the changes outweigh the last."""

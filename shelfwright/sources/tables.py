@@ -101,6 +101,8 @@ def check_schema(spark: SparkSession, folder: str, table: Table) -> None:
         if found is None:
             problems.append(f"column {field.name} is missing")
         elif found != declared and found not in _WIDENINGS.get(declared, ()):
-            problems.append(f"column {field.name} is {found}, not {declared}")
+            # A column that is stored as folder names has no type of its own.
+            if not filesystem.matching(spark, path, f"{field.name}=*"):
+                problems.append(f"column {field.name} is {found}, not {declared}")
     if problems:
         raise SchemaError(f"{path}: {'; '.join(problems)}")

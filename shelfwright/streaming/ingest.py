@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators import bronze_csv, listings
 from shelfwright.operators.bronze_csv import RECORD_KEY, WRITE_TIME
-from shelfwright.operators.grouping import keep_values
+from shelfwright.operators.grouping import keep_values, prefilter
 from shelfwright.operators.selection import attach_records, first_finds
 from shelfwright.operators.silver import type_products
 from shelfwright.settings import DEFAULTS, Settings
@@ -50,12 +50,13 @@ def ingest_incremental(
     so nothing is forgotten and a replayed batch adds nothing. The job returns all stored records.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
-    categories = read_table(spark, input_dir, CATEGORIES)
+    in_categories = keep_values(read_table(spark, input_dir, CATEGORIES), "category")
 
     def ingest(runs: DataFrame) -> None:
         of_runs = keep_values(runs, "run_id")
         seen = read_saved_products(spark, input_dir).union(store.records().select(*PRODUCT_KEY))
-        links = listings.new_product_links(of_runs(read_listing_pages(spark, input_dir)), categories, seen, settings)
+        listing_pages = in_categories(of_runs(read_listing_pages(spark, input_dir)))
+        links = _unseen(listings.walked_products(listing_pages, settings), seen)
         candidates = attach_records(links, of_runs(read_product_pages(spark, input_dir)), settings=settings)
         assets = of_runs(read_table(spark, input_dir, ASSETS))
         store.save(checkpoint(first_finds(candidates)), assets, settings.folder_per_run)
@@ -78,12 +79,13 @@ def stream_new_links(
     The queue itself is the memory of what was emitted, so a pair is never repeated however late it shows again.
     """
     folder = output_folder(spark, output_dir)
-    categories, saved = read_table(spark, input_dir, CATEGORIES), read_saved_products(spark, input_dir)
+    in_categories = keep_values(read_table(spark, input_dir, CATEGORIES), "category")
+    saved = read_saved_products(spark, input_dir)
 
     def enqueue(pages: DataFrame) -> None:
-        links = listings.listed_products(listings.in_categories(pages, categories), settings)
+        links = listings.listed_products(in_categories(pages), settings)
         seen = saved.union(read_optional(spark, folder, LINK_QUEUE).select(*PRODUCT_KEY))
-        unseen = listings.drop_seen(links.select(*PRODUCT_KEY, "url").distinct(), seen)
+        unseen = _unseen(links.select(*PRODUCT_KEY, "url").distinct(), seen)
         unseen.write.mode("append").parquet(LINK_QUEUE.path(folder))
 
     pages = stream_table(spark, input_dir, LISTING_PAGES, files_per_batch, parse=True)
@@ -126,3 +128,9 @@ def stream_bronze_to_silver(
     files = stream_table(spark, input_dir, BRONZE_FILES, files_per_batch, parse=True)
     drain_batches(files, upsert, checkpoint_dir or f"{folder}/_checkpoints/streamed_silver")
     return silver.read().drop("modified_at", "record_no")
+
+
+def _unseen(links: DataFrame, seen: DataFrame) -> DataFrame:
+    # A batch is small beside all that was ever saved, which is therefore only scanned and not shuffled.
+    links = checkpoint(links)
+    return listings.drop_seen(links, prefilter(seen, links, PRODUCT_KEY))

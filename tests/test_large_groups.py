@@ -6,6 +6,7 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwright.operators.bronze import LEADING_COLUMNS, preview
 from shelfwright.operators.components import connected_components
 from shelfwright.operators.grouping import count_rows, join_lookup, keep_values, prefilter, top
 from shelfwright.operators.ordering import SLICE, GroupOrder
@@ -68,6 +69,11 @@ def test_the_prefilter_gives_up_rather_than_broadcast_too_much(spark, monkeypatc
     assert [prefilter(spark.range(100), spark.range(n), ["id"]).count() for n in (5, 6)] == [5, 100]
 
 
+def test_a_flood_of_copies_takes_one_place_in_the_preview(spark):
+    rows = [(record_id, *"x" * 8) for record_id in [1] * 500 + [2, 3, 4]]
+    assert [row.record_id for row in preview(spark.createDataFrame(rows, LEADING_COLUMNS), 3).collect()] == [1, 2, 3]
+
+
 @pytest.mark.parametrize("max_task_edges", [15, 10_000])
 def test_components_of_a_long_chain_a_star_and_a_cycle(spark, max_task_edges):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
