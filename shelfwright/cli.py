@@ -22,6 +22,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     parser = _parser()
     options = vars(parser.parse_args(argv))
     name, result_dir = options.pop("job"), options.pop("result_dir")
+    config = dict(pair.partition("=")[::2] for pair in options.pop("conf"))
     if "settings" in options:
         try:
             options["settings"] = _settings(options["settings"], options.pop("origin"), options.pop("default_cap"))
@@ -30,7 +31,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     started = time.monotonic()
     arguments = {option: None if value == [] else value for option, value in options.items()}
-    result = JOBS[name](spark or start_session(f"shelfwright {name}"), **arguments)
+    result = JOBS[name](spark or start_session(f"shelfwright {name}", config), **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -49,6 +50,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--result-dir", help="a new folder for the result as Parquet; otherwise its start is shown"
         )
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 

@@ -15,8 +15,9 @@ from shelfwright.sources.schemas import PRODUCT_FIELDS, VISIT_KEY
 # The fields of a record that lead to the text store and the image store.
 SIDE_FIELDS = ("about", "image_url")
 
-# The order of one product's records over all runs.
+# The order of one product's records, and of one image's downloads, over all runs.
 RECORD_TIME = ("fetched_at", "run_id")
+DOWNLOAD_TIME = ("downloaded_at", "fetch_id")
 
 HTTP_OK = 200
 
@@ -75,7 +76,7 @@ def attach_images(records: DataFrame, assets: DataFrame, *taken: Column | str) -
     downloads = assets.filter(download_succeeded() & (F.col("url") != "")).select(
         F.col("url").alias("image_url"), F.col("fetched_at").alias("downloaded_at"), "fetch_id", *taken
     )
-    newest = latest(downloads, ["image_url"], ["downloaded_at", "fetch_id"])
+    newest = latest(downloads, ["image_url"], DOWNLOAD_TIME)
     return join_lookup(records, newest, ["image_url"], "left").withColumn("image_ok", F.col("fetch_id").isNotNull())
 
 

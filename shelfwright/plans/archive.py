@@ -62,9 +62,8 @@ def import_bronze_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
     The job returns the outcome of every CSV record.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
-    existing, stored = read_optional(spark, input_dir, BRONZE_PRODUCTS), store.records()
-    saved = existing.select(*PRODUCT_KEY).union(stored.select(*PRODUCT_KEY))
-    records = bronze_csv.import_outcomes(bronze_csv.csv_records(read_bronze_files(spark, input_dir)), saved)
+    existing, files = read_optional(spark, input_dir, BRONZE_PRODUCTS), read_bronze_files(spark, input_dir)
+    records = bronze_csv.import_outcomes(bronze_csv.csv_records(files), store.seen_with(existing))
     rejected = records.filter(F.col("outcome") == "rejected").drop("outcome")
     sinks.replace_table(rejected, f"{store.folder}/rejected_records")
     inserted = records.filter(F.col("outcome") == "inserted").select(
@@ -73,6 +72,6 @@ def import_bronze_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
         "category",
         *CORE_FIELDS,
     )
-    not_yet_copied = without_keys(existing.distinct(), stored, ["record_id", *PRODUCT_KEY])
+    not_yet_copied = without_keys(existing.distinct(), store.records(), ["record_id", *PRODUCT_KEY])
     store.append_records(not_yet_copied.unionByName(inserted, allowMissingColumns=True))
     return records.select(*RECORD_KEY, *PRODUCT_KEY, "outcome")

@@ -35,7 +35,7 @@ def build_catalog(
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
     assets, crawl_runs = read_table(spark, input_dir, ASSETS), read_table(spark, input_dir, CRAWL_RUNS)
-    candidates = _capped_candidates(spark, input_dir, crawl_runs, settings)
+    candidates = _capped_candidates(spark, input_dir, read_saved_products(spark, input_dir), crawl_runs, settings)
     chosen = selection.cap_per_category(candidates, listings.largest_cap(crawl_runs, settings))
     products = checkpoint(attach_images(chosen, assets))
     store.save(without_keys(products, store.records(), SAVE_KEY), assets, settings.folder_per_run)
@@ -51,8 +51,9 @@ def resume_catalog_runs(
     So the job can be stopped anywhere or given more runs, and called again. It returns all stored records.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
-    assets = read_table(spark, input_dir, ASSETS)
-    candidates = checkpoint(_capped_candidates(spark, input_dir, read_table(spark, input_dir, CRAWL_RUNS), settings))
+    assets, crawl_runs = read_table(spark, input_dir, ASSETS), read_table(spark, input_dir, CRAWL_RUNS)
+    seen = store.seen_with(read_saved_products(spark, input_dir))
+    candidates = checkpoint(_capped_candidates(spark, input_dir, seen, crawl_runs, settings))
     chosen = candidates.join(replay_runs(candidates, store.records()), list(SAVE_KEY), "left_semi")
     store.save(checkpoint(chosen), assets, settings.folder_per_run)
     return store.records().select(*PRODUCT_KEY, "run_id", "url", *LINK_POSITION, *PRODUCT_FIELDS)
@@ -67,7 +68,7 @@ def backfill_catalog(
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
     assets = read_table(spark, input_dir, ASSETS)
-    seen = read_saved_products(spark, input_dir).union(store.records().select(*PRODUCT_KEY))
+    seen = store.seen_with(read_saved_products(spark, input_dir))
     links = _new_links(spark, input_dir, seen, settings)
     candidates = selection.attach_records(links, read_product_pages(spark, input_dir), settings=settings)
     products = checkpoint(attach_images(selection.first_finds(candidates), assets))
@@ -106,8 +107,10 @@ def _new_links(spark: SparkSession, input_dir: str, seen: DataFrame, settings: S
     return listings.new_product_links(read_listing_pages(spark, input_dir), categories, seen, settings)
 
 
-def _capped_candidates(spark: SparkSession, input_dir: str, crawl_runs: DataFrame, settings: Settings) -> DataFrame:
-    links = _new_links(spark, input_dir, read_saved_products(spark, input_dir), settings)
+def _capped_candidates(
+    spark: SparkSession, input_dir: str, seen: DataFrame, crawl_runs: DataFrame, settings: Settings
+) -> DataFrame:
+    links = _new_links(spark, input_dir, seen, settings)
     with_room = listings.attach_run_settings(links, crawl_runs, settings).drop("base_search_url").filter("cap > 0")
     return selection.attach_records(with_room, read_product_pages(spark, input_dir), settings=settings)
 

@@ -16,7 +16,6 @@ from shelfwright.sources.schemas import (
     CATEGORIES,
     CORE_FIELDS,
     IMAGE_FILES,
-    PRODUCT_FIELDS,
     PRODUCT_KEY,
     SILVER_COLUMNS,
     WALK_KEY,
@@ -92,22 +91,15 @@ def upsert_silver(
     The job returns the table, and whether the merge inserted, updated or kept each row.
     """
     table = current_silver(spark, output_folder(spark, output_dir))
-    no_id = F.lit(None).cast("bigint")
-    saved = read_table(spark, input_dir, BRONZE_PRODUCTS).withColumns({"as_of": F.col("saved_at"), "run_id": no_id})
+    saved = read_table(spark, input_dir, BRONZE_PRODUCTS).withColumnRenamed("saved_at", "as_of")
     listed = listed_products(read_listing_pages(spark, input_dir), settings).select(*WALK_KEY, "url").distinct()
-    records = attach_records(listed, read_product_pages(spark, input_dir), side_fields=(), settings=settings)
-    captured = records.withColumns({"as_of": F.col("fetched_at"), "record_id": no_id})
-
-    def merge(rows: DataFrame) -> DataFrame:
-        table.upsert(
-            silver.type_products(rows.select(*PRODUCT_KEY, "url", *PRODUCT_FIELDS, *_SILVER_VERSION)), _SILVER_VERSION
-        )
-        return table.read()
-
+    captured = attach_records(listed, read_product_pages(spark, input_dir), side_fields=(), settings=settings)
     version = F.struct(*_SILVER_VERSION)
-    before = merge(saved).select(*PRODUCT_KEY, version.alias("before"))
+    table.upsert(silver.type_products(saved), _SILVER_VERSION)
+    before = table.read().select(*PRODUCT_KEY, version.alias("before"))
+    table.upsert(silver.type_products(captured.withColumnRenamed("fetched_at", "as_of")), _SILVER_VERSION)
     outcome = F.when(F.col("before").isNull(), "inserted").when(version > F.col("before"), "updated").otherwise("kept")
-    merged = merge(captured).join(before, list(PRODUCT_KEY), "left")
+    merged = table.read().join(before, list(PRODUCT_KEY), "left")
     return merged.select(*PRODUCT_KEY, "url", *silver.TYPED_FIELDS, "as_of", outcome.alias("outcome"))
 
 

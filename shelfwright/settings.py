@@ -26,6 +26,7 @@ class Selectors:
     about_fallback_list: str = "#feature-bullets ul"
     about_bullet: str = "span.a-list-item"
     image: str = "#landingImage, #imgTag"
+    # The button at the XPath /html/body/div/div[1]/div[3]/div/div/form/div/div/span/span/button.
     interstitial_button: str = (
         "html:root > body > div > div:nth-of-type(1) > div:nth-of-type(3) > div > div"
         " > form > div > div > span > span > button"

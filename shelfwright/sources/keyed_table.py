@@ -25,7 +25,10 @@ _COMMITS_BETWEEN_SIZE_CHECKS = 16
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one current row per non-null `key`, optionally in folders `divided_by` a text column."""
+    """A table with one current row per non-null `key`, optionally in folders `divided_by` a text column.
+
+    Rows are stored with exactly the declared `columns`: others are left out, and missing ones are null.
+    """
 
     spark: SparkSession
     path: str
@@ -65,7 +68,7 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, version: Sequence[Column | str]) -> None:
         """Keep, per key, the row with the highest `version`. Repeating or reordering upserts changes nothing."""
-        changes = latest(rows, self.key, version)
+        changes = latest(self._conformed(rows), self.key, version)
         if self._live_commits():
             changes, stored_version = checkpoint(changes), F.col("stored_version")
             stored = self.read().select(*self.key, F.struct(*version).alias("stored_version"))
@@ -82,6 +85,9 @@ class KeyedTable:
         commits = self._live_commits()
         return [folder for folder in self._all_folders() if commits and folder < commits[0]]
 
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        return rows.to(StructType.fromDDL(self.columns))
+
     def _all_folders(self) -> list[str]:
         return filesystem.matching(self.spark, self.path, "commit=*")
 
@@ -102,7 +108,7 @@ class KeyedTable:
         # The folder of a stopped write has no marker. It is passed over, never reused.
         number = max((int(re.search(r"\d+\Z", folder)[0]) for folder in self._all_folders()), default=0) + 1
         folder = f"{self.path}/commit={number:010d}"
-        rows = rows.select(*StructType.fromDDL(self.columns).names)
+        rows = self._conformed(rows)
         (divided_writer(rows, [self.divided_by]) if self.divided_by else rows.write).parquet(folder)
         filesystem.create_marker(self.spark, f"{folder}/{kind}")
         return folder

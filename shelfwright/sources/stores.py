@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.operators.grouping import latest, prefilter
-from shelfwright.operators.records import RECORD_TIME, attach_images
+from shelfwright.operators.records import DOWNLOAD_TIME, RECORD_TIME, attach_images
 from shelfwright.sources import filesystem
 from shelfwright.sources.keyed_table import KeyedTable
-from shelfwright.sources.schemas import BRONZE_PRODUCTS
+from shelfwright.sources.schemas import BRONZE_PRODUCTS, PRODUCT_KEY
 from shelfwright.sources.sinks import divided_writer, read_divided
 
 _WRITE_COLUMNS = "written_at timestamp, taken_from string, run_id bigint, file_path string"
@@ -27,9 +27,8 @@ class CatalogStore:
     @property
     def about_texts(self) -> KeyedTable:
         """The text store."""
-        return KeyedTable(
-            self.spark, f"{self.folder}/about_texts", f"id string, about string, {_WRITE_COLUMNS}", ["id"]
-        )
+        columns = f"id string, about string, {_WRITE_COLUMNS}"
+        return KeyedTable(self.spark, f"{self.folder}/about_texts", columns, ["id"])
 
     @property
     def images(self) -> KeyedTable:
@@ -41,6 +40,10 @@ class CatalogStore:
         """The bronze records saved here so far, with the run and the listing position that each came from."""
         return read_divided(self.spark, BRONZE_PRODUCTS.path(self.folder), _RECORD_COLUMNS)
 
+    def seen_with(self, saved_elsewhere: DataFrame) -> DataFrame:
+        """The (category, id) of the records here together with those of another bronze table."""
+        return saved_elsewhere.select(*PRODUCT_KEY).union(self.records().select(*PRODUCT_KEY))
+
     def save(self, products: DataFrame, assets: DataFrame, folder_per_run: bool = False) -> None:
         """Save products that bronze lacks. Records come last, so none is ever visible without its text and image."""
         self.write_about_texts(products)
@@ -51,59 +54,40 @@ class CatalogStore:
     def append_records(self, records: DataFrame, folder_per_run: bool = False) -> None:
         """Append to bronze by category and run. Missing columns are null, and an existing table keeps its layout."""
         path = BRONZE_PRODUCTS.path(self.folder)
-        for category_folder in filesystem.matching(self.spark, path, "category=*")[:1]:
-            folder_per_run = bool(filesystem.matching(self.spark, category_folder, "run_id=*"))
-        order = ["category", "run_id", "page_no", "link_pos"]
-        n_folder_levels = 2 if folder_per_run else 1
+        if category_folders := filesystem.matching(self.spark, path, "category=*"):
+            folder_per_run = bool(filesystem.matching(self.spark, category_folders[0], "run_id=*"))
+        folders = ["category", "run_id"] if folder_per_run else ["category"]
         rows = records.to(StructType.fromDDL(_RECORD_COLUMNS))
-        divided_writer(rows, order[:n_folder_levels], order[n_folder_levels:]).mode("append").parquet(path)
+        divided_writer(rows, folders, sort_by=["run_id", "page_no", "link_pos"]).mode("append").parquet(path)
 
     def write_about_texts(self, records: DataFrame) -> None:
         """Upsert the about texts of product records, the empty ones too."""
-        self.about_texts.upsert(_from_captures(records, "about"), _write_order())
+        self.about_texts.upsert(_as_captured(records), _write_order())
 
     def write_images(self, records: DataFrame, assets: DataFrame) -> None:
         """Upsert the downloaded images of product records. A failed download leaves the older image."""
         shown = records.filter(F.col("image_url") != "").select("id", "image_url", *RECORD_TIME)
         responses = prefilter(assets, shown.withColumnRenamed("image_url", "url"), ["url"])
         pictured = attach_images(latest(shown, ["id", "image_url"], RECORD_TIME), responses, "content")
-        writes = _from_captures(pictured.filter("image_ok"), "content", "downloaded_at", "fetch_id")
-        self.images.upsert(writes, [*_write_order(), "downloaded_at", "fetch_id"])
+        self.images.upsert(_as_captured(pictured.filter("image_ok")), _write_order(*DOWNLOAD_TIME))
 
     def load_about_files(self, about_files: DataFrame) -> None:
         """Upsert the readable text files that collectors wrote."""
-        self.about_texts.upsert(_from_files(about_files, "about"), _write_order())
+        self.about_texts.upsert(_as_loaded(about_files, "about"), _write_order())
 
     def load_image_files(self, image_files: DataFrame) -> None:
         """Upsert the readable image files that collectors wrote."""
-        no_download = {"downloaded_at": F.lit(None).cast("timestamp"), "fetch_id": F.lit(None).cast("bigint")}
-        self.images.upsert(
-            _from_files(image_files, "content").withColumns(no_download), [*_write_order(), *no_download]
-        )
+        self.images.upsert(_as_loaded(image_files, "content"), _write_order(*DOWNLOAD_TIME))
 
 
-def _write_order() -> list[Column | str]:
+def _write_order(*last_resort: str) -> list[Column | str]:
     # At equal times a capture beats a file; then the later run or the greater path wins.
-    return ["written_at", (F.col("taken_from") == "capture").alias("is_capture"), "run_id", "file_path"]
-
-
-def _from_captures(records: DataFrame, *payload: str) -> DataFrame:
-    return records.select(
-        "id",
-        *payload,
-        F.col("fetched_at").alias("written_at"),
-        F.lit("capture").alias("taken_from"),
-        "run_id",
-        F.lit(None).cast("string").alias("file_path"),
-    )
-
-
-def _from_files(files: DataFrame, payload: str) -> DataFrame:
-    return files.filter(F.col(payload).isNotNull()).select(
-        "id",
-        payload,
-        "written_at",
-        F.lit("file").alias("taken_from"),
-        F.lit(None).cast("bigint").alias("run_id"),
-        "file_path",
-    )
+    return ["written_at", (F.col("taken_from") == "capture").alias("is_capture"), "run_id", "file_path", *last_resort]
+
+
+def _as_captured(records: DataFrame) -> DataFrame:
+    return records.withColumns({"written_at": F.col("fetched_at"), "taken_from": F.lit("capture")})
+
+
+def _as_loaded(files: DataFrame, content: str) -> DataFrame:
+    return files.filter(F.col(content).isNotNull()).withColumn("taken_from", F.lit("file"))

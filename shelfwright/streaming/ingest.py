@@ -54,7 +54,7 @@ def ingest_incremental(
 
     def ingest(runs: DataFrame) -> None:
         of_runs = keep_values(runs, "run_id")
-        seen = read_saved_products(spark, input_dir).union(store.records().select(*PRODUCT_KEY))
+        seen = store.seen_with(read_saved_products(spark, input_dir))
         listing_pages = in_categories(of_runs(read_listing_pages(spark, input_dir)))
         links = _unseen(listings.walked_products(listing_pages, settings), seen)
         candidates = attach_records(links, of_runs(read_product_pages(spark, input_dir)), settings=settings)

@@ -1,6 +1,7 @@
 """Reading landing tables as streams, and running a stream until nothing is left."""
 
 from collections.abc import Callable, Iterator
+from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,8 @@ from shelfwright.sources.tables import has_few_splits, read_table
 
 FILES_PER_BATCH = 10_000
 
+_ARROW_BATCHES_AT_A_TIME = 100
+
 
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int, parse: bool = False
@@ -38,7 +41,7 @@ def without_copies(stream: DataFrame, max_lateness: str | None, event_time: str)
     distinct row is remembered.
     """
     # The stateful operator does not pre-aggregate, so a flood of copies is thinned out before its shuffle.
-    thinned = stream.mapInArrow(_distinct_per_batch, stream.schema)
+    thinned = stream.mapInArrow(_thin_out_copies, stream.schema)
     return (thinned.withWatermark(event_time, max_lateness) if max_lateness else thinned).dropDuplicates()
 
 
@@ -54,6 +57,7 @@ def drain_batches(
     drain(stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle(batch)), checkpoint_dir)
 
 
-def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for some in batched(batches, _ARROW_BATCHES_AT_A_TIME):
+        rows = pa.Table.from_batches(some)
+        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()
