@@ -12,8 +12,9 @@ RECORD_END = "\r\n"
 
 # Every repetition is possessive, so matching takes linear time and no stack however long a field is.
 _IN_QUOTES = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+(?!\z)({_FIELD}(?:,{_FIELD})*+)"
+_OPENS_FIELD = r"(?<![^,\n])"
+_RECORD = rf'\G(?:\r?\n)*+(?!\z)((?:[^"\r\n]++|{_OPENS_FIELD}"{_IN_QUOTES}"?+|"|\r(?!\n))*+)'
+_FIELD_AFTER_COMMA = rf',((?:"{_IN_QUOTES}"?+)?+[^,]*+)'
 _QUOTED_FIELD = rf'(?s)\A"({_IN_QUOTES})"?+(.*)'
 
 
@@ -35,12 +36,7 @@ def split_fields(record: Column | str) -> Column:
         value = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), value).otherwise(field)
 
-    return F.transform(_raw_fields(record), unquote)
-
-
-def count_fields(record: Column) -> Column:
-    """The number of fields of a raw record."""
-    return F.size(_raw_fields(record))
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AFTER_COMMA), 1), unquote)
 
 
 def join_fields(values: Column) -> Column:
@@ -51,7 +47,3 @@ def join_fields(values: Column) -> Column:
         return F.when(value.rlike(r'[",\r\n]'), quoted).otherwise(value)
 
     return F.array_join(F.transform(values, quote), ",", "")
-
-
-def _raw_fields(record: Column | str) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)

@@ -24,6 +24,8 @@ RECORD_KEY = ("file_path", "record_no")
 # The order in which CSV records were written.
 WRITE_TIME = ("modified_at", *RECORD_KEY)
 
+_RECORDS_KEPT_TOGETHER = 2_000
+
 
 def inspect_files(files: DataFrame) -> DataFrame:
     """Add each file's `category`, its `header`, and the `reason` why it is not accepted, which is null if it is."""
@@ -55,8 +57,10 @@ def csv_lines(files: DataFrame) -> DataFrame:
     accepted = inspect_files(files).filter(F.col("reason").isNull())
     records = F.posexplode(csv_text.split_records("content")).alias("record_no", "record")
     lines = accepted.select("file_path", "modified_at", "category", "header", records)
+    # Finding the records is the cheap part. All further work on a huge file is shared among tasks.
+    spread = lines.repartition("file_path", F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER))
     # A generator keeps later filters from being pushed below it, where each would split the record again.
-    return lines.withColumn("fields", F.explode(F.array(csv_text.split_fields("record")))).drop("record")
+    return spread.withColumn("fields", F.explode(F.array(csv_text.split_fields("record")))).drop("record")
 
 
 def csv_records(files: DataFrame) -> DataFrame:
@@ -112,32 +116,28 @@ def with_inferred_columns(combined: DataFrame) -> DataFrame:
 
 def schema_drift(files: DataFrame) -> DataFrame:
     """Per file, how many records do not fit its header and how common that header is in its category."""
-    inspected = inspect_files(files)
-    accepted, n_columns = F.col("reason").isNull(), F.size("header")
-    widths = F.transform(csv_text.split_records("content"), csv_text.count_fields)
-    measured = inspected.select(
-        "file_path",
-        accepted.alias("accepted"),
-        F.when(accepted, F.col("category")).alias("category"),
-        F.when(accepted, F.col("header")).alias("header"),
-        F.when(accepted, widths).alias("widths"),
-    )
+    excess = F.size("fields") - F.size("header")
     shapes = checkpoint(
-        measured.withColumns(
-            {
-                "n_columns": F.array_size("header"),
-                "n_records": (F.array_size("widths") - 1).cast("bigint"),
-                "n_short": F.array_size(F.filter("widths", lambda width: width < n_columns)).cast("bigint"),
-                "n_long": F.array_size(F.filter("widths", lambda width: width > n_columns)).cast("bigint"),
-            }
-        ).drop("widths")
+        csv_lines(files)
+        .groupBy("file_path", "category", "header")
+        .agg(
+            F.size("header").alias("n_columns"),
+            F.count_if(F.col("record_no") > 0).alias("n_records"),
+            F.count_if(excess < 0).alias("n_short"),
+            F.count_if(excess > 0).alias("n_long"),
+        )
     )
-    headers = count_rows(shapes.filter("accepted"), ["category", "header"], "n_same_header")
+    headers = count_rows(shapes, ["category", "header"], "n_same_header")
     commonest = headers.groupBy("category").agg(F.max("n_same_header").alias("n_commonest"))
-    rated = join_lookup(headers, commonest, ["category"])
-    usual = (F.col("n_same_header") == F.col("n_commonest")).alias("usual_header")
-    audited = join_lookup(shapes, rated, ["category", "header"], "left")
-    return audited.select(*shapes.drop("header").columns, "n_same_header", usual)
+    rated = join_lookup(shapes, join_lookup(headers, commonest, ["category"]), ["category", "header"])
+    audited = files.select("file_path").join(rated, "file_path", "left")
+    return audited.select(
+        "file_path",
+        F.col("category").isNotNull().alias("accepted"),
+        *shapes.drop("file_path", "header").columns,
+        "n_same_header",
+        (F.col("n_same_header") == F.col("n_commonest")).alias("usual_header"),
+    )
 
 
 def seen_ids(saved: DataFrame, records: DataFrame) -> DataFrame:

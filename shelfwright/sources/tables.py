@@ -54,7 +54,7 @@ def read_product_pages(spark: SparkSession, folder: str) -> DataFrame:
 def read_bronze_files(spark: SparkSession, folder: str, required: bool = True) -> DataFrame:
     """The bronze CSV files of a folder: its table of archived files, or else the files that a collector wrote there."""
     if filesystem.exists(spark, BRONZE_FILES.path(folder)):
-        return read_for_parsing(spark, folder, BRONZE_FILES)
+        return read_table(spark, folder, BRONZE_FILES)
     if filesystem.matching(spark, folder, "*.csv"):
         return read_csv_files(spark, folder)
     if required:

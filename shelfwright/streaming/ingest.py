@@ -125,7 +125,7 @@ def stream_bronze_to_silver(
         quarantine.put(records.filter(reason.isNotNull()).unionByName(unaccepted, allowMissingColumns=True))
         silver.upsert(type_products(records.filter(reason.isNull())), WRITE_TIME)
 
-    files = stream_table(spark, input_dir, BRONZE_FILES, files_per_batch, parse=True)
+    files = stream_table(spark, input_dir, BRONZE_FILES, files_per_batch)
     drain_batches(files, upsert, checkpoint_dir or f"{folder}/_checkpoints/streamed_silver")
     return silver.read().drop("modified_at", "record_no")
 
