@@ -15,6 +15,8 @@ from shelfwright.workspace import checkpoint
 
 SLICE = "_slice"
 
+_UNDIVIDED = -1
+
 
 @dataclass(frozen=True)
 class GroupOrder:
@@ -27,9 +29,14 @@ class GroupOrder:
     order: Sequence[str]
 
     def sliced(self, rows: DataFrame) -> DataFrame:
-        """The rows with their slice. Spark draws the boundaries from a sample, so a checkpoint pins them."""
+        """The rows with their slice. Only a hot group, one that fills a slice by itself, is left divided."""
         ranged = rows.repartitionByRange(*self.keys, *self.order)
-        return checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+        # Spark draws the boundaries from a sample, so a checkpoint has to pin them.
+        pinned = checkpoint(ranged.withColumn(SLICE, F.spark_partition_id()))
+        group = F.xxhash64(*self.keys)
+        per_slice = pinned.groupBy(SLICE).agg(F.min(group), F.max(group)).collect()
+        hot_groups = {lowest for _, lowest, highest in per_slice if lowest == highest}
+        return pinned.withColumn(SLICE, F.when(group.isin(hot_groups), F.col(SLICE)).otherwise(_UNDIVIDED))
 
     def number(self, sliced: DataFrame, name: str) -> DataFrame:
         """Add each row's position in its group, from 1."""
@@ -55,7 +62,8 @@ class GroupOrder:
     def _with_carry(self, sliced: DataFrame, summary: Column, combine: Callable[[str], Column]) -> DataFrame:
         earlier_slices = Window.partitionBy(*self.keys).orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
         carries = (
-            sliced.groupBy(*self.keys, SLICE)
+            sliced.filter(F.col(SLICE) != _UNDIVIDED)
+            .groupBy(*self.keys, SLICE)
             .agg(summary.alias("_summary"))
             .select(*self.keys, SLICE, combine("_summary").over(earlier_slices).alias("_carry"))
             .filter(F.col("_carry").isNotNull())

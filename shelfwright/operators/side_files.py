@@ -65,15 +65,14 @@ def shared_images(image_files: DataFrame, bronze: DataFrame) -> DataFrame:
         .filter(F.col("n_ids") > 1)
     )
     categories_of_id = bronze.groupBy("id").agg(F.collect_set("category").alias("categories"))
-    spread = (
-        join_lookup(holders, categories_of_id, ["id"])
-        .select("content_sha256", F.explode("categories").alias("category"))
-        .groupBy("content_sha256")
+    sharing = join_lookup(holders.select("content_sha256", "id"), shared, ["content_sha256"])
+    return (
+        join_lookup(sharing, categories_of_id, ["id"], "left")
+        .select(*shared.columns, F.explode_outer("categories").alias("category"))
+        .groupBy(*shared.columns)
         .agg(F.count_distinct("category").alias("n_categories"))
+        .withColumn("spare_bytes", F.col("n_bytes") * (F.col("n_files") - 1))
     )
-    spare_bytes = F.col("n_bytes") * (F.col("n_files") - 1)
-    described = shared.join(spread, "content_sha256", "left").fillna({"n_categories": 0})
-    return described.withColumn("spare_bytes", spare_bytes)
 
 
 def _pictures(image_files: DataFrame) -> DataFrame:

@@ -6,15 +6,30 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from shelfwright.jobs import JOBS
 from shelfwright.operators.bronze import LEADING_COLUMNS, preview
 from shelfwright.operators.components import connected_components
 from shelfwright.operators.grouping import count_rows, join_lookup, keep_values, prefilter, top
 from shelfwright.operators.ordering import SLICE, GroupOrder
 from shelfwright.operators.replay import replay_runs
+from tests.support.awkward_shop import CODES, awkward_shop
 from tests.support.brute_force import grouped
+from tests.support.expected import expected_rows
+from tests.support.pages import listing_page, path_of, url_of
 from tests.support.plans import executed_plan
-from tests.support.tables import assert_same_rows
-
+from tests.support.tables import assert_same_rows, at, write_tables
+
+ORDERED_JOBS = [
+    "new_product_links",
+    "link_outcomes",
+    "listing_rank_changes",
+    "crawl_durations",
+    "error_bursts",
+    "price_history",
+    "listing_prices_as_of",
+    "category_price_rollup",
+    "price_outliers",
+]
 SAVES = "run_id bigint, category string, id string"
 CANDIDATES = f"{SAVES}, page_no int, link_pos int, cap int"
 
@@ -116,3 +131,32 @@ def test_replay_completes_whatever_part_was_already_saved(spark):
     everything = one_run_after_another(candidates)
     rest = replay_runs(spark.createDataFrame(candidates, CANDIDATES), spark.createDataFrame(everything[1::2], SAVES))
     assert_same_rows(rest, everything[::2])
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    """The awkward shop with most rows moved into one run, one walk, one address and one category."""
+    tables, draw = awkward_shop(), random.Random(2)
+    for page_no in range(1, 150):
+        hrefs = [path_of(draw.choice([*CODES, *range(300)])) for _ in range(6)] + [path_of("Z0")] * 6
+        tables["listing_pages"].append((10, "007", page_no, at(page_no * 9_000), listing_page(hrefs, page_no != 140)))
+    for attempt, (_, url, _, fetched_at, html) in enumerate(list(tables["product_pages"])):
+        tables["product_pages"].append((10, draw.choice([url, *[url_of("Z0")] * 3]), attempt, fetched_at, html))
+    for number in range(100, 500):
+        price = f"{draw.randrange(1, 40) ** 2}.{number % 100:02} $"
+        tables["bronze_products"].append((number, at(0), "007", str(number), "url", None, price, *[None] * 4))
+    return write_tables(tmp_path_factory.mktemp("hot"), **tables)
+
+
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_jobs_are_exact_when_a_hot_group_is_divided(spark, many_partitions, hot_dir, monkeypatch, name):
+    slice_counts, sliced = [], GroupOrder.sliced
+
+    def counting_slices(order, rows):
+        result = sliced(order, rows)
+        slice_counts.append(result.select(SLICE).distinct().count())
+        return result
+
+    monkeypatch.setattr(GroupOrder, "sliced", counting_slices)
+    assert_same_rows(JOBS[name](spark, hot_dir), expected_rows(name, hot_dir))
+    assert max(slice_counts) > 2
