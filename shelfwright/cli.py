@@ -28,7 +28,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             options["settings"] = _settings(options["settings"], options.pop("origin"), options.pop("default_cap"))
         except (OSError, ValueError) as error:
             parser.error(str(error))
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logger.setLevel(logging.INFO)
     started = time.monotonic()
     arguments = {option: None if value == [] else value for option, value in options.items()}
     result = JOBS[name](spark or start_session(f"shelfwright {name}", config), **arguments)

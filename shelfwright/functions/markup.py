@@ -75,29 +75,40 @@ class PageBatch:
         return [value and _unescape(value) for value in values]
 
     def _follow(self, previous: np.ndarray | None, step: Step) -> np.ndarray:
-        spellings = set.intersection(*(self._spellings_with[name] for name in step.has))
-        fits = np.zeros(len(self._attributes), bool)
-        fits[list(spellings.difference(*(self._spellings_with[name] for name in step.lacks)))] = True
-        found = np.flatnonzero(fits.take(self._spellings))
+        found = self._with_names(step.has, step.lacks)
         if step.nth:
-            found = found[np.argsort(self._parents[found], kind="stable")]
-            elders = np.arange(len(found)) - np.searchsorted(self._parents[found], self._parents[found])
-            found = np.sort(found[elders == int(step.nth) - 1])
+            found = self._nth_among_siblings(found, int(step.nth))
         if step.root:
             found = found[np.isin(self._parents[found], self.documents)]
-        if step.link == ">":
-            found = found[np.isin(self._parents[found], previous)]
-        elif step.link == "~":
-            eldest = np.full(len(self._ends), len(self._ends))
-            np.minimum.at(eldest, self._parents[previous], previous)
-            found = found[eldest[self._parents[found]] < found]
-        elif step.link != ",":
-            reach = np.maximum.accumulate(np.append(0, self._ends[previous]))
-            found = found[reach[np.searchsorted(previous, found)] > found]
+        if previous is not None:
+            found = found[self._is_linked(found, previous, step.link)]
         if step.contains:
             found = found[np.asarray(pc.match_substring(self.text(found, str), step.contains))]
         return found
 
+    def _with_names(self, has: frozenset[str], lacks: frozenset[str]) -> np.ndarray:
+        spellings = set.intersection(*(self._spellings_with[name] for name in has))
+        fits = np.zeros(len(self._attributes), bool)
+        fits[list(spellings.difference(*(self._spellings_with[name] for name in lacks)))] = True
+        return np.flatnonzero(fits.take(self._spellings))
+
+    def _nth_among_siblings(self, elements: np.ndarray, n: int) -> np.ndarray:
+        by_parent = elements[np.argsort(self._parents[elements], kind="stable")]
+        parents = self._parents[by_parent]
+        n_elder = np.arange(len(parents)) - np.searchsorted(parents, parents)
+        return np.sort(by_parent[n_elder == n - 1])
+
+    def _is_linked(self, elements: np.ndarray, previous: np.ndarray, link: str) -> np.ndarray:
+        if link == ">":
+            return np.isin(self._parents[elements], previous)
+        if link == "~":
+            eldest_by_parent = np.full(len(self._ends), len(self._ends))
+            np.minimum.at(eldest_by_parent, self._parents[previous], previous)
+            return eldest_by_parent[self._parents[elements]] < elements
+        # An element is a descendant if one of those that start before it ends after it.
+        furthest_end = np.maximum.accumulate(np.append(0, self._ends[previous]))
+        return furthest_end[np.searchsorted(previous, elements)] > elements
+
     @cached_property
     def _ends(self) -> np.ndarray:
         return _find_ends(self._nesting[self._spellings], self._boundaries)
@@ -142,10 +153,10 @@ def _find_tags(source: bytes, page_starts: np.ndarray) -> tuple[np.ndarray, np.n
 
 
 def _tags_and_texts(source: bytes, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
+    """The source as alternating tags and the texts that follow them, without copying it."""
     offsets = np.append(np.column_stack([starts, stops]), len(source))
-    return pa.Array.from_buffers(
-        pa.large_binary(), 2 * len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(source)]
-    )
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(source)]
+    return pa.Array.from_buffers(pa.large_binary(), 2 * len(starts), buffers)
 
 
 def _analyse_tags(spellings: list[bytes]) -> tuple[list[dict], dict[str, set[int]], np.ndarray]:
@@ -186,6 +197,7 @@ def _find_ends(nesting: np.ndarray, boundaries: np.ndarray) -> np.ndarray:
         pairs = np.flatnonzero((codes[:-1] > 0) & (codes[:-1] == -codes[1:]))
         ends[tags[pairs]] = tags[pairs + 1]
         tags = np.delete(tags, np.append(pairs, pairs + 1))
+    # The rest takes a stack. Only the start of a page has the code 0 here, and it closes everything.
     stack, n_open = [], Counter()
     for tag, code in zip(tags.tolist(), nesting[tags].tolist()):
         if code > 0:

@@ -10,9 +10,9 @@ from shelfwright.operators.bronze_csv import RECORD_KEY
 from shelfwright.operators.grouping import without_keys
 from shelfwright.operators.listings import in_categories
 from shelfwright.sources import sinks
-from shelfwright.sources.schemas import BRONZE_PRODUCTS, CATEGORIES, CORE_FIELDS, PRODUCT_KEY
+from shelfwright.sources.schemas import BRONZE_FILES, BRONZE_PRODUCTS, CATEGORIES, CORE_FIELDS, PRODUCT_KEY
 from shelfwright.sources.stores import CatalogStore
-from shelfwright.sources.tables import read_bronze_files, read_optional, read_saved_products, read_table
+from shelfwright.sources.tables import read_saved_products, read_table
 from shelfwright.workspace import output_folder
 
 USUAL_DETAIL_NAMES = ("fabric_type", "care_instructions", "origin", "closure_type", "collar_style", "rise_style")
@@ -20,24 +20,24 @@ USUAL_DETAIL_NAMES = ("fabric_type", "care_instructions", "origin", "closure_typ
 
 def read_bronze_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the core fields of every CSV record, flag ragged ones, and report unusable files in `unaccepted_files`."""
-    files = read_bronze_files(spark, input_dir)
+    files = read_table(spark, input_dir, BRONZE_FILES)
     sinks.replace_table(bronze_csv.unaccepted_files(files), f"{output_folder(spark, output_dir)}/unaccepted_files")
     return bronze_csv.csv_records(files).select(*RECORD_KEY, "category", *CORE_FIELDS, "n_fields", "ragged")
 
 
 def infer_bronze_types(spark: SparkSession, input_dir: str) -> DataFrame:
     """Infer each CSV file's column types from its values, which shows where an inferred schema would be unstable."""
-    return bronze_csv.infer_types(read_bronze_files(spark, input_dir))
+    return bronze_csv.infer_types(read_table(spark, input_dir, BRONZE_FILES))
 
 
 def bronze_schema_drift(spark: SparkSession, input_dir: str) -> DataFrame:
     """Audit every CSV file for an unusable header, ragged records and a header unusual for its category."""
-    return bronze_csv.schema_drift(read_bronze_files(spark, input_dir))
+    return bronze_csv.schema_drift(read_table(spark, input_dir, BRONZE_FILES))
 
 
 def read_seen_ids(spark: SparkSession, input_dir: str) -> DataFrame:
     """List the products already saved per configured category, in bronze or in CSV. Either may be absent."""
-    records = bronze_csv.csv_records(read_bronze_files(spark, input_dir, required=False))
+    records = bronze_csv.csv_records(read_table(spark, input_dir, BRONZE_FILES, required=False))
     seen = bronze_csv.seen_ids(read_saved_products(spark, input_dir), records)
     return in_categories(seen, read_table(spark, input_dir, CATEGORIES))
 
@@ -49,7 +49,7 @@ def union_categories(
 
     The stored table keeps every detail, in a map. The result shows those in `names` as columns.
     """
-    combined = bronze_csv.union_categories(read_bronze_files(spark, input_dir))
+    combined = bronze_csv.union_categories(read_table(spark, input_dir, BRONZE_FILES))
     stored = sinks.replace_table(combined, f"{output_folder(spark, output_dir)}/combined_records")
     details = bronze_csv.detail_columns(stored, names)
     return stored.select(*RECORD_KEY, *PRODUCT_KEY, "title", "ragged", *details, F.size("details").alias("n_details"))
@@ -62,7 +62,8 @@ def import_bronze_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
     The job returns the outcome of every CSV record.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
-    existing, files = read_optional(spark, input_dir, BRONZE_PRODUCTS), read_bronze_files(spark, input_dir)
+    existing = read_table(spark, input_dir, BRONZE_PRODUCTS, required=False)
+    files = read_table(spark, input_dir, BRONZE_FILES)
     records = bronze_csv.import_outcomes(bronze_csv.csv_records(files), store.seen_with(existing))
     rejected = records.filter(F.col("outcome") == "rejected").drop("outcome")
     sinks.replace_table(rejected, f"{store.folder}/rejected_records")

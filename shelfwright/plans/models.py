@@ -11,9 +11,9 @@ from shelfwright.operators.listings import in_categories, listed_products
 from shelfwright.operators.records import assemble_products
 from shelfwright.operators.side_files import product_photos
 from shelfwright.settings import DEFAULTS, Settings
-from shelfwright.sources.schemas import ABOUT_FILES, BRONZE_PRODUCTS, CATEGORIES, IMAGE_FILES
+from shelfwright.sources.schemas import ABOUT_FILES, BRONZE_FILES, BRONZE_PRODUCTS, CATEGORIES, IMAGE_FILES
 from shelfwright.sources.sinks import replace_table
-from shelfwright.sources.tables import read_bronze_files, read_listing_pages, read_product_pages, read_table
+from shelfwright.sources.tables import read_listing_pages, read_product_pages, read_table
 from shelfwright.workspace import checkpoint, output_folder
 
 
@@ -65,7 +65,7 @@ def classify_from_images(spark: SparkSession, input_dir: str) -> DataFrame:
 def recover_detail_keys(spark: SparkSession, input_dir: str) -> DataFrame:
     """Guess the attribute name of every detail value in the CSV files, whose headers fit only their first record."""
     model = detail_keys.train_key_model(read_table(spark, input_dir, BRONZE_PRODUCTS))
-    return detail_keys.predict_keys(csv_records(read_bronze_files(spark, input_dir)), model)
+    return detail_keys.predict_keys(csv_records(read_table(spark, input_dir, BRONZE_FILES)), model)
 
 
 def estimate_prices(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:

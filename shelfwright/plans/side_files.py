@@ -7,7 +7,7 @@ from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.schemas import ABOUT_FILES, ASSETS, BRONZE_PRODUCTS, IMAGE_FILES
 from shelfwright.sources.sinks import replace_table
 from shelfwright.sources.stores import CatalogStore
-from shelfwright.sources.tables import read_optional, read_product_pages, read_table
+from shelfwright.sources.tables import read_product_pages, read_table
 from shelfwright.workspace import checkpoint, output_folder
 
 
@@ -17,9 +17,9 @@ def write_about_texts(
     """Load the existing text files into the store `about_texts`, upsert the captured texts, and return the store."""
     store = CatalogStore(spark, output_folder(spark, output_dir))
     captured = records.usable_visits(read_product_pages(spark, input_dir), ["about"], settings)
-    store.load_about_files(read_optional(spark, input_dir, ABOUT_FILES))
+    store.load_about_files(read_table(spark, input_dir, ABOUT_FILES, required=False))
     store.write_about_texts(captured)
-    return store.about_texts.read().select("id", "about", "written_at", "taken_from")
+    return store.about_texts.read("about", "written_at", "taken_from")
 
 
 def write_images(
@@ -32,11 +32,11 @@ def write_images(
     store = CatalogStore(spark, output_folder(spark, output_dir))
     assets = read_table(spark, input_dir, ASSETS)
     captured = checkpoint(records.usable_visits(read_product_pages(spark, input_dir), ["image_url"], settings))
-    store.load_image_files(read_optional(spark, input_dir, IMAGE_FILES))
+    store.load_image_files(read_table(spark, input_dir, IMAGE_FILES, required=False))
     store.write_images(captured, assets)
     failed = records.failed_downloads(captured, assets)
     replace_table(failed, f"{store.folder}/failed_downloads")
-    return store.images.read().select("id", *records.content_summary(), "written_at", "taken_from")
+    return store.images.read(*records.content_summary(), "written_at", "taken_from")
 
 
 def side_file_audit(spark: SparkSession, input_dir: str) -> DataFrame:

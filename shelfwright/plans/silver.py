@@ -12,6 +12,7 @@ from shelfwright.sources import filesystem, sinks
 from shelfwright.sources.keyed_table import KeyedTable
 from shelfwright.sources.schemas import (
     ABOUT_FILES,
+    BRONZE_FILES,
     BRONZE_PRODUCTS,
     CATEGORIES,
     CORE_FIELDS,
@@ -20,13 +21,7 @@ from shelfwright.sources.schemas import (
     SILVER_COLUMNS,
     WALK_KEY,
 )
-from shelfwright.sources.tables import (
-    read_bronze_files,
-    read_listing_pages,
-    read_optional,
-    read_product_pages,
-    read_table,
-)
+from shelfwright.sources.tables import read_listing_pages, read_product_pages, read_table
 from shelfwright.workspace import checkpoint, output_folder
 
 # At equal times a saved record, which has a record id, stays ahead of a captured one.
@@ -53,9 +48,9 @@ def refresh_silver_category(
     On first use the table is loaded from bronze. Ten of the new records are printed before they are written.
     """
     path = f"{output_folder(spark, output_dir)}/untyped_silver"
-    files = bronze_csv.files_of_category(read_bronze_files(spark, input_dir), category)
+    files = bronze_csv.files_of_category(read_table(spark, input_dir, BRONZE_FILES), category)
     if not filesystem.matching(spark, path, "category=*"):
-        saved = bronze.distinct_records(read_optional(spark, input_dir, BRONZE_PRODUCTS))
+        saved = bronze.distinct_records(read_table(spark, input_dir, BRONZE_PRODUCTS, required=False))
         sinks.replace_categories(saved.drop("record_id").withColumn("loaded_from", F.lit("table")), path)
     fresh = checkpoint(
         bronze_csv.csv_records(files).select("category", *CORE_FIELDS, F.lit("csv").alias("loaded_from"))
@@ -71,7 +66,7 @@ def silver_with_inferred_types(
 
     The types are inferred from the values, so unlike in `bronze_to_silver` the schema depends on the data.
     """
-    files = bronze_csv.files_of_category(read_bronze_files(spark, input_dir), category)
+    files = bronze_csv.files_of_category(read_table(spark, input_dir, BRONZE_FILES), category)
     typed = bronze_csv.with_inferred_columns(checkpoint(bronze_csv.union_categories(files)))
     name = filesystem.folder_name(spark, "category", category)
     return sinks.replace_table(typed, f"{output_folder(spark, output_dir)}/inferred_silver/{name}")

@@ -36,15 +36,17 @@ class KeyedTable:
     key: Sequence[str]
     divided_by: str | None = None
 
-    def read(self) -> DataFrame:
-        """The current rows. The result stays the same when more is committed later."""
+    def read(self, *selection: Column | str) -> DataFrame:
+        """The current rows, or their key and a `selection` that is computed before any row has to move.
+
+        The result stays the same when more is committed later.
+        """
         commits = self._live_commits()
-        if not commits:
-            return empty_table(self.spark, self.columns)
-        snapshot = self._scan(commits[:1]).drop("commit")
-        if len(commits) == 1:
+        wanted = [*self.key, *selection, "commit"] if selection else ["*"]
+        snapshot = self._scan(commits[:1]).select(*wanted).drop("commit")
+        if len(commits) <= 1:
             return snapshot
-        changes = self._scan(commits[1:])
+        changes = self._scan(commits[1:]).select(*wanted)
         if len(commits) > 2:
             # A commit holds a key at most once, so no key has more rows than there are commits.
             age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
@@ -100,6 +102,8 @@ class KeyedTable:
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         schema = StructType.fromDDL(f"{self.columns}, commit bigint")
+        if not folders:
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*map(filesystem.literal_glob, folders)).select(*schema.names)
         return rows.fillna({self.divided_by: ""}) if self.divided_by else rows

@@ -7,32 +7,33 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.sources import filesystem
+from shelfwright.sources.schemas import ABOUT_FILES, BRONZE_FILES, IMAGE_FILES, Table
 
 
-def read_csv_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `*.csv` under a folder, as rows of `bronze_files`."""
-    return _files(spark, folder, "*.csv").select("file_path", "modified_at", _text().alias("content"))
+def read_collector_files(spark: SparkSession, folder: str, table: Table) -> DataFrame | None:
+    """One of the three tables of files from a collector's folder, or None if it has no such files.
 
-
-def read_about_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `<id>.txt` under a folder, as rows of `about_files`."""
-    return _side_files(spark, folder, "txt").withColumn("about", _text()).drop("content")
-
-
-def read_image_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every `<id>.jpg` under a folder, as rows of `image_files`."""
-    return _side_files(spark, folder, "jpg")
+    A collector writes `<category>_bronze.csv`, `about_item/<id>.txt` and `images/<id>.jpg`.
+    """
+    if table == BRONZE_FILES and filesystem.matching(spark, folder, "*.csv"):
+        return _files(spark, folder, "*.csv").withColumn("content", _text())
+    if table == ABOUT_FILES and filesystem.exists(spark, f"{folder}/about_item"):
+        return _side_files(spark, f"{folder}/about_item", "txt").withColumn("about", _text()).drop("content")
+    if table == IMAGE_FILES and filesystem.exists(spark, f"{folder}/images"):
+        return _side_files(spark, f"{folder}/images", "jpg")
+    return None
 
 
 def read_html_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """A manifest of captures with `html` in place of `file_name`, a path in the folder. A missing file gives null."""
     name = F.substr(F.col("file_path"), F.lit(len(filesystem.qualified(spark, folder)) + 2))
-    pages = _files(spark, folder, "*.{html,htm}").select(name.alias("file_name"), _text().alias("html"))
+    files = _files(spark, folder, "*.{html,htm}", recursive=True)
+    pages = files.select(name.alias("file_name"), _text().alias("html"))
     return manifest.join(pages, "file_name", "left").drop("file_name")
 
 
-def _files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern)
+def _files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=recursive, pathGlobFilter=pattern)
     found = reader.load(filesystem.literal_glob(folder))
     return found.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"), "content")
 

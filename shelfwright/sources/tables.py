@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.sources import filesystem
-from shelfwright.sources.loose_files import read_csv_files
-from shelfwright.sources.schemas import BRONZE_FILES, BRONZE_PRODUCTS, LISTING_PAGES, PRODUCT_PAGES, Table
+from shelfwright.sources.loose_files import read_collector_files
+from shelfwright.sources.schemas import BRONZE_PRODUCTS, LISTING_PAGES, PRODUCT_PAGES, Table
 
 # Stored types that Parquet reads as the declared one without loss.
 _WIDENINGS = {
@@ -21,10 +21,20 @@ class SchemaError(ValueError):
     """A stored table lacks a declared column or holds it with another type."""
 
 
-def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema, after checking that the stored columns fit it."""
-    check_schema(spark, folder, table)
-    return read_parquet(spark, table.path(folder), table.columns)
+def read_table(spark: SparkSession, folder: str, table: Table, required: bool = True) -> DataFrame:
+    """Read a table with its declared schema, after checking that the stored columns fit it.
+
+    In a collector's own folder, its files stand in for the tables of files. An absent table that is not
+    `required`, such as bronze before the first run, reads as empty.
+    """
+    if filesystem.exists(spark, table.path(folder)):
+        check_schema(spark, folder, table)
+        return read_parquet(spark, table.path(folder), table.columns)
+    if (files := read_collector_files(spark, folder, table)) is not None:
+        return files
+    if required:
+        raise FileNotFoundError(f"there is no table at {table.path(folder)}")
+    return empty_table(spark, table.columns)
 
 
 def read_for_parsing(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -51,27 +61,9 @@ def read_product_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_for_parsing(spark, folder, PRODUCT_PAGES)
 
 
-def read_bronze_files(spark: SparkSession, folder: str, required: bool = True) -> DataFrame:
-    """The bronze CSV files of a folder: its table of archived files, or else the files that a collector wrote there."""
-    if filesystem.exists(spark, BRONZE_FILES.path(folder)):
-        return read_table(spark, folder, BRONZE_FILES)
-    if filesystem.matching(spark, folder, "*.csv"):
-        return read_csv_files(spark, folder)
-    if required:
-        raise FileNotFoundError(f"{folder} holds neither {BRONZE_FILES.name}.parquet nor CSV files")
-    return empty_table(spark, BRONZE_FILES.columns)
-
-
-def read_optional(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """Read a table that does not exist before the first run, and is empty until then."""
-    if not filesystem.exists(spark, table.path(folder)):
-        return empty_table(spark, table.columns)
-    return read_table(spark, folder, table)
-
-
 def read_saved_products(spark: SparkSession, folder: str) -> DataFrame:
     """The (category, id) of every bronze record in a folder; none if it has no bronze yet."""
-    return read_optional(spark, folder, BRONZE_PRODUCTS).select("category", "id")
+    return read_table(spark, folder, BRONZE_PRODUCTS, required=False).select("category", "id")
 
 
 def read_parquet(spark: SparkSession, path: str, columns: str | StructType) -> DataFrame:

@@ -138,9 +138,8 @@ def stream_image_matches(
     """
     folder = output_folder(spark, output_dir)
     pages = stream_table(spark, input_dir, PRODUCT_PAGES, files_per_batch, parse=True)
-    shown = extract_product_fields(
-        pages.filter(page_status(F.col("html"), settings) != HARD_ERROR), ["image_url"], settings
-    )
+    parsed = extract_product_fields(pages, ["status", "image_url"], settings)
+    shown = parsed.filter((F.col("status") != HARD_ERROR) & (F.col("image_url") != "")).drop("status")
     responses = stream_table(spark, input_dir, ASSETS, files_per_batch).select(
         "run_id",
         "fetch_id",
@@ -149,15 +148,13 @@ def stream_image_matches(
         F.col("fetched_at").alias("answered_at"),
     )
     matches = _match_responses(
-        without_copies(shown.filter(F.col("image_url") != ""), max_lateness, "fetched_at"),
+        without_copies(shown, max_lateness, "fetched_at"),
         without_copies(responses, max_lateness, "answered_at"),
         within_seconds,
     )
     path = f"{folder}/image_matches"
-    drain(
-        matches.writeStream.format("parquet").option("path", path),
-        checkpoint_dir or f"{folder}/_checkpoints/image_matches",
-    )
+    sink = matches.writeStream.format("parquet").option("path", path)
+    drain(sink, checkpoint_dir or f"{folder}/_checkpoints/image_matches")
     return read_parquet(spark, path, matches.schema)
 
 

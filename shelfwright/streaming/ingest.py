@@ -23,13 +23,7 @@ from shelfwright.sources.schemas import (
     Table,
 )
 from shelfwright.sources.stores import CatalogStore
-from shelfwright.sources.tables import (
-    read_listing_pages,
-    read_optional,
-    read_product_pages,
-    read_saved_products,
-    read_table,
-)
+from shelfwright.sources.tables import read_listing_pages, read_product_pages, read_saved_products, read_table
 from shelfwright.streaming.runner import FILES_PER_BATCH, drain_batches, stream_table
 from shelfwright.workspace import checkpoint, output_folder
 
@@ -84,13 +78,13 @@ def stream_new_links(
 
     def enqueue(pages: DataFrame) -> None:
         links = listings.listed_products(in_categories(pages), settings)
-        seen = saved.union(read_optional(spark, folder, LINK_QUEUE).select(*PRODUCT_KEY))
+        seen = saved.union(read_table(spark, folder, LINK_QUEUE, required=False).select(*PRODUCT_KEY))
         unseen = _unseen(links.select(*PRODUCT_KEY, "url").distinct(), seen)
         unseen.write.mode("append").parquet(LINK_QUEUE.path(folder))
 
     pages = stream_table(spark, input_dir, LISTING_PAGES, files_per_batch, parse=True)
     drain_batches(pages, enqueue, checkpoint_dir or f"{folder}/_checkpoints/link_queue")
-    return read_optional(spark, folder, LINK_QUEUE)
+    return read_table(spark, folder, LINK_QUEUE, required=False)
 
 
 def streamed_silver(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -8,9 +8,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from shelfwright.plans import archive, bronze, pages, silver
-from shelfwright.sources import loose_files
 from shelfwright.sources.keyed_table import KeyedTable
-from shelfwright.sources.tables import SchemaError
+from shelfwright.sources.loose_files import read_html_files
+from shelfwright.sources.schemas import ABOUT_FILES, IMAGE_FILES
+from shelfwright.sources.tables import SchemaError, read_table
 from tests.support.brute_force import CORE, brute_force
 from tests.support.pages import id_of, url_of
 from tests.support.tables import assert_same_rows, at, land, rows_of, write_tables
@@ -165,12 +166,13 @@ def test_any_key_can_be_a_column(spark, awkward_dir):
 
 def test_a_collectors_own_folder_can_be_read(spark, tmp_path):
     (tmp_path / "tees_bronze.csv").write_bytes(csv_file("tees", "A")[2].encode())
-    (tmp_path / "side files").mkdir()
-    for name, content in {"a1.txt": "Wärm", "a1.jpg": "bytes", "page 1.html": "<p>"}.items():
-        (tmp_path / "side files" / name).write_text(content)
+    for name, content in {"about_item/a1.txt": "Wärm", "images/a1.jpg": "bytes", "saved pages/1.html": "<p>"}.items():
+        (tmp_path / name).parent.mkdir()
+        (tmp_path / name).write_text(content)
     folder = str(tmp_path)
-    assert_same_rows(silver.bronze_to_silver(spark, folder).select("category", "title", "amount"), [("tees", "A", 5)])
-    assert_same_rows(loose_files.read_about_files(spark, folder).select("id", "about"), [("a1", "Wärm")])
-    assert_same_rows(loose_files.read_image_files(spark, folder).select("id", "content"), [("a1", b"bytes")])
-    manifest = spark.createDataFrame([(1, "side files/page 1.html"), (2, "lost.html")], "page_no int, file_name string")
-    assert_same_rows(loose_files.read_html_files(spark, folder, manifest), [(1, "<p>"), (2, None)])
+    typed = silver.bronze_to_silver(spark, folder)
+    assert_same_rows(typed.select("category", "title", "amount"), [("tees", "A", 5)])
+    assert_same_rows(read_table(spark, folder, ABOUT_FILES).select("id", "about"), [("a1", "Wärm")])
+    assert_same_rows(read_table(spark, folder, IMAGE_FILES).select("id", "content"), [("a1", b"bytes")])
+    manifest = spark.createDataFrame([(1, "saved pages/1.html"), (2, "lost.html")], "page_no int, file_name string")
+    assert_same_rows(read_html_files(spark, folder, manifest), [(1, "<p>"), (2, None)])
