@@ -55,16 +55,19 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def keep_values(wanted: DataFrame, column: str) -> Callable[[DataFrame], DataFrame]:
+def keep_values(wanted: DataFrame, column: str, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows whose `column` occurs in `wanted`.
 
-    A few values become a filter that reaches the scan and skips files. More than that become a semi join.
+    A few values become a filter that reaches the scan and skips files. More than that become a semi join or,
+    for bulky rows that need not be filtered `exact`, a `prefilter`.
     """
     values = wanted.select(column).take(_MAX_PUSHED_VALUES + 1)
-    if len(values) > _MAX_PUSHED_VALUES:
+    if len(values) <= _MAX_PUSHED_VALUES:
+        is_wanted = F.col(column).isin([value for (value,) in values])
+        return lambda rows: rows.filter(is_wanted)
+    if exact:
         return lambda rows: join_lookup(rows, wanted.select(column).distinct(), [column], "left_semi")
-    is_wanted = F.col(column).isin([value for (value,) in values])
-    return lambda rows: rows.filter(is_wanted)
+    return lambda rows: prefilter(rows, wanted, [column])
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators import bronze_csv, listings
 from shelfwright.operators.bronze_csv import RECORD_KEY, WRITE_TIME
-from shelfwright.operators.grouping import keep_values, prefilter
+from shelfwright.operators.grouping import join_lookup, keep_values, prefilter
 from shelfwright.operators.selection import attach_records, first_finds
 from shelfwright.operators.silver import type_products
 from shelfwright.settings import DEFAULTS, Settings
@@ -40,17 +40,18 @@ def ingest_incremental(
 ) -> DataFrame:
     """Ingest runs as `crawl_runs` announces them, saving every unseen product with its text and image.
 
-    A batch reads only the captures and downloads of its own runs. Bronze itself is the memory of what was saved,
-    so nothing is forgotten and a replayed batch adds nothing. The job returns all stored records.
+    A batch narrows the captures and downloads to its own runs before it parses any. Bronze itself is the memory of
+    what was saved, so nothing is forgotten and a replayed batch adds nothing. The job returns all stored records.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
     in_categories = keep_values(read_table(spark, input_dir, CATEGORIES), "category")
 
     def ingest(runs: DataFrame) -> None:
-        of_runs = keep_values(runs, "run_id")
+        of_runs = keep_values(runs, "run_id", exact=False)
         seen = store.seen_with(read_saved_products(spark, input_dir))
         listing_pages = in_categories(of_runs(read_listing_pages(spark, input_dir)))
-        links = _unseen(listings.walked_products(listing_pages, settings), seen)
+        announced = join_lookup(listings.walked_products(listing_pages, settings), runs, ["run_id"], "left_semi")
+        links = _unseen(announced, seen)
         candidates = attach_records(links, of_runs(read_product_pages(spark, input_dir)), settings=settings)
         assets = of_runs(read_table(spark, input_dir, ASSETS))
         store.save(checkpoint(first_finds(candidates)), assets, settings.folder_per_run)

@@ -160,3 +160,10 @@ def test_jobs_are_exact_when_a_hot_group_is_divided(spark, many_partitions, hot_
     monkeypatch.setattr(GroupOrder, "sliced", counting_slices)
     assert_same_rows(JOBS[name](spark, hot_dir), expected_rows(name, hot_dir))
     assert max(slice_counts) > 2
+
+
+@pytest.mark.parametrize("name", ["build_catalog", "ingest_incremental", "write_images"])
+def test_jobs_are_exact_beyond_every_size_limit(spark, awkward_dir, monkeypatch, name):
+    for limit in ("grouping._MAX_PUSHED_VALUES", "grouping._MAX_BROADCAST_HASHES", "selection.MAX_TOP_ROWS"):
+        monkeypatch.setattr(f"shelfwright.operators.{limit}", 1)
+    assert_same_rows(JOBS[name](spark, awkward_dir), expected_rows(name, awkward_dir))
