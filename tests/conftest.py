@@ -13,8 +13,7 @@ def spark(tmp_path_factory):
     config = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
-        # Tiny jobs end before the optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

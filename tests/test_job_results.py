@@ -1,42 +1,104 @@
 """Every job with an exact result gives the rows of its DuckDB statement or of its brute-force version."""
 
+import threading
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from shelfwright.jobs import JOBS
+from shelfwright.operators.ordering import SLICE, GroupOrder
+from tests.support.awkward_shop import hot_shop
 from tests.support.expected import EXACT_JOBS, expected_rows
 from tests.support.tables import assert_equal_rows, rows_of, write_tables
 
-# What a job meets on a cluster: its rows lie in many partitions, and no table is small enough to broadcast.
-AS_IF_LARGE = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+ORDERED_JOBS = [
+    "new_product_links",
+    "link_outcomes",
+    "listing_rank_changes",
+    "crawl_durations",
+    "error_bursts",
+    "price_history",
+    "listing_prices_as_of",
+    "category_price_rollup",
+    "price_outliers",
+]
 
 
-@pytest.fixture(scope="module", params=[("awkward_dir", AS_IF_LARGE), ("sample_dir", {})], ids=["awkward", "sample"])
-def results(request, spark):
-    """A folder of tables and the future result of every job on it. Small jobs mostly wait, so several run at once."""
-    fixture, config = request.param
-    folder, session = request.getfixturevalue(fixture), spark.newSession()
-    for name, value in config.items():
-        session.conf.set(name, value)
-    pool = ThreadPoolExecutor(4)
-    yield folder, {name: pool.submit(lambda job: rows_of(job(session, folder)), JOBS[name]) for name in EXACT_JOBS}
-    pool.shutdown(cancel_futures=True)
+def run_together(run, names):
+    """The finished future of `run` for each name. Small jobs mostly wait, so several go at once."""
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def as_if_large(spark):
+    """A session in which rows stay in many partitions and no table is small enough to be broadcast."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def sample_results(spark, sample_dir):
+    return run_together(lambda job: rows_of(job(spark, sample_dir)), EXACT_JOBS)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(as_if_large, awkward_dir):
+    with pytest.MonkeyPatch.context() as patch:
+        for limit in ("grouping._MAX_PUSHED_VALUES", "grouping._MAX_BROADCAST_HASHES", "selection.MAX_TOP_ROWS"):
+            patch.setattr(f"shelfwright.operators.{limit}", 1)
+        return run_together(lambda job: rows_of(job(as_if_large, awkward_dir)), EXACT_JOBS)
+
+
+@pytest.fixture(scope="module")
+def hot_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("hot"), **hot_shop())
+
+
+@pytest.fixture(scope="module")
+def hot_results(as_if_large, hot_dir):
+    sliced, observed = GroupOrder.sliced, threading.local()
+
+    def counting_slices(order, rows):
+        result = sliced(order, rows)
+        observed.n_slices = max(observed.n_slices, result.select(SLICE).distinct().count())
+        return result
+
+    def run(job):
+        observed.n_slices = 0
+        return rows_of(job(as_if_large, hot_dir)), observed.n_slices
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(GroupOrder, "sliced", counting_slices)
+        return run_together(run, ORDERED_JOBS)
+
+
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_on_the_sample_tables(sample_results, sample_dir, name):
+    assert_equal_rows(sample_results[name].result(), expected_rows(name, sample_dir))
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
-def test_rows(results, name):
-    folder, futures = results
-    expected = expected_rows(name, folder)
+def test_on_awkward_tables_beyond_every_size_limit(awkward_results, awkward_dir, name):
+    expected = expected_rows(name, awkward_dir)
     assert expected
-    assert_equal_rows(futures[name].result(), expected)
+    assert_equal_rows(awkward_results[name].result(), expected)
 
 
-def test_only_estimates_and_models_lack_an_exact_result():
-    inexact = {job.__module__ for name, job in JOBS.items() if name not in EXACT_JOBS}
-    assert inexact == {"shelfwright.plans.estimates", "shelfwright.plans.models"}
+@pytest.mark.parametrize("name", ORDERED_JOBS)
+def test_when_a_hot_group_is_divided(hot_results, hot_dir, name):
+    rows, n_slices = hot_results[name].result()
+    assert n_slices > 2
+    assert_equal_rows(rows, expected_rows(name, hot_dir))
 
 
 @pytest.mark.parametrize("name", ["resume_catalog_runs", "export_bronze_csv", "product_families", "frequent_urls"])
 def test_empty_tables_give_no_rows(spark, tmp_path, name):
     assert JOBS[name](spark, write_tables(tmp_path)).collect() == []
+
+
+def test_only_estimates_and_models_lack_an_exact_result():
+    inexact = {job.__module__ for name, job in JOBS.items() if name not in EXACT_JOBS}
+    assert inexact == {"shelfwright.plans.estimates", "shelfwright.plans.models"}
