@@ -4,6 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PRICE = r"\A((?:[0-9]{1,3}(?:,[0-9]{3})++|[0-9]++)(?:\.[0-9]{0,2})?) \S++\z"
+_WHOLE_PART = r"\A[0-9]++(?:[.,][0-9]{3})*+[.,]?\z"
+_FRACTION = r"\A[0-9]{0,2}\z"
 _RATING = r"\A[0-9](?:\.[0-9])?\z"
 _INTEGER = r"\A[+-]?[0-9]++\z"
 _FLOAT = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
@@ -20,6 +22,13 @@ def price_currency(price: Column) -> Column:
     return F.when(price_amount(price).isNotNull(), F.substring_index(price, " ", -1))
 
 
+def amount_of_pieces(whole: Column, fraction: Column) -> Column:
+    """The amount that a page shows as a whole part and a fraction, whichever separators it uses or leaves out."""
+    digits = F.translate(F.when(whole.rlike(_WHOLE_PART), whole), ".,", "")
+    cents = F.when(fraction.isNull(), "").when(fraction.rlike(_FRACTION), fraction)
+    return F.concat(digits, F.lit("."), cents).try_cast("decimal(12,2)")
+
+
 def rating_value(rating: Column) -> Column:
     """The number in a rating like "4" or "4.5"."""
     return F.when(rating.rlike(_RATING), rating.try_cast("decimal(2,1)"))

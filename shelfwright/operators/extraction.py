@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions.details import attribute_key, detail
+from shelfwright.functions.numbers import amount_of_pieces
 from shelfwright.functions.picks import (
     UNSTRIPPED_TEXT,
     Pick,
@@ -64,6 +65,7 @@ def product_page_fields(settings: Settings = DEFAULTS) -> dict[str, Field]:
         "has_title": Field(exists(selectors.title)),
         "title": Field(first(selectors.title), _or_not_available),
         "price": Field(price, _price),
+        "shown_price": Field(price, _shown_price),
         "rating": Field(first(selectors.rating), _rating),
         "brand": Field(first(selectors.byline), _brand),
         "color": Field(first(selectors.color), _or_not_available),
@@ -131,6 +133,11 @@ def _price(pieces: Column) -> Column:
     return F.concat(pieces["whole"], F.coalesce(pieces["fraction"], F.lit("")), F.lit(" "), pieces["symbol"])
 
 
+def _shown_price(pieces: Column) -> Column:
+    amount = amount_of_pieces(pieces["whole"], pieces["fraction"])
+    return F.struct(amount.alias("amount"), pieces["symbol"].alias("currency"))
+
+
 def _rating(text: Column) -> Column:
     return _or_not_available(non_empty(first_word(text)))
 

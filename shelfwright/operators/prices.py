@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwright.functions.numbers import price_amount
 from shelfwright.operators.bronze import latest_records
 from shelfwright.operators.captures import CAPTURE_TIME
 from shelfwright.operators.grouping import count_rows, join_lookup
 from shelfwright.operators.listings import LINK_POSITION
 from shelfwright.operators.ordering import GroupOrder
+from shelfwright.operators.records import usable_visits
 from shelfwright.operators.silver import type_products
-from shelfwright.sources.schemas import PRODUCT_KEY, WALK_KEY
+from shelfwright.settings import DEFAULTS, Settings
+from shelfwright.sources.schemas import PRODUCT_KEY, VISIT_KEY, WALK_KEY
 from shelfwright.workspace import checkpoint
 
 _ALL = "*"
@@ -51,6 +54,24 @@ def prices_as_of(product_links: DataFrame, observations: DataFrame) -> DataFrame
     return priced.select(*WALK_KEY, *LINK_POSITION, "url", F.col("fetched_at").alias("listed_at"), "quote.*")
 
 
+def misread_prices(product_pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The usable visits whose price text does not give the amount that the page shows, with the right one.
+
+    The text joins the price's pieces as they are. It is `unreadable` if they use a decimal comma, and has a
+    `lost_point` if the page leaves the point to its styling.
+    """
+    visits = usable_visits(product_pages, ["price", "shown_price"], settings)
+    read, shown = price_amount(F.col("price")), F.col("shown_price.amount")
+    is_priced = shown.isNotNull() & (F.col("shown_price.currency") != "")
+    return visits.filter(is_priced & ~shown.eqNullSafe(read)).select(
+        *VISIT_KEY,
+        "id",
+        "price",
+        F.when(read.isNull(), "unreadable").otherwise("lost_point").alias("problem"),
+        "shown_price.*",
+    )
+
+
 def exact_medians(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per group, its size `n_amounts` and its exact decimal `median`, from rows of (keys, amount, n_products)."""
     by_amount = GroupOrder(keys, ["amount"])

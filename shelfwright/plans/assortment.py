@@ -21,6 +21,11 @@ def listing_prices_as_of(spark: SparkSession, input_dir: str, settings: Settings
     return prices.prices_as_of(links, usable_captures(read_product_pages(spark, input_dir), ["price"], settings))
 
 
+def misread_prices(spark: SparkSession, input_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """List the captured prices that silver would get wrong or drop, with the amount that the page really shows."""
+    return prices.misread_prices(read_product_pages(spark, input_dir), settings)
+
+
 def category_price_rollup(spark: SparkSession, input_dir: str) -> DataFrame:
     """Summarize current prices and ratings by currency, category and brand, with exact medians."""
     return prices.price_rollup(read_table(spark, input_dir, BRONZE_PRODUCTS))

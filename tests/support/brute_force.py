@@ -303,6 +303,14 @@ class Captures(Tables):
             for index, (price, same) in enumerate(stretches):
                 yield url, index + 1, price, starts[index], starts[index + 1], len(same)
 
+    def misread_prices(self):
+        for visit, r in self.records.items():
+            whole, fraction, symbol = r.price_pieces
+            if symbol and re.fullmatch(r"\d+([.,]\d\d\d)*[.,]?/\d?\d?", f"{whole}/{fraction or ''}", re.ASCII):
+                shown, read = Decimal(f"{re.sub('[.,]', '', whole)}.{fraction or 0}"), typed(**r.fields)[1]
+                if shown != read:
+                    yield *visit, r.id, r.fields["price"], "unreadable" if read is None else "lost_point", shown, symbol
+
     def stream_latest_products(self):
         for url, seen in self.observations.items():
             yield url, md5(url), seen[-1].fetched_at, *seen[-1].fields.values(), seen[0].fetched_at

@@ -61,6 +61,7 @@ def read_product(html):
             "brand": or_missing(byline).strip(),
             "color": or_missing(color),
         },
+        price_pieces=(whole, fraction, symbol),
         pairs=list(_detail_pairs(page)),
         found_by=found_by,
         bullets=bullets,

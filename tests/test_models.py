@@ -78,6 +78,14 @@ def test_price_estimates_beat_a_constant(spark, sample_dir, tmp_path):
     assert error <= 0.6 * report.constant_error
 
 
+def test_held_out_prices_do_not_reach_the_model(spark, tmp_path):
+    training = [record(1, "a", "hats", "Wool Beanie", "10 $"), record(2, "b", "hats", "Wool Cap", "10 $")]
+    others = [record(3, "0", "hats", "Wool Beanie", "90 $"), record(4, "c", "unseen", "Silk Scarf", "See options")]
+    rows = sorted(models.estimate_prices(spark, tiny_shop(tmp_path, training + others)).collect())
+    assert [row.usage for row in rows] == ["holdout", "missing"]
+    assert [row.estimate for row in rows] == pytest.approx([10, 10])
+
+
 def test_recovered_keys_match_the_header_of_first_records(spark, sample_dir):
     rows = models.recover_detail_keys(spark, sample_dir).collect()
     assert mean(row.predicted_key == row.header_key for row in rows if row.record_no == 1) >= 0.95
