@@ -1,60 +1,42 @@
 """Connected components of a graph given as a table of edges."""
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.operators.grouping import join_lookup
-from shelfwright.workspace import checkpoint
+from shelfwright.workspace import scratch_table
 
 
-def connected_components(edges: DataFrame, max_task_edges: int = 500_000) -> DataFrame:
-    """For edges (a, b) between text nodes, every linked `node` with its `component`, named after one of its nodes.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """For edges (a, b), every linked `node` with its `component`, named after one of its nodes.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour that hashes
-    lowest. That shrinks any graph, long chains too, by a constant factor per step. Once at most `max_task_edges`
-    edges are left, one task joins up the rest.
+    lowest, until no edge is left. That shrinks any graph, long chains too, by a constant factor per step. The first
+    step merges into the `a` ends instead, so a star that is given with its hub as `a` is gone at once.
     """
-    edges = _simplified(edges)
-    merges = []
-    while edges.count() > max_task_edges:
-        merges.append(_lowest_neighbours(edges, seed=len(merges)))
-        for end in ("a", "b"):
-            renamed = join_lookup(edges, merges[-1].withColumnRenamed("node", end), [end])
-            edges = renamed.drop(end).withColumnRenamed("merged_into", end)
-        edges = _simplified(edges)
-    components = edges.coalesce(1).mapInArrow(_union_find, "node string, component string")
+    edges = scratch_table(edges.filter("a != b").select("a", "b"))
+    merges = [_merge_into(edges, _ranked("a", seed=0))]
+    while not (edges := _contracted(edges, merges[-1])).isEmpty():
+        merges.append(_merge_into(edges, F.least(_ranked("a", len(merges)), _ranked("b", len(merges)))))
+    components = merges.pop().toDF("node", "component")
     for merge in reversed(merges):
         known = join_lookup(merge, components.withColumnRenamed("node", "merged_into"), ["merged_into"], "left")
-        components = checkpoint(known.select("node", F.coalesce("component", "merged_into").alias("component")))
+        components = known.select("node", F.coalesce("component", "merged_into").alias("component"))
     return components
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    undirected = edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(undirected.distinct())
-
-
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def ranked(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
-
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ranked("a"), ranked("b")).alias("lower"))
-    return checkpoint(ends.groupBy("node").agg(F.min("lower")["name"].alias("merged_into")))
+def _ranked(end: str, seed: int) -> Column:
+    return F.struct(F.xxhash64(F.lit(seed), end).alias("rank"), F.col(end).alias("name"))
 
 
-def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parent: dict[str, str] = {}
+def _merge_into(edges: DataFrame, offered: Column) -> DataFrame:
+    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), offered.alias("offered"))
+    return scratch_table(ends.groupBy("node").agg(F.min("offered")["name"].alias("merged_into")))
 
-    def root(node: str) -> str:
-        while parent.setdefault(node, node) != node:
-            parent[node] = node = parent[parent[node]]
-        return node
 
-    for batch in batches:
-        for a, b in zip(batch["a"].to_pylist(), batch["b"].to_pylist()):
-            parent[root(a)] = root(b)
-    if parent:
-        yield pa.record_batch({"node": list(parent), "component": [root(node) for node in parent]})
+def _contracted(edges: DataFrame, merge: DataFrame) -> DataFrame:
+    for end in ("a", "b"):
+        renamed = join_lookup(edges, merge.withColumnRenamed("node", end), [end])
+        edges = renamed.drop(end).withColumnRenamed("merged_into", end)
+    undirected = edges.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return scratch_table(undirected.distinct())

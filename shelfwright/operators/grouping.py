@@ -1,6 +1,7 @@
 """Grouping and joining that hold up when one key has a large share of all rows."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ MAX_TOP_ROWS = 1_000
 
 _MAX_COLUMNS = 2_000
 _MAX_PUSHED_VALUES = 1_000
-_MAX_BROADCAST_HASHES = 2_000_000
+_BLOOM_WORDS = 1 << 21
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *also: Column) -> DataFrame:
@@ -70,16 +71,20 @@ def keep_values(wanted: DataFrame, column: str, exact: bool = True) -> Callable[
     return lambda rows: prefilter(rows, wanted, [column])
 
 
-def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Shed bulky rows whose key is not in `wanted` before they are parsed or shuffled, if that comes cheap.
+def prefilter(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Shed bulky rows whose key is not in `wanted` where they are read, before they are parsed or shuffled.
 
-    Up to a checked number of wanted keys are broadcast as 8-byte hashes. Beyond it all rows stay, so this only
-    saves work and an exact join must follow. `wanted` is read twice, so it should be cheap to read.
+    The keys become a blocked Bloom filter, a table of at most `_BLOOM_WORDS` 64-bit words however many they are.
+    It lets some other rows through, so an exact join must follow. `how="left_anti"` gives the rows that are shed.
+    Key types must be equal on both sides.
     """
-    if wanted.count() > _MAX_BROADCAST_HASHES:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("_wanted")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("_wanted"), "left_semi")
+    digest = F.xxhash64(*keys)
+    word = F.shiftrightunsigned(digest, 24) % _BLOOM_WORDS
+    positions = [F.shiftright(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(4)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in positions])
+    bloom = wanted.groupBy(word.alias("_bloom_word")).agg(F.bit_or(bits).alias("_bloom_bits"))
+    is_set = [word == bloom["_bloom_word"], bloom["_bloom_bits"].bitwiseAND(bits) == bits]
+    return rows.join(F.broadcast(bloom), is_set, how)
 
 
 def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

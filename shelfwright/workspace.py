@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.sources import filesystem
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may fall back to a temporary one."""
@@ -40,3 +42,26 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, so that neither a second use nor a lost executor repeats it."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def checkpoint_and_release(rows: DataFrame) -> DataFrame:
+    """A checkpoint after which Spark frees the shuffle files behind it at once, not at some later garbage collection."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return checkpoint(rows.select("*"))
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """Write `rows` to a new table in the shared folder and read it back.
+
+    A checkpoint inherits the size estimate of its plan, which every join of a loop multiplies. A table has its true
+    size, so loops use this instead.
+    """
+    spark = rows.sparkSession
+    path = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(filesystem.literal_glob(path))

@@ -47,7 +47,7 @@ def sample_results(spark, sample_dir):
 @pytest.fixture(scope="module")
 def awkward_results(as_if_large, awkward_dir):
     with pytest.MonkeyPatch.context() as patch:
-        for limit in ("grouping._MAX_PUSHED_VALUES", "grouping._MAX_BROADCAST_HASHES", "selection.MAX_TOP_ROWS"):
+        for limit in ("grouping._MAX_PUSHED_VALUES", "selection.MAX_TOP_ROWS"):
             patch.setattr(f"shelfwright.operators.{limit}", 1)
         return run_together(lambda job: rows_of(job(as_if_large, awkward_dir)), EXACT_JOBS)
 

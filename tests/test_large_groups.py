@@ -64,9 +64,12 @@ def test_wanted_values_keep_the_same_rows_as_a_filter_or_a_join(spark, n_wanted)
     assert spark.range(2_000).transform(keep_values(wanted.union(wanted), "id")).count() == n_wanted
 
 
-def test_the_prefilter_gives_up_rather_than_broadcast_too_much(spark, monkeypatch):
-    monkeypatch.setattr("shelfwright.operators.grouping._MAX_BROADCAST_HASHES", 5)
-    assert [prefilter(spark.range(100), spark.range(n), ["id"]).count() for n in (5, 6)] == [5, 100]
+@pytest.mark.parametrize("n_wanted", [0, 5, 3_000_000])
+def test_the_prefilter_keeps_every_wanted_row_and_few_others(spark, n_wanted):
+    rows, wanted = spark.range(n_wanted + 100_000), spark.range(n_wanted)
+    passed = prefilter(rows, wanted, ["id"]).agg(F.count_if(F.col("id") < n_wanted), F.count("*")).first()
+    assert n_wanted == passed[0] <= passed[1] < n_wanted + 1_000
+    assert prefilter(rows, wanted, ["id"], "left_anti").count() == rows.count() - passed[1]
 
 
 def test_a_flood_of_copies_takes_one_place_in_the_preview(spark):
@@ -74,12 +77,11 @@ def test_a_flood_of_copies_takes_one_place_in_the_preview(spark):
     assert [row.record_id for row in preview(spark.createDataFrame(rows, LEADING_COLUMNS), 3).collect()] == [1, 2, 3]
 
 
-@pytest.mark.parametrize("max_task_edges", [15, 10_000])
-def test_components_of_a_long_chain_a_star_and_a_cycle(spark, max_task_edges):
+def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(300)]
     star = [("star", f"star{n}") for n in range(200)]
     edges = [*chain, *star, ("x", "y"), ("y", "z"), ("z", "x"), ("y", "x"), ("loop", "loop")]
-    found = connected_components(spark.createDataFrame(edges, "a string, b string"), max_task_edges).collect()
+    found = connected_components(spark.createDataFrame(edges, "a string, b string")).collect()
     members = [sorted(row.node for row in rows) for rows in grouped(found, lambda row: row.component).values()]
     assert sorted(members) == [sorted({node for edge in part for node in edge}) for part in (chain, star, ["xyz"])]
 
