@@ -18,7 +18,7 @@ from shelfwright.llm.grammar import Grammar, compress, pack_numbers, unpack_numb
 from shelfwright.llm.numbering import total_before
 from shelfwright.llm.ragged import CHUNK_BYTES, Ragged, offsets_of, text_chunks
 from shelfwright.llm.tokens import document_encoder
-from shelfwright.sources.tables import read_parquet
+from shelfwright.sources.parquet import read_parquet
 
 _SHARDS = (
     "part bigint, start bigint, n_tokens bigint, doc_ids array<bigint>, doc_lengths binary, "

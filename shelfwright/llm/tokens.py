@@ -14,17 +14,18 @@ from tokenizers import Tokenizer
 
 from shelfwright.llm.ragged import ID_TYPE, Ragged, offsets_of
 from shelfwright.llm.words import byte_class, in_class
+from shelfwright.llm.workers import per_worker
 
 _CACHE_BYTES = 96 << 20
 _BYTES_PER_ENTRY = 120
 
+# Latin and Cyrillic letters, but for the dotted capital I, whose lower case ends in a combining mark.
+_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ȿЀ-ѿ"
+_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
+_ALPHABET = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500))))
 _VISIBLE = byte_class(rb"[!-~]")
 _ASCII_LETTER = byte_class(rb"[A-Za-z]")
-# The UTF-8 bytes of accented Latin and of Cyrillic letters. The two second bytes left out would also give × and ÷.
-_LETTER_LEAD = byte_class(rb"[\xC3-\xC8\xD0\xD1]")
-_LETTER_TRAIL = byte_class(rb"(?![\x97\xB7])[\x80-\xBF]")
-_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ȿЀ-ѿ]+")
-_PROBE = "It's  a café, (camelCase).\nNo. 1234: \n\n x!!\n« Ωs » İÉжß a" + "b".join(string.punctuation) + " "
+_PROBE = "It's  a café, (camelCase).\nNo. 1234: \n\n x!!\n« Ωs » Éжß a" + "b".join(string.punctuation) + " "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -35,15 +36,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def document_encoder(spark: SparkSession, tokenizer_path: str, end_id: int) -> Callable[[Ragged], Ragged]:
     """A function for tasks that turns texts into ids, each text followed by `end_id`.
 
-    The vocabulary file is broadcast, so executors need no copy of it. A worker keeps a broadcast value between
-    tasks, and with it the encoder and the words that it has seen.
+    The vocabulary file is broadcast, so executors need no copy of it.
     """
-    shared = spark.sparkContext.broadcast({"definition": Path(tokenizer_path).read_text(encoding="utf-8")})
+    encoder = per_worker(spark, Path(tokenizer_path).read_text(encoding="utf-8"), CachingEncoder)
 
     def encode(texts: Ragged) -> Ragged:
-        if "encoder" not in shared.value:
-            shared.value["encoder"] = CachingEncoder(shared.value["definition"])
-        ids = shared.value["encoder"].encode(texts)
+        ids = encoder().encode(texts)
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
     return encode
@@ -64,8 +62,9 @@ class CachingEncoder:
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._punctuation = bytes(chr(byte) in set(string.punctuation).difference(*added) for byte in range(256))
-        letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500)))
-        self._spelling = {ord(character): self._normalized(character + "a")[:-1] for character in [" ", *letters]}
+        self._spelling = {ord(character): self._normalized(character + "a")[:-1] for character in " " + _ALPHABET}
+        self._is_letter = np.zeros(1 << 16, bool)
+        self._is_letter[[int.from_bytes(letter.encode()) for letter in _ALPHABET]] = True
         self._takes_shortcuts = True
         self._forget()
         probe = " ".join([*added, _PROBE])
@@ -88,12 +87,14 @@ class CachingEncoder:
 
     def _cuts(self, texts: Ragged) -> np.ndarray:
         data = texts.values.tobytes()
-        visible, leads, is_line_feed = in_class(data, _VISIBLE), in_class(data, _LETTER_LEAD), texts.values == 10
+        visible, is_line_feed = in_class(data, _VISIBLE).copy(), texts.values == 10
         ends_letter = in_class(data, _ASCII_LETTER).copy()
-        ends_letter[1:] |= leads[:-1] & in_class(data, _LETTER_TRAIL)[1:]
+        leads = np.flatnonzero(texts.values[:-1] >= 0xC0)
+        leads = leads[self._is_letter[texts.values[leads].astype(np.intp) << 8 | texts.values[leads + 1]]]
+        visible[leads] = visible[leads + 1] = ends_letter[leads + 1] = True
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (visible | ends_letter)[:-1] & (is_line_feed | (texts.values == 32))[1:]
-        is_cut[1:-1] |= is_cut[:-2] & is_line_feed[:-1] & (visible | leads)[1:]
+        is_cut[1:-1] = visible[:-1] & (is_line_feed | (texts.values == 32))[1:]
+        is_cut[1:-1] |= is_cut[:-2] & is_line_feed[:-1] & visible[1:]
         is_cut[1:-1] |= ends_letter[:-1] & in_class(data, self._punctuation)[1:]
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
