@@ -1,17 +1,41 @@
 """Each operator applied to a whole table of an input folder, with its bulky outputs reduced to digests."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.llm.decontamination import decontaminate
 from shelfwright.llm.documents import as_bytes, read_corpus_table, spread
 from shelfwright.llm.exact_duplicates import exact_duplicates, normalized_text
+from shelfwright.llm.kneser_ney import train_language_model
+from shelfwright.llm.main_text import extract_main_text
+from shelfwright.llm.near_duplicates import near_duplicates
 from shelfwright.llm.packing import cut_pieces, pack_pieces
+from shelfwright.llm.personal_data import find_personal_data, fit_span_classifier
+from shelfwright.llm.personal_kinds import BASE_KINDS
+from shelfwright.llm.quality import classify_quality, trusted_documents
+from shelfwright.llm.repeats import remove_repeats
 from shelfwright.llm.sharding import assign_shards
 from shelfwright.llm.token_store import read_token_store, write_token_store
 from shelfwright.llm.tokens import tokenizer_file
 from shelfwright.workspace import output_folder
 
 
+def extract_articles(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return extract_main_text(read_corpus_table(spark, input_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def remove_repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
+    return remove_repeats(spread(_documents(spark, input_dir))).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        _count("spans").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def pack_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
     return packing_manifest(spread(_documents(spark, input_dir)))
@@ -23,11 +47,34 @@ def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataF
     return pack_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
 
 
+def find_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's class of near duplicates, and the member that stays."""
+    return near_duplicates(spread(_documents(spark, input_dir)))
+
+
 def find_exact_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's group of equal texts, and the member that stays."""
     return exact_duplicates(_documents(spark, input_dir), F.sha2(normalized_text(), 256).alias("text_sha256"))
 
 
+def report_personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those of the base kinds."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return _count(F.filter("spans", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
+
+    docs = spread(_documents(spark, input_dir))
+    return find_personal_data(docs, fit_span_classifier(docs)).select(
+        "doc_id",
+        *[count_of(kind.name) for kind in BASE_KINDS],
+        F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def store_token_ids(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -48,5 +95,27 @@ def shard_documents(spark: SparkSession, input_dir: str, n_shards: int = 24) ->
     return assign_shards(sized, n_shards, ["doc_id", "text_crc32"]).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
+def rate_quality(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every document's perplexity under a model of the documents labelled good, and whether it passes."""
+    docs = _documents(spark, input_dir)
+    return classify_quality(docs, train_language_model(trusted_documents(docs, read_corpus_table(spark, input_dir, "labels"))))
+
+
+def find_benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:
+    """How many words of each document repeat a benchmark item, and a digest of the items concerned."""
+    return decontaminate(spread(_documents(spark, input_dir)), read_corpus_table(spark, input_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        _count("item_ids").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def _count(items: Column | str) -> Column:
+    return F.size(items).cast("bigint")
+
+
 def _documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return read_corpus_table(spark, input_dir, "documents")
