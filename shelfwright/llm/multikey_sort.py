@@ -5,30 +5,29 @@ import numpy as np
 from shelfwright.llm.ragged import offsets_of, ranges
 
 
-def multikey_quicksort(strings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the rows of a byte matrix, and the places in it where a run of equal rows starts.
+def multikey_quicksort(*parts: np.ndarray, tied: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts the rows of byte matrices laid side by side, and where in it each run of equal rows starts.
 
     A partition is split three ways on the eight bytes at its depth, and only the equal part moves on to the next
-    eight, so no common prefix is compared twice.
+    eight, so no common prefix is compared twice. Given the starts of runs that are `tied` so far, each is sorted alone.
     """
-    n_rows, n_words = len(strings), -(-strings.shape[1] // 8)
-    padded = np.zeros((n_rows, 8 * n_words), np.uint8)
-    padded[:, : strings.shape[1]] = strings
-    words = padded.ravel().view(">u8").astype(np.uint64)
+    n_rows, width = len(parts[0]), sum(part.shape[1] for part in parts)
+    n_words = -(-width // 8)
+    words = np.hstack([*parts, np.zeros((n_rows, -width % 8), np.uint8)]).ravel().view("<u8").byteswap(inplace=True)
     draw = np.random.default_rng(0)
     order, starts_run = np.empty(n_rows, np.int64), np.zeros(n_rows, bool)
 
     # `rows` lists the members of the open partitions one after another. Each partition knows its final place.
-    rows = np.arange(n_rows)
-    places, sizes, depths = np.array([[0], [n_rows], [0]])
+    rows, places = np.arange(n_rows), np.zeros(1, np.int64) if tied is None else tied
+    sizes, depths = np.diff(places, append=n_rows), np.zeros_like(places)
     while len(rows):
         firsts = offsets_of(sizes)[:-1]
         values = words.take(rows * n_words + depths.repeat(sizes))
         a, b, c = values[firsts + (draw.random((3, len(sizes))) * sizes).astype(np.int64)]
         pivots = np.maximum(np.minimum(a, b), np.minimum(np.maximum(a, b), c)).repeat(sizes)
-        parts = [np.flatnonzero(side) for side in (values < pivots, values == pivots, values > pivots)]
-        n_less, n_equal = (part.searchsorted(firsts + sizes) - part.searchsorted(firsts) for part in parts[:2])
-        rows = rows.take(np.concatenate(parts))
+        sides = [np.flatnonzero(side) for side in (values < pivots, values == pivots, values > pivots)]
+        n_less, n_equal = (side.searchsorted(firsts + sizes) - side.searchsorted(firsts) for side in sides[:2])
+        rows = rows.take(np.concatenate(sides))
         places = np.concatenate([places, places + n_less, places + n_less + n_equal])
         sizes = np.concatenate([n_less, n_equal, sizes - n_less - n_equal])
         depths = np.concatenate([depths, depths + 1, depths])

@@ -61,14 +61,14 @@ def remove_repeats(docs: DataFrame, window: int = 50, bucket_bytes: int = 4 << 2
     layout = docs.sparkSession.sparkContext.broadcast(tuple(_sample_layout(indexed, window, bucket_bytes)))
 
     def sort_bucket(blocks: pa.Table) -> pa.Table:
-        spans = np.concatenate(list(_bucket_spans(blocks, _Layout(*layout.value))))
-        return pa.table(list(spans.T), ["doc_id", "start", "end"])
+        doc_ids, starts, ends = np.concatenate(list(_bucket_spans(blocks, _Layout(*layout.value)))).T
+        return pa.table({"doc_id": doc_ids, "span": starts << 32 | ends})
 
     blocks = indexed.mapInArrow(partial(_to_blocks, layout=layout), "bucket bigint, suffixes binary, spans binary")
-    found = blocks.groupBy("bucket").applyInArrow(sort_bucket, "doc_id bigint, start bigint, end bigint")
+    found = blocks.groupBy("bucket").applyInArrow(sort_bucket, "doc_id bigint, span bigint")
     # A document has fewer spans than bytes, and they come from all buckets, so there is nothing to combine early.
     per_document = checkpoint_and_release(found).repartition("doc_id").groupBy("doc_id")
-    marked = texts.join(per_document.agg(F.collect_list(F.struct("start", "end")).alias("spans")), "doc_id", "left")
+    marked = texts.join(per_document.agg(F.collect_list("span").alias("spans")), "doc_id", "left")
     return marked.mapInArrow(_cut, f"doc_id bigint, n_bytes bigint, spans {SPANS_TYPE}, kept binary")
 
 
@@ -195,8 +195,9 @@ def _bucket_spans(blocks: pa.Table, layout: _Layout) -> Iterator[np.ndarray]:
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows, texts in text_chunks(batches):
-        found = Spans.of_lists(rows["spans"])
-        ends = np.minimum(found.ends, texts.lengths[found.rows])
-        spans = Spans(*(column[found.starts < ends] for column in (found.rows, found.starts, ends))).merged()
+        row = np.arange(len(rows)).repeat(rows["spans"].value_lengths().fill_null(0))
+        starts, ends = np.divmod(rows["spans"].flatten().to_numpy(), 1 << 32)
+        ends = np.minimum(ends, texts.lengths[row])
+        spans = Spans(*(column[starts < ends] for column in (row, starts, ends))).merged()
         columns = [rows["doc_id"], texts.lengths, spans.to_lists(len(rows)), spans.cut_from(texts).to_binary()]
         yield pa.record_batch(columns, ["doc_id", "n_bytes", "spans", "kept"])

@@ -68,7 +68,9 @@ def surroundings(data: np.ndarray, window: int) -> np.ndarray:
 def coverage(places: Places, window: int) -> np.ndarray:
     """Which bytes of its `surroundings` each place covers."""
     from_anchor, counts = np.arange(ANCHOR_BYTES - window, window), np.arange(window + 1)[:, None]
-    return (from_anchor >= -counts).take(places.n_before, axis=0) & (from_anchor < counts).take(places.n_after, axis=0)
+    covered = (from_anchor >= -counts).take(places.n_before, axis=0)
+    covered &= (from_anchor < counts).take(places.n_after, axis=0)
+    return covered
 
 
 def fold_periodic(places: Places, around: np.ndarray, window: int) -> Places:
@@ -117,7 +119,7 @@ def split_off_copies(places: Places, around: np.ndarray, window: int) -> tuple[n
     """Sort suffixes whose uncovered bytes are zero, and split off those that equal one of an earlier document."""
     extents = np.column_stack([places.n_after, places.n_before]).astype(np.int16).view(np.uint8)
     anchor = window - ANCHOR_BYTES
-    order, runs = multikey_quicksort(np.hstack([around[:, anchor:], around[:, :anchor], extents]))
+    order, runs = multikey_quicksort(around[:, anchor:], around[:, :anchor], extents)
     is_later = _is_later(places.doc_ids[order], runs)
     return order[~is_later], order[is_later]
 
@@ -125,26 +127,31 @@ def split_off_copies(places: Places, around: np.ndarray, window: int) -> tuple[n
 def repeated_spans(places: Places, around: np.ndarray, window: int) -> Iterator[np.ndarray]:
     """Rows (doc_id, start, end) that together cover each window of a bucket that an earlier document has too."""
 
-    def shared_windows(rows: np.ndarray, least: int, most: int) -> Iterator[np.ndarray]:
-        # Windows that start `least` to `most` bytes before the anchor all contain one core. A suffix whose core no
-        # other document has is settled; for the others the range is halved, which lengthens the core.
-        rows = rows[(places.n_before[rows] >= least) & (places.n_after[rows] >= window - most)]
+    def narrow(rows: np.ndarray, ties: np.ndarray, least: int, most: int, gained: slice) -> Iterator[np.ndarray]:
+        # Windows that start `least` to `most` bytes before the anchor all contain one core, on which rows with equal
+        # `ties` agree but for the bytes just `gained`. A suffix whose core no other document has is settled. For the
+        # others the range is halved, which lengthens the core.
+        in_range = (places.n_before[rows] >= least) & (places.n_after[rows] >= window - most)
+        rows, ties = rows[in_range], ties[in_range]
         if len(rows) < 2:
             return
-        anchor = window - ANCHOR_BYTES
-        order, runs = multikey_quicksort(around[rows, anchor - least : anchor + window - most])
+        order, runs = multikey_quicksort(around[rows, gained], tied=np.flatnonzero(np.append(True, ties[1:] != ties[:-1])))
         rows = rows[order]
         is_later = _is_later(places.doc_ids[rows], runs)
         if least == most:
             yield places.take(rows[is_later])._replace(n_before=least, n_after=window - least).spans()
-        else:
-            rows = rows[np.logical_or.reduceat(is_later, runs).repeat(np.diff(runs, append=len(rows)))]
-            yield from shared_windows(rows, least, (least + most) // 2)
-            yield from shared_windows(rows, (least + most) // 2 + 1, most)
+            return
+        ties = np.arange(len(runs)).repeat(np.diff(runs, append=len(rows)))
+        is_open = np.logical_or.reduceat(is_later, runs)[ties]
+        rows, ties, middle, end = rows[is_open], ties[is_open], (least + most) // 2, anchor + window
+        yield from narrow(rows, ties, least, middle, slice(end - most, end - middle))
+        yield from narrow(rows, ties, middle + 1, most, slice(anchor - middle - 1, anchor - least))
 
-    distinct, copies = split_off_copies(places, around, window)
+    anchor = window - ANCHOR_BYTES
+    earliest, copies = split_off_copies(places, around, window)
     yield places.take(copies).spans()
-    yield from shared_windows(distinct, 0, window - ANCHOR_BYTES)
+    first_words = around[earliest, anchor : anchor + 8].ravel().view(np.uint64)
+    yield from narrow(earliest, first_words, 0, anchor, slice(anchor + 8, anchor + ANCHOR_BYTES))
 
 
 def _is_later(doc_ids: np.ndarray, runs: np.ndarray) -> np.ndarray:
