@@ -25,7 +25,7 @@ from shelfwright.llm.ragged import Ragged, offsets_of, text_chunks
 from shelfwright.llm.shingles import band_keys, min_max_signatures, shingle_sets
 from shelfwright.operators.components import connected_components
 from shelfwright.operators.grouping import count_rows, join_lookup
-from shelfwright.workspace import checkpoint_and_release
+from shelfwright.workspace import checkpoint_and_release, scratch_table
 
 _CHUNK_BYTES = 1 << 20
 
@@ -44,7 +44,7 @@ class Similarity:
     shingle_words: int = 5
     n_bands: int = 56
     permutations_per_band: int = 3
-    crowd: int = 64
+    crowd: int = 8
     seed: int = 0
 
 
@@ -68,11 +68,11 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     is_crowded = F.col("n_members") > similarity.crowd
     by_band = banded.filter(~is_crowded).select("bucket", _member(F.col("n_shingles")))
     by_prefix = _prefix_members(only_documents(sets, banded.filter(is_crowded)), similarity)
-    members = checkpoint_and_release(by_band.union(by_prefix))
-    members = checkpoint_and_release(join_lookup(members, members.groupBy("bucket").agg(F.min("member").alias("hub")), ["bucket"]))
+    members = scratch_table(by_band.union(by_prefix))
+    members = scratch_table(join_lookup(members, members.groupBy("bucket").agg(F.min("member").alias("hub")), ["bucket"]))
 
     spokes = _confirmed(members.select("hub", "member"), sets, similarity)
-    components = checkpoint_and_release(connected_components(spokes.union(same_sets)))
+    components = scratch_table(connected_components(spokes.union(same_sets)))
     others = members.filter("member != hub").select("bucket", "member", F.col("member.doc_id").alias("component"))
     bridges = _confirmed(_unsettled_pairs(_renamed(others, "component", components), similarity), sets, similarity)
     merged = connected_components(_renamed(_renamed(bridges, "a", components), "b", components))
@@ -126,13 +126,15 @@ def _unsettled_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     shares = count_rows(members, ["bucket", "component"], "n_members").groupBy("bucket")
     mixed = shares.agg(F.max(F.struct("n_members", "component"))["component"].alias("main"), F.count("*").alias("n_components"))
     members = join_lookup(members, mixed.filter("n_components > 1"), ["bucket"])
-    members = checkpoint_and_release(members.select("bucket", "member", "component", (F.col("component") == F.col("main")).alias("in_main")))
+    members = scratch_table(members.select("bucket", "member", "component", (F.col("component") == F.col("main")).alias("in_main")))
     # The smaller set of a linked pair could also link with a set of its own size.
     probes = members.filter(_reaches(F.col("member.reach"), 2 * F.col("member.n_shingles"), similarity))
     # Members of a bucket's main component are offered only to probes outside it, so they never meet each other.
     offered_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("in_main")))).alias("in_main")
     offers = members.select("bucket", offered_to, F.col("member").alias("other"), F.col("component").alias("other_component"))
-    return probes.join(offers, ["bucket", "in_main"]).filter("component != other_component").select(F.least("member", "other"), F.greatest("member", "other"))
+    pairs = probes.join(offers, ["bucket", "in_main"])
+    pairs = pairs.filter("component != other_component and member.n_shingles <= other.n_shingles")
+    return pairs.select(F.least("member", "other"), F.greatest("member", "other"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
