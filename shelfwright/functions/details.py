@@ -44,3 +44,8 @@ def column_name(key: str, reserved: Collection[str]) -> str:
 def column_name_of(key: Column, reserved: Collection[str]) -> Column:
     """`column_name` for keys that are data."""
     return F.when(key.isin("", *reserved) | key.startswith(_PREFIX), F.concat(F.lit(_PREFIX), key)).otherwise(key)
+
+
+def key_of_column(name: Column) -> Column:
+    """The inverse of `column_name_of`."""
+    return F.regexp_replace(name, rf"\A{_PREFIX}", "")

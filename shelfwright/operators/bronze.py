@@ -5,11 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.functions.details import column_name, detail_keys, last_value
+from shelfwright.functions.details import column_name, detail, detail_keys, last_per_key
 from shelfwright.functions.numbers import price_amount, rating_value
 from shelfwright.functions.text import present
 from shelfwright.functions.urls import has_own_id, product_id
-from shelfwright.operators.grouping import column_list, count_rows, earliest, join_lookup, latest, prefilter
+from shelfwright.operators.grouping import count_rows, earliest, join_lookup, latest, prefilter
 from shelfwright.operators.records import RECORD_TIME, assemble_products
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.schemas import CORE_FIELDS, PRODUCT_FIELDS, PRODUCT_KEY
@@ -45,11 +45,13 @@ def widen_attributes(bronze: DataFrame, keys: Sequence[str] | None = None) -> Da
     """Each record with one column per detail key, by default all keys in sorted order; `n_other` counts the rest."""
     details = F.col("details")
     if keys is None:
-        keys = sorted(key for (key,) in column_list(bronze.select(F.explode(detail_keys(details))).distinct()))
+        keys = sorted(key for (key,) in bronze.select(F.explode(detail_keys(details))).distinct().collect())
     keys = list(dict.fromkeys(keys))
-    return distinct_records(bronze, "details").select(
+    records = distinct_records(bronze, "details").withColumn("by_key", F.map_from_entries(last_per_key(details)))
+    by_key = F.col("by_key")
+    return records.select(
         *LEADING_COLUMNS,
-        *[last_value(details, key).alias(column_name(key, LEADING_COLUMNS)) for key in keys],
+        *[by_key[key].alias(column_name(key, LEADING_COLUMNS)) for key in keys],
         F.size(F.array_except(detail_keys(details), F.lit(keys))).alias("n_other"),
     )
 
@@ -70,6 +72,35 @@ def find_problems(bronze: DataFrame) -> DataFrame:
     return join_lookup(bronze.distinct(), first_saves, PRODUCT_KEY).select(*bronze.columns, problems.alias("problems"))
 
 
+def repair_ids(bronze: DataFrame, known_urls: DataFrame) -> DataFrame:
+    """Each record once, with the id or url restored that a detail overwrote, its `outcome` and the `displaced` value.
+
+    An id that is the hash of a known address gets that address back. Otherwise a web address gets its hash back, if
+    the id does not look like one. The displaced value becomes the record's last detail.
+    """
+    broken = bronze.filter(~has_own_id()).select("id")
+    hashed = prefilter(known_urls.select(product_id("url").alias("id"), "url"), broken, ["id"])
+    addresses = hashed.groupBy("id").agg(F.min("url").alias("known_url"))
+    outcome = (
+        F.when(has_own_id(), "sound")
+        .when(F.col("known_url").isNotNull(), "url_restored")
+        .when(F.col("url").rlike(r"\Ahttps?://") & ~F.col("id").rlike(r"\A[0-9a-f]{32}\z"), "id_restored")
+        .otherwise("unresolved")
+    )
+    judged = join_lookup(bronze.distinct(), addresses, ["id"], "left").withColumn("outcome", outcome)
+    new_url, new_id = F.col("outcome") == "url_restored", F.col("outcome") == "id_restored"
+    displaced = F.when(new_url, detail(F.lit("url"), F.col("url"))).when(new_id, detail(F.lit("id"), F.col("id")))
+    extended = F.array_append(F.coalesce("details", F.array()), displaced)
+    return judged.withColumns(
+        {
+            "id": F.when(new_id, product_id("url")).otherwise(F.col("id")),
+            "url": F.when(new_url, F.col("known_url")).otherwise(F.col("url")),
+            "details": F.when(new_url | new_id, extended).otherwise(F.col("details")),
+            "displaced": displaced["attr_value"],
+        }
+    ).drop("known_url")
+
+
 def compact(bronze: DataFrame) -> DataFrame:
     """Each product's first record, with how many records and rows it stands for and when the last was saved."""
     return earliest(

@@ -14,11 +14,10 @@ from shelfwright.functions.details import column_name, detail, last_per_key
 from shelfwright.functions.numbers import inferred_type
 from shelfwright.functions.text import non_empty
 from shelfwright.functions.urls import has_own_id
-from shelfwright.operators.grouping import column_list, count_rows, join_lookup
-from shelfwright.sources.schemas import CORE_FIELDS, PRODUCT_KEY
+from shelfwright.operators.grouping import count_rows, join_lookup
+from shelfwright.sources.schemas import CORE_FIELDS, FILE_SUFFIX, PRODUCT_KEY
 from shelfwright.workspace import checkpoint
 
-FILE_SUFFIX = "_bronze.csv"
 RECORD_KEY = ("file_path", "record_no")
 
 # The order in which CSV records were written.
@@ -88,13 +87,29 @@ def infer_types(files: DataFrame) -> DataFrame:
 
 
 def union_categories(files: DataFrame) -> DataFrame:
-    """All records in one table, with the non-empty `details` as a map by header name. Ragged records have none."""
+    """All records in one table, with the non-empty `details` as a map by header name.
+
+    The other non-empty detail values stay in `unnamed_details`: all those of a ragged record, whose header does not
+    apply, and those under a name that the header repeats later.
+    """
     first_detail = len(CORE_FIELDS) + 1
     n_named = F.when(F.col("ragged"), 0).otherwise(F.col("n_fields"))
     named = F.zip_with(F.slice("header", first_detail, n_named), F.slice("fields", first_detail, n_named), detail)
     filled = F.filter(last_per_key(F.col("named")), lambda entry: entry["attr_value"] != "")
-    records = csv_records(files).withColumn("named", named)
-    return records.select(*RECORD_KEY, "category", *CORE_FIELDS, "ragged", F.map_from_entries(filled).alias("details"))
+
+    def is_unnamed(value: Column, position: Column) -> Column:
+        repeated = F.array_contains(F.slice("header", position + 2, F.size("header")), F.get("header", position))
+        return (position >= len(CORE_FIELDS)) & (value != "") & (F.col("ragged") | repeated)
+
+    details = [F.map_from_entries(filled).alias("details"), F.filter("fields", is_unnamed).alias("unnamed_details")]
+    return csv_records(files).withColumn("named", named).select(
+        *RECORD_KEY, "category", *CORE_FIELDS, "ragged", *details
+    )
+
+
+def detail_fields(column: str) -> Column:
+    """What follows the core fields in a record's `fields` or `header`."""
+    return F.slice(column, len(CORE_FIELDS) + 1, F.size(column))
 
 
 def detail_columns(combined: DataFrame, names: Sequence[str]) -> list[Column]:
@@ -106,12 +121,13 @@ def with_inferred_columns(combined: DataFrame) -> DataFrame:
     """A `union_categories` table as one column per core field and detail name, typed by the values that it holds."""
     cells = combined.select(F.explode("details").alias("name", "value"))
     found = cells.groupBy("name").agg(inferred_type(F.col("value")))
-    detail_types = dict(sorted(column_list(found)))
+    detail_types = dict(sorted(found.collect()))
     core_types = combined.agg(*[inferred_type(F.col(name)) for name in CORE_FIELDS]).first()
     details = [F.try_element_at("details", F.lit(name)) for name in detail_types]
     columns = zip([*map(F.col, CORE_FIELDS), *details], [*core_types, *detail_types.values()])
     typed = [column.cast(kind) for column, kind in columns]
-    return combined.select(*typed).toDF(*CORE_FIELDS, *[column_name(name, combined.columns) for name in detail_types])
+    names, rest = [column_name(name, combined.columns) for name in detail_types], ["ragged", "unnamed_details"]
+    return combined.select(*typed, *rest).toDF(*CORE_FIELDS, *names, *rest)
 
 
 def schema_drift(files: DataFrame) -> DataFrame:
@@ -149,10 +165,10 @@ def seen_ids(saved: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def import_outcomes(records: DataFrame, saved: DataFrame) -> DataFrame:
+def import_outcomes(records: DataFrame, saved: DataFrame, *also: str) -> DataFrame:
     """Each CSV record with its `outcome` in an import: rejected (with a `reason`), known, duplicate or inserted."""
     reason = incompleteness().when(F.col("url").isNull(), "no_url").when(~has_own_id(), "bad_id")
-    checked = checkpoint(records.select(*WRITE_TIME, "category", *CORE_FIELDS, reason.alias("reason")))
+    checked = checkpoint(records.select(*WRITE_TIME, "category", *CORE_FIELDS, *also, reason.alias("reason")))
     written = F.struct(*WRITE_TIME)
     sound = checked.filter(F.col("reason").isNull())
     first_writes = sound.groupBy(*PRODUCT_KEY).agg(F.min(written).alias("first_write"))

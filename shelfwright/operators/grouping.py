@@ -2,16 +2,19 @@
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import chain
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwright.workspace import checkpoint
+
 # The default of `spark.sql.optimizer.windowGroupLimitThreshold`.
 MAX_TOP_ROWS = 1_000
 
-_MAX_COLUMNS = 2_000
 _MAX_PUSHED_VALUES = 1_000
 _BLOOM_WORDS = 1 << 21
+_MAX_BROADCAST_BYTES = 16 << 20
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *also: Column) -> DataFrame:
@@ -51,6 +54,27 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return rows.join(lookup.withColumnsRenamed(twins), [same_hash, *same_keys], how).drop(*twins.values())
 
 
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Compute a lookup once, and mark it for broadcast if it measures small. Spark's estimate grows with its input."""
+    lookup = checkpoint(lookup)
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(lookup) if size <= _MAX_BROADCAST_BYTES else lookup
+
+
+def join_bulky(rows: DataFrame, bulky: DataFrame, key: str, rows_per_task: int = 10_000) -> DataFrame:
+    """Join narrow `rows`, which are read twice, to bulky rows that are unique by `key` but for exact copies.
+
+    One shuffle serves both to drop the copies and to join. That rules out adaptive skew splitting, so the keys that
+    would fill a task by themselves are salted.
+    """
+    hot = count_rows(rows, [key], "n_rows").filter(F.col("n_rows") > rows_per_task)
+    salts = hot.select(F.xxhash64(key), F.ceil(F.col("n_rows") / rows_per_task)).collect()
+    n_salts = F.try_element_at(F.create_map(*map(F.lit, chain(*salts))).cast("map<bigint, bigint>"), F.xxhash64(key))
+    n_salts = F.coalesce(n_salts, F.lit(1))
+    spread = bulky.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).dropDuplicates([key, "_salt"])
+    return rows.withColumn("_salt", F.pmod(F.xxhash64("*"), n_salts)).join(spread, [key, "_salt"]).drop("_salt")
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `others`. Both sides may have hot keys."""
     return join_lookup(rows, others.select(*keys).distinct(), keys, "left_anti")
@@ -59,7 +83,7 @@ def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
 def keep_values(wanted: DataFrame, column: str, exact: bool = True) -> Callable[[DataFrame], DataFrame]:
     """A transformation that keeps the rows whose `column` occurs in `wanted`.
 
-    A few values become a filter that reaches the scan and skips files. More than that become a semi join or,
+    A few values become a filter that reaches the scan and skips row groups. More than that become a semi join or,
     for bulky rows that need not be filtered `exact`, a `prefilter`.
     """
     values = wanted.select(column).take(_MAX_PUSHED_VALUES + 1)
@@ -92,14 +116,6 @@ def count_rows(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.count("*").alias(name))
 
 
-def column_list(found: DataFrame) -> list[Row]:
-    """Collect rows that each become a column of a wide table, refusing more than a table can usefully have."""
-    rows = found.take(_MAX_COLUMNS + 1)
-    if len(rows) > _MAX_COLUMNS:
-        raise ValueError(f"more than {_MAX_COLUMNS} columns: name the keys that you need, or keep them in a map")
-    return rows
-
-
 def _payload(rows: DataFrame, keys: Sequence[str]) -> Column:
     return F.struct(*[name for name in rows.columns if name not in keys])
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.functions.numbers import price_amount
 from shelfwright.operators.bronze import latest_records
 from shelfwright.operators.captures import CAPTURE_TIME
-from shelfwright.operators.grouping import count_rows, join_lookup
+from shelfwright.operators.grouping import broadcast_if_small, count_rows, join_lookup
 from shelfwright.operators.listings import LINK_POSITION
 from shelfwright.operators.ordering import GroupOrder
 from shelfwright.operators.records import usable_visits
@@ -120,7 +120,9 @@ def price_outliers(bronze: DataFrame, factor: int = 10) -> DataFrame:
     priced = checkpoint(type_products(current)).filter(F.col("amount").isNotNull())
     medians = exact_medians(count_rows(priced, [*keys, "amount"], "n_products"), keys)
     amount, median = F.col("amount"), F.col("median")
-    outliers = join_lookup(priced, medians, keys).filter((amount > median * factor) | (amount * factor < median))
+    outliers = join_lookup(priced, broadcast_if_small(medians), keys).filter(
+        (amount > median * factor) | (amount * factor < median)
+    )
     return outliers.select(
         *PRODUCT_KEY,
         F.col("price_text").alias("price"),

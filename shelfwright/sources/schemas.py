@@ -15,6 +15,9 @@ VISIT_KEY = ("run_id", "url")
 LISTING_PAGE_KEY = (*WALK_KEY, "page_no")
 PRODUCT_PAGE_KEY = (*VISIT_KEY, "attempt")
 
+# What follows the category in the name of a bronze CSV file.
+FILE_SUFFIX = "_bronze.csv"
+
 
 class Table(NamedTuple):
     """A Parquet file or folder called `<name>.parquet`, and its columns in DDL."""

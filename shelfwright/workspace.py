@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -45,14 +47,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def checkpoint_and_release(rows: DataFrame) -> DataFrame:
-    """A checkpoint after which Spark frees the shuffle files behind it at once, not at some later garbage collection."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
-    try:
+    """A checkpoint after which Spark frees the shuffle files behind it at once, and not at a garbage collection."""
+    with _releasing_shuffles(rows.sparkSession):
+        # The setting is read when a DataFrame is made.
         return checkpoint(rows.select("*"))
-    finally:
-        settings.set(_RELEASE_SHUFFLES, before)
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
@@ -63,5 +61,18 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{shared_folder(spark).rstrip('/')}/scratch-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    with _releasing_shuffles(spark):
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(filesystem.literal_glob(path))
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        # Another thread may be in here too. Only the first knows the caller's own setting.
+        if before != "true":
+            spark.conf.set(_RELEASE_SHUFFLES, before)
