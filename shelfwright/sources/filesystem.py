@@ -2,7 +2,15 @@
 
 import re
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+# The characters that Spark and Hive escape in the name of a partition folder, and their name for an empty value.
+_ESCAPED_IN_FOLDERS = r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]"""
+_EMPTY_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+# How Hadoop prints the status of a file.
+_FILE_STATUS = r"(?s)path=(.*); isDirectory=false; length=(\d+);.*? modification_time=(\d+);"
 
 
 def literal_glob(path: str) -> str:
@@ -34,9 +42,26 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
 
 
+def listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    """The (file_path, modified_at, n_bytes) of the files that match a glob pattern. The list never leaves the JVM."""
+    system, location = _locate(spark, f"{literal_glob(folder)}/{pattern}")
+    jvm, guava, found = spark._jvm, spark._jvm.com.google.common, system.globStatus(location)
+    objects = spark.sparkContext._gateway.new_array(jvm.Object, len(found))
+    jvm.System.arraycopy(found, 0, objects, 0, len(found))
+    statuses = guava.collect.Lists.transform(
+        jvm.java.util.Arrays.asList(objects), guava.base.Functions.toStringFunction()
+    )
+    printed = spark._jsparkSession.createDataset(statuses, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
+    path, n_bytes, millis = (F.regexp_extract("value", _FILE_STATUS, part) for part in (1, 2, 3))
+    files = DataFrame(printed, spark).filter(path != "")
+    return files.select(
+        path, F.timestamp_millis(millis.cast("bigint")), n_bytes.cast("bigint")
+    ).toDF("file_path", "modified_at", "n_bytes")
+
+
 def folder_name(spark: SparkSession, column: str, value: str) -> str:
     """The name that Spark gives the folder of one value of a partition column."""
-    return spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.getPartitionPathString(column, value)
+    return f"{column}={re.sub(_ESCAPED_IN_FOLDERS, lambda found: f'%{ord(found[0]):02X}', value) or _EMPTY_FOLDER}"
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
@@ -51,6 +76,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def move_into_place(spark: SparkSession, written: str, path: str) -> None:
+    """Give a finished file its name, in place of any earlier version."""
+    system, location = _locate(spark, written)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    hadoop.FileUtil.rename(system, location, hadoop.Path(path), options)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,25 +2,27 @@
 
 Rewriting a table in place loses data if the job stops, and costs as much as the table however little changed.
 So every write goes to a new `commit=N` folder that holds only the changed rows, and counts once its marker file
-exists. Nothing is ever overwritten or deleted.
+exists. Nothing is ever overwritten or deleted. Commits are folded together before a reader would face more than
+`_MAX_LIVE_COMMITS`, and each is indexed by its last key column, so looking up a few keys skips most of the table.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.operators.grouping import latest, prefilter
+from shelfwright.operators.grouping import keep_values, latest
 from shelfwright.sources import filesystem
+from shelfwright.sources.parquet import empty_table, indexed_by
 from shelfwright.sources.sinks import divided_writer
-from shelfwright.sources.tables import empty_table
 from shelfwright.workspace import checkpoint
 
-_SNAPSHOT, _CHANGES = "_SNAPSHOT", "_CHANGES"
-_COMMITS_BETWEEN_SIZE_CHECKS = 16
+# A commit holds the whole table, all changes since the last snapshot, or its own changes.
+_SNAPSHOT, _FOLDED, _CHANGES = "_SNAPSHOT", "_FOLDED", "_CHANGES"
+_MAX_LIVE_COMMITS = 16
 
 
 @dataclass(frozen=True)
@@ -41,51 +43,66 @@ class KeyedTable:
 
         The result stays the same when more is committed later.
         """
-        commits = self._live_commits()
-        wanted = [*self.key, *selection, "commit"] if selection else ["*"]
-        snapshot = self._scan(commits[:1]).select(*wanted).drop("commit")
-        if len(commits) <= 1:
-            return snapshot
-        changes = self._scan(commits[1:]).select(*wanted)
-        if len(commits) > 2:
-            # A commit holds a key at most once, so no key has more rows than there are commits.
-            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
-            changes = changes.withColumn("age", age).filter(F.col("age") == 1)
-        unchanged = snapshot.join(changes.select(*self.key), list(self.key), "left_anti")
-        return changes.select(*snapshot.columns).unionByName(unchanged)
+        return self._current(
+            self._live_commits(), lambda rows: rows.select(*self.key, *selection, "commit") if selection else rows
+        )
 
     def rows_for(self, rows: DataFrame) -> DataFrame:
         """The current rows of the keys that occur in `rows`, which is read more than once."""
-        keys = rows.select(*self.key)
-        return prefilter(self.read(), keys, self.key).join(keys.distinct(), list(self.key), "left_semi")
+        return self._around(rows).join(rows.select(*self.key).distinct(), list(self.key), "left_semi")
 
     def put(self, rows: DataFrame) -> None:
         """Make `rows`, which hold each key at most once, the current rows of their keys."""
         commits = self._live_commits()
         commits.append(self._commit(rows, _CHANGES if commits else _SNAPSHOT))
-        if len(commits) % _COMMITS_BETWEEN_SIZE_CHECKS == 0:
+        if len(commits) >= _MAX_LIVE_COMMITS:
             snapshot_size, *change_sizes = (filesystem.size_in_bytes(self.spark, folder) for folder in commits)
             if sum(change_sizes) >= snapshot_size:
                 self.compact()
+            else:
+                self._commit(self._current(commits[1:]), _FOLDED)
+
+    def newer(self, rows: DataFrame, version: Sequence[Column | str]) -> DataFrame:
+        """Per key, the row with the highest `version`, unless the table has one as high."""
+        changes = latest(self._conformed(rows), self.key, version)
+        if not self.exists():
+            return changes
+        changes, stored_version = checkpoint(changes), F.col("stored_version")
+        stored = self._around(changes).select(*self.key, F.struct(*version).alias("stored_version"))
+        compared = changes.join(stored, list(self.key), "left")
+        return compared.filter(stored_version.isNull() | (F.struct(*version) > stored_version)).drop("stored_version")
 
     def upsert(self, rows: DataFrame, version: Sequence[Column | str]) -> None:
         """Keep, per key, the row with the highest `version`. Repeating or reordering upserts changes nothing."""
-        changes = latest(self._conformed(rows), self.key, version)
-        if self._live_commits():
-            changes, stored_version = checkpoint(changes), F.col("stored_version")
-            stored = self.read().select(*self.key, F.struct(*version).alias("stored_version"))
-            compared = changes.join(prefilter(stored, changes, self.key), list(self.key), "left")
-            changes = compared.filter(stored_version.isNull() | (F.struct(*version) > stored_version))
-        self.put(changes)
+        self.put(self.newer(rows, version))
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._live_commits())
 
     def compact(self) -> None:
         """Write the current rows as one new snapshot. This happens by itself once the changes outweigh the last."""
         self._commit(self.read(), _SNAPSHOT)
 
     def superseded_folders(self) -> list[str]:
-        """The folders from before the last snapshot, which a retention policy may remove."""
+        """The folders that a later commit has absorbed, which a retention policy may remove."""
         commits = self._live_commits()
-        return [folder for folder in self._all_folders() if commits and folder < commits[0]]
+        return [folder for folder in self._all_folders() if commits and folder < commits[-1] and folder not in commits]
+
+    def _around(self, rows: DataFrame) -> DataFrame:
+        return self._current(self._live_commits(), keep_values(rows, self.key[-1], exact=False))
+
+    def _current(self, commits: list[str], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        oldest = narrowed(self._scan(commits[:1])).drop("commit")
+        if len(commits) <= 1:
+            return oldest
+        changes = narrowed(self._scan(commits[1:]))
+        if len(commits) > 2:
+            # A commit holds a key at most once, so no key has more rows than there are commits.
+            age = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("commit")))
+            changes = changes.withColumn("age", age).filter(F.col("age") == 1)
+        unchanged = oldest.join(changes.select(*self.key), list(self.key), "left_anti")
+        return changes.select(*oldest.columns).unionByName(unchanged)
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.to(StructType.fromDDL(self.columns))
@@ -95,9 +112,9 @@ class KeyedTable:
 
     def _live_commits(self) -> list[str]:
         live = []
-        for marker in filesystem.matching(self.spark, self.path, f"commit=*/{{{_SNAPSHOT},{_CHANGES}}}"):
+        for marker in filesystem.matching(self.spark, self.path, f"commit=*/{{{_SNAPSHOT},{_FOLDED},{_CHANGES}}}"):
             folder, _, kind = marker.rpartition("/")
-            live = [folder] if kind == _SNAPSHOT else [*live, folder]
+            live = [*{_SNAPSHOT: [], _FOLDED: live[:1], _CHANGES: live}[kind], folder]
         return live
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
@@ -113,6 +130,7 @@ class KeyedTable:
         number = max((int(re.search(r"\d+\Z", folder)[0]) for folder in self._all_folders()), default=0) + 1
         folder = f"{self.path}/commit={number:010d}"
         rows = self._conformed(rows)
-        (divided_writer(rows, [self.divided_by]) if self.divided_by else rows.write).parquet(folder)
+        writer = divided_writer(rows, [self.divided_by]) if self.divided_by else rows.write
+        writer.options(**indexed_by(self.key[-1])).parquet(folder)
         filesystem.create_marker(self.spark, f"{folder}/{kind}")
         return folder

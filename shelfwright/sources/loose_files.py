@@ -1,22 +1,25 @@
-"""Reading a collector's own folders into the shape of the input tables.
-
-Spark skips files of zero bytes, so an empty file gives no row.
-"""
+"""Reading loose files into the shape of the input tables."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.sources import filesystem
 from shelfwright.sources.schemas import ABOUT_FILES, BRONZE_FILES, IMAGE_FILES, Table
+from shelfwright.sources.sinks import CSV_EXPORT, read_csv_export
 
 
 def read_collector_files(spark: SparkSession, folder: str, table: Table) -> DataFrame | None:
     """One of the three tables of files from a collector's folder, or None if it has no such files.
 
-    A collector writes `<category>_bronze.csv`, `about_item/<id>.txt` and `images/<id>.jpg`.
+    A collector writes `<category>_bronze.csv`, `about_item/<id>.txt` and `images/<id>.jpg`. The parts of a CSV
+    export, in the folder or directly below it, count as such CSV files too.
     """
     if table == BRONZE_FILES and filesystem.matching(spark, folder, "*.csv"):
-        return _files(spark, folder, "*.csv").withColumn("content", _text())
+        files = _files(spark, f"{filesystem.literal_glob(folder)}/*.csv", "*.csv")
+        return files.union(_empty_files(spark, folder, "*.csv")).withColumn("content", _text())
+    for export in (folder, f"{folder}/{CSV_EXPORT}"):
+        if table == BRONZE_FILES and filesystem.matching(spark, export, "category=*/part=0"):
+            return read_csv_export(spark, export).drop("category")
     if table == ABOUT_FILES and filesystem.exists(spark, f"{folder}/about_item"):
         return _side_files(spark, f"{folder}/about_item", "txt").withColumn("about", _text()).drop("content")
     if table == IMAGE_FILES and filesystem.exists(spark, f"{folder}/images"):
@@ -27,20 +30,27 @@ def read_collector_files(spark: SparkSession, folder: str, table: Table) -> Data
 def read_html_files(spark: SparkSession, folder: str, manifest: DataFrame) -> DataFrame:
     """A manifest of captures with `html` in place of `file_name`, a path in the folder. A missing file gives null."""
     name = F.substr(F.col("file_path"), F.lit(len(filesystem.qualified(spark, folder)) + 2))
-    files = _files(spark, folder, "*.{html,htm}", recursive=True)
+    files = _files(spark, filesystem.literal_glob(folder), "*.{html,htm}")
     pages = files.select(name.alias("file_name"), _text().alias("html"))
     return manifest.join(pages, "file_name", "left").drop("file_name")
 
 
-def _files(spark: SparkSession, folder: str, pattern: str, recursive: bool = False) -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=recursive, pathGlobFilter=pattern)
-    found = reader.load(filesystem.literal_glob(folder))
+def _files(spark: SparkSession, glob: str, pattern: str) -> DataFrame:
+    found = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=pattern).load(glob)
     return found.select(F.col("path").alias("file_path"), F.col("modificationTime").alias("modified_at"), "content")
 
 
+def _empty_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
+    # Spark's readers skip files of zero bytes, so those are taken from a listing.
+    return filesystem.listing(spark, folder, pattern).filter("n_bytes = 0").select(
+        "file_path", "modified_at", F.lit(b"")
+    )
+
+
 def _side_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     product_id = F.regexp_extract("file_path", rf"([^/]*)\.{extension}\z", 1).alias("id")
-    files = _files(spark, folder, f"*.{extension}")
+    pattern = f"*.{extension}"
+    files = _files(spark, filesystem.literal_glob(folder), pattern).union(_empty_files(spark, folder, pattern))
     return files.select("file_path", product_id, F.col("modified_at").alias("written_at"), "content")
 
 

@@ -1,5 +1,6 @@
 """Writing plain Parquet tables and CSV exports."""
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,7 +9,10 @@ from pyspark.sql.types import StructType
 
 from shelfwright.functions.csv_text import RECORD_END
 from shelfwright.sources import filesystem
-from shelfwright.sources.tables import empty_table, read_parquet
+from shelfwright.sources.parquet import empty_table, read_parquet
+from shelfwright.sources.schemas import FILE_SUFFIX
+
+CSV_EXPORT = "bronze_csv"
 
 
 def divided_writer(rows: DataFrame, by: Sequence[str], sort_by: Sequence[str] = ()) -> DataFrameWriter:
@@ -58,9 +62,25 @@ def write_csv_export(lines: DataFrame, path: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, path: str) -> DataFrame:
-    """The files of an export as (category, content)."""
-    columns = "category string, content string"
+    """The parts of an export as a table of bronze CSV files with their `category`, each named after it."""
     if not filesystem.matching(spark, path, "category=*"):
-        return empty_table(spark, columns)
-    files = spark.read.schema(columns).text(filesystem.literal_glob(path), wholetext=True)
-    return files.select("category", "content").fillna({"category": ""})
+        return empty_table(spark, "file_path string, modified_at timestamp, content string, category string")
+    files = spark.read.schema("category string, content string").text(filesystem.literal_glob(path), wholetext=True)
+    category = F.coalesce("category", F.lit(""))
+    name = F.concat(F.regexp_replace("_metadata.file_path", r"[^/]*\z", ""), category, F.lit(FILE_SUFFIX))
+    modified_at = F.col("_metadata.file_modification_time").alias("modified_at")
+    return files.select(name.alias("file_path"), modified_at, "content", category.alias("category"))
+
+
+def write_category_files(lines: DataFrame, categories: DataFrame, folder: str) -> None:
+    """Write (category, turn, line) in turn as one `<category>_bronze.csv` each, which appears whole or not at all.
+
+    A single file can have only one writer. `write_csv_export` has no such limit.
+    """
+    spark, staging = lines.sparkSession, f"{folder}/_staging/{uuid.uuid4().hex}"
+    in_order = lines.withColumn("file", F.md5("category")).repartition("file").sortWithinPartitions("file", "turn")
+    writer = in_order.select("file", "line").write.partitionBy("file").option("maxRecordsPerFile", 0)
+    writer.text(staging, lineSep=RECORD_END)
+    for category, file in categories.select("category", F.md5("category")).toLocalIterator():
+        (written,) = filesystem.matching(spark, staging, f"file={file}/part-*")
+        filesystem.move_into_place(spark, written, f"{folder}/{category}{FILE_SUFFIX}")

@@ -6,12 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shelfwright.operators.grouping import latest, prefilter
+from shelfwright.operators.grouping import join_bulky, keep_values, without_keys
 from shelfwright.operators.records import DOWNLOAD_TIME, RECORD_TIME, attach_images
 from shelfwright.sources import filesystem
 from shelfwright.sources.keyed_table import KeyedTable
-from shelfwright.sources.schemas import BRONZE_PRODUCTS, PRODUCT_KEY
-from shelfwright.sources.sinks import divided_writer, read_divided
+from shelfwright.sources.parquet import indexed_by
+from shelfwright.sources.schemas import ABOUT_FILES, BRONZE_PRODUCTS, CATEGORIES, IMAGE_FILES, PRODUCT_KEY, Table
+from shelfwright.sources.sinks import divided_writer, read_divided, replace_table
+from shelfwright.workspace import checkpoint
 
 _WRITE_COLUMNS = "written_at timestamp, taken_from string, run_id bigint, file_path string"
 _RECORD_COLUMNS = f"{BRONZE_PRODUCTS.columns}, run_id bigint, page_no int, link_pos int, image_url string"
@@ -19,7 +21,7 @@ _RECORD_COLUMNS = f"{BRONZE_PRODUCTS.columns}, run_id bigint, page_no int, link_
 
 @dataclass(frozen=True)
 class CatalogStore:
-    """The three tables in an output folder. Its bronze has the name and the columns of the bronze input table."""
+    """The three tables in an output folder, which can be the input folder of the reports, models and publishing."""
 
     spark: SparkSession
     folder: str
@@ -40,6 +42,19 @@ class CatalogStore:
         """The bronze records saved here so far, with the run and the listing position that each came from."""
         return read_divided(self.spark, BRONZE_PRODUCTS.path(self.folder), _RECORD_COLUMNS)
 
+    def as_files(self, table: Table) -> DataFrame | None:
+        """The text store or the image store in the shape of its table of files, or None if it is not here."""
+        stores = {ABOUT_FILES: (self.about_texts, ".txt", "about"), IMAGE_FILES: (self.images, ".jpg", "content")}
+        if table not in stores or not stores[table][0].exists():
+            return None
+        store, extension, content = stores[table]
+        path = F.coalesce("file_path", F.concat(F.lit(f"{store.path}/"), "id", F.lit(extension)))
+        return store.read().select(path.alias("file_path"), "id", "written_at", content)
+
+    def keep_categories(self, categories: DataFrame) -> None:
+        """Keep the configuration under which products are saved, as the jobs that read them need it."""
+        replace_table(categories, CATEGORIES.path(self.folder))
+
     def seen_with(self, saved_elsewhere: DataFrame) -> DataFrame:
         """The (category, id) of the records here together with those of another bronze table."""
         return saved_elsewhere.select(*PRODUCT_KEY).union(self.records().select(*PRODUCT_KEY))
@@ -58,18 +73,28 @@ class CatalogStore:
             folder_per_run = bool(filesystem.matching(self.spark, category_folders[0], "run_id=*"))
         folders = ["category", "run_id"] if folder_per_run else ["category"]
         rows = records.to(StructType.fromDDL(_RECORD_COLUMNS))
-        divided_writer(rows, folders, sort_by=["run_id", "page_no", "link_pos"]).mode("append").parquet(path)
+        writer = divided_writer(rows, folders, sort_by=["run_id", "page_no", "link_pos"])
+        writer.options(**indexed_by("id")).mode("append").parquet(path)
+
+    def not_yet_copied(self, bronze: DataFrame) -> DataFrame:
+        """The distinct records of another bronze table that are not here yet."""
+        return without_keys(bronze.distinct(), self.records(), ["record_id", *PRODUCT_KEY])
 
     def write_about_texts(self, records: DataFrame) -> None:
         """Upsert the about texts of product records, the empty ones too."""
         self.about_texts.upsert(_as_captured(records), _write_order())
 
     def write_images(self, records: DataFrame, assets: DataFrame) -> None:
-        """Upsert the downloaded images of product records. A failed download leaves the older image."""
+        """Upsert the images of product records, whichever run downloaded them. A failed download leaves the older one.
+
+        The winning response of each id is chosen on narrow rows, so image bytes are shuffled only once.
+        """
         shown = records.filter(F.col("image_url") != "").select("id", "image_url", *RECORD_TIME)
-        responses = prefilter(assets, shown.withColumnRenamed("image_url", "url"), ["url"])
-        pictured = attach_images(latest(shown, ["id", "image_url"], RECORD_TIME), responses, "content")
-        self.images.upsert(_as_captured(pictured.filter("image_ok")), _write_order(*DOWNLOAD_TIME))
+        responses = assets.transform(keep_values(shown.withColumnRenamed("image_url", "url"), "url", exact=False))
+        downloaded = _as_captured(attach_images(shown, responses).filter("image_ok"))
+        winners = checkpoint(self.images.newer(downloaded, _write_order(*DOWNLOAD_TIME)).drop("content"))
+        bodies = assets.transform(keep_values(winners, "fetch_id", exact=False)).select("fetch_id", "content")
+        self.images.put(join_bulky(winners, bodies, "fetch_id"))
 
     def load_about_files(self, about_files: DataFrame) -> None:
         """Upsert the readable text files that collectors wrote."""

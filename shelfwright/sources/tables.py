@@ -2,12 +2,13 @@
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shelfwright.sources import filesystem
 from shelfwright.sources.loose_files import read_collector_files
+from shelfwright.sources.parquet import empty_table, read_parquet
 from shelfwright.sources.schemas import BRONZE_PRODUCTS, LISTING_PAGES, PRODUCT_PAGES, Table
+from shelfwright.sources.stores import CatalogStore
 
 # Stored types that Parquet reads as the declared one without loss.
 _WIDENINGS = {
@@ -24,12 +25,14 @@ class SchemaError(ValueError):
 def read_table(spark: SparkSession, folder: str, table: Table, required: bool = True) -> DataFrame:
     """Read a table with its declared schema, after checking that the stored columns fit it.
 
-    In a collector's own folder, its files stand in for the tables of files. An absent table that is not
-    `required`, such as bronze before the first run, reads as empty.
+    The tables of files can also be a catalog's text and image stores, a CSV export or a collector's own files. An
+    absent table that is not `required`, such as bronze before the first run, reads as empty.
     """
     if filesystem.exists(spark, table.path(folder)):
         check_schema(spark, folder, table)
         return read_parquet(spark, table.path(folder), table.columns)
+    if (files := CatalogStore(spark, folder.rstrip("/")).as_files(table)) is not None:
+        return files
     if (files := read_collector_files(spark, folder, table)) is not None:
         return files
     if required:
@@ -66,18 +69,6 @@ def read_saved_products(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, BRONZE_PRODUCTS, required=False).select("category", "id")
 
 
-def read_parquet(spark: SparkSession, path: str, columns: str | StructType) -> DataFrame:
-    """Read Parquet in the declared column order, also where columns are stored as folder names."""
-    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    return spark.read.schema(schema).parquet(filesystem.literal_glob(path)).select(*schema.names)
-
-
-def empty_table(spark: SparkSession, columns: str | StructType) -> DataFrame:
-    """A table without rows that the optimizer knows to be empty, so joins and unions with it vanish."""
-    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").limit(0)
-
-
 def check_schema(spark: SparkSession, folder: str, table: Table) -> None:
     """Raise a SchemaError that names every missing or mistyped column. Spark would read a missing one as null."""
     path = table.path(folder)
