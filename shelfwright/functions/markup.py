@@ -42,9 +42,9 @@ class PageBatch:
     """The elements of some pages. `documents` holds one element per page, which contains all its others."""
 
     def __init__(self, pages: list[bytes | None]):
-        self.sources = [page or b"" for page in pages]
-        source = _DOCUMENT.join([b"", *self.sources, b""])
-        page_starts = np.cumsum([0, *(len(_DOCUMENT) + len(page) for page in self.sources)])
+        sources = [page or b"" for page in pages]
+        source = _DOCUMENT.join([b"", *sources, b""])
+        page_starts = np.cumsum([0, *(len(_DOCUMENT) + len(page) for page in sources)])
         starts, stops = _find_tags(source, page_starts)
         self._pieces = _tags_and_texts(source, starts, stops)
         tags = self._pieces[::2].dictionary_encode()

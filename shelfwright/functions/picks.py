@@ -28,30 +28,21 @@ TEXT = Pick(StringType(), lambda pages, elements: pages.text(elements, str.strip
 UNSTRIPPED_TEXT = Pick(StringType(), lambda pages, elements: pages.text(elements, str))
 
 
-def mentions(literals: Sequence[str]) -> Pick:
-    """Whether the raw source of a whole page holds any of the literals, ignoring ASCII case."""
-    wanted = [literal.encode().lower() for literal in literals]
-
-    def read(pages: PageBatch, _: np.ndarray) -> pa.Array:
-        return pa.array([any(literal in source for literal in wanted) for source in map(bytes.lower, pages.sources)])
-
-    return Pick(BooleanType(), read)
-
-
 def attribute(name: str) -> Pick:
     """An attribute's value: null if absent, and never trimmed."""
     return Pick(StringType(), lambda pages, elements: pa.array(pages.attribute(elements, name.lower()), pa.string()))
 
 
-def first_json_key(name: str) -> Pick:
-    """The first key of the JSON object in an attribute, null if it holds no such object.
+def first_json_key(name: str, unless: Sequence[str] = ()) -> Pick:
+    """The first key of the JSON object in an attribute; null without one, or if an attribute in `unless` has a value.
 
     Spark's JSON functions would also accept single quotes and trailing junk.
     """
 
     def read(pages: PageBatch, elements: np.ndarray) -> pa.Array:
+        values = zip(*(pages.attribute(elements, each.lower()) for each in (name, *unless)))
         return pa.array(
-            [_first_key(text) if text else None for text in pages.attribute(elements, name.lower())], pa.string()
+            [_first_key(text) if text and not any(others) else None for text, *others in values], pa.string()
         )
 
     return Pick(StringType(), read)

@@ -17,12 +17,8 @@ HARD_ERROR = "hard_error"
 
 def page_status(html: Column, settings: Settings = DEFAULTS) -> Column:
     """`hard_error`, `soft_error` or `ok`. Markers count anywhere in the raw source, in any ASCII case."""
-    return status_of(_holds_any(html, settings.hard_markers), _holds_any(html, settings.soft_markers))
-
-
-def status_of(has_hard_marker: Column, has_soft_marker: Column) -> Column:
-    """The status that follows from the markers found. A hard marker wins over a soft one."""
-    return F.when(has_hard_marker, HARD_ERROR).when(has_soft_marker, SOFT_ERROR).otherwise(OK)
+    hard, soft = _holds_any(html, settings.hard_markers), _holds_any(html, settings.soft_markers)
+    return F.when(hard, HARD_ERROR).when(soft, SOFT_ERROR).otherwise(OK)
 
 
 def contains_any_case(text: Column, literal: str) -> Column:

@@ -9,9 +9,9 @@ from shelfwright.functions.text import non_empty
 PRODUCT_MARKER = "/dp/"
 TRACKING_MARKER = "/ref"
 
-# Scheme, host, path and the rest, as in appendix B of RFC 3986.
-_PARTS = r"(?s)\A(?:([A-Za-z][A-Za-z0-9+.-]*+):)?(?://([^/?#]*+))?([^?#]*+)(.*)"
-_PLAIN_PATH = r"\A(?:/[^/.\s][^/\s]*+)++\z"
+# Scheme, host, path, the parameters of the last segment, query and fragment, as in RFC 3986.
+_PARTS = r"(?s)\A(?:([A-Za-z][A-Za-z0-9+.-]*+):)?(?://([^/?#]*+))?((?:[^?#]*/)?[^;?#]*+)([^?#]*+)([^#]*+)(.*)"
+_PLAIN_PATH = r"\A(?:/[^/.;?#\s][^/;?#\s]*+)++(?:\?[^#\s]++)?\z"
 _IGNORED_BY_BROWSERS = r"\A[\x00-\x20]++|[\t\r\n]"
 _IP_LITERAL = r"\[(?:[0-9A-Fa-f.]*+:[0-9A-Fa-f:.]++|v[0-9A-Fa-f]++\.[^\]]++)\]"
 _VALID_HOST = rf"\A(?:[^\[\]]++|(?:[^\[\]]*@)?{_IP_LITERAL}(?::\d*+)?)\z"
@@ -20,8 +20,7 @@ _VALID_HOST = rf"\A(?:[^\[\]]++|(?:[^\[\]]*@)?{_IP_LITERAL}(?::\d*+)?)\z"
 def canonical_url(href: Column, origin: str) -> Column:
     """Cut a link before its tracking suffix and resolve it against the origin; null if it cannot be resolved."""
     rest = F.substring_index(href, TRACKING_MARKER, 1)
-    resolved = _resolve(F.regexp_replace(rest, _IGNORED_BY_BROWSERS, ""), origin)
-    return F.when(rest.rlike(_PLAIN_PATH), F.concat(F.lit(origin), rest)).otherwise(resolved)
+    return F.when(rest.rlike(_PLAIN_PATH), F.concat(F.lit(origin), rest)).otherwise(_resolve(rest, origin))
 
 
 def product_id(url: Column | str) -> Column:
@@ -39,14 +38,18 @@ def item_code(url: Column | str) -> Column:
     return non_empty(F.regexp_extract(url, f"{PRODUCT_MARKER}([^/?#]*)", 1))
 
 
-def _resolve(address: Column, origin: str) -> Column:
-    own_scheme = origin.partition(":")[0]
-    scheme, host, path, rest = (F.regexp_extract(address, _PARTS, part) for part in (1, 2, 3, 4))
-    absolute = F.when(scheme == "", F.concat(F.lit(f"{own_scheme}:"), address)).otherwise(address)
+def _resolve(written: Column, origin: str) -> Column:
+    own_scheme, address = origin.partition(":")[0], F.regexp_replace(written, _IGNORED_BY_BROWSERS, "")
+    scheme, host, path, *endings = (F.regexp_extract(address, _PARTS, part) for part in range(1, 7))
+    # A part that is only its delimiter is left out.
+    rest = F.concat_ws("", *[F.when(F.length(part) > 1, part) for part in endings])
+    own_path = F.when(path.startswith("/"), path).otherwise(F.regexp_replace(path, "//+", "/"))
     return (
-        F.when(host != "", F.when(host.rlike(_VALID_HOST), absolute))
-        .when(~scheme.rlike(rf"(?i)\A(?:\Q{own_scheme}\E)?\z"), address)
-        .otherwise(F.concat(F.lit(origin), F.when(path != "", _rooted_without_dots(path)).otherwise(""), rest))
+        F.when((host != "") & ~host.rlike(_VALID_HOST), None)
+        .when(~scheme.rlike(rf"(?i)\A(?:\Q{own_scheme}\E)?\z"), written)
+        .when(host != "", F.concat(F.lit(f"{own_scheme}://"), host, path, rest))
+        .when(path != "", F.concat(F.lit(origin), _rooted_without_dots(own_path), rest))
+        .when(path == "", F.concat(F.lit(origin), rest))
     )
 
 

@@ -47,13 +47,19 @@ def capture_statuses(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return pages.withColumn("status", page_status(F.col("html"), settings)).drop("html").distinct()
 
 
+def with_status(pages: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add each page's `status`, and empty the html of hard errors, which is not worth parsing."""
+    judged = pages.withColumn("status", page_status(F.col("html"), settings))
+    return judged.withColumn("html", F.when(F.col("status") != HARD_ERROR, F.col("html")))
+
+
 def judge_captures(product_pages: DataFrame, fields: Sequence[str] = (), settings: Settings = DEFAULTS) -> DataFrame:
     """Every row with its `status`, whether it is `usable`, and the named fields in place of its html.
 
     A capture is usable if it is no hard error and has a title element. Copies stay.
     """
     pages = product_pages.select(*PRODUCT_PAGE_KEY, "fetched_at", "html")
-    parsed = extract_product_fields(pages, ["status", "has_title", *fields], settings)
+    parsed = extract_product_fields(with_status(pages, settings), ["has_title", *fields], settings)
     return parsed.withColumn("usable", F.col("has_title") & (F.col("status") != HARD_ERROR)).drop("has_title")
 
 

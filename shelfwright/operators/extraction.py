@@ -8,18 +8,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.details import attribute_key, detail
 from shelfwright.functions.numbers import amount_of_pieces
-from shelfwright.functions.picks import (
-    UNSTRIPPED_TEXT,
-    Pick,
-    attribute,
-    each,
-    exists,
-    first,
-    first_json_key,
-    group,
-    mentions,
-)
-from shelfwright.functions.status import contains_any_case, status_of
+from shelfwright.functions.picks import UNSTRIPPED_TEXT, Pick, attribute, each, exists, first, first_json_key, group
+from shelfwright.functions.status import contains_any_case
 from shelfwright.functions.text import NOT_AVAILABLE, first_word, non_empty, strip
 from shelfwright.operators.parsing import parse_pages
 from shelfwright.settings import DEFAULTS, Settings
@@ -48,7 +38,6 @@ def extract(pages: DataFrame, fields: Mapping[str, Field]) -> DataFrame:
 def product_page_fields(settings: Settings = DEFAULTS) -> dict[str, Field]:
     """Everything that can be extracted from a product page, by name."""
     selectors = settings.selectors
-    markers = group(hard=mentions(settings.hard_markers), soft=mentions(settings.soft_markers))
     price = group(
         whole=first(selectors.price_whole),
         fraction=first(selectors.price_fraction),
@@ -58,10 +47,11 @@ def product_page_fields(settings: Settings = DEFAULTS) -> dict[str, Field]:
     bullets = each(selectors.about_bullet)
     lists = group(heading=first(selectors.about_list, bullets), fallback=first(selectors.about_fallback_list, bullets))
     image = group(
-        large=attribute("data-old-hires"), shown=attribute("src"), listed=first_json_key("data-a-dynamic-image")
+        large=attribute("data-old-hires"),
+        shown=attribute("src"),
+        listed=first_json_key("data-a-dynamic-image", unless=("data-old-hires", "src")),
     )
     return {
-        "status": Field(markers, lambda found: status_of(found["hard"], found["soft"])),
         "has_title": Field(exists(selectors.title)),
         "title": Field(first(selectors.title), _or_not_available),
         "price": Field(price, _price),

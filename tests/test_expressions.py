@@ -32,7 +32,7 @@ def test_canonical_urls(apply):
     expected = {
         "/a/dp/B1/ref=x?q=1": f"{ORIGIN}/a/dp/B1",
         "/É%c3/dp/B1?th=/../1#Top": f"{ORIGIN}/É%c3/dp/B1?th=/../1#Top",
-        "/a//dp/B1?": f"{ORIGIN}/a//dp/B1?",
+        "/a//dp/B1?": f"{ORIGIN}/a//dp/B1",
         "/reflective-vest/dp/B1": ORIGIN,
         "?to=/dp/B1": f"{ORIGIN}?to=/dp/B1",
         " \n/a/dp/\tB1": f"{ORIGIN}/a/dp/B1",
@@ -57,6 +57,13 @@ def test_dot_segments_resolve_as_in_the_standard_library(apply):
     assert apply(lambda href: canonical_url(href, ORIGIN), hrefs) == {href: urljoin(ORIGIN, href) for href in hrefs}
 
 
+def test_schemes_hosts_and_empty_parts_resolve_as_in_the_standard_library(apply):
+    starts = ["", "/", "HTTPS://m.example.com/", "//m.example.com/", "https:///", "Https:", " ftp://m.example.com/"]
+    ends = ["", "?", "#", ";", ";?#", ";v=1?#top", "?a#", "/;", ";a/b;", "//"]
+    hrefs = ["".join(parts) for parts in itertools.product(starts, ["dp/B1", "a//dp/../B1", "a/./dp/\tB1"], ends)]
+    assert apply(lambda href: canonical_url(href, ORIGIN), hrefs) == {href: urljoin(ORIGIN, href) for href in hrefs}
+
+
 def test_item_codes(apply):
     expected = {"/a/dp/B1/x": "B1", "/dp/B1?x/dp/B2": "B1", "/dp/B1#x": "B1", "/dp//dp/B2": None, "/DP/B1": None}
     assert apply(item_code, expected) == expected
