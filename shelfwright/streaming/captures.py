@@ -10,14 +10,17 @@ from shelfwright.functions.urls import product_id
 from shelfwright.operators import captures
 from shelfwright.operators.captures import CAPTURE_TIME
 from shelfwright.operators.extraction import extract_product_fields
-from shelfwright.operators.grouping import latest
+from shelfwright.operators.grouping import keep_values, latest, prefilter, without_keys
 from shelfwright.settings import DEFAULTS, Settings
+from shelfwright.sources.daily_log import DailyLog, days_of
 from shelfwright.sources.keyed_table import KeyedTable
 from shelfwright.sources.schemas import ASSETS, PRODUCT_FIELDS, PRODUCT_PAGE_KEY, PRODUCT_PAGES, VISIT_KEY
-from shelfwright.sources.tables import read_parquet
-from shelfwright.streaming.runner import FILES_PER_BATCH, drain, drain_batches, stream_table, without_copies
+from shelfwright.streaming.runner import FILES_PER_BATCH, drain_batches, stream_table
 from shelfwright.workspace import checkpoint, output_folder
 
+_HOUR_SECONDS = 3_600
+_REQUEST_KEY = ("run_id", "image_url")
+
 
 def page_health(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table that `stream_page_health` maintains."""
@@ -31,33 +34,39 @@ def stream_page_health(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
-    max_lateness: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Keep hourly counts of captures, errors and blank pages up to date in `page_health`.
 
-    A capture counts in its own hour however late it is, unless `max_lateness` bounds the state.
+    A capture counts in its own hour however late it is. Each is noted in `capture_log`, from which a batch recounts
+    just the hours that it touches, so neither a copy nor a replayed batch counts twice.
     """
     folder = output_folder(spark, output_dir)
     table, status = page_health(spark, folder), F.col("status")
     labelled = stream_table(spark, input_dir, PRODUCT_PAGES, files_per_batch).select(
         *PRODUCT_PAGE_KEY,
         "fetched_at",
+        F.timestamp_seconds(period_no("fetched_at", _HOUR_SECONDS) * _HOUR_SECONDS).alias("hour_start"),
         page_status(F.col("html"), settings).alias("status"),
         non_empty("html").isNull().alias("blank"),
     )
-    hours = (
-        without_copies(labelled, max_lateness, "fetched_at")
-        .groupBy(F.window("fetched_at", "1 hour"))
-        .agg(
+    log = DailyLog(spark, f"{folder}/capture_log", labelled.schema)
+
+    def recount(batch: DataFrame) -> None:
+        arrived = checkpoint(batch.distinct())
+        log.append(arrived)
+        touched = log.read(days_of(arrived)).transform(
+            keep_values(arrived.select("hour_start").distinct(), "hour_start")
+        )
+        hours = touched.distinct().groupBy("hour_start").agg(
             F.count("*").alias("n_captures"),
             F.count_if(status == SOFT_ERROR).alias("n_soft"),
             F.count_if(status == HARD_ERROR).alias("n_hard"),
             F.count_if("blank").alias("n_blank"),
         )
-        .withColumns({"hour_start": F.col("window.start"), "hard_share": F.col("n_hard") / F.col("n_captures")})
-    )
-    drain_batches(hours, table.put, checkpoint_dir or f"{folder}/_checkpoints/page_health", output_mode="update")
+        table.put(hours.withColumn("hard_share", F.col("n_hard") / F.col("n_captures")))
+
+    drain_batches(labelled, recount, checkpoint_dir or f"{folder}/_checkpoints/page_health")
     return table.read()
 
 
@@ -129,49 +138,45 @@ def stream_image_matches(
     checkpoint_dir: str | None = None,
     files_per_batch: int = FILES_PER_BATCH,
     within_seconds: int = 60,
-    max_lateness: str | None = None,
     settings: Settings = DEFAULTS,
 ) -> DataFrame:
     """Append to `image_matches` every capture with each response for its image that follows it closely in its run.
 
-    Either side may arrive first and however late, unless `max_lateness` bounds the state.
+    Either side may arrive first and however late. Both are noted in `request_log`, and a batch is matched against
+    its own requests on the days that it touches.
     """
     folder = output_folder(spark, output_dir)
     pages = stream_table(spark, input_dir, PRODUCT_PAGES, files_per_batch, parse=True)
-    parsed = extract_product_fields(pages, ["status", "image_url"], settings)
-    shown = parsed.filter((F.col("status") != HARD_ERROR) & (F.col("image_url") != "")).drop("status")
+    parsed = extract_product_fields(captures.with_status(pages, settings), ["image_url"], settings)
     responses = stream_table(spark, input_dir, ASSETS, files_per_batch).select(
-        "run_id",
-        "fetch_id",
-        F.col("url").alias("image_url"),
-        F.col("status").alias("http_status"),
-        F.col("fetched_at").alias("answered_at"),
+        "run_id", "fetched_at", "fetch_id", F.col("url").alias("image_url"), F.col("status").alias("http_status")
     )
-    matches = _match_responses(
-        without_copies(shown, max_lateness, "fetched_at"),
-        without_copies(responses, max_lateness, "answered_at"),
-        within_seconds,
-    )
-    path = f"{folder}/image_matches"
-    sink = matches.writeStream.format("parquet").option("path", path)
-    drain(sink, checkpoint_dir or f"{folder}/_checkpoints/image_matches")
-    return read_parquet(spark, path, matches.schema)
+    events = parsed.drop("status").unionByName(responses, allowMissingColumns=True).filter(F.col("image_url") != "")
+    log = DailyLog(spark, f"{folder}/request_log", events.schema)
+    matches = DailyLog(spark, f"{folder}/image_matches", _match_responses(log.read([]), within_seconds).schema)
+
+    def match(batch: DataFrame) -> None:
+        arrived = checkpoint(batch.distinct())
+        log.append(arrived)
+        days = days_of(arrived, within_seconds)
+        found = _match_responses(prefilter(log.read(days), arrived, _REQUEST_KEY).distinct(), within_seconds)
+        known = prefilter(matches.read(days), arrived, _REQUEST_KEY)
+        matches.append(without_keys(found, known, [*PRODUCT_PAGE_KEY, "fetch_id"]))
 
+    drain_batches(events, match, checkpoint_dir or f"{folder}/_checkpoints/image_matches")
+    return matches.read().drop("fetched_at")
 
-def _match_responses(shown: DataFrame, responses: DataFrame, within_seconds: int) -> DataFrame:
+
+def _match_responses(events: DataFrame, within_seconds: int) -> DataFrame:
     # The period in the join key spreads a hot image over tasks, and compares a capture with nearby responses only.
-    period_seconds = max(within_seconds, 1)
-    own_period = period_no("fetched_at", period_seconds)
-    waiting = shown.withColumn("period", F.explode(F.array(own_period, own_period + 1)))
-    answers = responses.withColumn("period", period_no("answered_at", period_seconds))
-    deadline = F.col("fetched_at") + F.expr(f"INTERVAL {within_seconds:d} SECONDS")
-    same_request = [waiting[name] == answers[name] for name in ("run_id", "image_url", "period")]
-    return waiting.join(answers, [*same_request, F.col("answered_at").between(F.col("fetched_at"), deadline)]).select(
-        waiting["run_id"],
-        "url",
-        "attempt",
-        "fetch_id",
-        waiting["image_url"],
-        "http_status",
-        micros_between("fetched_at", "answered_at").alias("delay_us"),
+    period = period_no("fetched_at", max(within_seconds, 1))
+    waiting = events.filter("fetch_id is null").drop("fetch_id", "http_status")
+    waiting = waiting.withColumn("period", F.explode(F.array(period, period + 1)))
+    answers = events.filter("fetch_id is not null").select(
+        *_REQUEST_KEY, period.alias("period"), "fetch_id", "http_status", F.col("fetched_at").alias("answered_at")
+    )
+    pairs = waiting.join(answers, [*_REQUEST_KEY, "period"]).withColumn(
+        "delay_us", micros_between("fetched_at", "answered_at")
     )
+    close = pairs.filter(F.col("delay_us").between(0, within_seconds * 1_000_000))
+    return close.select(*PRODUCT_PAGE_KEY, "fetch_id", "image_url", "http_status", "delay_us", "fetched_at")

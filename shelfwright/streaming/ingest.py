@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators import bronze_csv, listings
 from shelfwright.operators.bronze_csv import RECORD_KEY, WRITE_TIME
-from shelfwright.operators.grouping import join_lookup, keep_values, prefilter
+from shelfwright.operators.grouping import join_lookup, keep_values
 from shelfwright.operators.selection import attach_records, first_finds
 from shelfwright.operators.silver import type_products
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.keyed_table import KeyedTable
+from shelfwright.sources.parquet import indexed_by
 from shelfwright.sources.schemas import (
     ASSETS,
     BRONZE_FILES,
@@ -40,11 +41,14 @@ def ingest_incremental(
 ) -> DataFrame:
     """Ingest runs as `crawl_runs` announces them, saving every unseen product with its text and image.
 
-    A batch narrows the captures and downloads to its own runs before it parses any. Bronze itself is the memory of
-    what was saved, so nothing is forgotten and a replayed batch adds nothing. The job returns all stored records.
+    A batch narrows the captures to its own runs before it parses any, and takes its images from the downloads of any
+    run. Bronze itself is the memory of what was saved, so nothing is forgotten and a replayed batch adds nothing. The
+    job returns all stored records.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
-    in_categories = keep_values(read_table(spark, input_dir, CATEGORIES), "category")
+    categories = read_table(spark, input_dir, CATEGORIES)
+    in_categories = keep_values(categories, "category")
+    store.keep_categories(categories)
 
     def ingest(runs: DataFrame) -> None:
         of_runs = keep_values(runs, "run_id", exact=False)
@@ -53,8 +57,7 @@ def ingest_incremental(
         announced = join_lookup(listings.walked_products(listing_pages, settings), runs, ["run_id"], "left_semi")
         links = _unseen(announced, seen)
         candidates = attach_records(links, of_runs(read_product_pages(spark, input_dir)), settings=settings)
-        assets = of_runs(read_table(spark, input_dir, ASSETS))
-        store.save(checkpoint(first_finds(candidates)), assets, settings.folder_per_run)
+        store.save(checkpoint(first_finds(candidates)), read_table(spark, input_dir, ASSETS))
 
     announcements = stream_table(spark, input_dir, CRAWL_RUNS, files_per_batch)
     drain_batches(announcements, ingest, checkpoint_dir or f"{store.folder}/_checkpoints/ingest")
@@ -81,7 +84,7 @@ def stream_new_links(
         links = listings.listed_products(in_categories(pages), settings)
         seen = saved.union(read_table(spark, folder, LINK_QUEUE, required=False).select(*PRODUCT_KEY))
         unseen = _unseen(links.select(*PRODUCT_KEY, "url").distinct(), seen)
-        unseen.write.mode("append").parquet(LINK_QUEUE.path(folder))
+        unseen.write.options(**indexed_by("id")).mode("append").parquet(LINK_QUEUE.path(folder))
 
     pages = stream_table(spark, input_dir, LISTING_PAGES, files_per_batch, parse=True)
     drain_batches(pages, enqueue, checkpoint_dir or f"{folder}/_checkpoints/link_queue")
@@ -126,6 +129,6 @@ def stream_bronze_to_silver(
 
 
 def _unseen(links: DataFrame, seen: DataFrame) -> DataFrame:
-    # A batch is small beside all that was ever saved, which is therefore only scanned and not shuffled.
+    # A batch is small beside all that was ever saved, so its ids are pushed into the scan of that.
     links = checkpoint(links)
-    return listings.drop_seen(links, prefilter(seen, links, PRODUCT_KEY))
+    return listings.drop_seen(links, seen.transform(keep_values(links, "id", exact=False)))

@@ -1,11 +1,8 @@
 """Reading landing tables as streams, and running a stream until nothing is left."""
 
-from collections.abc import Callable, Iterator
-from itertools import batched
+from collections.abc import Callable
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from shelfwright.sources import filesystem
 from shelfwright.sources.schemas import Table
@@ -13,8 +10,6 @@ from shelfwright.sources.tables import has_few_splits, read_table
 
 FILES_PER_BATCH = 10_000
 
-_ARROW_BATCHES_AT_A_TIME = 100
-
 
 def stream_table(
     spark: SparkSession, folder: str, table: Table, files_per_batch: int, parse: bool = False
@@ -34,30 +29,10 @@ def stream_table(
     return rows.repartition(spark.sparkContext.defaultParallelism) if parse and has_few_splits(landed) else rows
 
 
-def without_copies(stream: DataFrame, max_lateness: str | None, event_time: str) -> DataFrame:
-    """Drop exact copies of rows, across batches.
+def drain_batches(stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint_dir: str) -> None:
+    """Hand over everything that has landed since the checkpoint, then stop.
 
-    With a `max_lateness` such as "5 days", later rows may be lost and state is bounded. Without one, every
-    distinct row is remembered.
+    A batch is handed over again after a stop, so `handle` must be idempotent.
     """
-    # The stateful operator does not pre-aggregate, so a flood of copies is thinned out before its shuffle.
-    thinned = stream.mapInArrow(_thin_out_copies, stream.schema)
-    return (thinned.withWatermark(event_time, max_lateness) if max_lateness else thinned).dropDuplicates()
-
-
-def drain(writer: DataStreamWriter, checkpoint_dir: str) -> None:
-    """Process everything that has landed since the checkpoint, then stop."""
+    writer = stream.writeStream.foreachBatch(lambda batch, _: handle(batch))
     writer.option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start().awaitTermination()
-
-
-def drain_batches(
-    stream: DataFrame, handle: Callable[[DataFrame], None], checkpoint_dir: str, output_mode: str = "append"
-) -> None:
-    """`drain` a stream into `handle`. A batch is handed over again after a stop, so `handle` must be idempotent."""
-    drain(stream.writeStream.outputMode(output_mode).foreachBatch(lambda batch, _: handle(batch)), checkpoint_dir)
-
-
-def _thin_out_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for some in batched(batches, _ARROW_BATCHES_AT_A_TIME):
-        rows = pa.Table.from_batches(some)
-        yield from rows.group_by(rows.column_names, use_threads=False).aggregate([]).to_batches()

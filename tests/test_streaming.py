@@ -46,14 +46,15 @@ def test_shuffled_arrivals_with_a_restart_and_a_replayed_batch(spark, awkward_di
 
 
 @pytest.mark.parametrize("name", ["stream_page_health", "stream_image_matches"])
-def test_rows_within_the_allowed_lateness_still_count(spark, tmp_path, name):
-    page, day = product_page("Tee", "<img id=imgTag src=a.jpg>"), 86_400
+def test_rows_that_are_weeks_late_count_without_any_state_store(spark, tmp_path, name):
+    page, later = product_page("Tee", "<img id=imgTag src=a.jpg>"), 35 * 86_400 - 1
     landing = write_tables(tmp_path / "landing")
-    for captured, answered in [(0, day), (day, 0)]:
-        land(landing, "product_pages", [(1, f"url-{captured}", 1, at(captured), page), (1, "copy", 1, at(day), page)])
+    for captured, answered in [(0, later), (later, 0)]:
+        land(landing, "product_pages", [(1, f"url-{captured}", 1, at(captured), page), (1, "copy", 1, at(later), page)])
         land(landing, "assets", [(answered, 1, "a.jpg", at(answered + 60), 200, b"")])
-        result = JOBS[name](spark, landing, str(tmp_path / "out"), max_lateness="2 days")
+        result = JOBS[name](spark, landing, str(tmp_path / "out"))
     assert_same_rows(result, expected_rows(name, landing))
+    assert not list((tmp_path / "out").rglob("state"))
 
 
 def test_unusable_files_and_records_are_quarantined(spark, awkward_dir, tmp_path):
