@@ -1,13 +1,11 @@
 """Deciding which run saves which product when every run resumes from the runs before it.
 
-A run takes its first candidates that no earlier run took, until it has no room left. Each decision can depend on
-all earlier ones in the category, yet one category may be far too large for one task. So the backlog is reduced by
-two exact steps in turn: one that settles, over all runs at once, whatever no earlier decision can change, and one
-that walks a bounded stretch from the front of each category and so guarantees progress.
+A run takes its first candidates that no earlier run took, until it has no room left. That is the stable matching in
+which every product prefers the earliest run, so deferred acceptance (Gale and Shapley, 1962) finds it in parallel.
+Each category is cut once into stretches of consecutive runs, and all stretches are walked at the same time. Only a
+stretch that lost a product to an earlier one is walked again, without the products that earlier runs now claim.
 """
 
-from functools import reduce
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,66 +14,64 @@ from shelfwright.operators.grouping import count_rows, join_lookup, without_keys
 from shelfwright.operators.listings import LINK_POSITION, number_in_walk
 from shelfwright.operators.ordering import GroupOrder
 from shelfwright.sources.schemas import PRODUCT_KEY, SAVE_KEY, WALK_KEY
-from shelfwright.workspace import checkpoint
+from shelfwright.workspace import checkpoint, scratch_table
 
-_BACKLOG_COLUMNS = (*SAVE_KEY, *LINK_POSITION, "room")
-_REPLAY_ORDER = GroupOrder(["category"], ["run_id", *LINK_POSITION])
+_RUN_ORDER = GroupOrder(["category"], ["run_id"])
+_STRETCH_KEY = ("category", "stretch")
+_CLAIM_COLUMNS = (*SAVE_KEY, "stretch")
 
 
-def replay_runs(candidates: DataFrame, already_saved: DataFrame, stretch_rows: int = 500_000) -> DataFrame:
+def replay_runs(candidates: DataFrame, already_saved: DataFrame, stretch_rows: int = 200_000) -> DataFrame:
     """The (run_id, category, id) that the runs save beyond `already_saved`, which has the same columns.
 
     `candidates` has one row per run and product that the run could save, with its position and the run's `cap`.
-    What a run has already saved counts against its cap. No task walks more than `stretch_rows` candidates at once.
+    What a run has already saved counts against its cap. No task walks more than twice `stretch_rows` candidates.
     """
-    with_room = candidates.withColumnRenamed("cap", "room").select(*_BACKLOG_COLUMNS)
-    backlog = _after_saving(with_room, already_saved)
-    saves = []
-    while not count_rows(backlog, ["category"], "size").filter(F.col("size") > stretch_rows).isEmpty():
-        certain, backlog = _settle_certain(backlog)
-        walked, backlog = _settle_front(backlog, stretch_rows)
-        saves += [certain, walked]
-    return reduce(DataFrame.unionByName, saves, _walk(backlog))
-
-
-def _settle_certain(backlog: DataFrame) -> tuple[DataFrame, DataFrame]:
-    # A product within a run's room is gone after that run at the latest, so later runs can forget it.
-    # If no earlier run lists it, that run is the one to save it.
-    run_id, placed = F.col("run_id"), number_in_walk(backlog, "place")
-    claims = placed.groupBy(*PRODUCT_KEY).agg(
-        F.min(run_id).alias("first_run"), F.min(F.when(F.col("place") <= F.col("room"), run_id)).alias("claiming_run")
-    )
-    claims = checkpoint(claims.filter(F.col("claiming_run").isNotNull()))
-    certain = claims.filter("first_run = claiming_run").withColumnRenamed("first_run", "run_id").select(*SAVE_KEY)
-    hopeful = join_lookup(backlog, claims, PRODUCT_KEY, "left").filter(run_id <= F.coalesce("claiming_run", run_id))
-    return certain, _after_saving(hopeful, certain)
-
-
-def _settle_front(backlog: DataFrame, stretch_rows: int) -> tuple[DataFrame, DataFrame]:
-    numbered = _REPLAY_ORDER.number(_REPLAY_ORDER.sliced(backlog), "turn")
-    in_front = F.col("turn") <= stretch_rows
-    walked = checkpoint(_walk(numbered.filter(in_front)))
-    return walked, _after_saving(numbered.filter(~in_front), walked)
+    backlog = _in_stretches(_still_open(candidates, already_saved), stretch_rows)
+    has_long_walks = not backlog.filter("stretch < 0").isEmpty()
+    claims = scratch_table(_claims(backlog, has_long_walks))
+    while True:
+        holders = claims.groupBy(*PRODUCT_KEY).agg(F.min("run_id").alias("holder"))
+        beaten = join_lookup(claims, holders, PRODUCT_KEY).filter("run_id > holder").select(*_STRETCH_KEY)
+        if beaten.isEmpty():
+            return claims.select(*SAVE_KEY)
+        beaten = scratch_table(beaten.distinct())
+        reopened = join_lookup(join_lookup(backlog, beaten, _STRETCH_KEY, "left_semi"), holders, PRODUCT_KEY, "left")
+        renewed = _claims(reopened.filter("holder is null or run_id <= holder").drop("holder"), has_long_walks)
+        claims = scratch_table(without_keys(claims, beaten, _STRETCH_KEY).union(renewed))
+
+
+def _still_open(candidates: DataFrame, saves: DataFrame) -> DataFrame:
+    unsaved = without_keys(candidates, saves, PRODUCT_KEY)
+    charged = join_lookup(unsaved, count_rows(saves, WALK_KEY, "used"), WALK_KEY, "left")
+    room = (F.col("cap") - F.coalesce("used", F.lit(0))).alias("room")
+    return checkpoint(charged.select(*SAVE_KEY, *LINK_POSITION, room).filter("room > 0"))
 
 
-def _after_saving(backlog: DataFrame, saves: DataFrame) -> DataFrame:
-    unsaved = without_keys(backlog, saves, PRODUCT_KEY)
-    charged = join_lookup(unsaved, count_rows(saves, WALK_KEY, "used"), WALK_KEY, "left")
-    room = F.col("room") - F.coalesce("used", F.lit(0))
-    return checkpoint(charged.withColumn("room", room).filter(F.col("room") > 0).select(*_BACKLOG_COLUMNS))
+def _in_stretches(backlog: DataFrame, stretch_rows: int) -> DataFrame:
+    size, end = F.col("size"), F.col("end")
+    walks = _RUN_ORDER.running_sum(_RUN_ORDER.sliced(count_rows(backlog, WALK_KEY, "size")), "end", size)
+    # A walk too long for one task is a stretch by itself, marked by a negative number.
+    stretch = F.when(size > stretch_rows, -end).otherwise(F.floor((end - size) / stretch_rows))
+    return checkpoint(join_lookup(backlog, walks.select(*WALK_KEY, stretch.alias("stretch")), WALK_KEY))
 
 
-def _walk(stretches: DataFrame) -> DataFrame:
-    by_category = stretches.select(*_BACKLOG_COLUMNS).groupBy("category")
-    return by_category.applyInArrow(_walk_stretch, stretches.select(*SAVE_KEY).schema)
+def _claims(backlog: DataFrame, has_long_walks: bool) -> DataFrame:
+    stretches = backlog.filter("stretch >= 0").groupBy(*_STRETCH_KEY)
+    claims = stretches.applyInArrow(_walk_stretch, backlog.select(*_CLAIM_COLUMNS).schema.toNullable())
+    if not has_long_walks:
+        return claims
+    # Within one walk nothing is contested, so it simply claims its first candidates.
+    placed = number_in_walk(backlog.filter("stretch < 0"), "place")
+    return claims.union(placed.filter("place <= room").select(*_CLAIM_COLUMNS))
 
 
 def _walk_stretch(stretch: pa.Table) -> pa.Table:
-    stretch = stretch.sort_by([(name, "ascending") for name in _REPLAY_ORDER.order])
+    stretch = stretch.sort_by([(name, "ascending") for name in ("run_id", *LINK_POSITION)])
     taken, room_left, is_saved = set(), {}, []
     for run_id, product, room in zip(*(stretch[name].to_pylist() for name in ("run_id", "id", "room"))):
         is_saved.append(room_left.setdefault(run_id, room) > 0 and product not in taken)
         if is_saved[-1]:
             taken.add(product)
             room_left[run_id] -= 1
-    return stretch.select(SAVE_KEY).filter(is_saved)
+    return stretch.select(_CLAIM_COLUMNS).filter(is_saved)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shelfwright.operators.bronze import LEADING_COLUMNS, preview
 from shelfwright.operators.components import connected_components
-from shelfwright.operators.grouping import count_rows, join_lookup, keep_values, prefilter, top
+from shelfwright.operators.grouping import count_rows, join_bulky, join_lookup, keep_values, prefilter, top
 from shelfwright.operators.ordering import SLICE, GroupOrder
 from shelfwright.operators.replay import replay_runs
 from tests.support.brute_force import grouped
@@ -53,6 +53,15 @@ def test_a_hot_key_is_split_when_its_lookup_is_too_large_to_broadcast(spark, con
     assert "skew=true" in executed_plan(joined.groupBy("key").agg(F.max("text"), F.max("n")))
 
 
+def test_a_bulky_row_that_most_rows_want_is_joined_in_many_tasks(spark, configure, many_partitions):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bulky = spark.createDataFrame([(0, "hot"), (0, "hot"), (1, "cold"), (2, "unwanted")], "key bigint, body string")
+    rows = spark.range(400).withColumn("key", (F.col("id") < 5).cast("bigint"))
+    joined = join_bulky(rows, bulky, "key", rows_per_task=20).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.body) for row in joined) == [(n, "cold" if n < 5 else "hot") for n in range(400)]
+    assert len({row.task for row in joined}) > 4
+
+
 def test_top_cuts_groups_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     assert ", 3, Partial" in executed_plan(top(rows, ["key"], ["id"], 3, "place"))
@@ -93,7 +102,9 @@ def contested_candidates():
         for category, n_runs in [("hot", 14), ("small", 2)]
         for run in range(n_runs)
         for cap in [draw.choice([-1, 0, 1, 2, 2, 3, 3])]
-        for position, product in enumerate(sorted(draw.sample(range(22), 14), key=lambda n: n + draw.random() * 4))
+        for position, product in enumerate(
+            sorted(draw.sample(range(22), 14 if run % 6 == 1 else 6), key=lambda n: n + draw.random() * 4)
+        )
     ]
 
 
@@ -106,7 +117,7 @@ def one_run_after_another(candidates):
     return saves
 
 
-@pytest.mark.parametrize("stretch_rows", [20, 10_000])
+@pytest.mark.parametrize("stretch_rows", [13, 45, 10_000])
 def test_replay_equals_one_run_after_another(spark, stretch_rows):
     candidates = contested_candidates()
     saves = replay_runs(spark.createDataFrame(candidates, CANDIDATES), spark.createDataFrame([], SAVES), stretch_rows)
