@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from shelfwright.functions.text import present
 from shelfwright.learning.features import about_tokens, vectorizer, with_tokens
 from shelfwright.operators.bronze import latest_records
-from shelfwright.operators.grouping import count_rows, join_lookup, latest, without_keys
+from shelfwright.operators.grouping import join_lookup, latest, without_keys
 from shelfwright.operators.listings import in_categories
 from shelfwright.operators.records import RECORD_TIME
-from shelfwright.workspace import checkpoint
 
 
 def labelled_examples(bronze: DataFrame, about_files: DataFrame, categories: DataFrame) -> DataFrame:
@@ -37,12 +36,11 @@ def unsaved_products(records: DataFrame, bronze: DataFrame) -> DataFrame:
 
 def train_classifier(examples: DataFrame) -> PipelineModel | None:
     """Learn `category` from `tokens`. Without examples there is no model."""
-    n_examples = examples.count()
-    if not n_examples:
+    if examples.isEmpty():
         return None
     labels = StringIndexer(inputCol="category", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
     names = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels.labels)
-    return Pipeline(stages=[labels, vectorizer(n_examples), NaiveBayes(modelType="complement"), names]).fit(examples)
+    return Pipeline(stages=[labels, vectorizer(), NaiveBayes(modelType="complement"), names]).fit(examples)
 
 
 def classify(products: DataFrame, model: PipelineModel | None) -> DataFrame:
@@ -74,32 +72,15 @@ def compare_with_listings(scored: DataFrame, product_links: DataFrame) -> DataFr
     )
 
 
-def revise_by_photos(scored: DataFrame, examples: DataFrame, photos: DataFrame) -> DataFrame:
-    """Where the text leaves doubt, take the category of the `examples` that show the same photo.
+def with_photo_tokens(examples: DataFrame, photos: DataFrame, may_teach: Column) -> DataFrame:
+    """Add `photo_tokens`: the categories of the other examples that show the same photo and `may_teach`.
 
-    A photo is trusted as far as examples with a common photo agree among themselves. It decides only if that
-    exceeds the text's confidence, and `decided_by` says which did. `photos` comes from `product_photos`.
+    A digest itself would be a token that only a handful of products have, and would drown in the hashed features of
+    a large catalog. `photos` comes from `product_photos`, which bounds the ids of a photo.
     """
-    pictured = join_lookup(photos, examples.select("id", "category"), ["id"])
-    n_votes, n_voters = F.col("n_votes"), F.col("n_voters")
-    majorities = checkpoint(
-        latest(
-            count_rows(pictured, ["photo", "category"], "n_votes"),
-            ["photo"],
-            ["n_votes", "category"],
-            F.sum(n_votes).alias("n_voters"),
-            F.sum(n_votes * (n_votes - 1)).alias("n_agreeing_pairs"),
-        )
-    )
-    agreement = (F.sum("n_agreeing_pairs") + 1) / (F.sum(n_voters * (n_voters - 1)) + 2)
-    trust = majorities.agg(agreement).first()[0] or 0.0
-    by_photo = _opinion(trust * n_votes / n_voters, F.col("category"), "photo")
-    best_photos = join_lookup(photos, majorities, ["photo"]).groupBy("id").agg(F.max(by_photo).alias("by_photo"))
-    surest = F.greatest(_opinion(F.col("confidence"), F.col("predicted"), "text"), "by_photo")
-    revised = scored.join(best_photos, "id", "left").withColumn("surest", surest)
-    kept = scored.drop("predicted", "confidence").columns
-    return revised.select(*kept, "surest.predicted", "surest.confidence", "surest.decided_by")
-
-
-def _opinion(confidence: Column, category: Column, source: str) -> Column:
-    return F.struct(confidence.alias("confidence"), category.alias("predicted"), F.lit(source).alias("decided_by"))
+    pictured = join_lookup(photos, examples.select("id", F.when(may_teach, F.col("category")).alias("shown")), ["id"])
+    holders = pictured.groupBy("photo").agg(F.collect_list(F.struct("id", "shown")).alias("holders"))
+    others = F.filter("holders", lambda holder: holder["id"] != F.col("id"))["shown"]
+    shown = holders.withColumn("id", F.explode("holders.id")).select("id", F.explode(others).alias("shown"))
+    tokens = shown.groupBy("id").agg(F.collect_set(F.concat(F.lit("photo:"), "shown")).alias("photo_tokens"))
+    return examples.join(tokens, "id", "left").withColumn("photo_tokens", F.coalesce("photo_tokens", F.array()))

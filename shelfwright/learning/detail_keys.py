@@ -1,49 +1,112 @@
 """Guessing the names that detail values lost in CSV, from records that still have theirs.
 
-A value is described by contexts that run from specific (the value and what precedes it) to general (its position).
+A value is described by contexts that run from specific (the value and what precedes it) to general (its outline).
 The model is a table with the commonest key of every context seen, and a value takes the key of its most telling
-known context. Both training and scoring are an aggregation and a join, so neither limits the number of keys.
+known context. Both training and scoring are an aggregation and a join, so neither limits the number of keys. A value
+without a known context falls back on its position, and then on the commonest key of all. Those would be hot keys in
+the join, so they are applied after it.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.operators.bronze_csv import RECORD_KEY
-from shelfwright.operators.grouping import count_rows, join_lookup, latest
+from shelfwright.operators.bronze_csv import RECORD_KEY, detail_fields
+from shelfwright.operators.grouping import broadcast_if_small, count_rows, join_lookup, latest
 from shelfwright.sources.schemas import CORE_FIELDS
+from shelfwright.workspace import checkpoint
 
 # Added to a context's count, so that one seen only once or twice is trusted less.
 _SMOOTHING = 2
 
 
-def train_key_model(bronze: DataFrame) -> DataFrame:
-    """One row per `context`, with its commonest key as `predicted_key` and that key's smoothed `precision`."""
+class KeyModel(NamedTuple):
+    """The commonest `key` of each `context` with its smoothed `precision`, and the count of each key at each position."""
+
+    contexts: DataFrame
+    positions: DataFrame
+
+    def commonest_keys(self, n: int) -> Column:
+        """The `n` commonest keys, as an array."""
+        totals = self.positions.groupBy("key").agg(F.sum("n_entries").alias("n_entries"))
+        return F.lit([row.key for row in totals.orderBy(F.desc("n_entries"), "key").take(n)]).cast("array<string>")
+
+
+def train_key_model(bronze: DataFrame) -> KeyModel:
+    """Learn from the details that have both a key and a value."""
     records = bronze.select("record_id", "category", "details").distinct()
     entries = _with_neighbours(records, F.col("details.attr_value"), F.col("details.attr_key"), "category")
-    seen = entries.filter(F.col("name").isNotNull()).select(F.inline(_contexts()), F.col("name").alias("predicted_key"))
-    counts = count_rows(seen, ["context", "predicted_key"], "n_entries")
-    best = latest(counts, ["context"], ["n_entries", "predicted_key"], F.sum("n_entries").alias("n_total"))
-    return best.select(
-        "context", "predicted_key", (F.col("n_entries") / (F.col("n_total") + _SMOOTHING)).alias("precision")
-    )
+    entries = checkpoint(entries.withColumnRenamed("name", "key").filter("key is not null"))
+    counts = count_rows(entries.select(F.inline(_contexts()), "key"), ["context", "key"], "n_entries")
+    best = latest(counts, ["context"], ["n_entries", "key"], F.sum("n_entries").alias("n_total"))
+    precision = (F.col("n_entries") / (F.col("n_total") + _SMOOTHING)).alias("precision")
+    return KeyModel(best.select("context", "key", precision), count_rows(entries, ["position", "key"], "n_entries"))
 
 
-def predict_keys(csv_records: DataFrame, model: DataFrame) -> DataFrame:
+def predict_keys(csv_records: DataFrame, model: KeyModel) -> DataFrame:
     """One row per non-empty detail field, with the header's name for it and the predicted one."""
-    first_detail = len(CORE_FIELDS)
-    values, names = (F.slice(column, first_detail + 1, F.size(column)) for column in ("fields", "header"))
-    cells = _with_neighbours(csv_records, values, names, *RECORD_KEY, "category").select(
-        *RECORD_KEY,
-        (F.col("position") + first_detail).alias("column_pos"),
-        "attr_value",
-        F.col("name").alias("header_key"),
-        F.inline(_contexts()),
+    predicted = F.coalesce(F.array_max("guesses")["key"], F.get(model.commonest_keys(1), 0))
+    return _guessed(csv_records, model).withColumn("predicted_key", predicted).drop("guesses")
+
+
+def name_details(csv_records: DataFrame, model: KeyModel) -> DataFrame:
+    """Add each record's non-empty details as `cells` (column_pos, attr_key, attr_value), and where the `key_from`.
+
+    A first record that fits its header takes the header's names. In any other, guesses are granted from the surest
+    down while neither the value nor the key is taken, and the values left get the commonest keys left.
+    """
+
+    def grant(granted: Column, guess: Column) -> Column:
+        is_taken = F.array_contains(granted["key"], guess["key"]) | F.array_contains(
+            granted["column_pos"], guess["column_pos"]
+        )
+        return F.when(is_taken, granted).otherwise(F.array_append(granted, guess))
+
+    def recovered(position: Column) -> Column:
+        own = F.get("granted.key", F.array_position("granted.column_pos", position).cast("int") - 1)
+        return F.coalesce(own, F.get("spare_keys", F.array_position("left_over", position).cast("int") - 1))
+
+    def cell(position: Column) -> Column:
+        key = F.when(has_header, F.get("header", position)).otherwise(recovered(position))
+        return F.struct(
+            position.alias("column_pos"), key.alias("attr_key"), F.get("fields", position).alias("attr_value")
+        )
+
+    records, has_header = checkpoint(csv_records), (F.col("record_no") == 1) & ~F.col("ragged")
+    per_record = _guessed(records.filter(~has_header), model).groupBy(*RECORD_KEY)
+    guesses = per_record.agg(F.sort_array(F.flatten(F.collect_list("guesses")), asc=False).alias("guesses"))
+    granted = F.aggregate("guesses", F.array().cast(guesses.schema["guesses"].dataType.simpleString()), grant)
+    positions = F.transform("fields", lambda value, at: F.when((at >= len(CORE_FIELDS)) & (value != ""), at))
+    keys = model.commonest_keys(records.agg(F.max("n_fields")).first()[0] or 0)
+    return (
+        records.join(guesses, list(RECORD_KEY), "left")
+        .withColumns({"granted": granted, "filled": F.array_compact(positions)})
+        .withColumn("spare_keys", F.array_except(keys, "granted.key"))
+        .withColumn("left_over", F.array_except("filled", "granted.column_pos"))
+        .select(*records.columns, F.transform("filled", cell).alias("cells"))
+        .withColumn("key_from", F.when(has_header, "header").otherwise("recovered"))
+    )
+
+
+def _guessed(csv_records: DataFrame, model: KeyModel) -> DataFrame:
+    def guess(specificity: Column, precision: Column) -> Column:
+        merit = [specificity.alias("specificity"), precision.alias("precision")]
+        return F.when(F.col("key").isNotNull(), F.struct(*merit, "key", column_pos))
+
+    column_pos, cell = (F.col("position") + len(CORE_FIELDS)).alias("column_pos"), [
+        *RECORD_KEY, "position", "attr_value", "name"
+    ]
+    cells = _with_neighbours(csv_records, detail_fields("fields"), detail_fields("header"), *RECORD_KEY, "category")
+    known = join_lookup(cells.select(*cell, F.inline(_contexts())), model.contexts, ["context"], "left")
+    by_context = known.groupBy(*cell).agg(
+        F.collect_list(guess(F.col("specificity"), F.col("precision"))).alias("guesses")
     )
-    merit = F.when(F.col("predicted_key").isNotNull(), F.struct("specificity", "precision", "predicted_key"))
-    by_cell = join_lookup(cells, model, ["context"], "left").groupBy(
-        *RECORD_KEY, "column_pos", "attr_value", "header_key"
+    by_position = broadcast_if_small(latest(model.positions, ["position"], ["n_entries", "key"]))
+    guesses = F.array_compact(F.concat("guesses", F.array(guess(F.lit(0), F.lit(0.0)))))
+    return join_lookup(by_context, by_position, ["position"], "left").select(
+        *RECORD_KEY, column_pos, "attr_value", F.col("name").alias("header_key"), guesses.alias("guesses")
     )
-    return by_cell.agg(F.max(merit)["predicted_key"].alias("predicted_key"))
 
 
 def _with_neighbours(records: DataFrame, values: Column, names: Column, *kept: str) -> DataFrame:
@@ -58,13 +121,11 @@ def _contexts() -> Column:
     digits_masked = F.regexp_replace("attr_value", r"\d", "9")
     outline = F.regexp_replace(F.regexp_replace("attr_value", r"\d+", "9"), r"\p{L}+", "a")
     contexts = [
-        (4, ["attr_value", F.regexp_replace("preceding", r"\d+", "9")]),
-        (4, ["attr_value", "category"]),
-        (4, ["attr_value"]),
-        (3, [digits_masked]),
-        (2, [outline, "position"]),
-        (1, ["position"]),
-        (0, []),
+        (3, ["attr_value", F.regexp_replace("preceding", r"\d+", "9")]),
+        (3, ["attr_value", "category"]),
+        (3, ["attr_value"]),
+        (2, [digits_masked]),
+        (1, [outline, "position"]),
     ]
     return F.array(
         *[

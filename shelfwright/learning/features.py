@@ -1,6 +1,6 @@
 """Describing a product as a set of lower-case tokens, each prefixed with the field that it comes from."""
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,8 +9,10 @@ from shelfwright.functions.text import NOT_AVAILABLE
 # Ids are hashes, so their first character splits products at random, and the same way every time.
 _HELD_OUT_IDS = r"\A[012]"
 
-# Models hold weights for the commonest tokens only, which bounds their size whatever the size of the catalog.
-_VOCABULARY_SIZE = 1 << 17
+# Every token is hashed to one of this many features, which bounds the size of a model and leaves no token out.
+N_FEATURES = 1 << 16
+
+COMMON_TOKEN = "product"
 
 
 def is_held_out() -> Column:
@@ -24,7 +26,7 @@ def with_tokens(products: DataFrame, *more: Column, word_pairs: bool = True) ->
     # Titles repeat the brand, which would otherwise count twice.
     worded = folded.withColumn("words", _prefixed(F.lit("title"), _words(F.replace(F.col("title"), F.col("brand")))))
     words = F.col("words")
-    whole = F.array(F.lit("product"), F.concat(F.lit("brand:"), "brand"), F.concat(F.lit("color:"), "color"))
+    whole = F.array(F.lit(COMMON_TOKEN), F.concat(F.lit("brand:"), "brand"), F.concat(F.lit("color:"), "color"))
     pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda word, following: F.concat(word, following))
     details = F.flatten(F.transform(F.coalesce("details", F.array()), _detail_tokens))
     tokens = F.concat(whole, words, details, *more, *([F.array_compact(pairs)] if word_pairs else []))
@@ -36,15 +38,9 @@ def about_tokens() -> Column:
     return _prefixed(F.lit("about"), F.array_distinct(_words(_folded(F.col("about")))))
 
 
-def vectorizer(n_examples: int) -> CountVectorizer:
-    """Turns `tokens` into binary `features`. A token of one product says nothing, unless there are very few."""
-    return CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        binary=True,
-        vocabSize=_VOCABULARY_SIZE,
-        minDF=2 if n_examples > 100 else 1,
-    )
+def vectorizer() -> HashingTF:
+    """Turns `tokens` into binary `features`, the same way for a catalog of any size."""
+    return HashingTF(inputCol="tokens", outputCol="features", binary=True, numFeatures=N_FEATURES)
 
 
 def _folded(text: Column) -> Column:

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from shelfwright.learning.features import is_held_out, vectorizer, with_tokens
 from shelfwright.operators.bronze import latest_records
-from shelfwright.operators.grouping import join_lookup
+from shelfwright.operators.grouping import broadcast_if_small, join_lookup
 from shelfwright.operators.silver import type_products
 from shelfwright.sources.schemas import PRODUCT_FIELDS
-from shelfwright.workspace import checkpoint
 
-# A price more than ten times off its category's median has most likely lost its decimal point.
-_MAX_LOG_DEVIATION = math.log(10)
+# Every example trains, but one this far off its category's median has half the weight, and one that is a hundred
+# times off, as when the decimal point was lost, next to none.
+_HALF_WEIGHT_DEVIATION = math.log(4)
 _MAX_ITERATIONS = 15
 
 
@@ -48,14 +48,16 @@ def train_price_model(examples: DataFrame) -> PriceModel | None:
     n_examples, overall_level = examples.agg(F.count("*"), median).first()
     if not n_examples:
         return None
-    levels = checkpoint(examples.groupBy("category").agg(median))
+    levels = broadcast_if_small(examples.groupBy("category").agg(median))
     labelled = join_lookup(examples, levels, ["category"]).select(
         "tokens", (F.log("amount") - F.col("level")).alias("label")
     )
-    plausible = labelled.filter(F.abs("label") < _MAX_LOG_DEVIATION)
+    weighted = labelled.withColumn("weight", 1 / (1 + F.pow(F.col("label") / _HALF_WEIGHT_DEVIATION, 6)))
     # Spark averages the loss over the examples, so this penalty weighs as much as a single one.
     ridge = LinearRegression(solver="l-bfgs", maxIter=_MAX_ITERATIONS, regParam=1 / n_examples, standardization=False)
-    return PriceModel(overall_level, levels, Pipeline(stages=[vectorizer(n_examples), ridge]).fit(plausible))
+    return PriceModel(
+        overall_level, levels, Pipeline(stages=[vectorizer(), ridge.setWeightCol("weight")]).fit(weighted)
+    )
 
 
 def estimate_prices(products: DataFrame, model: PriceModel | None) -> DataFrame:
@@ -64,8 +66,8 @@ def estimate_prices(products: DataFrame, model: PriceModel | None) -> DataFrame:
     if model is None:
         return products.select(*kept, F.lit(None).cast("double").alias("estimate"))
     levelled = join_lookup(products, model.category_levels, ["category"], "left").fillna({"level": model.overall_level})
-    deviation = F.greatest(F.lit(-_MAX_LOG_DEVIATION), F.least(F.lit(_MAX_LOG_DEVIATION), "prediction"))
-    return model.deviation.transform(levelled).select(*kept, F.exp(F.col("level") + deviation).alias("estimate"))
+    estimate = F.exp(F.col("level") + F.col("prediction"))
+    return model.deviation.transform(levelled).select(*kept, estimate.alias("estimate"))
 
 
 def error_report(held_out: DataFrame, model: PriceModel | None) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwright.learning import categories, detail_keys, prices
-from shelfwright.learning.features import is_held_out
+from shelfwright.learning.features import COMMON_TOKEN, is_held_out
 from shelfwright.operators.bronze_csv import csv_records
 from shelfwright.operators.listings import in_categories, listed_products
 from shelfwright.operators.records import assemble_products
@@ -51,15 +51,19 @@ def classify_captured_products(
 
 
 def classify_from_images(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Classify the held-out products from their text and from the categories of other products with the same photo.
+    """Classify the held-out products with one model of their text and of the other products that show their photo.
 
-    Variants and aliases share photos, which helps most where a description says little. Pixels are not decoded.
+    Variants and aliases share photos, which helps most where a description says little: `predicted_without_text` is
+    the answer when it says nothing. Pixels are not decoded.
     """
-    examples = _examples(spark, input_dir)
-    training = examples.filter(~is_held_out())
-    by_text = categories.classify(examples.filter(is_held_out()), categories.train_classifier(training))
-    photos = checkpoint(product_photos(read_table(spark, input_dir, IMAGE_FILES)))
-    return categories.revise_by_photos(by_text, training, photos)
+    photos = product_photos(read_table(spark, input_dir, IMAGE_FILES))
+    pictured = categories.with_photo_tokens(_examples(spark, input_dir), photos, may_teach=~is_held_out())
+    examples = checkpoint(pictured.withColumn("tokens", F.concat("tokens", "photo_tokens")))
+    model = categories.train_classifier(examples.filter(~is_held_out()))
+    scored = categories.classify(examples.filter(is_held_out()), model)
+    answer = F.struct("id", "category", "predicted", "confidence", (F.size("photo_tokens") > 0).alias("photo_known"))
+    blanked = scored.select(answer.alias("answer"), F.array_append("photo_tokens", COMMON_TOKEN).alias("tokens"))
+    return categories.classify(blanked, model).select("answer.*", F.col("predicted").alias("predicted_without_text"))
 
 
 def recover_detail_keys(spark: SparkSession, input_dir: str) -> DataFrame:
