@@ -63,6 +63,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--default-cap", type=int, help="new products per run and category")
     elif parameter.name in ("input_dir", "output_dir"):
         command.add_argument(flag, required=True)
+    elif parameter.annotation is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
     else:
         choices = get_args(parameter.annotation)
         is_optional = type(None) in choices

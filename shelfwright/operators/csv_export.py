@@ -1,15 +1,20 @@
 """Bronze as CSV whose columns line up. Every category has its own header, yet all are rendered by one plan."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import csv_text
-from shelfwright.functions.details import column_name_of, detail_keys, last_per_key
+from shelfwright.functions.details import column_name_of, detail, detail_keys, key_of_column, last_per_key
+from shelfwright.operators import bronze_csv
 from shelfwright.operators.bronze import LEADING_COLUMNS, distinct_records
-from shelfwright.operators.grouping import join_lookup
-from shelfwright.sources.schemas import CORE_FIELDS
+from shelfwright.operators.grouping import broadcast_if_small, join_lookup, without_keys
+from shelfwright.sources.schemas import CORE_FIELDS, FILE_SUFFIX, PRODUCT_KEY
 from shelfwright.workspace import checkpoint
 
+# Hadoop paths cannot hold a colon, and Spark does not read a file whose name starts with a dot or an underscore.
+_FITS_FILE_NAME = r"\A(?![._])[^/:\x00-\x1f]++\z"
+_MAX_NAME_BYTES = 255
+
 
 def render_csv(bronze: DataFrame, records_per_file: int = 50_000) -> DataFrame:
     """The lines of the export, as (category, part, record_id, line). A part's header has a null `record_id`.
@@ -17,24 +22,49 @@ def render_csv(bronze: DataFrame, records_per_file: int = 50_000) -> DataFrame:
     A category is spread over as many parts as its size calls for.
     """
     records = checkpoint(distinct_records(bronze, "details"))
-    layouts = checkpoint(_layouts(records, records_per_file))
-    headers = layouts.select(
-        "category",
-        F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)).alias("part"),
-        csv_text.join_fields(F.concat(F.lit(list(CORE_FIELDS)), "columns.name")).alias("line"),
-    )
-    keyed = records.withColumn("details", F.map_from_entries(last_per_key(F.col("details"))))
-    cells = F.concat(F.array(*CORE_FIELDS), F.transform("keys", lambda key: F.try_element_at("details", key)))
-    column_keys = layouts.select("category", "n_parts", F.col("columns.key").alias("keys"))
-    lines = join_lookup(keyed, column_keys, ["category"]).select(
-        "category",
-        F.pmod(F.xxhash64("record_id"), F.col("n_parts")).alias("part"),
-        "record_id",
-        csv_text.join_fields(cells).alias("line"),
-    )
+    layouts = broadcast_if_small(_layouts(records))
+    n_parts = F.ceil(F.col("n_records") / records_per_file)
+    headers = layouts.select("category", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"), _header())
+    part = F.pmod(F.xxhash64("record_id"), n_parts).alias("part")
+    lines = _with_lines(records, layouts).select("category", part, "record_id", "line")
     return lines.unionByName(headers, allowMissingColumns=True)
 
 
+def records_to_append(files: DataFrame, bronze: DataFrame, captured: DataFrame) -> DataFrame:
+    """What the category files lack, each record with its `turn` in the file.
+
+    A category without a file starts with its bronze records. Captured products follow, in the order of their runs.
+    """
+    begun = bronze_csv.inspect_files(files).filter("reason is null")
+    starting = without_keys(distinct_records(bronze, "saved_at", "details"), begun, ["category"])
+    fresh = without_keys(captured, bronze_csv.csv_records(files), PRODUCT_KEY)
+    return _in_turn(starting, 1, F.unix_micros("saved_at"), "record_id").union(
+        _in_turn(fresh, 2, "run_id", "page_no", "link_pos")
+    )
+
+
+def append_obstacles(additions: DataFrame, files: DataFrame) -> DataFrame:
+    """Each category that has additions, with the `reason` why its file cannot take them, which is null if it can."""
+    unreadable = bronze_csv.inspect_files(files).filter("reason in ('unreadable', 'wrong_header')")
+    # Writing a ragged record under a new header would give its values names that they never had.
+    ragged = bronze_csv.csv_records(files).filter("ragged").withColumn("reason", F.lit("ragged_file"))
+    faults = unreadable.select("category", "reason").union(ragged.select("category", "reason")).distinct()
+    fits = F.col("category").rlike(_FITS_FILE_NAME) & (F.octet_length("category") + len(FILE_SUFFIX) <= _MAX_NAME_BYTES)
+    judged = additions.select("category").distinct().join(faults, "category", "left")
+    return judged.withColumn("reason", F.when(fits, F.col("reason")).otherwise("no_file_name"))
+
+
+def render_extended_files(files: DataFrame, additions: DataFrame, categories: DataFrame) -> DataFrame:
+    """The (category, turn, line) of some categories' files: a header for all keys, the stored records, the additions."""
+    names, values = map(bronze_csv.detail_fields, ("header", "fields"))
+    details = F.zip_with(names, values, lambda name, value: detail(key_of_column(name), value))
+    stored = _in_turn(bronze_csv.csv_records(files).withColumn("details", details), 0, "record_no")
+    records = checkpoint(stored.union(additions).join(broadcast_if_small(categories), "category", "left_semi"))
+    layouts = broadcast_if_small(_layouts(records))
+    lines = _with_lines(records, layouts).select("category", "turn", "line")
+    return lines.unionByName(layouts.select("category", _header()), allowMissingColumns=True)
+
+
 def csv_cells(files: DataFrame) -> DataFrame:
     """One row per non-empty field of exported files, given as (category, content), under its header's name."""
     with_header = files.withColumn("header", csv_text.split_fields(csv_text.first_record("content")))
@@ -49,7 +79,25 @@ def csv_cells(files: DataFrame) -> DataFrame:
     return cells.filter(F.col("cell") != "").select("category", "id", "column_pos", name, "cell")
 
 
-def _layouts(records: DataFrame, records_per_file: int) -> DataFrame:
+def _in_turn(records: DataFrame, stage: int, *order: Column | str) -> DataFrame:
+    return records.select(
+        "category", *CORE_FIELDS, "details", F.array(F.lit(stage), *order).cast("array<bigint>").alias("turn")
+    )
+
+
+def _header() -> Column:
+    return csv_text.join_fields(F.concat(F.lit(list(CORE_FIELDS)), "columns.name")).alias("line")
+
+
+def _with_lines(records: DataFrame, layouts: DataFrame) -> DataFrame:
+    keyed = records.withColumn("details", F.map_from_entries(last_per_key(F.col("details"))))
+    cells = F.concat(
+        F.array(*CORE_FIELDS), F.transform("columns", lambda column: F.try_element_at("details", column["key"]))
+    )
+    return join_lookup(keyed, layouts, ["category"]).withColumn("line", csv_text.join_fields(cells))
+
+
+def _layouts(records: DataFrame) -> DataFrame:
     key = F.col("key")
     keys = records.select("category", F.posexplode_outer(detail_keys(F.col("details"))).alias("position", "key"))
     found = keys.groupBy("category").agg(
@@ -58,5 +106,4 @@ def _layouts(records: DataFrame, records_per_file: int) -> DataFrame:
     columns = F.transform(
         "keys", lambda key: F.struct(column_name_of(key, LEADING_COLUMNS).alias("name"), key.alias("key"))
     )
-    n_parts = F.ceil(F.col("n_records") / records_per_file)
-    return found.select("category", F.sort_array(columns).alias("columns"), n_parts.alias("n_parts"))
+    return found.select("category", F.sort_array(columns).alias("columns"), "n_records")

@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from shelfwright.functions.numbers import price_amount, price_currency, rating_value
 from shelfwright.functions.text import available
-from shelfwright.operators.bronze import SAVE_TIME, latest_records
 from shelfwright.operators.grouping import join_lookup, latest
 from shelfwright.operators.side_files import latest_files
-from shelfwright.sources.schemas import PRODUCT_FIELDS
+from shelfwright.sources.schemas import PRODUCT_FIELDS, PRODUCT_KEY
 
 TYPED_FIELDS = ("title", "amount", "currency", "rating", "brand", "color")
 
@@ -27,21 +26,23 @@ def type_products(records: DataFrame) -> DataFrame:
 
 
 def complete_products(
-    bronze: DataFrame, categories: DataFrame, about_files: DataFrame, image_files: DataFrame
+    bronze: DataFrame, categories: DataFrame, about_files: DataFrame, image_files: DataFrame, *origin: str
 ) -> DataFrame:
-    """One row per id of the configured categories: its latest typed record, its categories, its text and its image."""
-    per_category = join_lookup(
-        latest_records(bronze, "url", *PRODUCT_FIELDS), categories.select("category", "category_pos"), ["category"]
-    )
+    """One row per id of the configured categories: its latest typed record, its categories, its text and its image.
+
+    The `origin` columns decide between records that were saved at the same time, and are kept.
+    """
+    order = ["saved_at", *origin, "record_id"]
+    newest = latest(bronze.select(*PRODUCT_KEY, *order, "url", *PRODUCT_FIELDS), PRODUCT_KEY, order)
     products = latest(
-        per_category,
+        join_lookup(newest, categories.select("category", "category_pos"), ["category"]),
         ["id"],
-        SAVE_TIME,
+        order,
         F.count("*").alias("n_categories"),
         F.min(F.struct("category_pos", "category"))["category"].alias("main_category"),
     )
-    typed = type_products(products.select("id", "url", *PRODUCT_FIELDS, "n_categories", "main_category"))
+    typed = type_products(products.select("id", "url", *PRODUCT_FIELDS, "n_categories", "main_category", *origin))
     # All three sides hold one row per id and are already partitioned by it.
     texts, images = latest_files(about_files, "about"), latest_files(image_files, "content")
     complete = typed.join(texts, "id", "left").join(images.withColumnRenamed("content", "image"), "id", "left")
-    return complete.withColumn("image_md5", F.md5("image"))
+    return complete.select(*complete.drop(*origin).columns, F.md5("image").alias("image_md5"), *origin)

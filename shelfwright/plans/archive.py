@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwright.learning import detail_keys
 from shelfwright.operators import bronze_csv
 from shelfwright.operators.bronze_csv import RECORD_KEY
-from shelfwright.operators.grouping import without_keys
 from shelfwright.operators.listings import in_categories
 from shelfwright.sources import sinks
 from shelfwright.sources.schemas import BRONZE_FILES, BRONZE_PRODUCTS, CATEGORIES, CORE_FIELDS, PRODUCT_KEY
@@ -61,18 +61,30 @@ def import_bronze_csv(spark: SparkSession, input_dir: str, output_dir: str | Non
     Broken records go to `rejected_records`. Only what the output lacks is appended, so an import can be repeated.
     The job returns the outcome of every CSV record.
     """
+    records = bronze_csv.csv_records(read_table(spark, input_dir, BRONZE_FILES))
+    return _import(records, input_dir, output_dir).select(*RECORD_KEY, *PRODUCT_KEY, "outcome")
+
+
+def realign_bronze_csv(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Import CSV files as `import_bronze_csv` does, but keep their details under keys learned from bronze.
+
+    Only a file's first record takes its keys from the header. The job returns every detail value with its key.
+    """
+    model = detail_keys.train_key_model(read_table(spark, input_dir, BRONZE_PRODUCTS, required=False))
+    named = detail_keys.name_details(bronze_csv.csv_records(read_table(spark, input_dir, BRONZE_FILES)), model)
+    details = F.transform("cells", lambda cell: cell.dropFields("column_pos"))
+    records = _import(named.withColumn("details", details), input_dir, output_dir, "details", "cells", "key_from")
+    return records.select(*RECORD_KEY, *PRODUCT_KEY, F.inline("cells"), "key_from", "outcome")
+
+
+def _import(csv_records: DataFrame, input_dir: str, output_dir: str | None, *also: str) -> DataFrame:
+    spark = csv_records.sparkSession
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
     existing = read_table(spark, input_dir, BRONZE_PRODUCTS, required=False)
-    files = read_table(spark, input_dir, BRONZE_FILES)
-    records = bronze_csv.import_outcomes(bronze_csv.csv_records(files), store.seen_with(existing))
+    records = bronze_csv.import_outcomes(csv_records, store.seen_with(existing), *also)
     rejected = records.filter(F.col("outcome") == "rejected").drop("outcome")
     sinks.replace_table(rejected, f"{store.folder}/rejected_records")
-    inserted = records.filter(F.col("outcome") == "inserted").select(
-        F.xxhash64(*RECORD_KEY, "id").alias("record_id"),
-        F.col("modified_at").alias("saved_at"),
-        "category",
-        *CORE_FIELDS,
-    )
-    not_yet_copied = without_keys(existing.distinct(), store.records(), ["record_id", *PRODUCT_KEY])
-    store.append_records(not_yet_copied.unionByName(inserted, allowMissingColumns=True))
-    return records.select(*RECORD_KEY, *PRODUCT_KEY, "outcome")
+    stamp = {"record_id": F.xxhash64(*RECORD_KEY, "id"), "saved_at": F.col("modified_at")}
+    inserted = records.filter(F.col("outcome") == "inserted").withColumns(stamp)
+    store.append_records(store.not_yet_copied(existing).unionByName(inserted, allowMissingColumns=True))
+    return records

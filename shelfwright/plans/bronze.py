@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.operators import bronze, csv_export
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources import sinks
-from shelfwright.sources.schemas import BRONZE_PRODUCTS, PRODUCT_KEY
+from shelfwright.sources.schemas import BRONZE_PRODUCTS, PRODUCT_KEY, PRODUCT_PAGES
 from shelfwright.sources.tables import read_product_pages, read_table
 from shelfwright.workspace import checkpoint, output_folder
 
@@ -35,6 +35,23 @@ def validate_bronze(spark: SparkSession, input_dir: str, output_dir: str | None
     return quarantine.select("record_id", F.explode("problems").alias("problem"), *PRODUCT_KEY)
 
 
+def repair_product_ids(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a bronze table in which the ids and addresses that a detail overwrote are restored.
+
+    Such products then count as seen again and find their texts and images. Records that cannot be mended stay as
+    they are and are listed in `unresolved_records`.
+    """
+    folder = output_folder(spark, output_dir, apart_from=input_dir)
+    records = read_table(spark, input_dir, BRONZE_PRODUCTS)
+    known_urls = records.select("url").union(read_table(spark, input_dir, PRODUCT_PAGES, required=False).select("url"))
+    repaired = checkpoint(bronze.repair_ids(records, known_urls))
+    sinks.replace_categories(repaired.select(*records.columns), BRONZE_PRODUCTS.path(folder))
+    sinks.replace_table(
+        repaired.filter("outcome = 'unresolved'").select(*records.columns), f"{folder}/unresolved_records"
+    )
+    return repaired.select("record_id", *PRODUCT_KEY, "url", "outcome", "displaced")
+
+
 def compact_bronze(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a bronze table that holds each product once per category, as first saved.
 
@@ -50,8 +67,11 @@ def compact_bronze(spark: SparkSession, input_dir: str, output_dir: str | None =
 def export_bronze_csv(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, records_per_file: int = 50_000
 ) -> DataFrame:
-    """Export bronze to `bronze_csv` with one header per category, and return the cells as read back from the files."""
-    path = f"{output_folder(spark, output_dir)}/bronze_csv"
+    """Export bronze to `bronze_csv` with one header per category, and return the cells as read back from the files.
+
+    The output folder can be the input folder of the jobs that read bronze CSV files.
+    """
+    path = f"{output_folder(spark, output_dir)}/{sinks.CSV_EXPORT}"
     sinks.write_csv_export(csv_export.render_csv(read_table(spark, input_dir, BRONZE_PRODUCTS), records_per_file), path)
     return csv_export.csv_cells(sinks.read_csv_export(spark, path))
 

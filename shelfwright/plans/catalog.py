@@ -1,17 +1,22 @@
 """From captured pages to saved products, and the account of what was skipped on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shelfwright.operators import listings, selection
+from shelfwright.functions.images import image_format
+from shelfwright.operators import listings, selection, side_files, silver
 from shelfwright.operators.grouping import without_keys
 from shelfwright.operators.listings import LINK_POSITION
 from shelfwright.operators.records import SIDE_FIELDS, attach_images
 from shelfwright.operators.replay import replay_runs
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources.schemas import (
+    ABOUT_FILES,
     ASSETS,
+    BRONZE_PRODUCTS,
     CATEGORIES,
     CRAWL_RUNS,
+    IMAGE_FILES,
     LISTING_PAGES,
     PRODUCT_FIELDS,
     PRODUCT_KEY,
@@ -26,22 +31,57 @@ _DESCRIPTION = (*PRODUCT_FIELDS, "n_attributes", *SIDE_FIELDS, "image_ok")
 
 
 def build_catalog(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+    folder_per_run: bool = True,
 ) -> DataFrame:
     """Save each run's first new products per category, with their about texts and images.
 
     Every run is judged alone against the bronze of the input folder, and saves up to its cap. Seen, repeated and
-    failed links use none of the cap. Repeating the job writes only what the output still lacks.
+    failed links use none of the cap. Repeating the job writes only what the output still lacks. Bronze is divided by
+    category and run; without `folder_per_run`, runs share their category's files, which are then fewer and larger.
     """
     store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
     assets, crawl_runs = read_table(spark, input_dir, ASSETS), read_table(spark, input_dir, CRAWL_RUNS)
     candidates = _capped_candidates(spark, input_dir, read_saved_products(spark, input_dir), crawl_runs, settings)
     chosen = selection.cap_per_category(candidates, listings.largest_cap(crawl_runs, settings))
     products = checkpoint(attach_images(chosen, assets))
-    store.save(without_keys(products, store.records(), SAVE_KEY), assets, settings.folder_per_run)
+    store.keep_categories(read_table(spark, input_dir, CATEGORIES))
+    store.save(checkpoint(without_keys(products, store.records(), SAVE_KEY)), assets, folder_per_run)
     return products.select(*SAVE_KEY, "url", *LINK_POSITION, *_DESCRIPTION)
 
 
+def captures_to_catalog(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    catalog_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Go from captured pages to the published catalog in one job.
+
+    The stores in the output folder start with the saved records, texts and images, and `build_catalog` extends
+    them. The two audits and `catalog` are then made from the stores alone, by default in the same folder. Every
+    step skips what is done, so a stopped job can be repeated.
+    """
+    store = CatalogStore(spark, output_folder(spark, output_dir, apart_from=input_dir))
+    catalog_dir = output_folder(spark, catalog_dir or store.folder)
+    store.load_about_files(read_table(spark, input_dir, ABOUT_FILES, required=False))
+    store.load_image_files(read_table(spark, input_dir, IMAGE_FILES, required=False))
+    store.append_records(store.not_yet_copied(read_table(spark, input_dir, BRONZE_PRODUCTS, required=False)))
+    build_catalog(spark, input_dir, store.folder, settings, folder_per_run=False)
+
+    records, texts, images = store.records(), store.as_files(ABOUT_FILES), store.as_files(IMAGE_FILES)
+    replace_table(side_files.side_file_audit(records, texts, images), f"{catalog_dir}/side_file_audit")
+    replace_table(side_files.image_format_audit(images), f"{catalog_dir}/image_format_audit")
+    products = silver.complete_products(records, read_table(spark, store.folder, CATEGORIES), texts, images, "run_id")
+    published = replace_table(products, f"{catalog_dir}/catalog", by="main_category")
+    image = F.col("image")
+    return published.withColumn("image_format", F.when(image.isNotNull(), image_format(image))).drop("image")
+
+
 def resume_catalog_runs(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -55,7 +95,8 @@ def resume_catalog_runs(
     seen = store.seen_with(read_saved_products(spark, input_dir))
     candidates = checkpoint(_capped_candidates(spark, input_dir, seen, crawl_runs, settings))
     chosen = candidates.join(replay_runs(candidates, store.records()), list(SAVE_KEY), "left_semi")
-    store.save(checkpoint(chosen), assets, settings.folder_per_run)
+    store.keep_categories(read_table(spark, input_dir, CATEGORIES))
+    store.save(checkpoint(chosen), assets)
     return store.records().select(*PRODUCT_KEY, "run_id", "url", *LINK_POSITION, *PRODUCT_FIELDS)
 
 
@@ -72,7 +113,8 @@ def backfill_catalog(
     links = _new_links(spark, input_dir, seen, settings)
     candidates = selection.attach_records(links, read_product_pages(spark, input_dir), settings=settings)
     products = checkpoint(attach_images(selection.first_finds(candidates), assets))
-    store.save(products, assets, settings.folder_per_run)
+    store.keep_categories(read_table(spark, input_dir, CATEGORIES))
+    store.save(products, assets)
     return products.select(*PRODUCT_KEY, "run_id", "url", "fetched_at", *_DESCRIPTION)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwright.operators import bronze, bronze_csv, silver
-from shelfwright.operators.listings import listed_products
-from shelfwright.operators.selection import attach_records
+from shelfwright.operators import bronze, bronze_csv, csv_export, silver
+from shelfwright.operators.listings import listed_products, new_product_links
+from shelfwright.operators.selection import attach_records, first_finds
 from shelfwright.plans.archive import read_bronze_csv
 from shelfwright.settings import DEFAULTS, Settings
 from shelfwright.sources import filesystem, sinks
@@ -40,6 +40,48 @@ def bronze_to_silver(spark: SparkSession, input_dir: str, output_dir: str | None
     return sinks.replace_categories(silver.type_products(records), f"{folder}/silver")
 
 
+def append_bronze_csv(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    silver_dir: str | None = None,
+    settings: Settings = DEFAULTS,
+) -> DataFrame:
+    """Append newly captured products to each `<category>_bronze.csv`, the file that collectors resume from.
+
+    An absent file starts with the category's bronze records. A file that gains records is written anew, so a new
+    detail widens all of it and a stopped job leaves it as it was. Categories whose file cannot be extended go to
+    `set_aside_categories`. The files are then converted to silver, and the job returns their records.
+    """
+    folder = output_folder(spark, output_dir, apart_from=input_dir)
+    silver_dir = output_folder(spark, silver_dir or folder)
+    saved = read_table(spark, input_dir, BRONZE_PRODUCTS, required=False)
+    links = new_product_links(
+        read_listing_pages(spark, input_dir), read_table(spark, input_dir, CATEGORIES), saved, settings
+    )
+    captured = first_finds(
+        attach_records(links, read_product_pages(spark, input_dir), side_fields=(), settings=settings)
+    )
+
+    files = read_table(spark, folder, BRONZE_FILES, required=False)
+    additions = checkpoint(csv_export.records_to_append(files, saved, captured))
+    obstacles = checkpoint(csv_export.append_obstacles(additions, files))
+    growing = obstacles.filter("reason is null").select("category")
+    sinks.replace_table(obstacles.filter("reason is not null"), f"{silver_dir}/set_aside_categories")
+    sinks.write_category_files(csv_export.render_extended_files(files, additions, growing), growing, folder)
+
+    if filesystem.matching(spark, folder, "*.csv"):
+        bronze_to_silver(spark, folder, silver_dir)
+    return bronze_csv.csv_records(read_table(spark, folder, BRONZE_FILES, required=False)).select(
+        F.substring_index("file_path", "/", -1).alias("file_name"),
+        "record_no",
+        "category",
+        *CORE_FIELDS,
+        "n_fields",
+        F.size(F.array_remove(bronze_csv.detail_fields("fields"), "")).alias("n_details"),
+    )
+
+
 def refresh_silver_category(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, category: str = "trail_jackets"
 ) -> DataFrame:
@@ -64,7 +106,8 @@ def silver_with_inferred_types(
 ) -> DataFrame:
     """Convert one category's CSV files to Parquet under `inferred_silver`, with every detail as a typed column.
 
-    The types are inferred from the values, so unlike in `bronze_to_silver` the schema depends on the data.
+    The types are inferred from the values, so unlike in `bronze_to_silver` the schema depends on the data. The
+    values of `ragged` records have no names, and are kept in order in `unnamed_details`.
     """
     files = bronze_csv.files_of_category(read_table(spark, input_dir, BRONZE_FILES), category)
     typed = bronze_csv.with_inferred_columns(checkpoint(bronze_csv.union_categories(files)))

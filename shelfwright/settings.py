@@ -42,8 +42,6 @@ class Settings:
     default_cap: new products saved per run and category, unless a run overrides it.
     max_retries: reloads of an error page that count after the first capture.
     hard_markers, soft_markers: strings that mark an error page. A soft error is retried, then accepted.
-    folder_per_run: give every run a folder of its own under its category in bronze. Such a folder holds at
-        most one cap of rows, so by default runs share the category's files, sorted by run.
     """
 
     origin: str = "https://shop.example.com"
@@ -53,7 +51,6 @@ class Settings:
     hard_markers: tuple[str, ...] = ("error/500_503.png", "sorry! something went wrong")
     soft_markers: tuple[str, ...] = ("we're sorry",)
     selectors: Selectors = Selectors()
-    folder_per_run: bool = False
 
     def __post_init__(self) -> None:
         missing = [field.name for field in fields(self) if getattr(self, field.name) is None]

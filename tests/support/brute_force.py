@@ -74,6 +74,17 @@ def parse_csv(text):
     return records + [fields] * (state != "line start")
 
 
+def format_of(image):
+    signatures = {
+        "empty": rb"\Z",
+        "jpeg": rb"\xff\xd8\xff",
+        "png": rb"\x89PNG\r\n\x1a\n",
+        "gif": rb"GIF8[79]a",
+        "webp": rb"RIFF....WEBP",
+    }
+    return next((name for name, start in signatures.items() if re.match(start, image, re.DOTALL)), "other")
+
+
 def narrowest_type(values):
     def integer(bits):
         return lambda text: re.fullmatch("[+-]?[0-9]+", text) and -(2 ** (bits - 1)) <= int(text) < 2 ** (bits - 1)
@@ -365,7 +376,15 @@ class Archive(Tables):
         for column in zip(*([*record.core, *map(record.details.get, names)] for record in records)):
             read = readers.get(narrowest_type(list(filter(None, column))), str)
             columns.append([text and read(text) for text in column])
-        return zip(*columns)
+        unnamed = [
+            tuple(
+                cell
+                for at, cell in enumerate(r.cells[7:], 7)
+                if cell and (r.ragged or r.header[at] in r.header[at + 1 :])
+            )
+            for r in records
+        ]
+        return zip(*columns, map(by("ragged"), records), unnamed)
 
     def bronze_schema_drift(self):
         headers = Counter((file.category, *file.header) for file in self.files.values())
@@ -440,6 +459,58 @@ class BruteForce(Listings, Captures, Archive):
             side_fields = r.n_attributes, r.about, r.image_url, bool(r.image)
             yield *PRODUCT(a), a.run_id, a.url, r.fetched_at, *r.values, *side_fields
 
+    def captures_to_catalog(self):
+        records = [((r.saved_at, 0, r.record_id), extend(r, values=by(*FIELDS)(r), run_id=None)) for r in self.bronze]
+        texts = [((f.written_at, 0, f.file_path), f.id, f.about) for f in self.raw["about_files"]]
+        images = [((f.written_at, 0, f.file_path), f.id, f.content) for f in self.raw["image_files"]]
+        for link, r in self.saves(capped=True, resuming=False):
+            order = r.fetched_at, 1, r.run_id
+            records.append((order, extend(r, category=link.category)))
+            texts.append((order, r.id, r.about))
+            images.append((order, r.id, r.image and r.image.content))
+        texts, images = (
+            {row[1]: row[2] for row in sorted(w for w in writes if w[2] is not None)} for writes in (texts, images)
+        )
+        configured = [
+            record for _, record in sorted(records, key=lambda pair: pair[0]) if record.category in self.categories
+        ]
+        for product, (*older, r) in grouped(configured, by("id")).items():
+            shelves = {(self.categories[each.category].category_pos, each.category) for each in (*older, r)}
+            image = images.get(product)
+            digest, real_format = (None, None) if image is None else (md5(image), format_of(image))
+            yield product, r.url, *typed(*r.values), len(shelves), min(shelves)[1], texts.get(
+                product
+            ), digest, r.run_id, real_format
+
+    def append_bronze_csv(self):
+        records = [
+            (r.category, by(*CORE)(r), {entry["attr_key"]: entry["attr_value"] for entry in r.details or () if entry})
+            for r in sorted(self.bronze, key=by("saved_at", "record_id"))
+        ]
+        for a, r in self.saves(capped=False, resuming=True):
+            records.append(
+                (a.category, (a.id, a.url, *r.values), {key: value for _, key, value in r.pairs if key not in FIELDS})
+            )
+        for category, lines in grouped(records, lambda record: record[0]).items():
+            keys = {key for _, _, details in lines for key in details} - {None}
+            for number, (_, core, details) in enumerate(lines if re.fullmatch("[^._/:][^/:]*", category) else (), 1):
+                n_details = sum(bool(details.get(key)) for key in keys)
+                yield f"{category}_bronze.csv", number, category, *(
+                    cell or None for cell in core
+                ), 7 + len(keys), n_details
+
+    def repair_product_ids(self):
+        known = {md5(row.url): row.url for row in self.bronze + self.raw["product_pages"]}
+        for r in self.bronze:
+            if r.id == md5(r.url):
+                yield r.record_id, r.category, r.id, r.url, "sound", None
+            elif r.id in known:
+                yield r.record_id, r.category, r.id, known[r.id], "url_restored", r.url
+            elif r.url.startswith(("http://", "https://")) and not re.fullmatch("[0-9a-f]{32}", r.id):
+                yield r.record_id, r.category, md5(r.url), r.url, "id_restored", r.id
+            else:
+                yield r.record_id, r.category, r.id, r.url, "unresolved", None
+
     def ingest_incremental(self):
         announced = {run.run_id for run in self.raw["crawl_runs"]}
         finds = [

@@ -4,9 +4,9 @@ import contextlib
 import io
 
 
-def plan_of(frame):
+def plan_of(frame, mode="simple"):
     with contextlib.redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
+        frame.explain(mode)
     return printed.getvalue().partition("== Initial Plan ==")[0]
 
 
@@ -14,3 +14,18 @@ def executed_plan(frame):
     """The plan that adaptive execution ends up with."""
     frame.collect()
     return plan_of(frame)
+
+
+def rows_scanned(frame):
+    """How many rows the file scans of a collected DataFrame have read."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        if node.nodeName().startswith("Scan parquet"):
+            return node.metrics().apply("numOutputRows").value()
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    return below(frame._jdf.queryExecution().executedPlan())

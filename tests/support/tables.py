@@ -67,6 +67,8 @@ def assert_equal_rows(actual, expected):
 
 
 def _plain(value):
+    if isinstance(value, list):
+        return tuple(value)
     return value.astimezone(UTC) if isinstance(value, datetime) else value
 
 

@@ -1,5 +1,7 @@
 """What the catalog jobs store, and how they behave when stopped and repeated."""
 
+from pathlib import Path
+
 import pytest
 
 from shelfwright.plans import catalog, side_files, silver
@@ -7,7 +9,17 @@ from shelfwright.settings import Selectors, Settings
 from shelfwright.sources.stores import CatalogStore
 from shelfwright.streaming.ingest import ingest_incremental
 from tests.support.brute_force import brute_force
-from tests.support.pages import HARD_ERROR_PAGE, bullet_list, id_of, listing_page, path_of, product_page, url_of
+from tests.support.pages import (
+    HARD_ERROR_PAGE,
+    bullet_list,
+    detail_markup,
+    id_of,
+    listing_page,
+    md5,
+    path_of,
+    product_page,
+    url_of,
+)
 from tests.support.tables import assert_same_rows, at, land, rows_of, write_tables
 
 CAP_OF_TWO = Settings(default_cap=2)
@@ -61,7 +73,7 @@ def test_a_stopped_build_shows_no_record_and_a_repeated_one_adds_nothing(spark,
 
 
 def test_a_replayed_run_saves_no_more_and_the_next_run_saves_the_rest(spark, shop, store, tmp_path):
-    catalog.resume_catalog_runs(spark, shop, store.folder, Settings(default_cap=2, folder_per_run=True))
+    catalog.build_catalog(spark, shop, store.folder, CAP_OF_TWO)
     land_run(shop, 2)
     stored = catalog.resume_catalog_runs(spark, shop, store.folder, CAP_OF_TWO)
     assert_same_rows(stored.select("run_id", "title"), [(1, "A"), (1, "B"), (2, "C")])
@@ -86,6 +98,37 @@ def test_ingestion_replays_a_stopped_batch_without_doubling_it(spark, shop, stor
     assert (store.about_texts.read().count(), store.images.read().count()) == (4, 1)
 
 
+@pytest.mark.parametrize("files_per_batch", [1, 100])
+def test_an_image_that_only_a_later_run_downloaded_is_stored_at_any_batch_size(spark, shop, store, files_per_batch):
+    land(shop, "crawl_runs", [(2, at(2), "node", None, None)])
+    land(shop, "assets", [(9, 2, "b.jpg", at(2), 200, b"B")])
+    ingest_incremental(spark, shop, store.folder, files_per_batch=files_per_batch)
+    assert_same_rows(store.images.read("content"), [(id_of("A"), b"A"), (id_of("B"), b"B")])
+
+
+def test_a_built_catalog_can_be_audited_and_published(spark, shop, store):
+    catalog.build_catalog(spark, shop, store.folder, CAP_OF_TWO)
+    assert_same_rows(side_files.side_file_audit(spark, store.folder), [(id_of("B"), "no_image", 1, 1, 0)])
+    assert_same_rows(side_files.image_format_audit(spark, store.folder).select("id", "n_bytes"), [(id_of("A"), 1)])
+    published = silver.publish_catalog(spark, store.folder).select("title", "about", "image_md5")
+    assert_same_rows(published, [("A", "Warm", md5(b"A")), ("B", "", None)])
+
+
+def test_an_append_widens_the_file_keeps_its_records_and_survives_a_stop(spark, shop, store, monkeypatch):
+    land(shop, "bronze_products", [(2, at(0), "hats/caps", "id", "url", *[None] * 6)])
+    before = rows_of(silver.append_bronze_csv(spark, shop, store.folder))
+    land(shop, "listing_pages", [(2, "tees", 1, at(2), listing_page([path_of("A"), path_of("D")]))])
+    land(shop, "product_pages", [(2, url_of("D"), 1, at(2), product_page("D", detail_markup("Fit", 'Slim, 32"')))])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(silver, "bronze_to_silver", stop)
+        silver.append_bronze_csv(spark, shop, store.folder)
+    after = silver.append_bronze_csv(spark, shop, store.folder).select("record_no", "id", "n_fields")
+    assert_same_rows(after, [*((row[1], row[3], 8) for row in before), (5, id_of("D"), 8)])
+    assert Path(store.folder, "tees_bronze.csv").read_bytes().endswith(b',"Slim, 32"""\r\n')
+    assert spark.read.parquet(f"{store.folder}/silver").count() == 5
+    assert_same_rows(spark.read.parquet(f"{store.folder}/set_aside_categories"), [("hats/caps", "no_file_name")])
+
+
 def test_another_shop_without_any_bronze_yet(spark, tmp_path):
     land(tmp_path, "categories", [("tees", 0, None)])
     land(tmp_path, "crawl_runs", [])

@@ -5,8 +5,8 @@ from statistics import mean, median
 
 import pytest
 
-from shelfwright.plans import models
-from tests.support.brute_force import brute_force
+from shelfwright.plans import archive, models
+from tests.support.brute_force import brute_force, grouped
 from tests.support.tables import at, write_tables
 
 
@@ -65,10 +65,17 @@ def test_a_photo_decides_where_the_text_is_silent_unless_it_is_a_placeholder(spa
     files = [(str(number), product, at(0), content) for number, (product, content) in enumerate(pictures)]
     folder = tiny_shop(tmp_path, hats + tees + held_out, image_files=files)
     rows = sorted(models.classify_from_images(spark, folder).collect())
-    assert [row.decided_by for row in rows] == ["photo", "text", "text"]
+    assert [row.photo_known for row in rows] == [True, False, True]
     assert (rows[0].predicted, rows[2].predicted) == ("tees", "hats")
 
 
+def test_photos_beat_text_alone_on_products_whose_text_is_blanked(spark, sample_dir):
+    rows = [row for row in models.classify_from_images(spark, sample_dir).collect() if row.photo_known]
+    # Without any text, a model of text alone gives all products the same answer.
+    best_constant = max(mean(row.category == answer.category for row in rows) for answer in rows)
+    assert mean(row.predicted_without_text == row.category for row in rows) > 2 * best_constant
+
+
 def test_price_estimates_beat_a_constant(spark, sample_dir, tmp_path):
     rows = models.estimate_prices(spark, sample_dir, str(tmp_path)).collect()
     assert all(0 < row.estimate < math.inf and (row.amount is None) == (row.usage == "missing") for row in rows)
@@ -91,6 +98,24 @@ def test_recovered_keys_match_the_header_of_first_records(spark, sample_dir):
     assert mean(row.predicted_key == row.header_key for row in rows if row.record_no == 1) >= 0.95
 
 
+def test_realigned_details_get_their_true_keys_once_each_and_are_stored(spark, sample_dir, tmp_path):
+    rows = archive.realign_bronze_csv(spark, sample_dir, str(tmp_path)).collect()
+    model = brute_force(sample_dir)
+    assert len(rows) == sum(bool(value) for record in model.csv_records for value in record.cells[7:])
+    recovered = [row for row in rows if row.key_from == "recovered"]
+    assert len(
+        {(row.file_path, row.record_no, row.attr_key) for row in recovered if row.attr_key is not None}
+    ) == len(recovered)
+    entries = {
+        (r.id, entry["attr_value"], entry["attr_key"]) for r in model.bronze for entry in r.details or () if entry
+    }
+    known = grouped(entries, lambda entry: entry[:2])
+    checkable = [row for row in recovered if len(known.get((row.id, row.attr_value), ())) == 1]
+    assert mean(row.attr_key == known[row.id, row.attr_value][0][2] for row in checkable) >= 0.9
+    stored = spark.read.parquet(f"{tmp_path}/bronze_products.parquet").selectExpr("id", "inline(details)").collect()
+    assert {(row.id, row.attr_key, row.attr_value) for row in rows if row.outcome == "inserted"} < set(stored)
+
+
 def test_every_detail_value_gets_a_key(spark, awkward_dir):
     rows = models.recover_detail_keys(spark, awkward_dir).collect()
     cells = [

@@ -5,7 +5,13 @@ import re
 import pytest
 
 from shelfwright.jobs import JOBS
+from shelfwright.operators.csv_export import render_csv
+from shelfwright.sources.keyed_table import KeyedTable
+from shelfwright.sources.schemas import ASSETS, BRONZE_PRODUCTS
+from shelfwright.sources.stores import CatalogStore
+from shelfwright.sources.tables import read_table
 from tests.support.plans import plan_of
+from tests.support.tables import at
 
 
 @pytest.fixture
@@ -59,3 +65,30 @@ def test_jobs_about_captures_do_not_read_their_html(plans_of, name):
 
 def test_the_configured_categories_reach_the_scan(plans_of):
     assert re.search(r"PushedFilters: \[[^\]]*In\(category", plans_of("new_product_links"))
+
+
+def shuffles_of(frame):
+    """The partitioning keys and the columns of each shuffle."""
+    pattern = r"\) Exchange\nInput \[\d+\]: \[(.*)\]\nArguments: (.*)"
+    return [(keys, columns) for columns, keys in re.findall(pattern, plan_of(frame, "formatted"))]
+
+
+def test_image_bytes_are_shuffled_once(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    written = []
+    monkeypatch.setattr(KeyedTable, "put", lambda _, rows: written.append(rows))
+    records = spark.createDataFrame([("a", "a.jpg", at(0), 1)], ["id", "image_url", "fetched_at", "run_id"])
+    assets = spark.createDataFrame([(1, 1, "a.jpg", at(0), 200, b"A")], ASSETS.columns)
+    CatalogStore(spark, str(tmp_path)).write_images(records, assets)
+    assert sum("content" in columns or "first" in columns for _, columns in shuffles_of(*written)) == 1
+
+
+def test_pages_are_shed_before_they_are_parsed(plans_of):
+    assert re.search(
+        r"(?s)MapInArrow(?:(?!FileScan).)*_bloom_word(?:(?!FileScan).)*FileScan", plans_of("backfill_catalog")
+    )
+
+
+def test_exported_records_are_not_shuffled_by_category(spark, configure, awkward_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert not shuffles_of(render_csv(read_table(spark, awkward_dir, BRONZE_PRODUCTS)))

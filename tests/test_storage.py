@@ -1,6 +1,7 @@
 """Readers, sinks and the keyed table."""
 
 import csv
+import os
 from pathlib import Path
 
 import pytest
@@ -10,10 +11,11 @@ from pyspark.sql import functions as F
 from shelfwright.plans import archive, bronze, pages, silver
 from shelfwright.sources.keyed_table import KeyedTable
 from shelfwright.sources.loose_files import read_html_files
-from shelfwright.sources.schemas import ABOUT_FILES, IMAGE_FILES
+from shelfwright.sources.schemas import ABOUT_FILES, BRONZE_FILES, IMAGE_FILES
 from shelfwright.sources.tables import SchemaError, read_table
 from tests.support.brute_force import CORE, brute_force
 from tests.support.pages import id_of, url_of
+from tests.support.plans import rows_scanned
 from tests.support.tables import assert_same_rows, at, land, rows_of, write_tables
 
 HEADER = ",".join(CORE)
@@ -62,13 +64,26 @@ def test_a_write_that_fails_or_lacks_its_marker_changes_nothing(spark, table, mo
 
 
 def test_changes_that_outweigh_the_snapshot_are_folded_into_a_new_one(table, monkeypatch):
-    monkeypatch.setattr("shelfwright.sources.keyed_table._COMMITS_BETWEEN_SIZE_CHECKS", 3)
+    monkeypatch.setattr("shelfwright.sources.keyed_table._MAX_LIVE_COMMITS", 3)
     for version in range(4):
         upsert(table, ("a", 0, version), ("a", version, version))
     assert len(table.superseded_folders()) == 3
     assert_same_rows(table.read(), [("a", 0, 3), ("a", 1, 1), ("a", 2, 2), ("a", 3, 3)])
 
 
+def test_small_changes_to_a_large_table_are_folded_and_looked_up_without_reading_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("shelfwright.sources.keyed_table._MAX_LIVE_COMMITS", 4)
+    table = KeyedTable(spark, str(tmp_path / "large"), "id string, version int", ["id"])
+    table.put(spark.range(0, 40_000, numPartitions=10).selectExpr("md5(string(id)) as id", "0 as version"))
+    for version in range(1, 6):
+        table.put(spark.range(version, 7, numPartitions=1).selectExpr("md5(string(id)) as id", f"{version} as version"))
+        assert len(list(Path(table.path).iterdir())) - len(table.superseded_folders()) < 4
+    assert "commit=0000000001" not in "".join(table.superseded_folders())
+    found = table.rows_for(spark.range(8).selectExpr("md5(string(id)) as id"))
+    assert sorted(row.version for row in found.collect()) == [0, 0, 1, 2, 3, 4, 5, 5]
+    assert 0 < rows_scanned(found) < 5_000
+
+
 def test_missing_and_mistyped_columns_are_named(spark, tmp_path):
     unfit = spark.createDataFrame([("1", "a")], "run_id string, category string")
     unfit.write.parquet(f"{tmp_path}/listing_pages.parquet")
@@ -131,6 +146,32 @@ def test_every_exported_file_has_its_categorys_header_and_even_records(spark, ma
     )
 
 
+def test_an_export_can_be_converted_to_silver(spark, awkward_dir, tmp_path):
+    bronze.export_bronze_csv(spark, awkward_dir, str(tmp_path), records_per_file=20)
+    expected = [(record.category, record.id or None) for record in brute_force(awkward_dir).bronze]
+    assert_same_rows(silver.bronze_to_silver(spark, str(tmp_path)).select("category", "id"), expected)
+
+
+def test_inferred_silver_accounts_for_every_detail_value(spark, sample_dir):
+    rows = silver.silver_with_inferred_types(spark, sample_dir).collect()
+    records = [record for record in brute_force(sample_dir).csv_records if record.category == "trail_jackets"]
+    n_kept = sum(value is not None for row in rows for value in (*row[7:-2], *row.unnamed_details))
+    assert n_kept == sum(bool(value) for record in records for value in record.cells[7:])
+
+
+def test_repaired_records_keep_the_displaced_value_and_need_no_second_repair(spark, tmp_path):
+    broken = [(id_of("A"), "see site"), ("SKU 7", url_of("B")), ("SKU 8", "unknown")]
+    records = [(number, at(0), "tees", *pair, *[None] * 6) for number, pair in enumerate(broken)]
+    source = write_tables(
+        tmp_path / "in", bronze_products=records * 2, product_pages=[(1, url_of("A"), 1, at(0), None)]
+    )
+    bronze.repair_product_ids(spark, source, str(tmp_path / "out"))
+    stored = spark.read.parquet(f"{tmp_path}/out/bronze_products.parquet").select("id", "url", F.inline("details"))
+    assert_same_rows(stored, [(id_of("A"), url_of("A"), "url", "see site"), (id_of("B"), url_of("B"), "id", "SKU 7")])
+    again = bronze.repair_product_ids(spark, str(tmp_path / "out")).select("record_id", "outcome")
+    assert_same_rows(again, [(0, "sound"), (1, "sound"), (2, "unresolved")])
+
+
 def test_an_import_can_be_repeated_and_its_result_imported_into(spark, awkward_dir, tmp_path):
     outcomes = [row.outcome for row in archive.import_bronze_csv(spark, awkward_dir, str(tmp_path)).collect()]
     archive.import_bronze_csv(spark, awkward_dir, str(tmp_path))
@@ -164,6 +205,23 @@ def test_any_key_can_be_a_column(spark, awkward_dir):
     assert {row.n_other for row in wide.collect()} == {0}
 
 
+def test_thousands_of_keys_widen(spark, tmp_path):
+    details = [{"attr_key": f"k{number}", "attr_value": "v"} for number in range(2_001)]
+    source = write_tables(tmp_path, bronze_products=[(1, at(0), "tees", "id", "url", *[None] * 5, details)])
+    assert bronze.widen_attributes(spark, source, keys=None).first()[9:] == (*"v" * 2_001, 0)
+
+
+def test_files_of_zero_bytes_give_rows(spark, tmp_path):
+    folder = tmp_path / "a collector [1]"
+    for name in ("tees_bronze.csv", "about_item/a1.txt", "images/a1.jpg"):
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).touch()
+        os.utime(folder / name, (0, at(5).timestamp()))
+    assert_same_rows(read_table(spark, str(folder), ABOUT_FILES).drop("file_path"), [("a1", at(5), "")])
+    assert_same_rows(read_table(spark, str(folder), IMAGE_FILES).drop("file_path"), [("a1", at(5), b"")])
+    assert_same_rows(read_table(spark, str(folder), BRONZE_FILES), [(f"file:{folder}/tees_bronze.csv", at(5), "")])
+
+
 def test_a_collectors_own_folder_can_be_read(spark, tmp_path):
     (tmp_path / "tees_bronze.csv").write_bytes(csv_file("tees", "A")[2].encode())
     for name, content in {"about_item/a1.txt": "Wärm", "images/a1.jpg": "bytes", "saved pages/1.html": "<p>"}.items():
