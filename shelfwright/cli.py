@@ -4,11 +4,11 @@ import argparse
 import inspect
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from typing import get_args, get_origin
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfwright.jobs import JOBS
 from shelfwright.session import start_session
@@ -16,10 +16,12 @@ from shelfwright.settings import DEFAULTS, Settings
 
 logger = logging.getLogger(__name__)
 
+Jobs = Mapping[str, Callable[..., DataFrame]]
 
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Jobs = JOBS) -> None:
     """Run one job, then show its result or write it to a new folder."""
-    parser = _parser()
+    parser = _parser(jobs)
     options = vars(parser.parse_args(argv))
     name, result_dir = options.pop("job"), options.pop("result_dir")
     config = dict(pair.partition("=")[::2] for pair in options.pop("conf"))
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logger.setLevel(logging.INFO)
     started = time.monotonic()
     arguments = {option: None if value == [] else value for option, value in options.items()}
-    result = JOBS[name](spark or start_session(f"shelfwright {name}", config), **arguments)
+    result = jobs[name](spark or start_session(f"shelfwright {name}", config), **arguments)
     if result_dir:
         result.write.parquet(result_dir)
     else:
@@ -40,10 +42,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logger.info("%s finished in %.1f s", name, time.monotonic() - started)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="shelfwright", description="Turn captured shop pages into a product catalog.")
+def _parser(jobs: Jobs) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="shelfwright", description="Run one job over a folder of tables.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:

@@ -2,6 +2,7 @@
 
 import inspect
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -24,9 +25,15 @@ from shelfwright.streaming import captures, ingest
 _BUILDING = (catalog, listings, pages, bronze, archive, silver, side_files, ingest, captures)
 _REPORTING = (monitoring, identity, assortment, estimates, models)
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: function
-    for module in (*_BUILDING, *_REPORTING)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
-}
+
+def jobs_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The jobs in some modules, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "input_dir"]
+    }
+
+
+JOBS = jobs_of(*_BUILDING, *_REPORTING)

@@ -53,10 +53,8 @@ def listing(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
     )
     printed = spark._jsparkSession.createDataset(statuses, jvm.org.apache.spark.sql.Encoders.STRING()).toDF()
     path, n_bytes, millis = (F.regexp_extract("value", _FILE_STATUS, part) for part in (1, 2, 3))
-    files = DataFrame(printed, spark).filter(path != "")
-    return files.select(
-        path, F.timestamp_millis(millis.cast("bigint")), n_bytes.cast("bigint")
-    ).toDF("file_path", "modified_at", "n_bytes")
+    columns = [path, F.timestamp_millis(millis.cast("bigint")), n_bytes.cast("bigint")]
+    return DataFrame(printed, spark).filter(path != "").select(*columns).toDF("file_path", "modified_at", "n_bytes")
 
 
 def folder_name(spark: SparkSession, column: str, value: str) -> str:
