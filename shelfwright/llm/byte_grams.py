@@ -29,7 +29,8 @@ def suffix(grams: np.ndarray, order: int) -> np.ndarray:
 def count_grams(texts: Ragged, order: int) -> pa.Table:
     """Each `gram` that ends at a byte of the texts, with its `count`."""
     counted = [pa.table({"gram": grams, "n": np.bincount(codes)}) for _, grams, codes in _slices(texts, order)]
-    return pa.concat_tables(counted).group_by("gram", use_threads=False).aggregate([("n", "sum")]).rename_columns(["gram", "count"])
+    summed = pa.concat_tables(counted).group_by("gram", use_threads=False).aggregate([("n", "sum")])
+    return summed.rename_columns({"n_sum": "count"})
 
 
 def needed_grams(texts: Ragged, order: int) -> np.ndarray:

@@ -88,7 +88,11 @@ class _Pass:
             longest[row] = max(longest[row], match_length)
         hit = Spans(*np.array(found, np.int64).reshape(-1, 3).T).merged()
         first_word, first_byte = words.codes.offsets[hit.rows], texts.offsets[hit.rows]
-        in_bytes = Spans(hit.rows, words.starts[first_word + hit.starts] - first_byte, words.ends[first_word + hit.ends - 1] - first_byte)
+        in_bytes = Spans(
+            hit.rows,
+            words.starts[first_word + hit.starts] - first_byte,
+            words.ends[first_word + hit.ends - 1] - first_byte,
+        )
         return pa.record_batch(
             {
                 "doc_id": rows["doc_id"],

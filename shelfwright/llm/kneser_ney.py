@@ -27,7 +27,7 @@ class LanguageModel(NamedTuple):
 
 
 def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
-    """Estimate byte n-grams up to `order` from all the (doc_id, lang, text) given. A null language is one of its own."""
+    """Estimate byte n-grams up to `order` from all rows (doc_id, lang, text). A null language is one of its own."""
     if not 2 <= order <= MAX_ORDER:
         raise ValueError(f"order must lie between 2 and {MAX_ORDER}, not {order}")
 
@@ -40,8 +40,12 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
     partial = _with_language(trusted).mapInArrow(count, "gram bigint, count bigint, lang string")
     longest = checkpoint_and_release(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
     # Below the highest order, a gram counts the distinct bytes that were seen before it.
-    extensions = [F.struct(_suffix(n).alias("gram"), F.lit(n).alias("order"), _suffix(n + 1).alias("longer")) for n in range(1, order)]
-    shorter = count_rows(longest.select("lang", F.inline(F.array(*extensions))).distinct(), ["lang", "gram", "order"], "count")
+    extensions = [
+        F.struct(_suffix(n).alias("gram"), F.lit(n).alias("order"), _suffix(n + 1).alias("longer"))
+        for n in range(1, order)
+    ]
+    extended = longest.select("lang", F.inline(F.array(*extensions))).distinct()
+    shorter = count_rows(extended, ["lang", "gram", "order"], "count")
     counts = longest.withColumn("order", F.lit(order)).unionByName(shorter)
 
     discounted = join_lookup(counts, _discounts(counts), ["lang", "order"])
@@ -49,9 +53,8 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
     # A context has at most one row per byte value.
     context = Window.partitionBy("lang", F.shiftright("gram", 8))
     total = F.sum("count").over(context)
-    estimates = discounted.select(
-        "lang", "gram", ((F.col("count") - discount) / total).alias("weight"), (F.sum(discount).over(context) / total).alias("backoff")
-    )
+    shares = {"weight": (F.col("count") - discount) / total, "backoff": F.sum(discount).over(context) / total}
+    estimates = discounted.withColumns(shares)
     as_gram = F.struct("gram", "weight", F.lit(None).cast("double").alias("backoff"))
     as_context = F.struct(F.shiftright("gram", 8).alias("gram"), F.lit(None).cast("double").alias("weight"), "backoff")
     roles = estimates.select("lang", F.inline(F.array(as_gram, as_context))).groupBy("lang", "gram")
@@ -79,9 +82,12 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 32
         return pa.table(columns, ["doc_id", "lang", "n_bytes", "bits"])
 
     texts = _with_language(docs)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), _n_blocks(texts, block_bytes))).groupBy("lang", "block")
+    block = F.pmod(F.xxhash64("doc_id"), _n_blocks(texts, block_bytes))
+    blocks = texts.withColumn("block", block).groupBy("lang", "block")
     answers = blocks.applyInArrow(ask, "lang string, block bigint, gram bigint").join(model.entries, ["lang", "gram"])
-    scored = blocks.cogroup(answers.groupBy("lang", "block")).applyInArrow(score, "doc_id bigint, lang string, n_bytes bigint, bits double")
+    scored = blocks.cogroup(answers.groupBy("lang", "block")).applyInArrow(
+        score, "doc_id bigint, lang string, n_bytes bigint, bits double"
+    )
     return scored.withColumn("perplexity", F.pow(2, F.try_divide("bits", "n_bytes")))
 
 
@@ -111,6 +117,7 @@ def _n_blocks(texts: DataFrame, block_bytes: int) -> Column:
     share_of_core = total // (_BLOCKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
     block_bytes = min(block_bytes, max(share_of_core, _MIN_BLOCK_BYTES))
     # Fewer languages fill more than one block than there are blocks.
-    large = sizes.filter(F.col("n_bytes") > block_bytes).select("lang", F.ceil(F.col("n_bytes") / block_bytes)).collect()
+    counts = sizes.select("lang", F.ceil(F.col("n_bytes") / block_bytes).alias("n_blocks"))
+    large = counts.filter("n_blocks > 1").collect()
     per_language = F.create_map(*map(F.lit, chain(*large))).cast("map<string, bigint>")
     return F.coalesce(F.try_element_at(per_language, "lang"), F.lit(1))

@@ -54,7 +54,9 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in _cohorts(batches):
         pages = [Page(row["text"].decode(errors="replace")) for row in rows]
         wrapper = Wrapper(pages)
-        yield pa.RecordBatch.from_pylist([row | {"text": wrapper.main_text(page)} for row, page in zip(rows, pages)], _RESULT)
+        yield pa.RecordBatch.from_pylist(
+            [row | {"text": wrapper.main_text(page)} for row, page in zip(rows, pages)], _RESULT
+        )
 
 
 def _cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:

@@ -36,5 +36,6 @@ def multikey_quicksort(*parts: np.ndarray, tied: np.ndarray | None = None) -> tu
         closed, stays = np.flatnonzero(~is_open & (sizes > 0)), is_open.repeat(sizes)
         order[ranges(places[closed], sizes[closed])] = rows.compress(~stays)
         starts_run[places[closed]] = True
-        rows, places, sizes, depths = rows.compress(stays), *(each.compress(is_open) for each in (places, sizes, depths))
+        rows = rows.compress(stays)
+        places, sizes, depths = (each.compress(is_open) for each in (places, sizes, depths))
     return order, np.flatnonzero(starts_run)

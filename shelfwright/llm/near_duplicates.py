@@ -62,14 +62,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     classed = join_lookup(linkable, classes, ["set_hash"])
     same_sets = classed.select(F.col("representative").alias("a"), F.col("doc_id").alias("b"))
 
-    banded = classed.filter("doc_id = representative").select("doc_id", "n_shingles", F.explode("bands").alias("bucket"))
+    banded = classed.filter("doc_id = representative").select(
+        "doc_id", "n_shingles", F.explode("bands").alias("bucket")
+    )
     banded = checkpoint_and_release(_with_company(banded))
     sets = checkpoint_and_release(_sets(only_documents(texts, banded), similarity))
     is_crowded = F.col("n_members") > similarity.crowd
     by_band = banded.filter(~is_crowded).select("bucket", _member(F.col("n_shingles")))
     by_prefix = _prefix_members(only_documents(sets, banded.filter(is_crowded)), similarity)
     members = scratch_table(by_band.union(by_prefix))
-    members = scratch_table(join_lookup(members, members.groupBy("bucket").agg(F.min("member").alias("hub")), ["bucket"]))
+    members = scratch_table(
+        join_lookup(members, members.groupBy("bucket").agg(F.min("member").alias("hub")), ["bucket"])
+    )
 
     spokes = _confirmed(members.select("hub", "member"), sets, similarity)
     components = scratch_table(connected_components(spokes.union(same_sets)))
@@ -88,10 +92,17 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in text_chunks(batches, _CHUNK_BYTES):
             sets = shingle_sets(chunk, similarity.shingle_words)
-            signatures = min_max_signatures(sets, similarity.n_bands * similarity.permutations_per_band, similarity.seed)
-            bands = Ragged(band_keys(signatures, similarity.n_bands).ravel(), offsets_of(np.full(len(rows), similarity.n_bands)))
+            signatures = min_max_signatures(
+                sets, similarity.n_bands * similarity.permutations_per_band, similarity.seed
+            )
+            bands = Ragged(
+                band_keys(signatures, similarity.n_bands).ravel(), offsets_of(np.full(len(rows), similarity.n_bands))
+            )
             set_hashes = [xxhash.xxh3_128_digest(members) for members in np.split(sets.values, sets.offsets[1:-1])]
-            yield pa.record_batch([rows["doc_id"], sets.lengths, set_hashes, bands.to_lists()], ["doc_id", "n_shingles", "set_hash", "bands"])
+            yield pa.record_batch(
+                [rows["doc_id"], sets.lengths, set_hashes, bands.to_lists()],
+                ["doc_id", "n_shingles", "set_hash", "bands"],
+            )
 
     return texts.mapInArrow(sign, "doc_id bigint, n_shingles bigint, set_hash binary, bands array<bigint>")
 
@@ -99,7 +110,9 @@ def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, chunk in text_chunks(batches, _CHUNK_BYTES):
-            yield pa.record_batch({"doc_id": rows["doc_id"], "shingles": shingle_sets(chunk, similarity.shingle_words).to_lists()})
+            yield pa.record_batch(
+                {"doc_id": rows["doc_id"], "shingles": shingle_sets(chunk, similarity.shingle_words).to_lists()}
+            )
 
     return texts.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
 
@@ -111,27 +124,38 @@ def _with_company(entries: DataFrame) -> DataFrame:
 def _member(reach: Column) -> Column:
     # `reach` bounds the overlap of any pair that first meets here. The member that has passed over the fewest of its
     # shingles sorts first, and becomes the hub.
-    return F.struct((F.col("n_shingles") - reach).alias("passed"), "doc_id", "n_shingles", reach.alias("reach")).alias("member")
+    return F.struct(
+        (F.col("n_shingles") - reach).alias("passed"), "doc_id", "n_shingles", reach.alias("reach")
+    ).alias("member")
 
 
 def _prefix_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    entries = sets.select("doc_id", F.size("shingles").cast("bigint").alias("n_shingles"), F.explode("shingles").alias("bucket"))
+    entries = sets.select(
+        "doc_id", F.size("shingles").cast("bigint").alias("n_shingles"), F.explode("shingles").alias("bucket")
+    )
     # Shingles that nobody shares are the rarest, so counting from the commonest end needs only the shared ones.
     commonest_first = Window.partitionBy("doc_id", "n_shingles").orderBy(F.desc("n_members"), "bucket")
     ranked = _with_company(entries).withColumn("reach", F.dense_rank().over(commonest_first).cast("bigint"))
-    return ranked.filter(100 * F.col("reach") >= similarity.percent * F.col("n_shingles")).select("bucket", _member(F.col("reach")))
+    in_prefix = 100 * F.col("reach") >= similarity.percent * F.col("n_shingles")
+    return ranked.filter(in_prefix).select("bucket", _member(F.col("reach")))
 
 
 def _unsettled_pairs(members: DataFrame, similarity: Similarity) -> DataFrame:
     shares = count_rows(members, ["bucket", "component"], "n_members").groupBy("bucket")
-    mixed = shares.agg(F.max(F.struct("n_members", "component"))["component"].alias("main"), F.count("*").alias("n_components"))
+    mixed = shares.agg(
+        F.max(F.struct("n_members", "component"))["component"].alias("main"), F.count("*").alias("n_components")
+    )
     members = join_lookup(members, mixed.filter("n_components > 1"), ["bucket"])
-    members = scratch_table(members.select("bucket", "member", "component", (F.col("component") == F.col("main")).alias("in_main")))
+    members = scratch_table(
+        members.select("bucket", "member", "component", (F.col("component") == F.col("main")).alias("in_main"))
+    )
     # The smaller set of a linked pair could also link with a set of its own size.
     probes = members.filter(_reaches(F.col("member.reach"), 2 * F.col("member.n_shingles"), similarity))
     # Members of a bucket's main component are offered only to probes outside it, so they never meet each other.
     offered_to = F.explode(F.array_distinct(F.array(F.lit(False), ~F.col("in_main")))).alias("in_main")
-    offers = members.select("bucket", offered_to, F.col("member").alias("other"), F.col("component").alias("other_component"))
+    offers = members.select(
+        "bucket", offered_to, F.col("member").alias("other"), F.col("component").alias("other_component")
+    )
     pairs = probes.join(offers, ["bucket", "in_main"])
     pairs = pairs.filter("component != other_component and member.n_shingles <= other.n_shingles")
     return pairs.select(F.least("member", "other"), F.greatest("member", "other"))
@@ -144,7 +168,8 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> Dat
     for end in ("b", "a"):
         pairs = join_lookup(pairs, sets.toDF(end, f"set_{end}"), [end])
     overlap = F.size(F.array_intersect("set_a", "set_b")).cast("bigint")
-    return pairs.filter(_reaches(overlap, F.size("set_a").cast("bigint") + F.size("set_b"), similarity)).select("a", "b")
+    summed_sizes = F.size("set_a").cast("bigint") + F.size("set_b")
+    return pairs.filter(_reaches(overlap, summed_sizes, similarity)).select("a", "b")
 
 
 def _reaches(overlap: Column, summed_sizes: Column, similarity: Similarity) -> Column:

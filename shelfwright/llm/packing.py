@@ -78,7 +78,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
 
 def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
     """One row per sequence of packed pieces: `sequence_id`, the `offsets` of its pieces, and its padded `ids`."""
-    sequences = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
+    sequences = packed.groupBy("sequence_id").agg(
+        F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
+    )
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, part: F.concat(joined, part))
     padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     return sequences.select("sequence_id", F.col("parts.offset").alias("offsets"), padded.alias("ids"))

@@ -13,7 +13,14 @@ _FLOW = frozenset(
 )
 _CONTAINERS = frozenset("article center details div fieldset header hgroup main section table td".split())
 _FURNITURE = frozenset("aside button dialog footer form menu nav noscript object select svg template".split())
-_ENDED_BY = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDED_BY = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 _BLOCKS = _FLOW | _CONTAINERS | _FURNITURE
 
 # Words in a class, id or role that mark the furniture of a site, its masthead, or a part of the article.

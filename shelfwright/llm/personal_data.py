@@ -27,7 +27,7 @@ _CONTEXT_CHARS = 40
 
 
 class SpanClassifier(NamedTuple):
-    """The labelers' estimated reliabilities, and a linear score: a bias per kind plus a weight per piece of evidence."""
+    """The labelers' reliabilities, and a linear score: a bias per kind plus a weight per piece of evidence."""
 
     reliabilities: dict[str, float]
     biases: list[float]
@@ -60,7 +60,9 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
     Null text is empty and has no spans. Every row is a document, also if its doc_id is null or repeated. Other
     columns are ignored, and no rows give no rows.
     """
-    biases, weights, names = (F.lit(each) for each in (classifier.biases, classifier.weights, [kind.name for kind in KINDS]))
+    biases, weights, names = (
+        F.lit(each) for each in (classifier.biases, classifier.weights, [kind.name for kind in KINDS])
+    )
 
     def accepted(candidate: Column, base: Column) -> Column:
         terms = F.zip_with(candidate["evidence"], weights, lambda value, weight: value * weight)
@@ -70,7 +72,9 @@ def find_personal_data(docs: DataFrame, classifier: SpanClassifier) -> DataFrame
 
     def as_span(candidate: Column) -> Column:
         place = [candidate[name].alias(name) for name in ("start", "end")]
-        return F.struct(F.get(names, candidate["kind"]).alias("kind"), *place, candidate["is_base"].isNotNull().alias("is_base"))
+        return F.struct(
+            F.get(names, candidate["kind"]).alias("kind"), *place, candidate["is_base"].isNotNull().alias("is_base")
+        )
 
     base_spans = F.filter("candidates", lambda candidate: candidate["is_base"])
     spans = _once(base_spans, lambda base: F.filter("candidates", lambda candidate: accepted(candidate, base)))
@@ -83,7 +87,9 @@ def redacted(text: Column, spans: Column) -> Column:
     def replace(done: Column, span: Column) -> Column:
         gap = text.substr(done["end"] + 1, span["start"] - done["end"])
         added = F.when(span["start"] >= done["end"], F.concat(gap, F.lit("["), F.upper(span["kind"]), F.lit("]")))
-        return F.struct(F.concat_ws("", done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end"))
+        return F.struct(
+            F.concat_ws("", done["text"], added).alias("text"), F.greatest(done["end"], span["end"]).alias("end")
+        )
 
     in_order = F.array_sort(spans, lambda one, other: one["start"] - other["start"])
     nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
@@ -99,7 +105,7 @@ def _with_candidates(docs: DataFrame) -> DataFrame:
 
 
 def _candidates(text: Column, kind: Kind) -> Column:
-    # Spark's regex functions give no positions. The lengths of the matches and of the gaps between them add up to those.
+    # Spark's regex functions give no positions, so the lengths of the matches and of their gaps are added up.
     def described(found: Column, end: Column) -> Column:
         return F.struct(
             F.lit(KINDS.index(kind)).alias("kind"),
@@ -111,11 +117,16 @@ def _candidates(text: Column, kind: Kind) -> Column:
 
     def with_gap(value: Column, gap: Column) -> Column:
         advance = (F.length(gap) + F.length(value)).alias("advance")
-        return F.struct(value.alias("value"), F.substring(gap, -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"), advance)
+        return F.struct(
+            value.alias("value"), F.substring(gap, -_CONTEXT_CHARS, _CONTEXT_CHARS).alias("before"), advance
+        )
 
     def located(values: Column) -> Column:
         matches = F.zip_with(values, F.slice(F.split(text, kind.pattern), 1, F.size(values)), with_gap)
-        return F.when(F.size(values) > 0, _once(matches, lambda found: F.zip_with(found, _running_sums(found["advance"]), described)))
+        return F.when(
+            F.size(values) > 0,
+            _once(matches, lambda found: F.zip_with(found, _running_sums(found["advance"]), described)),
+        )
 
     candidates = _once(F.regexp_extract_all(text, F.lit(kind.pattern), 0), located)
     if kind.rule:

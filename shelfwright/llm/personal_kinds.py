@@ -19,7 +19,9 @@ GIVEN_NAMES = (
 )
 # Words that come before a name, and words that turn a capitalised phrase into the name of something else.
 FORMS_OF_ADDRESS = "Contact Dear Dr Frau Herr Madame Miss Mme Monsieur Mr Mrs Ms Prof Señor Señora Sr Sra"
-INSTITUTIONS = "Airport Avenue Company Foundation Hospital Inc Institute License Ltd Museum Road School Street University"
+INSTITUTIONS = (
+    "Airport Avenue Company Foundation Hospital Inc Institute License Ltd Museum Road School Street University"
+)
 # Words after which a number or a code identifies a thing and not a person.
 IMPERSONAL_CUES = "build checksum commit digest hash invoice isbn model order release serial sku tracking version"
 # Top-level domains that most mail addresses have.
@@ -36,7 +38,7 @@ class Kind(NamedTuple):
 
     pattern: finds candidates, leftmost and without overlap. hint: a cheaper pattern that every such text matches.
     rule: for a base kind, decides alone. Such candidates are the labelled examples of the label model.
-    shape, misshape: the regex labeler votes for a value that matches the first, and against one that matches the second.
+    shape, misshape: the values for which the regex labeler votes, and those against which it does.
     listed, unlisted: likewise for the gazetteer labeler.
     cues: words just before a candidate for which the context labeler votes.
     """
@@ -56,6 +58,10 @@ def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]+", "")
 
 
+def _is_ip(value: Column) -> Column:
+    return F.forall(F.split(value, r"\."), lambda part: part.rlike(r"^0*+(?:25[0-5]|2[0-4]\d|1?\d?\d?)$"))
+
+
 def _is_card(value: Column) -> Column:
     def luhn_term(digit: Column, place: Column) -> Column:
         weighted = digit.cast("int") * (place % 2 + 1)
@@ -84,7 +90,7 @@ BASE_KINDS = (
         r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
         hint=_DIGIT,
         cues="address adresse client host ip server",
-        rule=lambda value: F.forall(F.split(value, r"\."), lambda part: part.rlike(r"^0*+(?:25[0-5]|2[0-4]\d|1?\d?\d?)$")),
+        rule=_is_ip,
         shape=r"^\d{1,3}(?:\.\d{1,3}){3}$",
         misshape=r"\d{4}",
     ),

@@ -33,7 +33,9 @@ def classify_quality(
     scores = checkpoint_and_release(score_documents(docs, model))
     # Rounded to a thousandth of a bit, a language has a few thousand distinct rates however many documents it has.
     rates = count_rows(scores.withColumn("rate", F.round(F.log2("perplexity"), 3)), ["lang", "rate"], "n_docs")
-    limits = rates.groupBy("lang").agg((F.percentile("rate", quantile, F.col("n_docs")) + log2(tolerance)).alias("limit"))
+    limits = rates.groupBy("lang").agg(
+        (F.percentile("rate", quantile, F.col("n_docs")) + log2(tolerance)).alias("limit")
+    )
     kept = (F.col("n_bytes") > 0) & (F.col("bits") <= F.col("limit") * F.col("n_bytes") + slack_bits)
     return join_lookup(scores, limits, ["lang"]).select(
         "doc_id", "lang", "n_bytes", "perplexity", F.pow(2, "limit").alias("threshold"), kept.alias("kept")

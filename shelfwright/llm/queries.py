@@ -22,7 +22,8 @@ from shelfwright.workspace import output_folder
 
 def extract_articles(spark: SparkSession, input_dir: str) -> DataFrame:
     """The main text of every web page, and its length."""
-    return extract_main_text(read_corpus_table(spark, input_dir, "pages")).withColumn("n_chars", F.length("text").cast("bigint"))
+    articles = extract_main_text(read_corpus_table(spark, input_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def remove_repeated_passages(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -61,7 +62,9 @@ def report_personal_data(spark: SparkSession, input_dir: str) -> DataFrame:
     """The spans of personal data in each document, with counts and a digest of those of the base kinds."""
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     def count_of(kind: str) -> Column:
         return _count(F.filter("spans", lambda span: span["kind"] == kind)).alias(f"n_{kind}")
@@ -98,7 +101,8 @@ def shard_documents(spark: SparkSession, input_dir: str, n_shards: int = 24) ->
 def rate_quality(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every document's perplexity under a model of the documents labelled good, and whether it passes."""
     docs = _documents(spark, input_dir)
-    return classify_quality(docs, train_language_model(trusted_documents(docs, read_corpus_table(spark, input_dir, "labels"))))
+    trusted = trusted_documents(docs, read_corpus_table(spark, input_dir, "labels"))
+    return classify_quality(docs, train_language_model(trusted))
 
 
 def find_benchmark_leaks(spark: SparkSession, input_dir: str) -> DataFrame:

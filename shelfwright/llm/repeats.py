@@ -82,12 +82,16 @@ def _sample_layout(texts: DataFrame, window: int, bucket_bytes: int) -> _Layout:
     @F.arrow_udf("binary")
     def anchor_of(windows: pa.Array) -> pa.Array:
         data = Ragged.of_bytes(windows).values
-        return pa.array([data[at : at + ANCHOR_BYTES].tobytes() for at in suffixes.anchors_of_windows(data, window)[::window]])
+        return pa.array(
+            [data[at : at + ANCHOR_BYTES].tobytes() for at in suffixes.anchors_of_windows(data, window)[::window]]
+        )
 
     first = F.pmod(F.xxhash64("doc_id"), F.lit(stride)) + 1
     starts = F.when(first <= n_windows, F.sequence(first, n_windows, F.lit(stride)))
     windows = F.transform(starts, lambda start: F.substring("text", start.cast("int"), window))
-    sample = checkpoint(texts.select("doc_id", F.explode(windows).alias("window")).withColumn("anchor", anchor_of("window")))
+    sample = checkpoint(
+        texts.select("doc_id", F.explode(windows).alias("window")).withColumn("anchor", anchor_of("window"))
+    )
     hot = count_rows(sample, ["anchor"], "n_samples").filter(F.col("n_samples") >= _SAMPLES_PER_BUCKET // 2)
     is_hot = F.col("n_samples").isNotNull()
     keyed = join_lookup(sample, hot, ["anchor"], "left").select(

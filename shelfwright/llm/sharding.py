@@ -66,7 +66,9 @@ def assign_shards(rows: DataFrame, n_shards: int, order: Sequence[str] = ("doc_i
         return pa.array(permutation.forward(numbers.to_numpy()))
 
     placed = numbered.withColumn("shard", shuffled("slot")).drop("slot")
-    return placed.withColumns({"shard": (F.col("shard") % n_shards).cast("int"), "slot": F.expr(f"shard div {n_shards}")})
+    return placed.withColumns(
+        {"shard": (F.col("shard") % n_shards).cast("int"), "slot": F.expr(f"shard div {n_shards}")}
+    )
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:

@@ -16,7 +16,7 @@ class SuffixAutomaton:
                 state = self._extend(state, symbol)
 
     def matches(self, symbols: Iterable[int], min_length: int = 1) -> Iterator[tuple[int, int, int]]:
-        """The end (exclusive), length and state of the longest known string that ends at each symbol, if long enough."""
+        """The end (exclusive), length and state of the longest known string ending at each symbol, if long enough."""
         moves, link, longest = self.moves, self.link, self.longest
         state = length = 0
         for end, symbol in enumerate(symbols, 1):
@@ -44,7 +44,9 @@ class SuffixAutomaton:
         target = self.moves[state][symbol]
         if self.longest[target] == self.longest[state] + 1:
             return target
-        clone = self.link[target] = self._add_state(dict(self.moves[target]), self.link[target], self.longest[state] + 1)
+        clone = self.link[target] = self._add_state(
+            dict(self.moves[target]), self.link[target], self.longest[state] + 1
+        )
         while state >= 0 and self.moves[state].get(symbol) == target:
             self.moves[state][symbol] = clone
             state = self.link[state]

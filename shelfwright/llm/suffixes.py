@@ -107,7 +107,9 @@ def unpack_suffixes(blocks: list[bytes], window: int) -> tuple[Places, np.ndarra
         with pa.CompressedInputStream(pa.BufferReader(block), "zstd") as stream:
             count = int.from_bytes(stream.read(4), "little")
             planes = [np.frombuffer(stream.read(count * kind().itemsize), np.uint8) for kind in _PLACE_TYPES]
-            parts.append(Places(*(each.reshape(-1, count).T.ravel().view(kind) for each, kind in zip(planes, _PLACE_TYPES))))
+            parts.append(
+                Places(*(each.reshape(-1, count).T.ravel().view(kind) for each, kind in zip(planes, _PLACE_TYPES)))
+            )
             covered.append(stream.read())
     places = Places.joined(parts)
     around = np.zeros((len(places.doc_ids), 2 * window - ANCHOR_BYTES), np.uint8)
@@ -135,7 +137,9 @@ def repeated_spans(places: Places, around: np.ndarray, window: int) -> Iterator[
         rows, ties = rows[in_range], ties[in_range]
         if len(rows) < 2:
             return
-        order, runs = multikey_quicksort(around[rows, gained], tied=np.flatnonzero(np.append(True, ties[1:] != ties[:-1])))
+        order, runs = multikey_quicksort(
+            around[rows, gained], tied=np.flatnonzero(np.append(True, ties[1:] != ties[:-1]))
+        )
         rows = rows[order]
         is_later = _is_later(places.doc_ids[rows], runs)
         if least == most:

@@ -24,7 +24,8 @@ def estimate_reliabilities(
         n_right = (counts * positive) @ (votes > 0) + (counts * (1 - positive)) @ (votes < 0)
         # A labeler may turn out useless, but never counts for the opposite of its vote.
         reliabilities = np.maximum((n_right + _PRIOR_VOTES * assumed) / (counts @ (votes != 0) + _PRIOR_VOTES), 0.5)
-        shares = (np.bincount(groups, counts * positive, len(shares)) + 1) / (np.bincount(groups, counts, len(shares)) + 2)
+        n_positive, n_all = (np.bincount(groups, each, len(shares)) for each in (counts * positive, counts))
+        shares = (n_positive + 1) / (n_all + 2)
     return reliabilities, positive
 
 

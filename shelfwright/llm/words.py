@@ -36,6 +36,7 @@ def split_words(texts: Ragged, word_bytes: bytes) -> Words:
     continues[texts.offsets] = False
     starts = np.flatnonzero(in_word & ~continues[:-1])
     ends = np.flatnonzero(in_word & ~continues[1:]) + 1
-    encoded = Ragged(np.frombuffer(lowered, np.uint8)[in_word], offsets_of(ends - starts)).to_binary().dictionary_encode()
+    words = Ragged(np.frombuffer(lowered, np.uint8)[in_word], offsets_of(ends - starts))
+    encoded = words.to_binary().dictionary_encode()
     codes = Ragged(encoded.indices.to_numpy(), np.searchsorted(starts, texts.offsets))
     return Words(codes, encoded.dictionary.to_numpy(zero_copy_only=False).tolist(), starts, ends)

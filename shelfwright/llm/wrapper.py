@@ -72,7 +72,9 @@ class Wrapper:
     def main_text(self, page: Page) -> str:
         """The article of one of the wrapper's pages, as its blocks in page order joined by single spaces."""
         blocks = self._candidates[page]
-        articles = [node for node in page.nodes if node.label.tag == "article" and not any(each.hint for each in node.lineage())]
+        articles = [
+            node for node in page.nodes if node.label.tag == "article" and not any(each.hint for each in node.lineage())
+        ]
         if len(articles) == 1 and articles[0].repeats == 1:
             region = articles[0]
         elif blocks:
@@ -84,7 +86,11 @@ class Wrapper:
         for node in page.nodes:
             if node.parent in inside and node not in menus:
                 inside.add(node)
-        return " ".join(block.text for block in blocks if block.node in inside and not self._is_constant(block, region, _PAGES_TO_CUT))
+        return " ".join(
+            block.text
+            for block in blocks
+            if block.node in inside and not self._is_constant(block, region, _PAGES_TO_CUT)
+        )
 
     def _align(self, page: Page) -> list[Slot]:
         slots = dict(simple_tree_matching(page.root, self._root))
@@ -104,15 +110,26 @@ class Wrapper:
         own_prose = defaultdict(float)
         for block in blocks:
             own_prose[_box(block.node)] += _prose(block)
-        best = max(own_prose, key=lambda box: (self._slots[box].varying_prose / max(self._slots[box].n_pages, 1), own_prose[box]))
+        best = max(
+            own_prose,
+            key=lambda box: (self._slots[box].varying_prose / max(self._slots[box].n_pages, 1), own_prose[box]),
+        )
         for node in best.lineage():
             if node.label.tag == "article":
                 return node
         if best.parent and _is_one_of_several_parts(best):
             best = best.parent
         # The headline often stands just outside the box of the paragraphs.
-        headlines = [block.node for block in blocks if block.node.label.tag == "h1" and not self._is_constant(block, block.node, 2)]
-        around = [node for node in best.lineage()[:2] if node.parent and any(node in headline.lineage() for headline in headlines)]
+        headlines = [
+            block.node
+            for block in blocks
+            if block.node.label.tag == "h1" and not self._is_constant(block, block.node, 2)
+        ]
+        around = [
+            node
+            for node in best.lineage()[:2]
+            if node.parent and any(node in headline.lineage() for headline in headlines)
+        ]
         return around[0] if around else best
 
 

@@ -5,7 +5,9 @@ from itertools import product
 
 DOCUMENTS = "doc_id bigint, text string"
 
-_WORDS = ["".join(parts) for size in (1, 2, 3) for parts in product(["ta", "re", "mi", "sho", "ün", "él", "ko"], repeat=size)]
+_WORDS = [
+    "".join(parts) for size in (1, 2, 3) for parts in product(["ta", "re", "mi", "sho", "ün", "él", "ko"], repeat=size)
+]
 
 # Texts that are awkward for one operator or another.
 ODD_TEXTS = [None, "", " ", " \t\r\n", "x", "É É é", "a\0b", "漢字 😀 😀", "ab" * 20_000, "one  two\n\nthree   four\x1f"]

@@ -31,7 +31,9 @@ def brute_force(text, items, window):
 @settings(deadline=None)
 @given(st.lists(st.text("abc", max_size=12), max_size=4), st.text("abcd", max_size=20))
 def test_the_automaton_tracks_the_longest_match(sequences, text):
-    found = {end: length for end, length, _ in SuffixAutomaton(each.encode() for each in sequences).matches(text.encode())}
+    found = {
+        end: length for end, length, _ in SuffixAutomaton(each.encode() for each in sequences).matches(text.encode())
+    }
     for end in range(1, len(text) + 1):
         lengths = [end - start for start in range(end) if any(text[start:end] in each for each in sequences)]
         assert found.get(end, 0) == max(lengths, default=0)
@@ -44,8 +46,15 @@ def test_hits_equal_those_of_brute_force(spark, block_bytes):
     def babble(n_words):
         return "".join(draw.choice(["a", "B", "é"]) + draw.choice([" ", ", ", "_"]) for _ in range(n_words))
 
-    items = [*enumerate(babble(size) for size in (3, 4, 5, 6, 7, 9, 12, 12, 0, 8, 15)), (11, None), (None, "x"), (2, "É")]
-    rows = [*enumerate([*ODD_TEXTS, *(babble(size % 30) for size in range(150))]), (None, items[6][1]), (999, "x"), (999, "x")]
+    items = [
+        *enumerate(babble(size) for size in (3, 4, 5, 6, 7, 9, 12, 12, 0, 8, 15)), (11, None), (None, "x"), (2, "É")
+    ]
+    rows = [
+        *enumerate([*ODD_TEXTS, *(babble(size % 30) for size in range(150))]),
+        (None, items[6][1]),
+        (999, "x"),
+        (999, "x"),
+    ]
     docs = documents(spark, rows, "item_ids", "n_hit", "kept", "fingerprint")
     result = decontaminate(docs, spark.createDataFrame(items, ITEMS), window=6, block_bytes=block_bytes)
     expected = [(doc_id, *brute_force(text, items, 6)) for doc_id, text in rows]

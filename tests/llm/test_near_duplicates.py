@@ -24,13 +24,18 @@ def brute_force(rows):
         if 100 * len(one & other) >= 75 * len(one | other):
             low, high = sorted([component[a], component[b]])
             component = {doc_id: low if old == high else old for doc_id, old in component.items()}
-    return [(doc_id, len(own), component[doc_id], doc_id is not None and component[doc_id] == doc_id) for doc_id, own in sets]
+    return [
+        (doc_id, len(own), component[doc_id], doc_id is not None and component[doc_id] == doc_id)
+        for doc_id, own in sets
+    ]
 
 
 def awkward_corpus():
     story, passage = prose(0, 300).split(), prose(1, 64)
     chain = [" ".join(story[at : at + 74]) for at in range(0, 100, 10)]
-    at_the_threshold = [" ".join(story[200:end]) for end in (244, 234)] + [" ".join(story[250:end]) for end in (294, 283)]
+    at_the_threshold = [" ".join(story[200:end]) for end in (244, 234)] + [
+        " ".join(story[250:end]) for end in (294, 283)
+    ]
     sharing_a_passage = [f"{prose(n % 7, n % 5 * 3)} {passage} {prose(100 + n, n % 19)}" for n in range(110)]
     texts = [*ODD_TEXTS, *ODD_TEXTS, "Few  words", "few words", "É", "é", *chain, *at_the_threshold, *sharing_a_passage]
     texts += [prose(2, 20_000), prose(2, 19_000), *[prose(3, 30)] * 40]
@@ -40,7 +45,9 @@ def awkward_corpus():
 
 def test_both_extremes_estimate_the_jaccard_index():
     values = np.random.default_rng(0).integers(-(2**63), 2**63, 1_000)
-    signatures = min_max_signatures(Ragged(np.concatenate([values[:800], values[200:]]), np.array([0, 800, 1_600])), 4_000, 0)
+    signatures = min_max_signatures(
+        Ragged(np.concatenate([values[:800], values[200:]]), np.array([0, 800, 1_600])), 4_000, 0
+    )
     assert (signatures[..., 0] == signatures[..., 1]).mean(axis=0) == pytest.approx([0.6, 0.6], abs=0.03)
 
 

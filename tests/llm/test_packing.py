@@ -58,7 +58,9 @@ def test_the_sequences_hold_every_id_once(spark, many_partitions):
 
 def test_pieces_that_cannot_fit_are_refused(spark):
     with pytest.raises(ValueError, match="2 pieces"):
-        pack_pieces(spark.createDataFrame([(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, start long, length long"), 8)
+        pack_pieces(
+            spark.createDataFrame([(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, start long, length long"), 8
+        )
 
 
 def test_no_rows(spark):

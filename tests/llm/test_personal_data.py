@@ -53,32 +53,53 @@ def test_em_recovers_reliabilities_without_any_truth():
     reliabilities, positive = estimate_reliabilities(patterns, one_group, unknown, counts, np.full(3, 0.7))
     assert reliabilities == pytest.approx(true_reliabilities, abs=0.02)
     bias, *weights = fit_logistic(np.column_stack([np.ones(len(counts)), patterns]), positive, counts)
-    accuracy, of_majority = (np.mean((score > 0) == (truth[:, 0] > 0)) for score in (bias + votes @ weights, votes.sum(axis=1)))
+    accuracy, of_majority = (
+        np.mean((score > 0) == (truth[:, 0] > 0)) for score in (bias + votes @ weights, votes.sum(axis=1))
+    )
     assert accuracy > of_majority + 0.02
 
 
 def test_base_spans_equal_those_of_the_plain_patterns(spark):
     draw = random.Random(0)
-    pieces = [*"@@..+- (é😀a0", "b.c", "255", "256", "007", "1.2", "4111 1111 1111 1111", "4222222222222", "+49 30", "12345"]
-    texts = ["".join(draw.choices(pieces, k=25)) for _ in range(600)] + [text for text in ODD_TEXTS if len(text or "") < 99]
+    pieces = [
+        *"@@..+- (é😀a0", "b.c", "255", "256", "007", "1.2", "4111 1111 1111 1111", "4222222222222", "+49 30", "12345"
+    ]
+    texts = ["".join(draw.choices(pieces, k=25)) for _ in range(600)] + [
+        text for text in ODD_TEXTS if len(text or "") < 99
+    ]
     docs = documents(spark, [*enumerate(texts), (None, "a@b.c_d@e.f"), (0, texts[0])], "spans", "candidates", "kind")
     result = find_personal_data(docs, fit_span_classifier(docs))
     assert not re.search("Python|Arrow|Exchange", plan_of(result))
     rows = result.collect()
     assert len(rows) == len(texts) + 2 and {span.kind for row in rows for span in row.spans} >= set(PLAIN_RULES)
     for row in rows:
-        matches = [(kind, match, rule) for kind, (pattern, rule) in PLAIN_RULES.items() for match in re.finditer(pattern, row.text)]
-        assert [span[:3] for span in row.spans if span.is_base] == [(kind, *match.span()) for kind, match, rule in matches if rule(match[0])]
+        matches = [
+            (kind, match, rule)
+            for kind, (pattern, rule) in PLAIN_RULES.items()
+            for match in re.finditer(pattern, row.text)
+        ]
+        assert [span[:3] for span in row.spans if span.is_base] == [
+            (kind, *match.span()) for kind, match, rule in matches if rule(match[0])
+        ]
 
 
 def test_the_classifier_adds_spans_and_leaves_harmless_text(spark):
     docs = documents(spark, list(enumerate([*REDACTIONS, *HARMLESS])))
     found = find_personal_data(docs, fit_span_classifier(docs))
-    assert dict(found.select("text", redacted(F.col("text"), F.col("spans"))).collect()) == REDACTIONS | dict(zip(HARMLESS, HARMLESS))
+    assert dict(
+        found.select("text", redacted(F.col("text"), F.col("spans"))).collect()
+    ) == REDACTIONS | dict(zip(HARMLESS, HARMLESS))
 
 
 def test_long_runs_and_many_matches_take_no_stack_and_little_time(spark):
-    texts = ["1" * 100_000, "1 " * 50_000, "a" * 100_000 + " @", "a@" + "b." * 50_000 + "c", "x@y.zz " * 3_000, "Ab " * 30_000]
+    texts = [
+        "1" * 100_000,
+        "1 " * 50_000,
+        "a" * 100_000 + " @",
+        "a@" + "b." * 50_000 + "c",
+        "x@y.zz " * 3_000,
+        "Ab " * 30_000,
+    ]
     docs = documents(spark, list(enumerate(texts)))
     found = find_personal_data(docs, fit_span_classifier(documents(spark, [])))
     assert dict(found.select("doc_id", F.size("spans")).collect()) == dict(enumerate([0, 0, 0, 1, 3_000, 0]))

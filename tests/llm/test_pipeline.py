@@ -30,10 +30,16 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
         "near_dedup": {60: clean[2] + " ta re", 61: "mi " + clean[2]},
         "decontamination": {70: f"{prose(70, 100)} {item} {prose(71, 100)}"},
     }
-    rows = [(doc_id, text, "xx", "junk", "junk") for part in (clean, *planted.values()) for doc_id, text in part.items()]
-    folder = write_corpus(tmp_path, documents=[*rows, rows[3]], labels=[(n, 1, 0) for n in range(12)], benchmark=[(0, item)])
+    rows = [
+        (doc_id, text, "xx", "junk", "junk") for part in (clean, *planted.values()) for doc_id, text in part.items()
+    ]
+    folder = write_corpus(
+        tmp_path, documents=[*rows, rows[3]], labels=[(n, 1, 0) for n in range(12)], benchmark=[(0, item)]
+    )
     written = []
-    monkeypatch.setattr(corpus_pipeline, "scratch_table", lambda rows: written.append(scratch_table(rows)) or written[-1])
+    monkeypatch.setattr(
+        corpus_pipeline, "scratch_table", lambda rows: written.append(scratch_table(rows)) or written[-1]
+    )
     pieces = corpus_pipeline.run(spark, folder).collect()
     for (name, _), result in zip(corpus_pipeline.STAGES[:-1], written):
         rows = [row for row in rows if row[0] not in planted[name]]
@@ -47,7 +53,9 @@ def test_verdicts_on_odd_rows(spark):
     rows = [(1, None), (2, "gone"), (3, "b"), (3, "a"), (4, "twice"), (4, "twice"), (None, "no id")]
     docs = documents(spark, rows, "kept", "place")
     verdicts = docs.selectExpr("doc_id", "doc_id is distinct from 2 as kept")
-    assert_same_rows(apply_verdicts(docs, verdicts), [(*row, "junk", "junk") for row in [(1, None), (3, "a"), (4, "twice")]])
+    assert_same_rows(
+        apply_verdicts(docs, verdicts), [(*row, "junk", "junk") for row in [(1, None), (3, "a"), (4, "twice")]]
+    )
 
 
 def test_no_rows(spark, tmp_path):

@@ -41,8 +41,13 @@ def textbook_model(texts, order):
 
 def test_costs_equal_those_of_the_textbook_formulas(spark, monkeypatch):
     monkeypatch.setattr("shelfwright.llm.byte_grams._SLICE_BYTES", 997)
-    trusted = [(n, ["xx", None][n % 2], prose(n, 40).title() if n % 2 else prose(n, 40)) for n in range(20)] + [(20, "xx", None)]
-    rows = [(n, ["xx", None, "untrained"][n % 3], text) for n, text in enumerate([*ODD_TEXTS, *(prose(n, n) for n in range(40))])]
+    trusted = [
+        (n, ["xx", None][n % 2], prose(n, 40).title() if n % 2 else prose(n, 40)) for n in range(20)
+    ] + [(20, "xx", None)]
+    rows = [
+        (n, ["xx", None, "untrained"][n % 3], text)
+        for n, text in enumerate([*ODD_TEXTS, *(prose(n, n) for n in range(40))])
+    ]
     model = train_language_model(spark.createDataFrame(trusted, COLUMNS), order=4)
     scores = score_documents(spark.createDataFrame(rows, COLUMNS), model, block_bytes=3_000)
     models = {lang: textbook_model([row[2] for row in trusted if row[1] == lang], 4) for _, lang, _ in rows[:3]}
@@ -54,19 +59,29 @@ def test_costs_equal_those_of_the_textbook_formulas(spark, monkeypatch):
 def test_held_out_documents_are_told_apart(spark, sample_dir):
     docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
     verdicts = classify_quality(docs, train_language_model(trusted_documents(docs, labels.filter("doc_id % 2 = 0"))))
-    share_kept = dict(verdicts.join(labels.filter("doc_id % 2 = 1"), "doc_id").selectExpr("quality", "int(kept) as kept").groupBy("quality").avg("kept").collect())
+    held_out = verdicts.join(labels.filter("doc_id % 2 = 1"), "doc_id").selectExpr("quality", "int(kept) as kept")
+    share_kept = dict(held_out.groupBy("quality").avg("kept").collect())
     assert share_kept[1] > 0.97 and share_kept[0] < 0.35
 
 
 def test_odd_rows_and_a_clean_language_that_loses_nothing(spark):
     clean = [(n, "xx", prose(n, 200)) for n in range(30)]
     # Made-up junk.
-    verdicts = {(30, "xx", "#$%& " * 300): False, (31, "xx", None): False, (32, "zz", ""): False, (33, None, "#$%& " * 300): True}
+    verdicts = {
+        (30, "xx", "#$%& " * 300): False,
+        (31, "xx", None): False,
+        (32, "zz", ""): False,
+        (33, None, "#$%& " * 300): True,
+    }
     rows = [*clean, clean[0], (None, "xx", prose(99, 200)), *verdicts]
     docs = spark.createDataFrame(rows, COLUMNS).selectExpr("*", "'junk' as kept", "'junk' as block", "0 as quality")
-    labels = spark.createDataFrame([(n % 12, 1, None) for n in range(14)] + [(30, None, 0), (None, 1, 0)], "doc_id long, quality int, toxic int")
+    labels = spark.createDataFrame(
+        [(n % 12, 1, None) for n in range(14)] + [(30, None, 0), (None, 1, 0)], "doc_id long, quality int, toxic int"
+    )
     result = classify_quality(docs, train_language_model(trusted_documents(docs, labels)))
-    assert Counter(map(tuple, result.select("doc_id", "kept").collect())) == Counter((row[0], verdicts.get(row, True)) for row in rows)
+    assert Counter(map(tuple, result.select("doc_id", "kept").collect())) == Counter(
+        (row[0], verdicts.get(row, True)) for row in rows
+    )
 
 
 def test_no_rows(spark):

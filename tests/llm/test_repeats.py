@@ -21,7 +21,9 @@ def brute_force(rows, window):
         for at in range(len(data) - window + 1):
             if doc_id is not None and first_holder[data[at : at + window]] < doc_id:
                 removed[at : at + window] = b"\1" * window
-        yield doc_id, len(data), len(re.findall(b"\1+", removed)), bytes(byte for byte, gone in zip(data, removed) if not gone)
+        yield doc_id, len(data), len(re.findall(b"\1+", removed)), bytes(
+            byte for byte, gone in zip(data, removed) if not gone
+        )
 
 
 def assert_as_brute_force(spark, rows, window=50, **options):

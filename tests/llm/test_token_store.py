@@ -31,7 +31,13 @@ def test_numbers_survive_packing(numbers):
 
 
 def test_a_store_gives_back_every_document_and_any_range(spark, many_partitions, tmp_path):
-    rows = [(None, "no id"), *enumerate([*ODD_TEXTS, *(prose(seed, 80) for seed in range(50))]), (99, "a"), (99, "a"), (99, "b")]
+    rows = [
+        (None, "no id"),
+        *enumerate([*ODD_TEXTS, *(prose(seed, 80) for seed in range(50))]),
+        (99, "a"),
+        (99, "a"),
+        (99, "b"),
+    ]
     docs = documents(spark, rows[::-1], "start", "part", "ids")
     write_token_store(docs, str(tmp_path / "store"), tokenizer_file(VOCABULARY), 2, shard_bytes=2_000)
     tokenizer, corpus, expected = Tokenizer.from_file(tokenizer_file(VOCABULARY)), [], []
