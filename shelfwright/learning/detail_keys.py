@@ -22,7 +22,7 @@ _SMOOTHING = 2
 
 
 class KeyModel(NamedTuple):
-    """The commonest `key` of each `context` with its smoothed `precision`, and the count of each key at each position."""
+    """The commonest `key` of each `context` with its smoothed `precision`, and each key's count per position."""
 
     contexts: DataFrame
     positions: DataFrame

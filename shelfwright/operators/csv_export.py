@@ -55,7 +55,7 @@ def append_obstacles(additions: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def render_extended_files(files: DataFrame, additions: DataFrame, categories: DataFrame) -> DataFrame:
-    """The (category, turn, line) of some categories' files: a header for all keys, the stored records, the additions."""
+    """The (category, turn, line) of some categories' files: a header, the stored records and the additions."""
     names, values = map(bronze_csv.detail_fields, ("header", "fields"))
     details = F.zip_with(names, values, lambda name, value: detail(key_of_column(name), value))
     stored = _in_turn(bronze_csv.csv_records(files).withColumn("details", details), 0, "record_no")
