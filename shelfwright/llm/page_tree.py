@@ -25,9 +25,10 @@ _BLOCKS = _FLOW | _CONTAINERS | _FURNITURE
 
 # Words in a class, id or role that mark the furniture of a site, its masthead, or a part of the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert breadcrumb breadcrumbs comment comments complementary consent contentinfo "
-    "cookie cookies dialog footer menu modal nav navbar navigation newsletter notice pagination popup promo related "
-    "replies search share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement alert aside breadcrumb breadcrumbs comment comments complementary consent contentinfo "
+    "cookie cookies copyright dialog disclaimer discussion footer gdpr login menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo related replies reply search share sidebar signup social sponsor "
+    "sponsored subscribe topbar widget".split()
 )
 _MASTHEAD_WORDS = frozenset("banner header logo masthead".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -45,6 +46,8 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+# Parts of a name that do not say what the element is: serial numbers, and modifiers such as "has-sidebar".
+_INCIDENTAL = re.compile(r"[-_][0-9]{3,}|\b(?:has|no|with)[-_][a-z]+")
 
 
 class Label(NamedTuple):
@@ -151,7 +154,7 @@ class Page:
         parent.children.append(node)
         self.nodes.append(node)
         if label.tag in ("main", "h1"):
-            # A class such as "with-sidebar", or a form around the whole page, does not make the article furniture.
+            # A class such as "sidebar-layout", or a form around the whole page, does not make the article furniture.
             for ancestor in parent.lineage():
                 ancestor.hint = None if ancestor.hint == SUSPECT else ancestor.hint
         return node
@@ -171,7 +174,7 @@ def _label(tag: str, attributes: str) -> Label:
         return Label(tag, (), hint)
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     naming = " ".join([values[name] for name in ("class", "id", "role") if name in values])
-    words = tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", naming))
+    words = tuple(word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+|[0-9]+", _INCIDENTAL.sub("", naming)))
     if "hidden" in values or "display:none" in values.get("style", "").replace(" ", ""):
         hint = FURNITURE
     elif hint is None and not _FURNITURE_WORDS.isdisjoint(words):

@@ -9,7 +9,7 @@ from shelfwright.llm.page_tree import Block, Label, Node, Page
 _CONSTANT_SHARE = 0.75
 # Inside the article, two pages can agree by chance, so cutting text there takes this many.
 _PAGES_TO_CUT = 4
-# A box in which less than this share of the text is outside links is a menu.
+# A box or list in which less than this share of the text is outside links is a menu.
 _MENU_PROSE = 0.3
 
 
@@ -82,7 +82,7 @@ class Wrapper:
         else:
             return ""
         inside = {region}
-        menus = _menus(blocks) if any(not node.is_flow for node in region.children) else ()
+        menus = _menus(blocks) if any(map(_may_be_menu, region.children)) else ()
         for node in page.nodes:
             if node.parent in inside and node not in menus:
                 inside.add(node)
@@ -143,7 +143,7 @@ def _outside_furniture(page: Page) -> list[Block]:
 
 def _is_one_of_several_parts(box: Node) -> bool:
     n_alike = sum(sibling.label == box.label and not sibling.children for sibling in box.parent.children)
-    is_bare_paragraph = not box.children and n_alike > 2 and box.depth > 1
+    is_bare_paragraph = box.label.tag == "div" and not box.children and n_alike > 2 and box.depth > 1
     return box.repeats > 1 or box.label.tag == "section" or is_bare_paragraph
 
 
@@ -162,6 +162,10 @@ def _prose(block: Block) -> float:
 def _menus(blocks: list[Block]) -> set[Node]:
     margin = defaultdict(float)
     for block in blocks:
-        for node in _box(block.node).lineage():
+        for node in block.node.lineage():
             margin[node] += len(block.text) * (block.unlinked - _MENU_PROSE)
-    return {node for node in margin if margin[node] < 0 and not node.is_flow and node.label.tag != "td"}
+    return {node for node in margin if margin[node] < 0 and _may_be_menu(node)}
+
+
+def _may_be_menu(node: Node) -> bool:
+    return node.label.tag == "ul" or not (node.is_flow or node.label.tag == "td")

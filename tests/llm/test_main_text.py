@@ -56,14 +56,16 @@ def test_copies_do_not_turn_an_article_into_template():
         ('<title>t</title><script>var a="<p>x</p>"</script><!-- <p>y --><P title="a>b">kept 1 < 2', "kept 1 < 2"),
         ("<header><h1>Site</h1></header><article><header><h1>Own</h1></header>a<aside>b</aside>c</article>", "Own a c"),
         ('<article><p>a <span class="ad">buy</span><div id=userComments><article>no</article></div></article>', "a"),
-        ('<form><div class="with-sidebar"><h1>a</h1><p>b</p><form><label>c</label></form></div></form>', "a b"),
+        ('<form><div class="sidebar-layout"><h1>a</h1><p>b</p><form><label>c</label></form></div></form>', "a b"),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table></article>", "a b c d e"),
         ('<nav>a</nav><div class="cookie-notice">b</div><article></article><div>c</div>', ""),
         ("<div>" * 3_000 + "<p>deep", "deep"),
         ("<main>" + "<div>wide</div>" * 3_000, " ".join(["wide"] * 3_000)),
+        ("<div class=c1><p>a</div><div class=c2><p>b c d<ul><li><a>e</a></ul></div><div class=c3>f</div>", "b c d"),
+        ('<div class="page has-sidebar"><p>a</div>', "a"),
         ("", ""),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_single_pages(source, text):
     assert main_texts([source]) == [text]
