@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.documents import or_empty
-from shelfwright.llm.personal_kinds import BASE_KINDS, IMPERSONAL_CUES, KINDS, Kind, any_of
+from shelfwright.llm.personal_kinds import IMPERSONAL_CUES, KINDS, Kind, any_of
 from shelfwright.llm.weak_supervision import estimate_reliabilities, fit_logistic
 
 LABELERS = ("regex", "gazetteer", "context")
