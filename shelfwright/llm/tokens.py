@@ -3,26 +3,32 @@
 import os
 import re
 import string
+from array import array
 from collections.abc import Callable
-from itertools import repeat
+from operator import attrgetter
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from shelfwright.llm.ragged import ID_TYPE, Ragged, offsets_of
+from shelfwright.llm.string_table import StringTable
 from shelfwright.llm.words import byte_class, in_class
 from shelfwright.llm.workers import per_worker
 
-_CACHE_BYTES = 96 << 20
-_BYTES_PER_ENTRY = 120
+_CACHED_FRAGMENTS = 1 << 21
+_CACHED_IDS = 1 << 24
 
 # Latin and Cyrillic letters, but for the dotted capital I, whose lower case ends in a combining mark.
-_LETTERS = "A-Za-zÀ-ÖØ-öø-įı-ȿЀ-ѿ"
-_PLAIN_WORD = re.compile(f" ?[{_LETTERS}]+")
-_ALPHABET = "".join(filter(_PLAIN_WORD.fullmatch, map(chr, range(0x500))))
+_ALPHABET = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-įı-ȿЀ-ѿ]", "".join(map(chr, range(0x500)))))
+# One word of that alphabet in UTF-8, with the space before it.
+_PLAIN_WORD = (
+    r"\A ?(?:[A-Za-z]|\xC3[\x80-\x96\x98-\xB6\xB8-\xBF]|\xC4[\x80-\xAF\xB1-\xBF]|[\xC5-\xC8\xD0\xD1][\x80-\xBF])+\z"
+)
+_ID_OF_TOKEN = attrgetter("id")
 _VISIBLE = byte_class(rb"[!-~]")
 _ASCII_LETTER = byte_class(rb"[A-Za-z]")
 _PROBE = "It's  a café, (camelCase).\nNo. 1234: \n\n x!!\n« Ωs » Éжß a" + "b".join(string.punctuation) + " "
@@ -62,27 +68,26 @@ class CachingEncoder:
         self._tokenizer.no_padding()
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._punctuation = bytes(chr(byte) in set(string.punctuation).difference(*added) for byte in range(256))
-        self._spelling = {ord(character): self._normalized(character + "a")[:-1] for character in " " + _ALPHABET}
+        spellings = [self._normalized(chr(code) + "a")[:-1].encode() for code in range(ord(max(_ALPHABET)) + 1)]
+        self._spellings = Ragged.of_bytes(pa.array(spellings))
         self._is_letter = np.zeros(1 << 16, bool)
         self._is_letter[[int.from_bytes(letter.encode()) for letter in _ALPHABET]] = True
         self._takes_shortcuts = True
-        self._forget()
+        self._forget(0)
         probe = " ".join([*added, _PROBE])
         found = self.encode(Ragged.of_bytes(pa.array([probe.encode()]))).values.tolist()
         self._takes_shortcuts = found == self._tokenizer.encode(probe, add_special_tokens=False).ids
-        self._forget()
+        self._forget(0)
 
     def encode(self, texts: Ragged) -> Ragged:
         """The ids of each text."""
-        if self._cached_bytes > _CACHE_BYTES:
-            self._forget()
         cuts = self._cuts(texts) if self._takes_shortcuts else np.unique(texts.offsets)
-        fragments = Ragged(texts.values, cuts).to_binary().dictionary_encode()
-        distinct = fragments.dictionary.to_numpy(zero_copy_only=False)
-        entries = np.fromiter(map(self._entries.get, distinct, repeat(-1)), np.int64, len(distinct))
-        unknown = entries < 0
-        entries[unknown] = self._learn(distinct[unknown].tolist())
-        ids = self._ids.take(entries).take(fragments.indices.to_numpy())
+        if self._fragments.size + len(cuts) > self._fragments.capacity or len(self._ids) > _CACHED_IDS:
+            self._forget(max(_CACHED_FRAGMENTS, len(cuts)))
+        fragments = Ragged(texts.values, cuts)
+        numbers, new_rows = self._fragments.number(fragments)
+        self._learn(fragments.take(new_rows).to_binary())
+        ids = Ragged(np.frombuffer(self._ids, ID_TYPE), np.frombuffer(self._offsets, np.int64)).take(numbers)
         return Ragged(ids.values, ids.offsets[np.searchsorted(cuts, texts.offsets)])
 
     def _cuts(self, texts: Ragged) -> np.ndarray:
@@ -99,29 +104,26 @@ class CachingEncoder:
         is_cut[texts.offsets] = True
         return np.flatnonzero(is_cut)
 
-    def _learn(self, fragments: list[bytes]) -> np.ndarray:
-        split, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
-        values, ends = [], []
-        for fragment in fragments:
-            text = fragment.decode(errors="replace")
-            if self._takes_shortcuts and _PLAIN_WORD.fullmatch(text):
-                values += [token.id for token in split(text.translate(self._spelling))]
-            else:
-                values += encode(text, add_special_tokens=False).ids
-            ends.append(len(values))
-        entries = np.arange(len(self._entries), len(self._entries) + len(fragments))
-        self._entries.update(zip(fragments, entries.tolist()))
-        offsets = np.append(self._ids.offsets, len(self._ids.values) + np.array(ends, np.int64))
-        self._ids = Ragged(np.append(self._ids.values, np.array(values, ID_TYPE)), offsets)
-        self._cached_bytes += sum(map(len, fragments)) + _BYTES_PER_ENTRY * len(fragments)
-        return entries
+    def _learn(self, fragments: pa.Array) -> None:
+        is_plain = np.asarray(pc.match_substring_regex(fragments, _PLAIN_WORD)) & self._takes_shortcuts
+        words = iter(self._respelled(Ragged.of_bytes(fragments.filter(is_plain))))
+        others = (fragment.decode(errors="replace") for fragment in fragments.filter(~is_plain).to_pylist())
+        split, encode, ids = self._tokenizer.model.tokenize, self._tokenizer.encode, self._ids
+        for plain in is_plain.tolist():
+            ids.extend(
+                map(_ID_OF_TOKEN, split(next(words))) if plain else encode(next(others), add_special_tokens=False).ids
+            )
+            self._offsets.append(len(ids))
+
+    def _respelled(self, words: Ragged) -> np.ndarray:
+        spelled = self._spellings.take(np.frombuffer(words.values.tobytes().decode().encode("utf-16-le"), "<u2"))
+        first_letters = offsets_of(words.values & 0xC0 != 0x80)[words.offsets]
+        return np.asarray(Ragged(spelled.values, spelled.offsets[first_letters]).to_binary().cast(pa.string()))
 
     def _normalized(self, text: str) -> str:
         normalizer, pre_tokenizer = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
         text = text if normalizer is None else normalizer.normalize_str(text)
         return text if pre_tokenizer is None else "".join(word for word, _ in pre_tokenizer.pre_tokenize_str(text))
 
-    def _forget(self) -> None:
-        self._entries: dict[bytes, int] = {}
-        self._ids = Ragged(np.zeros(0, ID_TYPE), np.zeros(1, np.int64))
-        self._cached_bytes = 0
+    def _forget(self, capacity: int) -> None:
+        self._fragments, self._ids, self._offsets = StringTable(capacity), array("I"), array("q", [0])

@@ -29,7 +29,7 @@ def test_ids_equal_those_of_the_library(both, texts):
 
 
 def test_a_full_cache_starts_over(both, monkeypatch):
-    monkeypatch.setattr("shelfwright.llm.tokens._CACHE_BYTES", 1_000)
+    monkeypatch.setattr("shelfwright.llm.tokens._CACHED_IDS", 1_000)
     for seed in range(3):
         assert_same_ids(*both, [prose(seed, 200), *filter(None, ODD_TEXTS)])
 
