@@ -12,11 +12,12 @@ import pyarrow as pa
 
 from shelfwright.llm.hashing import words_at_every_byte
 from shelfwright.llm.ragged import Ragged
+from shelfwright.llm.workers import release_memory
 
 MAX_ORDER = 7
 ALPHABET_SIZE = 256
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 # Costs are added up as whole multiples of this many bits, so a sum does not depend on how the rows are batched.
 _BIT_FRACTION = 2.0**-24
 
@@ -58,9 +59,10 @@ def cost_in_bits(texts: Ragged, order: int, entries: pa.Table) -> np.ndarray:
 
 
 def _slices(texts: Ragged, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    words = words_at_every_byte(np.pad(texts.values, (7, 0)), ">i8")
-    for start in range(0, max(len(words), 1), _SLICE_BYTES):
-        grams = words[start : start + _SLICE_BYTES].astype(np.int64)
+    release_memory()
+    for start in range(0, max(len(texts.values), 1), _SLICE_BYTES):
+        with_context = np.pad(texts.values[max(start - 7, 0) : start + _SLICE_BYTES], (max(7 - start, 0), 0))
+        grams = words_at_every_byte(with_context, ">i8").astype(np.int64)
         for n_own in range(1, order):
             at = texts.offsets[:-1] + n_own - 1 - start
             grams[at[(at >= 0) & (at < len(grams))]] |= -1 << 8 * n_own

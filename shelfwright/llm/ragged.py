@@ -6,6 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
+from shelfwright.llm.workers import release_memory
+
 CHUNK_BYTES = 2 << 20
 ID_TYPE = np.dtype("<u4")
 
@@ -67,6 +69,7 @@ def text_chunks(
     batches: Iterable[pa.RecordBatch], chunk_bytes: int = CHUNK_BYTES
 ) -> Iterator[tuple[pa.RecordBatch, Ragged]]:
     """Runs of whole rows with the bytes of their `text`. A run exceeds `chunk_bytes` by at most its last row."""
+    release_memory()
     for batch in batches:
         chunk_of_row = Ragged.of_bytes(batch["text"]).offsets[:-1] // chunk_bytes
         starts = np.flatnonzero(np.diff(chunk_of_row, prepend=-1)).tolist()

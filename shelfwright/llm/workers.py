@@ -1,7 +1,10 @@
-"""Objects that are costly to build, made once per Python worker from broadcast data."""
+"""What a Python worker keeps from one task to the next, and what it should not."""
 
+import ctypes
+import sys
 from collections.abc import Callable
 
+import pyarrow as pa
 from pyspark.sql import SparkSession
 
 
@@ -18,3 +21,10 @@ def per_worker[Data, Built](spark: SparkSession, data: Data, build: Callable[[Da
         return shared.value["built"]
 
     return built
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A reused worker would otherwise hold the peak of every earlier job."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
