@@ -4,13 +4,15 @@ The plan is made from the histogram of piece lengths, which has one row per poss
 corpus. Pieces then find their place in it by their rank, so a length that most pieces share is no hot key.
 """
 
+import json
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.documents import as_bytes
@@ -27,6 +29,13 @@ class Pattern(NamedTuple):
     n_sequences: int
 
 
+class Plan(NamedTuple):
+    """The parts into which pieces of some lengths are cut, and the patterns that all pieces then fill."""
+
+    cuts: dict[int, list[int]]
+    patterns: list[Pattern]
+
+
 def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int = 2048) -> DataFrame:
     """Tokenize each document, append `end_id`, and cut it into full sequences and one remainder.
 
@@ -49,19 +58,34 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int
     return as_bytes(docs).mapInArrow(cut, "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint")
 
 
-def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
-    """Pieces (doc_id, start, length, ...) with their `sequence_id` and their `offset` in it, both gapless from 0.
+def pack_pieces(
+    pieces: DataFrame,
+    capacity: int = 2048,
+    max_padding: float = 0.01,
+    carried: Callable[[Column], Column] = lambda ids: ids,
+) -> DataFrame:
+    """Pieces (doc_id, start, length, ids, ...) with their `sequence_id` and their `offset` in it, both gapless from 0.
+
+    Pieces stay whole unless that would pad over `max_padding` of the sequences; `pieces` is then read again to cut
+    some (see `plan_packing`). `carried` gives what is stored and shuffled in place of `ids`, such as a checksum.
 
     Pieces of equal length take their places in the order of (doc_id, start), nulls first; repeated rows each get
     one. Input columns named sequence_id or offset are replaced, and no rows give no rows. A length that is null or
     outside 1 to `capacity` is refused.
     """
-    pieces = checkpoint(pieces)
+
+    def store(rows: DataFrame) -> DataFrame:
+        return checkpoint(rows.withColumn("ids", carried(F.col("ids"))))
+
+    stored = store(pieces)
     fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(pieces.groupBy(fitting_length).count().collect())
+    histogram = dict(stored.groupBy(fitting_length).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
-    length, per_sequence, first_sequence, first_offset, n_pieces = _runs(plan_sequences(histogram, capacity))
+    plan = plan_packing(histogram, capacity, max_padding)
+    if plan.cuts:
+        stored = store(_cut_further(pieces, plan.cuts))
+    length, per_sequence, first_sequence, first_offset, n_pieces = _runs(plan.patterns)
     first_rank = offsets_of(n_pieces)
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
@@ -71,7 +95,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         columns = [first_sequence[run] + sequence, first_offset[run] + turn * length[run]]
         return pa.StructArray.from_arrays(columns, ["sequence_id", "offset"])
 
-    ranked, _ = number_rows(pieces, ["length", "doc_id", "start"], "sequence_id")
+    ranked, _ = number_rows(stored, ["length", "doc_id", "start"], "sequence_id")
     placed = ranked.withColumn("sequence_id", place("sequence_id"))
     return placed.withColumns({name: F.col("sequence_id")[name] for name in ("sequence_id", "offset")})
 
@@ -86,6 +110,39 @@ def assemble_sequences(packed: DataFrame, pad_id: int, capacity: int = 2048) ->
     return sequences.select("sequence_id", F.col("parts.offset").alias("offsets"), padded.alias("ids"))
 
 
+def plan_packing(histogram: Mapping[int, int], capacity: int, max_padding: float) -> Plan:
+    """A plan that cuts pieces only for as long as it would pad more than `max_padding`, one sequence aside.
+
+    Some lengths fill no sequence well, such as pieces that are all just over half of one. Each length in a loose
+    pattern is then cut at the largest of a half, a quarter, an eighth and so on of the capacity that it holds. Those
+    parts fill sequences exactly, and the bound is certain, if the capacity is a power of two.
+    """
+    if not 0 <= max_padding < 1:
+        raise ValueError(f"max_padding must be at least 0 and below 1, not {max_padding}")
+    halvings = [capacity >> shift for shift in range(capacity.bit_length())]
+
+    def in_two(length: int) -> list[int]:
+        head = next(halving for halving in halvings if halving < length)
+        return [head, length - head]
+
+    least_fill = (1 - max_padding) * capacity
+    n_allowed = sum(length * count for length, count in histogram.items()) // least_fill + 1
+    parts = {length: [length] for length in histogram}
+    while True:
+        counts = Counter()
+        for length, count in histogram.items():
+            for part in parts[length]:
+                counts[part] += count
+        patterns = plan_sequences(counts, capacity)
+        loose = {length for pieces, _ in patterns if sum(pieces.elements()) < least_fill for length in pieces}
+        loose.difference_update(halvings)
+        if not loose or sum(pattern.n_sequences for pattern in patterns) <= n_allowed:
+            return Plan({length: cut for length, cut in parts.items() if len(cut) > 1}, patterns)
+        for cut in parts.values():
+            if cut[-1] in loose:
+                cut[-1:] = in_two(cut[-1])
+
+
 def plan_sequences(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that use up a histogram of lengths.
 
@@ -124,6 +181,21 @@ def closest_fill(available: Mapping[int, int], room: int) -> Counter[int]:
     return chosen
 
 
+def _cut_further(pieces: DataFrame, cuts: Mapping[int, list[int]]) -> DataFrame:
+    table = {
+        length: [{"skip": skip, "length": part} for skip, part in zip(accumulate(cut, initial=0), cut)]
+        for length, cut in cuts.items()
+    }
+    by_length = F.from_json(F.lit(json.dumps(table)), "map<string, array<struct<skip: bigint, length: bigint>>>")
+    whole = F.array(F.struct(F.lit(0).alias("skip"), "length"))
+    parts = F.coalesce(F.try_element_at(by_length, F.col("length").cast("string")), whole)
+    skip, length = F.col("length.skip"), F.col("length.length")
+    ids = F.substring("ids", (skip * ID_TYPE.itemsize + 1).cast("int"), (length * ID_TYPE.itemsize).cast("int"))
+    return pieces.withColumn("length", F.explode(parts)).withColumns(
+        {"start": F.col("start") + skip, "length": length, "ids": ids}
+    )
+
+
 def _runs(patterns: list[Pattern]) -> np.ndarray:
     # A run is the pieces of one length in the sequences of one pattern. Sorted by length, runs follow the ranks.
     runs, sequence = [], 0

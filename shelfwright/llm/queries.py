@@ -45,7 +45,7 @@ def pack_documents(spark: SparkSession, input_dir: str) -> DataFrame:
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The packed pieces of the documents under the byte-level vocabulary, each with a checksum for its ids."""
     pieces = cut_pieces(docs, tokenizer_file("byte_bpe_50k.json", tokenizer_dir), end_id=1)
-    return pack_pieces(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
+    return pack_pieces(pieces, carried=F.crc32).withColumnRenamed("ids", "ids_crc32")
 
 
 def find_near_duplicates(spark: SparkSession, input_dir: str) -> DataFrame:

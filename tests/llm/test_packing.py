@@ -1,4 +1,5 @@
 import random
+import zlib
 from collections import Counter
 from itertools import accumulate, product
 
@@ -8,7 +9,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from shelfwright.llm.packing import assemble_sequences, closest_fill, cut_pieces, pack_pieces, plan_sequences
+from shelfwright.llm.packing import (
+    assemble_sequences,
+    closest_fill,
+    cut_pieces,
+    pack_pieces,
+    plan_packing,
+    plan_sequences,
+)
+from shelfwright.llm.queries import packing_manifest
 from shelfwright.llm.tokens import tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.brute_force import grouped
@@ -37,6 +46,37 @@ def test_a_plan_for_billions_of_pieces_is_small_and_tight():
     assert 2048 * sum(n for _, n in patterns) < 1.001 * sum(length * count for length, count in histogram.items())
 
 
+@settings(deadline=None)
+@given(st.dictionaries(st.integers(1, 256), st.integers(1, 10**6), max_size=6), st.sampled_from([0, 0.01, 0.2]))
+def test_any_lengths_are_planned_within_the_padding(histogram, max_padding):
+    cuts, patterns = plan_packing(histogram, 256, max_padding)
+    n_ids = sum(length * count for length, count in histogram.items())
+    assert all(sum(parts) == length for length, parts in cuts.items())
+    assert sum(sum(pieces.elements()) * n for pieces, n in patterns) == n_ids
+    assert (sum(n for _, n in patterns) - 1) * 256 * (1 - max_padding) <= n_ids
+
+
+def test_only_lengths_that_pack_badly_are_cut():
+    assert plan_packing({1100: 500, 948: 500}, 2048, 0.01).cuts == {}
+    assert plan_packing({1100: 500, 2000: 500, 48: 500}, 2048, 0.01).cuts == {1100: [1024, 76]}
+
+
+def test_copies_of_just_over_half_a_sequence_are_cut_to_fit(spark, many_partitions):
+    tokenizer = Tokenizer.from_file(tokenizer_file(VOCABULARY))
+    text = next(text for n in range(500, 2000, 20) if 3100 < len(tokenizer.encode(text := prose(0, n)).ids))
+    ids = np.array([*tokenizer.encode(text).ids, 1], "<u4")
+    pieces = packing_manifest(documents(spark, [(doc_id, text) for doc_id in [None, *range(59)]], "skip")).collect()
+    assert 1024 < len(ids) % 2048 < 1200
+    for parts in grouped(sorted(pieces, key=lambda row: row.start), lambda row: row.doc_id).values():
+        assert [*(part.start for part in parts), len(ids)] == [0, *accumulate(part.length for part in parts)]
+        assert all(part.ids_crc32 == zlib.crc32(ids[part.start :][: part.length]) for part in parts)
+    sequences = grouped(sorted(pieces, key=lambda row: row.offset), lambda row: row.sequence_id)
+    for parts in sequences.values():
+        *offsets, end = accumulate((part.length for part in parts), initial=0)
+        assert [part.offset for part in parts] == offsets and end <= 2048
+    assert 0.99 * 2048 * (len(sequences) - 1) <= 60 * len(ids) == sum(piece.length for piece in pieces)
+
+
 def test_the_sequences_hold_every_id_once(spark, many_partitions):
     texts = [*ODD_TEXTS, *(prose(seed, seed) for seed in range(60)), *["a tie"] * 40]
     rows = [*enumerate(texts), (None, "no id"), (4, texts[4])]
@@ -57,10 +97,9 @@ def test_the_sequences_hold_every_id_once(spark, many_partitions):
 
 
 def test_pieces_that_cannot_fit_are_refused(spark):
+    rows = [(1, 0, 9, bytes(36)), (2, 0, None, None), (3, 0, 8, bytes(32))]
     with pytest.raises(ValueError, match="2 pieces"):
-        pack_pieces(
-            spark.createDataFrame([(1, 0, 9), (2, 0, None), (3, 0, 8)], "doc_id long, start long, length long"), 8
-        )
+        pack_pieces(spark.createDataFrame(rows, "doc_id long, start long, length long, ids binary"), 8)
 
 
 def test_no_rows(spark):
