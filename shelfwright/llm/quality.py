@@ -5,11 +5,16 @@ from math import log2
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwright.llm.documents import only_documents
+from shelfwright.llm.documents import only_documents, or_empty
 from shelfwright.llm.kneser_ney import LanguageModel, score_documents
 from shelfwright.operators.grouping import count_rows, join_lookup
 from shelfwright.workspace import checkpoint_and_release
 
+# A word and the white space after it, where the same word follows twice more.
+_STUFFED_WORD = r"(?<!\S)(\S++)\s(?=\1\s\1(?!\S))"
+# The ASCII substitute character, which prose does not hold.
+_UNKNOWN = "\x1a"
+
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The (doc_id, lang, text) that some row of `labels` calls good and does not call toxic."""
@@ -25,12 +30,14 @@ def classify_quality(
     The threshold is `tolerance` times the `quantile` of the perplexities of all documents in the language, so a clean
     corpus loses no fixed share. A document is kept unless it costs over `slack_bits` more than the threshold allows,
     which spares a short text for one address or number in it. A tolerance of 1 and no slack cut at the quantile.
+    Grams are too short to see one word said over and over, so the gaps in such a run are scored as unknown bytes.
 
     Null or empty text has no perplexity and is rejected. A null language reads as the empty string. In a language
     without trusted text all documents tie and are kept. Every row is a document, also if its doc_id is null or
     repeated. Other columns are ignored, and no rows give no rows.
     """
-    scores = checkpoint_and_release(score_documents(docs, model))
+    marked = docs.select("doc_id", "lang", F.regexp_replace(or_empty(), _STUFFED_WORD, f"$1{_UNKNOWN}").alias("text"))
+    scores = checkpoint_and_release(score_documents(marked, model))
     # Rounded to a thousandth of a bit, a language has a few thousand distinct rates however many documents it has.
     rates = count_rows(scores.withColumn("rate", F.round(F.log2("perplexity"), 3)), ["lang", "rate"], "n_docs")
     limits = rates.groupBy("lang").agg(

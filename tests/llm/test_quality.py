@@ -61,7 +61,7 @@ def test_held_out_documents_are_told_apart(spark, sample_dir):
     verdicts = classify_quality(docs, train_language_model(trusted_documents(docs, labels.filter("doc_id % 2 = 0"))))
     held_out = verdicts.join(labels.filter("doc_id % 2 = 1"), "doc_id").selectExpr("quality", "int(kept) as kept")
     share_kept = dict(held_out.groupBy("quality").avg("kept").collect())
-    assert share_kept[1] > 0.97 and share_kept[0] < 0.35
+    assert share_kept[1] > 0.97 and share_kept[0] < 0.15
 
 
 def test_odd_rows_and_a_clean_language_that_loses_nothing(spark):
@@ -72,6 +72,8 @@ def test_odd_rows_and_a_clean_language_that_loses_nothing(spark):
         (31, "xx", None): False,
         (32, "zz", ""): False,
         (33, None, "#$%& " * 300): True,
+        (34, "xx", "ünél " * 100): False,
+        (35, "xx", f"{prose(35, 20)} ta ta ta ta"): True,
     }
     rows = [*clean, clean[0], (None, "xx", prose(99, 200)), *verdicts]
     docs = spark.createDataFrame(rows, COLUMNS).selectExpr("*", "'junk' as kept", "'junk' as block", "0 as quality")
