@@ -20,6 +20,16 @@ def divided_writer(rows: DataFrame, by: Sequence[str], sort_by: Sequence[str] =
     return rows.hint("rebalance", *by).sortWithinPartitions(*by, *sort_by).write.partitionBy(*by)
 
 
+def finely_divided_writer(rows: DataFrame, by: Sequence[str], sort_by: Sequence[str]) -> DataFrameWriter:
+    """A `divided_writer` for very many small folders. It reads `rows` twice.
+
+    Their cost lies in creating files, which rebalancing by bytes would leave to a few tasks. Ranges share the folders
+    evenly, and split a hot one along `sort_by`.
+    """
+    n_tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n_tasks, *by, *sort_by).sortWithinPartitions(*by, *sort_by).write.partitionBy(*by)
+
+
 def read_divided(spark: SparkSession, path: str, columns: str | StructType, by: str = "category") -> DataFrame:
     """Read a table divided by a text column that is never null; it is empty until it has been written."""
     if not filesystem.exists(spark, path):

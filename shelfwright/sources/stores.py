@@ -12,7 +12,7 @@ from shelfwright.sources import filesystem
 from shelfwright.sources.keyed_table import KeyedTable
 from shelfwright.sources.parquet import indexed_by
 from shelfwright.sources.schemas import ABOUT_FILES, BRONZE_PRODUCTS, CATEGORIES, IMAGE_FILES, PRODUCT_KEY, Table
-from shelfwright.sources.sinks import divided_writer, read_divided, replace_table
+from shelfwright.sources.sinks import divided_writer, finely_divided_writer, read_divided, replace_table
 from shelfwright.workspace import checkpoint
 
 _WRITE_COLUMNS = "written_at timestamp, taken_from string, run_id bigint, file_path string"
@@ -71,9 +71,11 @@ class CatalogStore:
         path = BRONZE_PRODUCTS.path(self.folder)
         if category_folders := filesystem.matching(self.spark, path, "category=*"):
             folder_per_run = bool(filesystem.matching(self.spark, category_folders[0], "run_id=*"))
-        folders = ["category", "run_id"] if folder_per_run else ["category"]
         rows = records.to(StructType.fromDDL(_RECORD_COLUMNS))
-        writer = divided_writer(rows, folders, sort_by=["run_id", "page_no", "link_pos"])
+        if folder_per_run:
+            writer = finely_divided_writer(rows, ["category", "run_id"], sort_by=["page_no", "link_pos", "record_id"])
+        else:
+            writer = divided_writer(rows, ["category"], sort_by=["run_id", "page_no", "link_pos"])
         writer.options(**indexed_by("id")).mode("append").parquet(path)
 
     def not_yet_copied(self, bronze: DataFrame) -> DataFrame:
