@@ -53,13 +53,21 @@ def files_of_category(files: DataFrame, category: str) -> DataFrame:
 
 def csv_lines(files: DataFrame) -> DataFrame:
     """The `fields` of every record of the accepted files, with the file's `header`, which is also record 0."""
+
+    def block_from(first: Column) -> Column:
+        return F.struct(first.alias("first_no"), F.slice("records", first + 1, _RECORDS_KEPT_TOGETHER).alias("block"))
+
+    of_file = ["file_path", "modified_at", "category", "header"]
     accepted = inspect_files(files).filter(F.col("reason").isNull())
-    records = F.posexplode(csv_text.split_records("content")).alias("record_no", "record")
-    lines = accepted.select("file_path", "modified_at", "category", "header", records)
-    # Finding the records is the cheap part. All further work on a huge file is shared among tasks.
-    spread = lines.repartition("file_path", F.floor(F.col("record_no") / _RECORDS_KEPT_TOGETHER))
+    split = accepted.withColumn("records", csv_text.split_records("content"))
+    # Finding the records is the cheap part. All further work on a huge file is shared among tasks, in blocks that
+    # carry the path and the header once.
+    firsts = F.sequence(F.lit(0), F.size("records") - 1, F.lit(_RECORDS_KEPT_TOGETHER))
+    blocks = split.select(*of_file, F.inline(F.transform(firsts, block_from))).repartition("file_path", "first_no")
+    lines = blocks.select(*of_file, "first_no", F.posexplode("block").alias("place", "record"))
     # A generator keeps later filters from being pushed below it, where each would split the record again.
-    return spread.withColumn("fields", F.explode(F.array(csv_text.split_fields("record")))).drop("record")
+    fields = F.explode(F.array(csv_text.split_fields("record"))).alias("fields")
+    return lines.select(*of_file, (F.col("first_no") + F.col("place")).alias("record_no"), fields)
 
 
 def csv_records(files: DataFrame) -> DataFrame:

@@ -7,13 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfwright.operators.bronze import LEADING_COLUMNS, preview
+from shelfwright.operators.bronze_csv import csv_records
 from shelfwright.operators.components import connected_components
 from shelfwright.operators.grouping import count_rows, join_bulky, join_lookup, keep_values, prefilter, top
 from shelfwright.operators.ordering import SLICE, GroupOrder
 from shelfwright.operators.replay import replay_runs
+from shelfwright.sources.schemas import BRONZE_FILES, CORE_FIELDS
+from shelfwright.sources.sinks import finely_divided_writer
 from tests.support.brute_force import grouped
 from tests.support.plans import executed_plan
-from tests.support.tables import assert_same_rows
+from tests.support.tables import assert_same_rows, at
 
 SAVES = "run_id bigint, category string, id string"
 CANDIDATES = f"{SAVES}, page_no int, link_pos int, cap int"
@@ -62,6 +65,22 @@ def test_a_bulky_row_that_most_rows_want_is_joined_in_many_tasks(spark, configur
     assert len({row.task for row in joined}) > 4
 
 
+def test_csv_records_keep_their_numbers_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr("shelfwright.operators.bronze_csv._RECORDS_KEPT_TOGETHER", 3)
+    ids = {f"{n}/hats_bronze.csv": [f"id{number}" for number in range(1, n + 1)] for n in range(8)}
+    files = [(path, at(0), "\r\n".join([",".join(CORE_FIELDS), *own])) for path, own in ids.items()]
+    records = csv_records(spark.createDataFrame(files, BRONZE_FILES.columns)).select("file_path", "record_no", "id")
+    assert_same_rows(records, [(path, *record) for path, own in ids.items() for record in enumerate(own, 1)])
+
+
+def test_small_folders_and_a_hot_one_are_both_written_by_many_tasks(spark, tmp_path):
+    rows = spark.range(400).withColumn("key", F.greatest(F.lit(0), F.floor(F.col("id") / 10) - 19))
+    finely_divided_writer(rows, ["key"], ["id"]).parquet(str(tmp_path / "table"))
+    writers = grouped(tmp_path.glob("table/key=*/part-*"), lambda file: file.parent.name == "key=0")
+    assert all(len({file.name.split("-")[1] for file in writers[is_hot]}) >= 4 for is_hot in (True, False))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "table")), [tuple(row) for row in rows.collect()])
+
+
 def test_top_cuts_groups_before_the_shuffle(spark):
     rows = spark.range(100).withColumn("key", F.col("id") % 2)
     assert ", 3, Partial" in executed_plan(top(rows, ["key"], ["id"], 3, "place"))

@@ -5,9 +5,10 @@ import re
 import pytest
 
 from shelfwright.jobs import JOBS
+from shelfwright.operators.bronze_csv import csv_lines
 from shelfwright.operators.csv_export import render_csv
 from shelfwright.sources.keyed_table import KeyedTable
-from shelfwright.sources.schemas import ASSETS, BRONZE_PRODUCTS
+from shelfwright.sources.schemas import ASSETS, BRONZE_FILES, BRONZE_PRODUCTS
 from shelfwright.sources.stores import CatalogStore
 from shelfwright.sources.tables import read_table
 from tests.support.plans import plan_of
@@ -92,3 +93,15 @@ def test_pages_are_shed_before_they_are_parsed(plans_of):
 def test_exported_records_are_not_shuffled_by_category(spark, configure, awkward_dir):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert not shuffles_of(render_csv(read_table(spark, awkward_dir, BRONZE_PRODUCTS)))
+
+
+def test_detail_values_are_not_shuffled_by_their_position_alone(spark, configure, awkward_dir):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    shuffles = shuffles_of(JOBS["recover_detail_keys"](spark, awkward_dir))
+    of_values = [keys for keys, columns in shuffles if "attr_value" in columns]
+    assert of_values and all("context" in keys or "record_no" in keys for keys in of_values)
+
+
+def test_csv_records_are_shuffled_in_blocks_that_share_a_header(spark, awkward_dir):
+    ((_, columns),) = shuffles_of(csv_lines(read_table(spark, awkward_dir, BRONZE_FILES)))
+    assert "block" in columns and not re.search("content|records", columns)
