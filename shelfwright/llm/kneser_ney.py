@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from itertools import chain
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -11,7 +12,8 @@ from pyspark.sql import functions as F
 
 from shelfwright.llm.byte_grams import MAX_ORDER, cost_in_bits, count_grams, needed_grams
 from shelfwright.llm.documents import as_bytes, or_empty
-from shelfwright.llm.ragged import Ragged
+from shelfwright.llm.ragged import Ragged, text_chunks
+from shelfwright.llm.shingles import least_shingles
 from shelfwright.operators.grouping import count_rows, join_lookup
 from shelfwright.workspace import checkpoint_and_release
 
@@ -65,6 +67,8 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
 def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 32 << 20) -> DataFrame:
     """For every row: `doc_id`, `lang`, `n_bytes`, the text's cost in `bits` and its `perplexity` per byte.
 
+    A `family` comes with them: a hash that copies and most near copies share, so that statistics can count them once.
+
     The model is never gathered or broadcast. Documents are hashed into blocks of about `block_bytes` of one
     language. Each block joins its distinct grams to the model's shards and is scored with the entries that come
     back, so a frequent gram is asked for once per block. An empty text has no perplexity, and in a language without
@@ -79,14 +83,15 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 32
     def score(block: pa.Table, entries: pa.Table) -> pa.Table:
         texts = Ragged.of_bytes(block["text"])
         columns = [block["doc_id"], block["lang"], texts.lengths, cost_in_bits(texts, order, entries)]
-        return pa.table(columns, ["doc_id", "lang", "n_bytes", "bits"])
+        families = [least_shingles(chunk) for _, chunk in text_chunks(block.to_batches(), _MIN_BLOCK_BYTES)]
+        return pa.table([*columns, np.concatenate(families)], ["doc_id", "lang", "n_bytes", "bits", "family"])
 
     texts = _with_language(docs)
     block = F.pmod(F.xxhash64("doc_id"), _n_blocks(texts, block_bytes))
     blocks = texts.withColumn("block", block).groupBy("lang", "block")
     answers = blocks.applyInArrow(ask, "lang string, block bigint, gram bigint").join(model.entries, ["lang", "gram"])
     scored = blocks.cogroup(answers.groupBy("lang", "block")).applyInArrow(
-        score, "doc_id bigint, lang string, n_bytes bigint, bits double"
+        score, "doc_id bigint, lang string, n_bytes bigint, bits double, family bigint"
     )
     return scored.withColumn("perplexity", F.pow(2, F.try_divide("bits", "n_bytes")))
 

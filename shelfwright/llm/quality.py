@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfwright.llm.documents import only_documents, or_empty
 from shelfwright.llm.kneser_ney import LanguageModel, score_documents
 from shelfwright.operators.grouping import count_rows, join_lookup
-from shelfwright.workspace import checkpoint_and_release
+from shelfwright.workspace import checkpoint_and_release, scratch_table
 
 # A word and the white space after it, where the same word follows twice more.
 _STUFFED_WORD = r"(?<!\S)(\S++)\s(?=\1\s\1(?!\S))"
@@ -17,9 +17,15 @@ _UNKNOWN = "\x1a"
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The (doc_id, lang, text) that some row of `labels` calls good and does not call toxic."""
+    """The (doc_id, lang, text) that some row of `labels` calls good and does not call toxic.
+
+    Of equal texts only the smallest such doc_id is taken, since a model would learn a much-copied text by heart.
+    """
     texts = docs.select(F.col("doc_id").cast("bigint"), "lang", "text")
-    return only_documents(texts, labels.filter("quality = 1 and toxic is distinct from 1"))
+    good = labels.filter("quality = 1 and toxic is distinct from 1").select(F.col("doc_id").cast("bigint")).distinct()
+    digests = join_lookup(texts.select("doc_id", "lang", F.xxhash64("text").alias("digest")), good, ["doc_id"])
+    originals = digests.groupBy("lang", "digest").agg(F.min("doc_id").alias("doc_id"))
+    return only_documents(texts, scratch_table(originals.select("doc_id")))
 
 
 def classify_quality(
@@ -30,6 +36,7 @@ def classify_quality(
     The threshold is `tolerance` times the `quantile` of the perplexities of all documents in the language, so a clean
     corpus loses no fixed share. A document is kept unless it costs over `slack_bits` more than the threshold allows,
     which spares a short text for one address or number in it. A tolerance of 1 and no slack cut at the quantile.
+    A family of copies and near copies enters the quantile once, with its mean, so it cannot set the threshold.
     Grams are too short to see one word said over and over, so the gaps in such a run are scored as unknown bytes.
 
     Null or empty text has no perplexity and is rejected. A null language reads as the empty string. In a language
@@ -38,8 +45,9 @@ def classify_quality(
     """
     marked = docs.select("doc_id", "lang", F.regexp_replace(or_empty(), _STUFFED_WORD, f"$1{_UNKNOWN}").alias("text"))
     scores = checkpoint_and_release(score_documents(marked, model))
+    families = scores.groupBy("lang", "family").agg(F.try_divide(F.sum("bits"), F.sum("n_bytes")).alias("rate"))
     # Rounded to a thousandth of a bit, a language has a few thousand distinct rates however many documents it has.
-    rates = count_rows(scores.withColumn("rate", F.round(F.log2("perplexity"), 3)), ["lang", "rate"], "n_docs")
+    rates = count_rows(families.withColumn("rate", F.round("rate", 3)), ["lang", "rate"], "n_docs")
     limits = rates.groupBy("lang").agg(
         (F.percentile("rate", quantile, F.col("n_docs")) + log2(tolerance)).alias("limit")
     )

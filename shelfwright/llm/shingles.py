@@ -33,6 +33,12 @@ def shingle_sets(texts: Ragged, shingle_words: int) -> Ragged:
     return Ragged(shingles[distinct], distinct.searchsorted(offsets))
 
 
+def least_shingles(texts: Ragged, shingle_words: int = 5) -> np.ndarray:
+    """Each text's smallest shingle hash, which its copies and most of its near copies share. Zero without words."""
+    sets = shingle_sets(texts, shingle_words)
+    return np.where(sets.lengths > 0, np.append(sets.values, 0)[sets.offsets[:-1]], 0)
+
+
 def min_max_signatures(sets: Ragged, n_permutations: int, seed: int) -> np.ndarray:
     """The least and the greatest image of each set under each permutation, shaped (permutation, 2, set).
 

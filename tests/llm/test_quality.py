@@ -6,7 +6,7 @@ import pytest
 from shelfwright.llm.documents import read_corpus_table
 from shelfwright.llm.kneser_ney import score_documents, train_language_model
 from shelfwright.llm.quality import classify_quality, trusted_documents
-from tests.llm.corpus import ODD_TEXTS, prose
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 COLUMNS = "doc_id bigint, lang string, text string"
 
@@ -89,3 +89,27 @@ def test_odd_rows_and_a_clean_language_that_loses_nothing(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], COLUMNS)
     assert classify_quality(docs, train_language_model(docs)).collect() == []
+
+
+def test_copies_of_one_text_change_no_other_verdict(spark):
+    def verdicts(texts):
+        docs = documents(spark, list(enumerate(texts))).selectExpr("*", "'xx' as lang")
+        labels = docs.filter("doc_id % 2 = 0").selectExpr("doc_id", "1 as quality", "0 as toxic")
+        return sorted(classify_quality(docs, train_language_model(trusted_documents(docs, labels))).collect())
+
+    # The last text is made-up junk.
+    originals = [*(prose(n, 300) for n in range(41)), "#$%& " * 300]
+    flooded = verdicts(originals + [originals[0]] * 400)
+    assert [row.doc_id for row in flooded if not row.kept] == [41]
+    assert flooded[: len(originals)] == verdicts(originals)
+
+
+def test_a_swarm_of_trusted_near_copies_costs_no_good_documents(spark, sample_dir):
+    docs, labels = (read_corpus_table(spark, sample_dir, name) for name in ("documents", "labels"))
+    good = labels.filter("quality = 1 and toxic = 0").select("doc_id", "quality", "toxic")
+    original = docs.join(good, "doc_id").filter("length(text) between 1500 and 2500").orderBy("doc_id").first()
+    swarm = spark.createDataFrame([(-n, original.lang, f"{original.text} {n}") for n in range(1, 1_000)], COLUMNS)
+    flooded = docs.select(*swarm.columns).union(swarm)
+    trusted = trusted_documents(flooded, good.union(swarm.selectExpr("doc_id", "1", "0")).filter("doc_id % 2 = 0"))
+    held_out = classify_quality(flooded, train_language_model(trusted)).join(good.filter("doc_id % 2 = 1"), "doc_id")
+    assert held_out.filter(held_out.lang == original.lang).selectExpr("avg(int(kept))").first()[0] > 0.97
