@@ -1,6 +1,8 @@
 """Extracting the article of every web page by wrapper induction over the pages of its host."""
 
-from collections.abc import Iterator
+import pickle
+import tempfile
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -17,7 +19,8 @@ from shelfwright.operators.grouping import count_rows
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?([^/?#:]*)"
 # A host is divided only if it has more than one in this many pages, so no more hosts than this are broadcast.
 _MAX_DIVIDED_HOSTS = 1_000_000
-_COHORT_BYTES = 8 << 20
+# This much of a cohort stays parsed in memory. The rest waits on disk until the wrapper has seen every page.
+_HELD_BYTES = 8 << 20
 _BYTES_PER_PAGE = 1 << 10
 
 _RESULT = pa.schema({"page_id": pa.int64(), "url": pa.binary(), "text": pa.string()})
@@ -27,7 +30,7 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
     """For every row (page_id, url, html): `page_id`, `url` and the article's `text`, empty if it has none.
 
     A large host is hashed into cohorts of about `cohort_pages`. Each cohort induces a wrapper from all its pages and
-    applies it to them, so every page is shuffled and parsed once and no task depends on the size of a host.
+    applies it to them, so every page is shuffled once and no task depends on the size of a host.
 
     Null html is an empty page, and bytes that are not UTF-8 read as U+FFFD. Pages whose url is null or names no host
     count as one host. Every row is a page, also if its page_id is null or repeated. Other columns are ignored, and
@@ -51,22 +54,33 @@ def extract_main_text(pages: DataFrame, cohort_pages: int = 64) -> DataFrame:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _cohorts(batches):
-        pages = [Page(row["text"].decode(errors="replace")) for row in rows]
-        wrapper = Wrapper(pages)
-        yield pa.RecordBatch.from_pylist(
-            [row | {"text": wrapper.main_text(page)} for row, page in zip(rows, pages)], _RESULT
-        )
-
-
-def _cohorts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
     rows = (row for chunk, _ in text_chunks(batches) for row in chunk.to_pylist())
     for _, members in groupby(rows, itemgetter("cohort")):
-        cohort, size = [], 0
-        for row in members:
-            if size >= _COHORT_BYTES:
-                yield cohort
-                cohort, size = [], 0
-            cohort.append(row)
+        yield from _extract_cohort(members)
+
+
+def _extract_cohort(rows: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    wrapper, held, size, n_waiting = Wrapper(), [], 0, 0
+    with tempfile.SpooledTemporaryFile(_BYTES_PER_PAGE) as waiting:
+        for row in rows:
+            page = _parsed(row)
+            wrapper.learn(page)
             size += len(row["text"]) + _BYTES_PER_PAGE
-        yield cohort
+            if size <= _HELD_BYTES:
+                held.append((row, page))
+            else:
+                pickle.dump(row, waiting)
+                n_waiting += 1
+        yield _articles(wrapper, held)
+        waiting.seek(0)
+        for _ in range(n_waiting):
+            row = pickle.load(waiting)
+            yield _articles(wrapper, [(row, _parsed(row))])
+
+
+def _parsed(row: dict) -> Page:
+    return Page(row["text"].decode(errors="replace"))
+
+
+def _articles(wrapper: Wrapper, pages: list[tuple[dict, Page]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([row | {"text": wrapper.main_text(page)} for row, page in pages], _RESULT)

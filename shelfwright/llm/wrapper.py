@@ -1,8 +1,11 @@
 """A site's wrapper: the trees of its pages merged into one, with what each place in it holds across the pages."""
 
 from collections import Counter, defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
+import xxhash
+
 from shelfwright.llm.page_tree import Block, Label, Node, Page
 
 # Text is constant if this share of the distinct pages has it in the same slot.
@@ -15,14 +18,18 @@ _MENU_PROSE = 0.3
 
 @dataclass(eq=False, slots=True)
 class Slot:
-    """A place in the layout: on how many distinct pages it occurs, and each text in it."""
+    """A place in the layout: on how many distinct pages it occurs, and the hash of each text in it."""
 
     label: Label
     children: list["Slot"] = field(default_factory=list)
     n_pages: int = 0
-    texts: Counter[str] = field(default_factory=Counter)
+    texts: Counter[int] = field(default_factory=Counter)
     varying_prose: float = 0
 
+    def is_constant(self, text: int, among: "Slot", at_least: int) -> bool:
+        """Whether this slot holds the text on most pages that have the slot `among`, and on `at_least` pages."""
+        return self.texts[text] >= max(at_least, _CONSTANT_SHARE * among.n_pages)
+
 
 def simple_tree_matching(node: Node, slot: Slot) -> list[tuple[Node, Slot]]:
     """The largest matching of two trees that keeps labels, parents and the order of siblings (Yang, 1991)."""
@@ -46,32 +53,41 @@ class Wrapper:
     Adverts, rotating menus and comments vary too, so what the markup itself calls furniture never counts.
     """
 
-    def __init__(self, pages: list[Page]):
+    def __init__(self, pages: Iterable[Page] = ()):
         self._root = Slot(Label("body"))
+        self._alignments: dict[tuple, list[Slot]] = {}
+        self._seen: set[int] = set()
+        self._prose: dict[tuple[Slot, Slot, int], float] = defaultdict(float)
+        self._is_weighed = False
+        # The slots of the page at hand.
         self._slots: dict[Node, Slot] = {}
-        alignments = {}
         for page in pages:
-            number = {node: place for place, node in enumerate(page.nodes)}
-            shape = tuple((node.label, number.get(node.parent)) for node in page.nodes)
-            if shape not in alignments:
-                alignments[shape] = self._align(page)
-            self._slots.update(zip(page.nodes, alignments[shape]))
-        self._candidates = {page: _outside_furniture(page) for page in pages}
+            self.learn(page)
+
+    def learn(self, page: Page) -> None:
+        """Add a page to the evidence. Only its layout and hashes of its texts are kept."""
+        self._turn_to(page)
+        blocks = _outside_furniture(page)
+        content = _digest("\n".join(block.text for block in blocks))
         # Copies of one page are no evidence that its text is template.
-        distinct = {tuple(block.text for block in self._candidates[page]): page for page in pages}.values()
-        for page in distinct:
-            for node in page.nodes:
-                self._slots[node].n_pages += 1
-            for node, text in {block[:2] for block in self._candidates[page]}:
-                self._slots[node].texts[text] += 1
-        for page in distinct:
-            for block in self._candidates[page]:
-                if not self._is_constant(block, _box(block.node), at_least=2):
-                    self._slots[_box(block.node)].varying_prose += _prose(block)
+        if content in self._seen:
+            return
+        self._seen.add(content)
+        self._is_weighed = False
+        for slot in self._slots.values():
+            slot.n_pages += 1
+        texts = [(self._slots[block.node], _digest(block.text)) for block in blocks]
+        for slot, text in set(texts):
+            slot.texts[text] += 1
+        for block, (slot, text) in zip(blocks, texts):
+            self._prose[self._slots[_box(block.node)], slot, text] += _prose(block)
 
     def main_text(self, page: Page) -> str:
         """The article of one of the wrapper's pages, as its blocks in page order joined by single spaces."""
-        blocks = self._candidates[page]
+        if not self._is_weighed:
+            self._weigh()
+        self._turn_to(page)
+        blocks = _outside_furniture(page)
         articles = [
             node for node in page.nodes if node.label.tag == "article" and not any(each.hint for each in node.lineage())
         ]
@@ -92,6 +108,21 @@ class Wrapper:
             if block.node in inside and not self._is_constant(block, region, _PAGES_TO_CUT)
         )
 
+    def _turn_to(self, page: Page) -> None:
+        number = {node: place for place, node in enumerate(page.nodes)}
+        shape = tuple((node.label, number.get(node.parent)) for node in page.nodes)
+        if shape not in self._alignments:
+            self._alignments[shape] = self._align(page)
+        self._slots = dict(zip(page.nodes, self._alignments[shape]))
+
+    def _weigh(self) -> None:
+        for box, _, _ in self._prose:
+            box.varying_prose = 0
+        for (box, slot, text), prose in self._prose.items():
+            if not slot.is_constant(text, box, at_least=2):
+                box.varying_prose += prose
+        self._is_weighed = True
+
     def _align(self, page: Page) -> list[Slot]:
         slots = dict(simple_tree_matching(page.root, self._root))
         for node in page.nodes:
@@ -104,7 +135,7 @@ class Wrapper:
         return [slots[node] for node in page.nodes]
 
     def _is_constant(self, block: Block, among: Node, at_least: int) -> bool:
-        return self._slots[block.node].texts[block.text] >= max(at_least, _CONSTANT_SHARE * self._slots[among].n_pages)
+        return self._slots[block.node].is_constant(_digest(block.text), self._slots[among], at_least)
 
     def _region(self, blocks: list[Block]) -> Node:
         own_prose = defaultdict(float)
@@ -133,6 +164,10 @@ class Wrapper:
         return around[0] if around else best
 
 
+def _digest(text: str) -> int:
+    return xxhash.xxh3_128_intdigest(text.encode(errors="surrogatepass"))
+
+
 def _outside_furniture(page: Page) -> list[Block]:
     furniture = set()
     for node in page.nodes:

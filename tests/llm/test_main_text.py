@@ -89,6 +89,15 @@ def test_a_hot_host_and_odd_rows(spark):
     )
 
 
+@pytest.mark.parametrize("script_kib", [750, 900])
+def test_large_scripts_change_no_text(spark, script_kib):
+    rows = [(n, f"https://example.com/{n}", *unlabelled_page(n)) for n in range(12)]
+    padded = spark.createDataFrame([row[:3] for row in rows], PAGES).selectExpr(
+        "page_id", "url", f"concat('<script>', repeat('x', {script_kib << 10}), '</script>', html) as html"
+    )
+    assert_same_rows(extract_main_text(padded), [(page_id, url, text) for page_id, url, _, text in rows])
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page in pq.read_table(f"{sample_dir}/pages.parquet").to_pylist():
