@@ -25,6 +25,7 @@ class Slot:
     n_pages: int = 0
     texts: Counter[int] = field(default_factory=Counter)
     varying_prose: float = 0
+    is_repeated: bool = False
 
     def is_constant(self, text: int, among: "Slot", at_least: int) -> bool:
         """Whether this slot holds the text on most pages that have the slot `among`, and on `at_least` pages."""
@@ -50,6 +51,7 @@ class Wrapper:
     """Induced from some pages of one site, whose articles it can then extract.
 
     Constant text is template. Of the slots whose text varies, the box with the most prose per page holds the article.
+    Unless an <article> or a headline bounds it, the varying prose of its sibling boxes belongs to the article as well.
     Adverts, rotating menus and comments vary too, so what the markup itself calls furniture never counts.
     """
 
@@ -74,8 +76,9 @@ class Wrapper:
             return
         self._seen.add(content)
         self._is_weighed = False
-        for slot in self._slots.values():
+        for node, slot in self._slots.items():
             slot.n_pages += 1
+            slot.is_repeated |= node.repeats > 1
         texts = [(self._slots[block.node], _digest(block.text)) for block in blocks]
         for slot, text in set(texts):
             slot.texts[text] += 1
@@ -92,9 +95,10 @@ class Wrapper:
             node for node in page.nodes if node.label.tag == "article" and not any(each.hint for each in node.lineage())
         ]
         if len(articles) == 1 and articles[0].repeats == 1:
-            region = articles[0]
+            region, beside = articles[0], set()
         elif blocks:
-            region = self._region(blocks)
+            region, is_whole = self._region(blocks)
+            beside = set() if is_whole else self._varying_beside(region, blocks)
         else:
             return ""
         inside = {region}
@@ -105,7 +109,7 @@ class Wrapper:
         return " ".join(
             block.text
             for block in blocks
-            if block.node in inside and not self._is_constant(block, region, _PAGES_TO_CUT)
+            if block in beside or (block.node in inside and not self._is_constant(block, region, _PAGES_TO_CUT))
         )
 
     def _turn_to(self, page: Page) -> None:
@@ -137,7 +141,8 @@ class Wrapper:
     def _is_constant(self, block: Block, among: Node, at_least: int) -> bool:
         return self._slots[block.node].is_constant(_digest(block.text), self._slots[among], at_least)
 
-    def _region(self, blocks: list[Block]) -> Node:
+    def _region(self, blocks: list[Block]) -> tuple[Node, bool]:
+        # The box of the article, and whether a tag or a headline around its text shows that it holds all of it.
         own_prose = defaultdict(float)
         for block in blocks:
             own_prose[_box(block.node)] += _prose(block)
@@ -147,7 +152,7 @@ class Wrapper:
         )
         for node in best.lineage():
             if node.label.tag == "article":
-                return node
+                return node, True
         if best.parent and _is_one_of_several_parts(best):
             best = best.parent
         # The headline often stands just outside the box of the paragraphs.
@@ -161,7 +166,28 @@ class Wrapper:
             for node in best.lineage()[:2]
             if node.parent and any(node in headline.lineage() for headline in headlines)
         ]
-        return around[0] if around else best
+        return (around[0], around[0] is not best) if around else (best, False)
+
+    def _varying_beside(self, region: Node, blocks: list[Block]) -> set[Block]:
+        outside = [(block, lineage) for block in blocks if region not in (lineage := block.node.lineage())]
+        holders = {node for _, lineage in outside for node in lineage}
+        # Boxes that only wrap the region are passed over.
+        parent = next((node for node in region.lineage() if node in holders), None)
+        menus, found = _menus(blocks), set()
+        for block, lineage in outside:
+            if parent not in lineage:
+                continue
+            *inner, sibling = lineage[: lineage.index(parent)] or [parent]
+            is_menu = not menus.isdisjoint([*inner, sibling]) or (
+                _box(block.node) is parent and block.unlinked < _MENU_PROSE
+            )
+            # A box of like boxes is a list of comments or teasers.
+            is_thread = any(self._slots[node].is_repeated and not node.is_flow for node in inner)
+            # A lone page cannot show that anything varies.
+            varies = self._slots[parent].n_pages > 1 and not self._is_constant(block, sibling, at_least=2)
+            if varies and not is_menu and not is_thread:
+                found.add(block)
+        return found
 
 
 def _digest(text: str) -> int:

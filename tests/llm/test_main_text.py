@@ -44,6 +44,29 @@ def test_the_template_is_learned_from_the_pages_of_a_host():
     assert LEGAL in main_texts(sources[:1])[0]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div><div class=lead>{lead}</div><div class=body>{body}</div><div class=end>{end}</div>{rest}</div>",
+        "<div class=lead>{lead}</div><div class=body>{body}</div>{rest}<div class=end>{end}</div>",
+        "<div><div class=lead><div>{lead}</div></div><div class=body><div>{body}</div></div>{end}{rest}</div>",
+    ],
+    ids=["boxed", "bare", "wrapped"],
+)
+def test_an_article_in_sibling_boxes_is_kept_whole(layout):
+    sources, expected = [], []
+    for n in range(8):
+        parts = {"lead": prose(f"l{n}", 20), "body": prose(f"b{n}", 90), "end": prose(f"e{n}", 10)}
+        thread = "".join(f"<div class=k><p>{prose(f'c{n}{turn}', 30)}</div>" for turn in range(n % 4))
+        rest = (
+            f"<div class=more><a href=/>{prose(n, 9)}</a></div><div class=promo>{prose(f'ad{n}', 9)}</div>"
+            f"<div class=talk>{thread}</div><div class=terms>{LEGAL}</div>"
+        )
+        sources.append(layout.format(rest=rest, **{name: f"<p>{text}<p>Follow us!" for name, text in parts.items()}))
+        expected.append(" ".join(parts.values()))
+    assert main_texts(sources) == expected
+
+
 def test_copies_do_not_turn_an_article_into_template():
     sources, expected = zip(*map(unlabelled_page, [0] * 30 + [1, 2, 3, 4]))
     assert main_texts(sources) == list(expected)
