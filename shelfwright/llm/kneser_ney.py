@@ -22,10 +22,14 @@ _BLOCKS_PER_CORE = 4
 
 
 class LanguageModel(NamedTuple):
-    """`entries` (lang, gram, weight, backoff) give P(byte | context) = weight + the context's backoff * P(shorter)."""
+    """`entries` (lang, gram, weight, backoff) give P(byte | context) = weight + the context's backoff * P(shorter).
+
+    `trusted` (doc_id, lang, text) is what they were estimated from.
+    """
 
     order: int
     entries: DataFrame
+    trusted: DataFrame
 
 
 def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
@@ -61,7 +65,7 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
     as_context = F.struct(F.shiftright("gram", 8).alias("gram"), F.lit(None).cast("double").alias("weight"), "backoff")
     roles = estimates.select("lang", F.inline(F.array(as_gram, as_context))).groupBy("lang", "gram")
     entries = roles.agg(*[F.max(name).cast("float").alias(name) for name in ("weight", "backoff")])
-    return LanguageModel(order, checkpoint_and_release(entries))
+    return LanguageModel(order, checkpoint_and_release(entries), trusted)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 32 << 20) -> DataFrame:

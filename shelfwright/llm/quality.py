@@ -2,11 +2,11 @@
 
 from math import log2
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.llm.documents import only_documents, or_empty
-from shelfwright.llm.kneser_ney import LanguageModel, score_documents
+from shelfwright.llm.kneser_ney import LanguageModel, score_documents, train_language_model
 from shelfwright.operators.grouping import count_rows, join_lookup
 from shelfwright.workspace import checkpoint_and_release, scratch_table
 
@@ -29,13 +29,18 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def classify_quality(
-    docs: DataFrame, model: LanguageModel, quantile: float = 0.5, tolerance: float = 1.5, slack_bits: float = 400.0
+    docs: DataFrame,
+    model: LanguageModel,
+    quantile: float = 0.5,
+    tolerance: float = 1.5,
+    trusted_quantile: float | None = 0.99,
 ) -> DataFrame:
-    """For every row: `doc_id`, `lang`, `n_bytes`, `perplexity`, its language's `threshold`, and `kept`.
+    """For every row: `doc_id`, `lang`, `n_bytes`, `perplexity`, and whether that is within its `threshold`, as `kept`.
 
     The threshold is `tolerance` times the `quantile` of the perplexities of all documents in the language, so a clean
-    corpus loses no fixed share. A document is kept unless it costs over `slack_bits` more than the threshold allows,
-    which spares a short text for one address or number in it. A tolerance of 1 and no slack cut at the quantile.
+    corpus loses no fixed share. One address or number sways a short text, so it rises for each band of lengths (by
+    powers of two) until the `trusted_quantile` of held-out trusted documents passes. All languages share that rise,
+    since one alone has few short documents. A tolerance of 1 and no `trusted_quantile` cut at the quantile.
     A family of copies and near copies enters the quantile once, with its mean, so it cannot set the threshold.
     Grams are too short to see one word said over and over, so the gaps in such a run are scored as unknown bytes.
 
@@ -43,15 +48,44 @@ def classify_quality(
     without trusted text all documents tie and are kept. Every row is a document, also if its doc_id is null or
     repeated. Other columns are ignored, and no rows give no rows.
     """
-    marked = docs.select("doc_id", "lang", F.regexp_replace(or_empty(), _STUFFED_WORD, f"$1{_UNKNOWN}").alias("text"))
-    scores = checkpoint_and_release(score_documents(marked, model))
-    families = scores.groupBy("lang", "family").agg(F.try_divide(F.sum("bits"), F.sum("n_bytes")).alias("rate"))
+    # The halves' shuffles are released before those of the whole corpus are written.
+    held_out = None if trusted_quantile is None else _held_out_scores(model)
+    scores = checkpoint_and_release(score_documents(_marked(docs), model))
+    limits = _rates_at(scores, ["lang"], quantile).select("lang", (F.col("rate") + log2(tolerance)).alias("limit"))
+    judged = join_lookup(scores, limits, ["lang"])
+    if held_out is not None:
+        excess = {"bits": F.col("bits") - F.col("limit") * F.col("n_bytes"), "band": _length_band()}
+        rises = _rates_at(join_lookup(held_out, limits, ["lang"]).withColumns(excess), ["band"], trusted_quantile)
+        judged = join_lookup(judged.withColumn("band", _length_band()), F.broadcast(rises), ["band"], "left")
+        judged = judged.withColumn("limit", F.col("limit") + F.greatest("rate", F.lit(0)))
+    threshold = F.pow(2, "limit")
+    kept = (F.col("n_bytes") > 0) & (F.col("perplexity") <= threshold)
+    return judged.select("doc_id", "lang", "n_bytes", "perplexity", threshold.alias("threshold"), kept.alias("kept"))
+
+
+def _held_out_scores(model: LanguageModel) -> DataFrame:
+    # Each half of a language's trusted documents trains as a language of its own, and scores the other half.
+    def in_halves(shift: int) -> DataFrame:
+        half = F.pmod(F.pmod(F.xxhash64("text"), 2) + shift, 2).cast("string")
+        return model.trusted.select("doc_id", F.concat(half, or_empty("lang")).alias("lang"), "text")
+
+    halves = train_language_model(in_halves(0), model.order)
+    scores = score_documents(_marked(in_halves(1)), halves)
+    # A half without text finds all bytes equally likely, which says nothing about good documents.
+    scores = join_lookup(scores, halves.entries.select("lang").distinct(), ["lang"], "left_semi")
+    return scratch_table(scores.withColumn("lang", F.substr("lang", F.lit(2))))
+
+
+def _marked(docs: DataFrame) -> DataFrame:
+    return docs.select("doc_id", "lang", F.regexp_replace(or_empty(), _STUFFED_WORD, f"$1{_UNKNOWN}").alias("text"))
+
+
+def _length_band() -> Column:
+    return F.length(F.bin("n_bytes"))
+
+
+def _rates_at(scores: DataFrame, keys: list[str], quantile: float) -> DataFrame:
+    families = scores.groupBy(*keys, "family").agg(F.try_divide(F.sum("bits"), F.sum("n_bytes")).alias("rate"))
     # Rounded to a thousandth of a bit, a language has a few thousand distinct rates however many documents it has.
-    rates = count_rows(families.withColumn("rate", F.round("rate", 3)), ["lang", "rate"], "n_docs")
-    limits = rates.groupBy("lang").agg(
-        (F.percentile("rate", quantile, F.col("n_docs")) + log2(tolerance)).alias("limit")
-    )
-    kept = (F.col("n_bytes") > 0) & (F.col("bits") <= F.col("limit") * F.col("n_bytes") + slack_bits)
-    return join_lookup(scores, limits, ["lang"]).select(
-        "doc_id", "lang", "n_bytes", "perplexity", F.pow(2, "limit").alias("threshold"), kept.alias("kept")
-    )
+    rates = count_rows(families.withColumn("rate", F.round("rate", 3)), [*keys, "rate"], "n_docs")
+    return rates.groupBy(*keys).agg(F.percentile("rate", quantile, F.col("n_docs")).alias("rate"))

@@ -86,6 +86,18 @@ def test_odd_rows_and_a_clean_language_that_loses_nothing(spark):
     )
 
 
+def test_short_junk_goes_and_the_reported_threshold_is_the_one_applied(spark):
+    clean = [(n, "xx", prose(n, 200 if n < 40 else 8)) for n in range(80)]
+    # Made-up phone numbers and junk.
+    numbers = [(n, "xx", f"{prose(n, 24)} 555-01{n} {n**25}") for n in range(80, 100)]
+    docs = spark.createDataFrame([*clean, *numbers, (100, "xx", "#$%& qz!"), (101, "xx", "ta re mi #$%& @@")], COLUMNS)
+    rows = classify_quality(docs, train_language_model(docs.filter("doc_id < 100"))).collect()
+    assert {row.doc_id for row in rows if not row.kept} == {100, 101}
+    assert all(row.kept == (row.perplexity <= row.threshold) for row in rows)
+    thresholds = {row.doc_id: row.threshold for row in rows}
+    assert thresholds[80] > thresholds[0]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], COLUMNS)
     assert classify_quality(docs, train_language_model(docs)).collect() == []
