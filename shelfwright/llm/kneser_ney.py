@@ -15,7 +15,7 @@ from shelfwright.llm.documents import as_bytes, or_empty
 from shelfwright.llm.ragged import Ragged, text_chunks
 from shelfwright.llm.shingles import least_shingles
 from shelfwright.operators.grouping import count_rows, join_lookup
-from shelfwright.workspace import checkpoint_and_release
+from shelfwright.workspace import checkpoint_and_release, scratch_table
 
 _MIN_BLOCK_BYTES = 1 << 20
 _BLOCKS_PER_CORE = 4
@@ -68,15 +68,17 @@ def train_language_model(trusted: DataFrame, order: int = 5) -> LanguageModel:
     return LanguageModel(order, checkpoint_and_release(entries), trusted)
 
 
-def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 32 << 20) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: LanguageModel, block_bytes: int = 32 << 20, pool_untrained: bool = False
+) -> DataFrame:
     """For every row: `doc_id`, `lang`, `n_bytes`, the text's cost in `bits` and its `perplexity` per byte.
 
     A `family` comes with them: a hash that copies and most near copies share, so that statistics can count them once.
 
     The model is never gathered or broadcast. Documents are hashed into blocks of about `block_bytes` of one
     language. Each block joins its distinct grams to the model's shards and is scored with the entries that come
-    back, so a frequent gram is asked for once per block. An empty text has no perplexity, and in a language without
-    a model all bytes are equally likely.
+    back, so a frequent gram is asked for once per block. An empty text has no perplexity. In a language without
+    a model all bytes are equally likely, unless `pool_untrained` gives it a model of all trusted text.
     """
     order = model.order
 
@@ -91,15 +93,30 @@ def score_documents(docs: DataFrame, model: LanguageModel, block_bytes: int = 32
         return pa.table([*columns, np.concatenate(families)], ["doc_id", "lang", "n_bytes", "bits", "family"])
 
     texts = _with_language(docs)
-    block = F.pmod(F.xxhash64("doc_id"), _n_blocks(texts, block_bytes))
+    sizes = checkpoint_and_release(texts.groupBy("lang").agg(F.sum(F.octet_length("text") + 16).alias("n_bytes")))
+    block = F.pmod(F.xxhash64("doc_id"), _n_blocks(sizes, block_bytes))
     blocks = texts.withColumn("block", block).groupBy("lang", "block")
-    answers = blocks.applyInArrow(ask, "lang string, block bigint, gram bigint").join(model.entries, ["lang", "gram"])
+    asked = blocks.applyInArrow(ask, "lang string, block bigint, gram bigint")
+    answers = _pooled_answers(asked, model, sizes) if pool_untrained else asked.join(model.entries, ["lang", "gram"])
     scored = blocks.cogroup(answers.groupBy("lang", "block")).applyInArrow(
         score, "doc_id bigint, lang string, n_bytes bigint, bits double, family bigint"
     )
     return scored.withColumn("perplexity", F.pow(2, F.try_divide("bits", "n_bytes")))
 
 
+def _pooled_answers(asked: DataFrame, model: LanguageModel, languages: DataFrame) -> DataFrame:
+    trained = model.entries.select("lang").distinct()
+    untrained = scratch_table(languages.select("lang").join(trained, "lang", "left_anti"))
+    if untrained.isEmpty():
+        return asked.join(model.entries, ["lang", "gram"])
+    # The pooled model is filed under one of the languages that have none, so its name clashes with no other.
+    name = F.lit(untrained.agg(F.min(F.col("lang").cast("binary"))).first()[0]).cast("string")
+    pooled = train_language_model(model.trusted.withColumn("lang", name), model.order)
+    routed = join_lookup(asked, untrained.withColumn("model", name), ["lang"], "left")
+    entries = model.entries.union(pooled.entries).withColumnRenamed("lang", "model")
+    return routed.withColumn("model", F.coalesce("model", "lang")).join(entries, ["model", "gram"]).drop("model")
+
+
 def _with_language(docs: DataFrame) -> DataFrame:
     return as_bytes(docs, or_empty("lang").alias("lang"))
 
@@ -120,10 +137,9 @@ def _discounts(counts: DataFrame) -> DataFrame:
     return counts.groupBy("lang", "order").agg(F.array(*map(discount, (1, 2, 3))).alias("discounts"))
 
 
-def _n_blocks(texts: DataFrame, block_bytes: int) -> Column:
-    sizes = checkpoint_and_release(texts.groupBy("lang").agg(F.sum(F.octet_length("text") + 16).alias("n_bytes")))
+def _n_blocks(sizes: DataFrame, block_bytes: int) -> Column:
     total = sizes.agg(F.sum("n_bytes")).first()[0] or 0
-    share_of_core = total // (_BLOCKS_PER_CORE * texts.sparkSession.sparkContext.defaultParallelism)
+    share_of_core = total // (_BLOCKS_PER_CORE * sizes.sparkSession.sparkContext.defaultParallelism)
     block_bytes = min(block_bytes, max(share_of_core, _MIN_BLOCK_BYTES))
     # Fewer languages fill more than one block than there are blocks.
     counts = sizes.select("lang", F.ceil(F.col("n_bytes") / block_bytes).alias("n_blocks"))

@@ -44,13 +44,14 @@ def classify_quality(
     A family of copies and near copies enters the quantile once, with its mean, so it cannot set the threshold.
     Grams are too short to see one word said over and over, so the gaps in such a run are scored as unknown bytes.
 
-    Null or empty text has no perplexity and is rejected. A null language reads as the empty string. In a language
-    without trusted text all documents tie and are kept. Every row is a document, also if its doc_id is null or
-    repeated. Other columns are ignored, and no rows give no rows.
+    Null or empty text has no perplexity and is rejected. A null language reads as the empty string. A language without
+    trusted text is scored by a model of all trusted text, against its own quantile, so its junk stays if that is most
+    of it. Every row is a document, also if its doc_id is null or repeated. Other columns are ignored, and no rows give
+    no rows.
     """
     # The halves' shuffles are released before those of the whole corpus are written.
     held_out = None if trusted_quantile is None else _held_out_scores(model)
-    scores = checkpoint_and_release(score_documents(_marked(docs), model))
+    scores = checkpoint_and_release(score_documents(_marked(docs), model, pool_untrained=True))
     limits = _rates_at(scores, ["lang"], quantile).select("lang", (F.col("rate") + log2(tolerance)).alias("limit"))
     judged = join_lookup(scores, limits, ["lang"])
     if held_out is not None:

@@ -98,6 +98,15 @@ def test_short_junk_goes_and_the_reported_threshold_is_the_one_applied(spark):
     assert thresholds[80] > thresholds[0]
 
 
+def test_languages_without_trusted_text_are_judged_by_a_pooled_model(spark):
+    clean = [(n, ["xx", "rare", None][n % 3], prose(n, 200)) for n in range(45)]
+    # Made-up junk.
+    junk = [(50 + n, lang, "#$%& " * 300) for n, lang in enumerate(["xx", "rare", None])]
+    docs = spark.createDataFrame(clean + junk, COLUMNS)
+    result = classify_quality(docs, train_language_model(docs.filter("lang = 'xx' and doc_id < 50")))
+    assert sorted(result.select("doc_id", "kept").collect()) == [(row[0], row in clean) for row in clean + junk]
+
+
 def test_no_rows(spark):
     docs = spark.createDataFrame([], COLUMNS)
     assert classify_quality(docs, train_language_model(docs)).collect() == []
