@@ -6,7 +6,7 @@ No group is expanded into all its pairs, and no bucket is cut short:
 2. Representatives meet in the buckets of their band keys.
 3. Those in a crowded bucket, which a common passage or a swarm of copies causes, meet by their rarest shingles
    instead. That is the exact prefix filter (Xiao, Wang, Lin and Yu, 2008), under which a document with enough text of
-   its own meets nobody.
+   its own meets nobody. Documents with few shingles always meet this way, since bands miss them more often.
 4. The members of each bucket are compared with its hub, and the links are closed into components.
 5. Only members of a bucket that still lie in different components are compared with each other.
 """
@@ -38,6 +38,8 @@ class Similarity:
     n_bands, permutations_per_band: with the defaults a band has six values, and a pair of long documents at exactly
         75 percent shares no band about twice in 100,000 cases.
     crowd: the largest band bucket that is examined directly. It changes the work and loses no link.
+    few_shingles: no link between sets up to this size is missed. The least and the greatest image of a small set
+        depend on each other, so bands reach the rate above only from about this size on.
     """
 
     percent: int = 75
@@ -46,6 +48,7 @@ class Similarity:
     permutations_per_band: int = 3
     crowd: int = 8
     seed: int = 0
+    few_shingles: int = 64
 
 
 def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -62,14 +65,18 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     classed = join_lookup(linkable, classes, ["set_hash"])
     same_sets = classed.select(F.col("representative").alias("a"), F.col("doc_id").alias("b"))
 
-    banded = classed.filter("doc_id = representative").select(
+    representatives = classed.filter("doc_id = representative")
+    short = scratch_table(representatives.filter(F.col("n_shingles") <= similarity.few_shingles).select("doc_id"))
+    may_link_with_long = 100 * F.col("n_shingles") >= similarity.percent * (similarity.few_shingles + 1)
+    banded = representatives.filter(may_link_with_long).select(
         "doc_id", "n_shingles", F.explode("bands").alias("bucket")
     )
     banded = checkpoint_and_release(_with_company(banded))
-    sets = checkpoint_and_release(_sets(only_documents(texts, banded), similarity))
+    sets = checkpoint_and_release(_sets(only_documents(texts, short.union(banded.select("doc_id"))), similarity))
     is_crowded = F.col("n_members") > similarity.crowd
     by_band = banded.filter(~is_crowded).select("bucket", _member(F.col("n_shingles")))
-    by_prefix = _prefix_members(only_documents(sets, banded.filter(is_crowded)), similarity)
+    crowded = banded.filter(is_crowded).select("doc_id")
+    by_prefix = _prefix_members(only_documents(sets, short.union(crowded)), similarity)
     members = scratch_table(by_band.union(by_prefix))
     members = scratch_table(
         join_lookup(members, members.groupBy("bucket").agg(F.min("member").alias("hub")), ["bucket"])

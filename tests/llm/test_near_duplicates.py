@@ -3,11 +3,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from shelfwright.llm.near_duplicates import Similarity, near_duplicates
 from shelfwright.llm.ragged import Ragged
-from shelfwright.llm.shingles import min_max_signatures
+from shelfwright.llm.shingles import band_keys, min_max_signatures, shingle_sets
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.tables import assert_same_rows
 
@@ -58,5 +59,17 @@ def test_classes_equal_those_of_all_pairs(spark, crowd):
     assert_same_rows(near_duplicates(docs, Similarity(crowd=crowd)), brute_force(rows))
 
 
+def test_short_pairs_that_share_no_band_are_linked(spark):
+    texts = [f"{prose(n, 7)}{more}" for n in range(10_000) for more in ("", " more")]
+    sets = shingle_sets(Ragged.of_bytes(pa.array(texts)), Similarity.shingle_words)
+    signatures = min_max_signatures(sets, Similarity.n_bands * Similarity.permutations_per_band, Similarity.seed)
+    keys = band_keys(signatures, Similarity.n_bands)
+    unbanded = [texts[2 * n + end] for n in np.flatnonzero((keys[::2] != keys[1::2]).all(axis=1)) for end in (0, 1)]
+    assert unbanded
+    short_with_long = [prose(f"s{size}", n + 4) for size in (48, 49, 64) for n in (size, size * 4 // 3)]
+    rows = list(enumerate(unbanded + short_with_long))
+    assert_same_rows(near_duplicates(documents(spark, rows)), brute_force(rows))
+
+
 def test_no_rows(spark):
     assert near_duplicates(documents(spark, [])).collect() == []
