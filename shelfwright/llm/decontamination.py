@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -15,11 +15,13 @@ from shelfwright.llm.spans import SPANS_TYPE, Spans
 from shelfwright.llm.suffix_automaton import SuffixAutomaton
 from shelfwright.llm.words import Words, byte_class, split_words
 from shelfwright.llm.workers import per_worker
+from shelfwright.workspace import checkpoint_and_release
 
 _WORD_BYTES = byte_class(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 _UNKNOWN = -1
 
 _FINDINGS = f"word_spans {SPANS_TYPE}, item_ids array<string>, longest_match bigint"
+_SCANNED = f"doc_id bigint, fingerprint bigint, text binary, n_words bigint, n_hit bigint, {_FINDINGS}"
 
 Item = tuple[str, bytes]
 
@@ -33,7 +35,7 @@ def decontaminate(
     `doc_id`, the `text` without those runs, `n_words`, the `n_hit` words in `word_spans`, the sorted `item_ids` as
     strings, the `longest_match` among the hits in words, and `kept`: whether at most `max_coverage` of the words
     were hit. No text is shuffled while the benchmark fits in `block_bytes`, which bounds the broadcast. A larger one
-    costs a scan per block and one join.
+    is never gathered or broadcast: it is hashed into blocks of about that size, and costs a scan per block and a join.
 
     Null text has no words, on either side, and a null item_id reads as the empty string. Every row is a document,
     also if its doc_id is null or repeated, and a repeated item_id counts once. Other columns are ignored. Without
@@ -44,67 +46,88 @@ def decontaminate(
     texts = as_bytes(docs)
     texts = texts.withColumn("fingerprint", F.xxhash64("text"))
     unseen = texts.withColumn("earlier", F.lit(None).cast(f"struct<{_FINDINGS}>")).select(*texts.columns, "earlier.*")
-    *earlier_passes, last_pass = (_Pass(docs, items, window) for items in _blocks(benchmark, block_bytes))
-    if earlier_passes:
-        hits = reduce(DataFrame.union, (each.over(unseen).filter("n_hit > 0") for each in earlier_passes))
+    items = benchmark.select(or_empty("item_id").alias("item_id"), or_empty().cast("binary").alias("text"))
+    size = items.agg(F.sum(F.octet_length("item_id") + F.octet_length("text") + 1)).first()[0] or 0
+    if size <= block_bytes:
+        gathered = [(item_id, bytes(text)) for item_id, text in items.collect()]
+    else:
+        # The last scan then only merges and cuts what the blocks found.
+        gathered = []
+        hits = _hits_in_blocks(unseen, _blocks(items, ceil(size / block_bytes)), window)
         earlier = hits.groupBy(F.struct("doc_id", "fingerprint").alias("row")).agg(
             *[F.flatten(F.collect_set(name)).alias(name) for name in ("word_spans", "item_ids")],
             F.max("longest_match").alias("longest_match"),
         )
         unseen = texts.join(earlier, F.struct("doc_id", "fingerprint") == F.col("row"), "left").drop("row")
-    result = last_pass.over(unseen).drop("fingerprint").withColumn("text", F.col("text").cast("string"))
+    index = per_worker(docs.sparkSession, gathered, lambda items: WindowIndex(items, window))
+    scanned = unseen.mapInArrow(lambda batches: (_scan(index(), *chunk) for chunk in text_chunks(batches)), _SCANNED)
+    result = scanned.drop("fingerprint").withColumn("text", F.col("text").cast("string"))
     return result.withColumn("kept", F.col("n_hit") <= max_coverage * F.col("n_words"))
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[Item]]:
-    block, size = [], 0
-    for item_id, text in benchmark.select(or_empty("item_id"), or_empty().cast("binary")).toLocalIterator():
-        if size >= block_bytes:
-            yield block
-            block, size = [], 0
-        block.append((item_id, bytes(text)))
-        size += len(item_id) + len(text) + 1
-    yield block
-
-
-class _Pass:
-    """Adds the hits of one block of items to what earlier passes found."""
-
-    def __init__(self, docs: DataFrame, items: list[Item], window: int):
-        self._index = per_worker(docs.sparkSession, items, lambda items: WindowIndex(items, window))
-
-    def over(self, texts: DataFrame) -> DataFrame:
-        columns = f"doc_id bigint, fingerprint bigint, text binary, n_words bigint, n_hit bigint, {_FINDINGS}"
-        return texts.mapInArrow(lambda batches: (self._scan(*chunk) for chunk in text_chunks(batches)), columns)
-
-    def _scan(self, rows: pa.RecordBatch, texts: Ragged) -> pa.RecordBatch:
-        words = split_words(texts, _WORD_BYTES)
-        item_ids = [set(ids or ()) for ids in rows["item_ids"].to_pylist()]
-        longest = rows["longest_match"].fill_null(0).to_pylist()
-        found = list(zip(*Spans.of_lists(rows["word_spans"])))
-        for row, end, size, match_length, items in self._index().occurrences(words):
-            found.append((row, end - size, end))
-            item_ids[row] |= items
-            longest[row] = max(longest[row], match_length)
-        hit = Spans(*np.array(found, np.int64).reshape(-1, 3).T).merged()
-        first_word, first_byte = words.codes.offsets[hit.rows], texts.offsets[hit.rows]
-        in_bytes = Spans(
-            hit.rows,
-            words.starts[first_word + hit.starts] - first_byte,
-            words.ends[first_word + hit.ends - 1] - first_byte,
-        )
-        return pa.record_batch(
-            {
-                "doc_id": rows["doc_id"],
-                "fingerprint": rows["fingerprint"],
-                "text": in_bytes.cut_from(texts).to_binary(),
-                "n_words": words.codes.lengths,
-                "n_hit": hit.covered(len(rows)),
-                "word_spans": hit.to_lists(len(rows)),
-                "item_ids": pa.array([sorted(ids) for ids in item_ids], pa.list_(pa.string())),
-                "longest_match": longest,
-            }
-        )
+def _blocks(items: DataFrame, n_blocks: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if block := list(batches):
+            yield pa.record_batch({"items": [_packed(block)]})
+
+    dealt = items.distinct().repartition(n_blocks, F.xxhash64("item_id", "text"))
+    return checkpoint_and_release(dealt.mapInArrow(pack, "items binary"))
+
+
+def _hits_in_blocks(texts: DataFrame, blocks: DataFrame, window: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, _ in text_chunks(batches):
+            yield pa.record_batch({"rows": [_packed([rows])]})
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed = index = None
+        for chunk, block in (pair for batch in batches for pair in zip(batch["rows"], batch["items"])):
+            if (packed := block.as_py()) != indexed:
+                items = pa.ipc.open_stream(packed).read_all().to_pydict()
+                indexed, index = packed, WindowIndex(list(zip(items["item_id"], items["text"])), window)
+            rows = pa.ipc.open_stream(chunk.as_py()).read_next_batch()
+            yield _scan(index, rows, Ragged.of_bytes(rows["text"]))
+
+    # Each task pairs one partition of the texts with one block, so it builds one automaton and nothing is shuffled.
+    pairs = texts.mapInArrow(pack, "rows binary").crossJoin(blocks.hint("shuffle_replicate_nl"))
+    return pairs.mapInArrow(scan, _SCANNED).filter("n_hit > 0")
+
+
+def _packed(batches: list[pa.RecordBatch]) -> bytes:
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batches[0].schema) as writer:
+        writer.write_table(pa.Table.from_batches(batches))
+    return sink.getvalue().to_pybytes()
+
+
+def _scan(index: "WindowIndex", rows: pa.RecordBatch, texts: Ragged) -> pa.RecordBatch:
+    words = split_words(texts, _WORD_BYTES)
+    item_ids = [set(ids or ()) for ids in rows["item_ids"].to_pylist()]
+    longest = rows["longest_match"].fill_null(0).to_pylist()
+    found = list(zip(*Spans.of_lists(rows["word_spans"])))
+    for row, end, size, match_length, items in index.occurrences(words):
+        found.append((row, end - size, end))
+        item_ids[row] |= items
+        longest[row] = max(longest[row], match_length)
+    hit = Spans(*np.array(found, np.int64).reshape(-1, 3).T).merged()
+    first_word, first_byte = words.codes.offsets[hit.rows], texts.offsets[hit.rows]
+    in_bytes = Spans(
+        hit.rows,
+        words.starts[first_word + hit.starts] - first_byte,
+        words.ends[first_word + hit.ends - 1] - first_byte,
+    )
+    return pa.record_batch(
+        {
+            "doc_id": rows["doc_id"],
+            "fingerprint": rows["fingerprint"],
+            "text": in_bytes.cut_from(texts).to_binary(),
+            "n_words": words.codes.lengths,
+            "n_hit": hit.covered(len(rows)),
+            "word_spans": hit.to_lists(len(rows)),
+            "item_ids": pa.array([sorted(ids) for ids in item_ids], pa.list_(pa.string())),
+            "longest_match": longest,
+        }
+    )
 
 
 class WindowIndex:

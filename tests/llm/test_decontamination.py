@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from shelfwright.llm.decontamination import decontaminate
 from shelfwright.llm.suffix_automaton import SuffixAutomaton
-from tests.llm.corpus import ODD_TEXTS, documents
+from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.tables import assert_same_rows
 
 ITEMS = "item_id bigint, text string"
@@ -68,6 +68,16 @@ def test_spans_are_cut_and_coverage_decides_what_is_kept(spark):
     assert_same_rows(result, [("É: ! a b c d", 3, True), (" five", 4, False), ("one two", 0, True)])
 
 
+def test_a_benchmark_of_several_blocks_is_not_broadcast(spark, monkeypatch):
+    broadcast, sent = spark.sparkContext.broadcast, []
+    monkeypatch.setattr(spark.sparkContext, "broadcast", lambda value: sent.append(repr(value)) or broadcast(value))
+    items = spark.createDataFrame([(n, prose(n, 20)) for n in range(40)], ITEMS)
+    docs = documents(spark, [(n, f"{prose(n, 20)}, {prose(n + 20, 20)}") for n in range(20)])
+    result = decontaminate(docs, items, block_bytes=2_000).selectExpr("doc_id", "text", "n_hit", "size(item_ids)")
+    assert_same_rows(result, [(n, "", 40, 2) for n in range(20)])
+    assert sum(map(len, sent)) <= 2_000
+
+
 def test_no_rows_and_no_items(spark):
     no_items = spark.createDataFrame([], ITEMS)
     assert decontaminate(documents(spark, []), no_items).collect() == []
