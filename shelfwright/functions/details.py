@@ -1,6 +1,6 @@
 """A product's open-ended details, held as an array of (attr_key, attr_value) in page order."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -41,6 +41,21 @@ def column_name(key: str, reserved: Collection[str]) -> str:
     return _PREFIX + key if not key or key.startswith(_PREFIX) or key in reserved else key
 
 
+def distinct_names(names: Sequence[str], beside: Collection[str]) -> list[str]:
+    """Column names that can be stored together and `beside` some others, although Spark ignores their case.
+
+    A name that clashes takes the prefix until it is free. Names in lower case, as keys usually are, choose first.
+    """
+    taken, chosen = {name.lower() for name in beside}, {}
+    for name in sorted(names, key=lambda name: (name != name.lower(), name)):
+        free = name
+        while free.lower() in taken:
+            free = _PREFIX + free
+        taken.add(free.lower())
+        chosen[name] = free
+    return [chosen[name] for name in names]
+
+
 def column_name_of(key: Column, reserved: Collection[str]) -> Column:
     """`column_name` for keys that are data."""
     return F.when(key.isin("", *reserved) | key.startswith(_PREFIX), F.concat(F.lit(_PREFIX), key)).otherwise(key)

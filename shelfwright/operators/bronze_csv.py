@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfwright.functions import csv_text
-from shelfwright.functions.details import column_name, detail, last_per_key
+from shelfwright.functions.details import column_name, detail, distinct_names, last_per_key
 from shelfwright.functions.numbers import inferred_type
 from shelfwright.functions.text import non_empty
 from shelfwright.functions.urls import has_own_id
@@ -135,7 +135,7 @@ def with_inferred_columns(combined: DataFrame) -> DataFrame:
     columns = zip([*map(F.col, CORE_FIELDS), *details], [*core_types, *detail_types.values()])
     typed = [column.cast(kind) for column, kind in columns]
     names, rest = [column_name(name, combined.columns) for name in detail_types], ["ragged", "unnamed_details"]
-    return combined.select(*typed, *rest).toDF(*CORE_FIELDS, *names, *rest)
+    return combined.select(*typed, *rest).toDF(*CORE_FIELDS, *distinct_names(names, [*CORE_FIELDS, *rest]), *rest)
 
 
 def schema_drift(files: DataFrame) -> DataFrame:

@@ -107,7 +107,8 @@ def silver_with_inferred_types(
     """Convert one category's CSV files to Parquet under `inferred_silver`, with every detail as a typed column.
 
     The types are inferred from the values, so unlike in `bronze_to_silver` the schema depends on the data. The
-    values of `ragged` records have no names, and are kept in order in `unnamed_details`.
+    values of `ragged` records have no names, and are kept in order in `unnamed_details`. A detail whose name would
+    clash with another column, if only by its case, gets the prefix `attr_`.
     """
     files = bronze_csv.files_of_category(read_table(spark, input_dir, BRONZE_FILES), category)
     typed = bronze_csv.with_inferred_columns(checkpoint(bronze_csv.union_categories(files)))

@@ -10,7 +10,9 @@ from shelfwright.sources import filesystem
 def read_parquet(spark: SparkSession, path: str, columns: str | StructType) -> DataFrame:
     """Read Parquet in the declared column order, also where columns are stored as folder names."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    return spark.read.schema(schema).parquet(filesystem.literal_glob(path)).select(*schema.names)
+    # Names can come from the data. Unquoted, a dot, a backtick or a star in one would be read as syntax.
+    quoted = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+    return spark.read.schema(schema).parquet(filesystem.literal_glob(path)).select(*quoted)
 
 
 def empty_table(spark: SparkSession, columns: str | StructType) -> DataFrame:

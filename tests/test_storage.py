@@ -159,6 +159,28 @@ def test_inferred_silver_accounts_for_every_detail_value(spark, sample_dir):
     assert n_kept == sum(bool(value) for record in records for value in record.cells[7:])
 
 
+@pytest.mark.parametrize(
+    "columns",
+    [
+        {name: name for name in ("inseam_(in.)", "model_no.", "title.short")},
+        {name: name for name in ("maker's_`mark`", "`id`", "`")},
+        {"*": "*"},
+        {"FIT": "attr_FIT", "Fit": "attr_attr_Fit", "fit": "fit", "Origin": "Origin"},
+        {"Color": "attr_Color", "Ragged": "attr_Ragged", "ATTR_id": "attr_ATTR_id", "id": "attr_id"},
+    ],
+    ids=["dots", "backticks", "star", "case_of_details", "case_of_fixed_columns"],
+)
+def test_inferred_silver_gives_any_detail_name_its_own_typed_column(spark, tmp_path, columns):
+    numbers = range(len(columns))
+    content = ",".join([*CORE, *columns]) + "\r\n" + ",".join([*"abcdefg", *map(str, numbers)])
+    source = write_tables(tmp_path / "in", bronze_files=[("box/tees_bronze.csv", at(0), content)])
+    returned = silver.silver_with_inferred_types(spark, source, str(tmp_path), "tees")
+    expected = dict(zip([*CORE, *columns.values(), "ragged", "unnamed_details"], [*"abcdefg", *numbers, False, []]))
+    for table in (returned, spark.read.parquet(f"{tmp_path}/inferred_silver/category=tees")):
+        assert sorted(table.columns) == sorted(expected)
+        assert [row.asDict() for row in table.collect()] == [expected]
+
+
 def test_repaired_records_keep_the_displaced_value_and_need_no_second_repair(spark, tmp_path):
     broken = [(id_of("A"), "see site"), ("SKU 7", url_of("B")), ("SKU 8", "unknown")]
     records = [(number, at(0), "tees", *pair, *[None] * 6) for number, pair in enumerate(broken)]
